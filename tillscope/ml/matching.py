@@ -1,0 +1,55 @@
+"""The best one-to-one matching of cluster numbers to segment numbers."""
+
+import math
+from collections.abc import Mapping, Sequence
+
+
+def best_matching(
+    clusters: Sequence[int], numbers: Sequence[int], shared: Mapping[tuple[int, int], int]
+) -> list[int | None]:
+    """For each cluster a different number, so that the total of `shared` is greatest.
+
+    Clusters get None only when the numbers run out. Of equally good matchings, the one that gives
+    earlier clusters the earlier numbers wins: the choices are the lowest digits of the cost.
+    """
+    options = [*numbers, *[None] * (len(clusters) - len(numbers))]
+    base, digits = len(numbers) + 1, len(clusters)
+    costs = [
+        [
+            min(column, len(numbers)) * base ** (digits - 1 - row)
+            - shared.get((cluster, option), 0) * base**digits
+            for column, option in enumerate(options)
+        ]
+        for row, cluster in enumerate(clusters)
+    ]
+    return [options[column] for column in _cheapest_assignment(costs)]
+
+
+def _cheapest_assignment(costs: list[list[int]]) -> list[int]:
+    """A different column for each row at least total cost, by shortest augmenting paths."""
+    columns = range(len(costs[0]))
+    price = [0] * len(columns)
+    holder: dict[int, int] = {}
+    held: dict[int, int] = {}
+    for newcomer in range(len(costs)):
+        distance = dict.fromkeys(columns, math.inf)
+        reached_from, settled = {}, {}
+        row, offset = newcomer, 0
+        while True:
+            for column in distance:
+                through_row = offset + costs[row][column] - price[column]
+                if through_row < distance[column]:
+                    distance[column], reached_from[column] = through_row, row
+            column = min(distance, key=distance.get)
+            settled[column] = distance.pop(column)
+            if column not in holder:
+                break
+            row = holder[column]
+            offset = settled[column] - (costs[row][column] - price[column])
+        for passed, length in settled.items():
+            price[passed] += length - settled[column]
+        while column is not None:
+            row = reached_from[column]
+            holder[column] = row
+            held[row], column = column, held.get(row)
+    return [held[row] for row in range(len(costs))]

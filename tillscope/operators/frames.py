@@ -1,0 +1,37 @@
+"""Small helpers for shaping plans."""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def with_parsed(rows: DataFrame, name: str, expression: Column) -> DataFrame:
+    """Add a costly column so that it is evaluated once per row.
+
+    After a plain `withColumn`, the optimiser copies the expression into every filter on the column.
+    It does not push filters through a generator, here one that yields exactly one value.
+    """
+    return rows.withColumn(name, F.explode(F.array(expression)))
+
+
+def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """Fetch rows that are few by nature, such as model parameters; fail rather than fetch many."""
+    fetched = rows.limit(limit + 1).collect()
+    if len(fetched) > limit:
+        raise ValueError(f"expected at most {limit} {what}")
+    return fetched
+
+
+def distinct_values(rows: DataFrame, value: Column | str, what: str, limit: int = 100_000) -> list:
+    """The ascending values of a column that has few of them, such as the times of releases."""
+    return sorted(row[0] for row in collect_small(rows.select(value).distinct(), limit, what))
+
+
+def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows, such as model parameters, as a DataFrame that needs no Python task to be read."""
+    fields = StructType.fromDDL(schema)
+    columns = [pa.array([row[index] for row in rows]) for index in range(len(fields))]
+    return spark.createDataFrame(pa.table(columns, names=fields.names), fields)

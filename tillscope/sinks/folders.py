@@ -1,0 +1,69 @@
+"""The few file system calls that jobs need, through Hadoop so that they work on any cluster store."""
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, as the catalog needs it."""
+    store, location = _resolve(spark, path)
+    return store.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    store, location = _resolve(spark, path)
+    return store.exists(location)
+
+
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    store, location = _resolve(spark, folder)
+    if not store.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in store.listStatus(location))
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    store, location = _resolve(spark, path)
+    return store.getContentSummary(location).getLength()
+
+
+def create_folder(spark: SparkSession, folder: str) -> None:
+    store, location = _resolve(spark, folder)
+    store.mkdirs(location)
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file. It appears all at once on object stores too."""
+    store, location = _resolve(spark, path)
+    store.create(location, False).close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    store, location = _resolve(spark, source)
+    if not store.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+class OwnPath:
+    """A path that did not exist until this process claimed it, and that it may therefore remove."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._store, self._location = _resolve(spark, path)
+        if self._store.exists(self._location):
+            raise FileExistsError(path)
+
+    def remove(self) -> None:
+        self._store.cancelDeleteOnExit(self._location)
+        self._store.delete(self._location, True)
+
+    def create_temporary_folder(self) -> None:
+        """Create the path as a folder that goes away when the application ends."""
+        self._store.mkdirs(self._location)
+        self._store.deleteOnExit(self._location)

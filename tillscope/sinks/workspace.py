@@ -1,0 +1,87 @@
+"""Working folders on the storage that the cluster shares, and reuse of intermediate results."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillscope.sinks import folders
+
+_CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in `spark.checkpoint.dir`. Only a local session may do without one."""
+    context = spark.sparkContext
+    configured = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master != "local" and not context.master.startswith("local["):
+        raise ValueError(f"set {_CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillscope-"))
+    return context.getCheckpointDir()
+
+
+class Workspace:
+    """A new folder, and on demand a new database in it, for the outputs of one run of a job."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self._name = f"{job}_{uuid4().hex[:12]}"
+        self.folder = folders.qualified(spark, f"{shared_folder(spark)}/tillscope/{self._name}")
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+    def table(self, name: str) -> str:
+        """The qualified name of a table in this run's database."""
+        self._spark.sql(
+            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
+            args={"name": self._name, "folder": self.path("tables")},
+        )
+        return f"{self._name}.{name}"
+
+
+class Scratch:
+    """Intermediate tables on shared storage: they cut lineage and outlive any executor.
+
+    They are removed when the application ends, or earlier if the scratch is used as a context.
+    """
+
+    def __init__(self) -> None:
+        self._folder: folders.OwnPath | None = None
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and return them as a table, whose size the planner then knows."""
+        spark = rows.sparkSession
+        if self._folder is None:
+            path = f"{shared_folder(spark)}/tillscope/scratch_{uuid4().hex}"
+            self._folder = folders.OwnPath(spark, path)
+            self._folder.create_temporary_folder()
+        table = f"{self._folder.path}/{uuid4().hex}"
+        rows.write.parquet(table)
+        return spark.read.schema(rows.schema).parquet(table)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self._folder is not None:
+            self._folder.remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, for results that several later steps or a lazy caller will read."""
+    return Scratch().keep(rows)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold the rows in executor storage for the block. Lost parts are recomputed from lineage."""
+    rows = rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
