@@ -1,0 +1,193 @@
+"""The command line: `python -m tillscope <command> --help`."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from tillscope import defaults
+from tillscope.jobs.all_layers import run_all_layers
+from tillscope.jobs.segmentation import SegmentationSettings, segment_customers
+from tillscope.jobs.serving import export_lookups, export_summary
+from tillscope.operators.cleaning import clean_lines
+from tillscope.operators.lookups import look_up_customer
+from tillscope.operators.orders import encode_orders
+from tillscope.plans.registry import named_queries
+from tillscope.session import build_session
+from tillscope.sources.invoice_files import read_invoice_files
+from tillscope.sources.messages import FolderLog, KafkaLog, MessageLog
+from tillscope.streaming.tagging import OrderTagging
+
+Arguments = argparse.Namespace
+
+
+def segment(spark: SparkSession, args: Arguments) -> None:
+    """Cluster the customers of a folder of invoice files and replace both serving tables."""
+    segment_customers(read_invoice_files(spark, args.input), _settings(args))
+
+
+def tag(spark: SparkSession, args: Arguments) -> None:
+    """Tag live orders with their customer's segment until stopped."""
+    messages = _message_log(args).stream(spark)
+    job = OrderTagging(spark, args.output, args.segments_table, args.orders_table)
+    if args.console:
+        job.watch(messages, args.interval).awaitTermination()
+        return
+    if args.start == "latest":
+        job.skip_backlog(messages)
+    if args.once:
+        job.catch_up(messages)
+    else:
+        job.start(messages, args.interval).awaitTermination()
+
+
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Publish the clean lines of a folder of invoice files as order messages."""
+    lines = clean_lines(read_invoice_files(spark, args.input), args.date_pattern)
+    _message_log(args).publish(encode_orders(lines))
+
+
+def summary(spark: SparkSession, args: Arguments) -> None:
+    """Write the summary of the segments as JSON."""
+    export_summary(spark, args.values_table, args.segments_table, args.output).show(truncate=False)
+
+
+def lookup(spark: SparkSession, args: Arguments) -> None:
+    """Print one customer's segment as JSON."""
+    answer = look_up_customer(spark.table(args.segments_table), args.customer_id, args.order_value)
+    print(answer.toJSON().first())
+
+
+def lookups(spark: SparkSession, args: Arguments) -> None:
+    """Answer a Parquet table of lookup requests as JSON."""
+    export_lookups(spark.read.parquet(args.requests), args.segments_table, args.output)
+
+
+def all_layers(spark: SparkSession, args: Arguments) -> None:
+    """Fit and name the segments, tag the orders now in the log, and write the summary."""
+    lines, messages = read_invoice_files(spark, args.input), _message_log(args).stream(spark)
+    run_all_layers(lines, messages, _settings(args), args.orders_table, args.output).show()
+
+
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a named query over a folder of tables; show its first rows, or write all as Parquet."""
+    rows = named_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(truncate=False)
+
+
+def _settings(args: Arguments) -> SegmentationSettings:
+    return SegmentationSettings(
+        args.values_table,
+        args.segments_table,
+        args.date_pattern,
+        args.reference_date,
+        args.k,
+        args.seed,
+        args.named,
+    )
+
+
+def _message_log(args: Arguments) -> MessageLog:
+    lines = args.log_options.read_text().splitlines() if args.log_options else []
+    settings = (line.partition("=") for line in lines if line.strip() and line[0] != "#")
+    options = {key.strip(): value.strip() for key, _, value in settings}
+    if args.log_folder:
+        return FolderLog(args.log_folder, options)
+    servers, topic = args.kafka
+    return KafkaLog(servers, topic, args.start, options)
+
+
+def _option_groups() -> dict[str, argparse.ArgumentParser]:
+    """The options that several commands share."""
+    names = ("session", "files", "model", "values", "segments", "log", "output")
+    groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
+
+    add = groups["session"].add_argument
+    add("--master", help="Spark master URL, unless spark-submit sets it")
+    add("--hive", action="store_true", help="keep tables in the Hive metastore")
+
+    add = groups["files"].add_argument
+    add("--input", required=True, help="folder of invoice CSV files")
+    add("--date-pattern", default=defaults.INVOICE_DATE_PATTERN)
+
+    add = groups["model"].add_argument
+    add("--reference-date", type=date.fromisoformat, default=defaults.AS_OF, help="ends recency")
+    add("--k", type=int, default=defaults.SEGMENT_COUNT, help="number of segments")
+    add("--seed", type=int, default=defaults.SEED)
+
+    groups["values"].add_argument("--values-table", required=True)
+    groups["segments"].add_argument("--segments-table", required=True)
+    groups["output"].add_argument("--output", required=True, help="folder to write to")
+
+    add = groups["log"].add_mutually_exclusive_group(required=True).add_argument
+    add("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
+    add("--log-folder", help="folder of Parquet files of messages")
+    groups["log"].add_argument(
+        "--log-options", type=Path, help="file of key=value connector options, such as credentials"
+    )
+    return groups
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillscope", description="Customer value analytics.")
+    commands, groups = parser.add_subparsers(dest="command", required=True), _option_groups()
+
+    def command(run: Callable, *shared: str, **fixed) -> argparse.ArgumentParser:
+        parents = [groups[name] for name in (*shared, "session")]
+        name, purpose = run.__name__.replace("_", "-"), run.__doc__
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
+        added.set_defaults(run=run, **fixed)
+        return added
+
+    add = command(segment, "files", "model", "values", "segments").add_argument
+    add("--named", action="store_true", help="number the four segments by their meaning")
+
+    tagging = command(tag, "log", "segments", "output")
+    tagging.add_argument("--orders-table", help="catalog name for the tagged orders")
+    tagging.add_argument("--interval", default=defaults.TRIGGER_INTERVAL)
+    tagging.add_argument(
+        "--start", choices=("latest", "earliest"), default="latest", help="on the first start only"
+    )
+    add = tagging.add_mutually_exclusive_group().add_argument
+    add("--once", action="store_true", help="stop at the end of the log")
+    add("--console", action="store_true", help="print the orders instead of storing them")
+
+    command(publish, "files", "log", start="latest")
+    command(summary, "values", "segments", "output")
+
+    add = command(lookup, "segments").add_argument
+    add("--customer-id", type=int, default=defaults.LOOKUP_CUSTOMER_ID)
+    add("--order-value", type=float, default=defaults.LOOKUP_ORDER_VALUE)
+
+    command(lookups, "segments", "output").add_argument("--requests", required=True)
+
+    shared = ("files", "model", "values", "segments", "log", "output")
+    add = command(all_layers, *shared, named=True, start="earliest").add_argument
+    add("--orders-table", required=True, help="catalog name for the tagged orders")
+
+    add = command(query).add_argument
+    add("name", choices=named_queries(), metavar="NAME", help="see the list command")
+    add("--data-dir", required=True, help="folder of the shop's Parquet tables")
+    add("--output", help="new folder for the result")
+
+    commands.add_parser("list", help="List the named queries.")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    if args.command == "list":
+        for name, function in named_queries().items():
+            print(f"{name}: {inspect.getdoc(function)}")
+        return
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tillscope").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession()
+    args.run(spark or build_session(f"tillscope {args.command}", args.master, args.hive), args)

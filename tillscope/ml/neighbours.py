@@ -110,8 +110,8 @@ def _shared_out(visitors: DataFrame, residents: DataFrame, size: int) -> tuple[D
     own_shard = F.pmod(F.xxhash64("seeker_id"), "shards")
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
     return (
-        visitors.join(shards, "tile").withColumn("shard", own_shard),
-        residents.join(shards, "tile").withColumn("shard", every_shard),
+        visitors.join(shards, "tile").withColumn("shard", own_shard).drop("shards"),
+        residents.join(shards, "tile").withColumn("shard", every_shard).drop("shards"),
     )
 
 

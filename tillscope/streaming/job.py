@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillscope.defaults import TRIGGER_INTERVAL
 from tillscope.sinks.commits import StepTable
+from tillscope.sinks.workspace import Workspace
 
 # The step in which a job stores its starting state. Micro-batches count from 0.
 OPENING_STEP = -1
@@ -71,6 +72,12 @@ class AppendJob(StreamJob):
     def result(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.output)
 
+    def watch(self, stream: DataFrame, interval: str = TRIGGER_INTERVAL) -> StreamingQuery:
+        """Print the rows in full as they come, leaving the output and its checkpoint untouched."""
+        console = self.transform(stream).writeStream.format("console").option("truncate", False)
+        console = console.option("checkpointLocation", Workspace(self.spark, "watch").folder)
+        return console.trigger(processingTime=interval).start()
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.transform(stream).writeStream.outputMode("append").format("parquet")
 
