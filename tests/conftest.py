@@ -76,3 +76,8 @@ def odd_shop(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory) -> str:
     return shops.write_shop(tmp_path_factory.mktemp("empty_shop"))
+
+
+@pytest.fixture(params=["medium_shop", "odd_shop"])
+def shop(request) -> str:
+    return request.getfixturevalue(request.param)

@@ -82,8 +82,7 @@ QUERIES = [
 ]
 
 
-@pytest.mark.parametrize("shop", ["small_shop", "odd_shop", "empty_shop"])
+@pytest.mark.parametrize("shop", ["small_shop", "odd_shop", "empty_shop"], indirect=True)
 @pytest.mark.parametrize("query, sql", QUERIES, ids=[query.__name__ for query, _ in QUERIES])
-def test_query_returns_what_its_sql_states(spark, request, query, sql, shop):
-    data_dir = request.getfixturevalue(shop)
-    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+def test_query_returns_what_its_sql_states(spark, query, sql, shop):
+    assert_same_rows(query(spark, shop), run_sql(sql, shop))
