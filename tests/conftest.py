@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from tests import shops
+from tillscope.jobs.segmentation import SegmentationSettings
 from tillscope.session import build_session
+from tillscope.support.workspace import Workspace
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +59,29 @@ def as_if_large(configure):
     )
 
 
+@pytest.fixture
+def plan_of(capsys, configure):
+    """The physical plan of a DataFrame or streaming query, as text."""
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+
+    def explained(frame_or_query) -> str:
+        capsys.readouterr()
+        frame_or_query.explain()
+        return capsys.readouterr().out
+
+    return explained
+
+
+@pytest.fixture
+def workspace(spark):
+    return Workspace(spark, "test")
+
+
+@pytest.fixture
+def settings(workspace):
+    return SegmentationSettings(workspace.table("customer_values"), workspace.table("segments"))
+
+
 @pytest.fixture(scope="session")
 def small_shop() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

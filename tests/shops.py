@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillscope.sources.dataset import SCHEMAS
+from tillscope.schemas import TABLE_SCHEMAS
 
 RESELLER = 2**40 + 1
 LIVE_WEEK = datetime(2011, 12, 10)
@@ -23,7 +23,7 @@ CENTRES = [
 ]
 
 _SCHEMAS = {
-    **SCHEMAS,
+    **TABLE_SCHEMAS,
     "orders": "o_orderkey bigint, o_custkey bigint, o_totalprice double, o_orderdate timestamp_ntz",
 }
 _TYPES = {

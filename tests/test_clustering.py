@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from tests import brute_force as brute
-from tests import shops
+from tests import brute_force as brute, shops
 from tests.comparing import assert_same_rows, run_sql
 from tillscope.ml import clusterings, segmenter
+from tillscope.operators.centres import Centres, with_segment
 from tillscope.plans import inputs, segmentation
 from tillscope.plans.inputs_sql import CLEAN_LINES
-from tillscope.sinks.workspace import materialize
+from tillscope.support.workspace import materialize
 
 PER_CUSTOMER = [
     segmentation.kmeans_best_of_seeds,
@@ -28,6 +28,28 @@ def by_customer(frame):
     return frame.orderBy("customer_id").toPandas()
 
 
+def fitted_segments(values):
+    return with_segment(values, segmenter.fit_centres(values))
+
+
+def test_fitted_centres_score_like_the_pipeline_that_they_come_from(spark, odd_shop):
+    values = inputs.stored_values(spark, odd_shop)
+    in_one_task = materialize(values.repartition(1).sortWithinPartitions("customer_id"))
+    predicted = segmenter.segmentation_pipeline().fit(in_one_task).transform(values)
+    found = by_customer(fitted_segments(values))
+    assert_array_equal(found.segment_id, by_customer(predicted).prediction)
+
+
+def test_the_stored_model_has_named_centres_among_their_members(spark, shop):
+    points = brute.points_of(brute.customer_values(shop))
+    model = Centres.from_table(segmentation.fitted_segment_centres(spark, shop))
+    assert model.ids == (0, 1, 2, 3)
+    assert_allclose(model.units, [points.std(axis=0, ddof=1)] * 4)
+    means = brute.moved(points, model.places, model.units)
+    assert_allclose(means / model.units, model.places / model.units, atol=0.05)
+    assert means[:, 2].argmax() == 3 and means[:3, 0].argmax() == 0 and means[1, 1] >= means[2, 1]
+
+
 def test_a_refit_from_the_stored_centres(spark, shop):
     points = brute.points_of(brute.customer_values(shop))
     ids, centres, _ = brute.stored_centres(shop)
@@ -101,7 +123,7 @@ def test_the_best_seed_has_the_cost_that_it_reports(spark, shop, caplog):
     assert at_home >= 0.8 and cost <= brute.total_cost(points) / 2
 
 
-@pytest.mark.parametrize("fit", [clusterings.best_of_seeds, segmenter.with_segments])
+@pytest.mark.parametrize("fit", [clusterings.best_of_seeds, fitted_segments])
 def test_a_seed_gives_the_same_segments_however_the_input_is_laid_out(spark, medium_shop, fit):
     values = inputs.stored_values(spark, medium_shop)
     shuffled = materialize(values.repartition(5).sortWithinPartitions("monetary"))
@@ -152,7 +174,7 @@ def test_four_distinct_points_give_four_segments(spark, tmp_path):
     prices = [1.0] * 40 + [1.01, 50.0, 1e6]
     lines = [shops.line(customer, price=price) for customer, price in enumerate(prices)]
     values = inputs.stored_values(spark, shops.write_shop(tmp_path, retail_lines=lines))
-    for fit in (segmenter.with_segments, clusterings.best_of_seeds):
+    for fit in (fitted_segments, clusterings.best_of_seeds):
         assert {row.segment_id for row in fit(values).collect()} == {0, 1, 2, 3}
     assert {row.k for row in clusterings.compare_cluster_counts(values).collect()} == {2, 3}
 

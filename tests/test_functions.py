@@ -3,7 +3,6 @@
 import math
 import re
 from datetime import datetime
-from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tillscope.functions import dates, labels, money, text
-from tillscope.operators.frames import small_frame
+from tillscope.support.frames import small_frame
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
@@ -110,7 +109,8 @@ def test_amounts_beyond_the_exact_range_are_kept(spark):
     ],
 )
 def test_means_round_halves_away_from_zero(spark, values, expected):
-    assert apply(spark, money.mean_in_cents, values, "double") == [pytest.approx(expected, rel=1e-15)]
+    [mean] = apply(spark, money.mean_in_cents, values, "double")
+    assert mean == (None if expected is None else pytest.approx(expected, rel=1e-15))
 
 
 def test_integers_are_digits_only(spark):

@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 from tests.comparing import assert_same_rows
+from tillscope.operators.file_audits import resent_files, with_repaired_dates
 from tillscope.plans import inputs
 from tillscope.sources.invoice_archive import archived_lines, restore_files
 from tillscope.sources.invoice_files import read_invoice_files, stream_raw_lines
@@ -46,7 +47,7 @@ def test_a_file_restored_in_parts_has_the_same_lines(spark, odd_shop, tmp_path):
     restore_files(archive, str(tmp_path / "files"), lines_per_part=2)
     lines = read_invoice_files(spark, str(tmp_path / "files"))
     assert max(path.read_bytes().count(b"\n") for path in tmp_path.rglob("part-*")) == 3
-    assert_same_rows(lines, archived_lines(archive).select(lines.columns))
+    assert_same_rows(lines, archived_lines(archive))
 
 
 def test_the_loader_keeps_refused_lines_as_they_came_and_loads_no_file_twice(spark, tmp_path):
@@ -66,3 +67,24 @@ def test_the_loader_keeps_refused_lines_as_they_came_and_loads_no_file_twice(spa
     ]
     assert sorted(loader.quarantine().collect()) == [("first.csv", *i) for i in REFUSED.items()]
     assert [row.quantity for row in loader.accepted().collect()] == [2, 2]
+
+
+def test_a_file_is_a_copy_only_with_the_same_lines_equally_often(spark, tmp_path):
+    other = CLEAN.replace("A1", "A2")
+    deliver(tmp_path / "a.csv", CLEAN, CLEAN, other)
+    deliver(tmp_path / "b.csv", CLEAN, other, other)
+    deliver(tmp_path / "c.csv", other, CLEAN, CLEAN)
+    copies = resent_files(read_invoice_files(spark, str(tmp_path)))
+    assert copies.collect() == [("c.csv", "a.csv", 3, 15.0)]
+
+
+def test_only_month_first_files_have_their_dates_turned(spark, tmp_path):
+    for name, telling in (("day.csv", "13/12"), ("month.csv", "12/13")):
+        deliver(tmp_path / name, *(CLEAN.replace("13/12", day) for day in (telling, "1/02")))
+    repaired = with_repaired_dates(read_invoice_files(spark, str(tmp_path)))
+    assert sorted(repaired.select("file_name", "invoice_date").collect()) == [
+        ("day.csv", "1/02/2010 8:26"),
+        ("day.csv", "13/12/2010 8:26"),
+        ("month.csv", "02/1/2010 8:26"),
+        ("month.csv", "13/12/2010 8:26"),
+    ]

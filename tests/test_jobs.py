@@ -1,39 +1,25 @@
 """The jobs from end to end, through their functions and through the command line."""
 
-import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force as brute
-from tests import shops
 from tests.comparing import assert_same_rows, run_sql
-from tillscope import cli
 from tillscope.jobs import segmentation as segmentation_job
 from tillscope.jobs.all_layers import run_all_layers
-from tillscope.jobs.segmentation import SegmentationSettings, segment_customers
+from tillscope.jobs.segmentation import segment_customers
 from tillscope.jobs.snapshots import backfill_snapshots
+from tillscope.operators.lookups import look_up_customer
 from tillscope.plans import customers_sql, inputs, segmentation
 from tillscope.plans.inputs_sql import CSV_LINES, CUSTOMER_VALUES, ORDERS
-from tillscope.plans.registry import named_queries
 from tillscope.sinks.catalog import TableWriteError
-from tillscope.sinks.workspace import Workspace
-from tillscope.sources.dataset import SCHEMAS
 from tillscope.sources.invoice_files import stream_invoice_files
 from tillscope.streaming.ledger import DeliveryMerge
 
 
-@pytest.fixture
-def workspace(spark):
-    return Workspace(spark, "test")
-
-
-@pytest.fixture
-def settings(workspace):
-    return SegmentationSettings(workspace.table("customer_values"), workspace.table("segments"))
-
-
 def test_the_batch_job_clusters_the_customers_of_the_files(spark, shop):
     values = CUSTOMER_VALUES.replace("FROM retail_lines", "FROM csv_lines")
     expected = run_sql(f"WITH {CSV_LINES}, {values} SELECT * EXCLUDE (amount) FROM rfm", shop)
@@ -65,13 +51,30 @@ def test_a_failed_write_of_one_table_leaves_both_in_service(spark, odd_shop, set
 
     lines = inputs.lines(spark, odd_shop)
     segment_customers(lines.where("customer_id = 1"), settings)
-    monkeypatch.setattr(segmentation_job, "with_segments", failing_segments)
+    monkeypatch.setattr(segmentation_job, "with_segment", failing_segments)
     with pytest.raises(TableWriteError, match=settings.segments_table):
         segment_customers(lines, settings)
     assert spark.table(settings.values_table).count() == 1
     assert spark.table(settings.segments_table).count() == 1
 
 
+def test_bucketed_tables_join_without_a_shuffle_and_a_lookup_reads_one_bucket(
+    spark, as_if_large, odd_shop, settings, plan_of
+):
+    lines, settings = inputs.lines(spark, odd_shop), replace(settings, buckets=4)
+    segment_customers(lines.where("customer_id = 1"), settings)
+    report = segment_customers(lines, settings)
+    values, segments = spark.table(settings.values_table), spark.table(settings.segments_table)
+    assert report.clean_lines == inputs.history(spark, odd_shop).count()
+    joined = values.join(segments, "customer_id").drop("segment_id")
+    assert "Exchange" not in plan_of(joined)
+    assert_same_rows(joined, run_sql(customers_sql.CUSTOMER_RFM, odd_shop))
+    assert "SelectedBucketsCount: 1 out of 4" in plan_of(look_up_customer(segments, 1))
+    assert len(spark.catalog.listTables(settings.values_table.split(".")[0])) == 2
+    with pytest.raises(TableWriteError, match="bucketing"):
+        segment_customers(lines, replace(settings, buckets=8))
+
+
 def test_all_layers_name_the_segments_and_tag_each_order_once(spark, shop, workspace, settings):
     lines, messages = inputs.lines(spark, shop), inputs.message_stream(spark, shop)
     arguments = (lines, messages, settings, workspace.table("orders"), workspace.folder)
@@ -114,55 +117,3 @@ def test_a_delivery_is_merged_once_and_the_history_is_not_read_again(spark, odd_
     assert merge(history) == merge(unreadable) == [(71, 9, 1, 4.0)]
     (inbox / "b.csv").write_text("header\nN1,S,MUG,1,9/12/2011 9:00,1.5,71,X\n")
     assert merge(unreadable) == [(71, 1, 1, 5.5)]
-
-
-def test_the_command_line_from_files_to_answers(spark, settings, tmp_path, capsys):
-    def run(command):
-        cli.main(command.split())
-
-    (tmp_path / "files").mkdir()
-    lines = (f"A{n},S,MUG,{n},2012-01-{n:02},2.5,{n % 7},X\n" for n in range(1, 29))
-    (tmp_path / "files" / "till.csv").write_text("header\n" + "".join(lines))
-    files = f"--input {tmp_path}/files --date-pattern yyyy-MM-dd"
-    segments = f"--segments-table {settings.segments_table}"
-    tables = f"--values-table {settings.values_table} {segments}"
-    log = f"--log-folder {tmp_path}/log"
-
-    run(f"segment {files} {tables} --k 2 --seed 5 --reference-date 2012-02-01")
-    assert (0, 4, 4, 175.0) in spark.table(settings.values_table).collect()
-    segment_of = dict(spark.table(settings.segments_table).collect())
-
-    run(f"summary {tables} --output {tmp_path}/summary")
-    text = "".join(path.read_text() for path in sorted(tmp_path.glob("summary/part-*")))
-    assert [json.loads(line)["segment_id"] for line in text.splitlines()] == [0, 1]
-
-    for _ in ("backlog", "new orders"):
-        run(f"publish {files} {log}")
-        run(f"tag {log} {segments} --output {tmp_path}/tagging --once")
-    tagged = spark.read.parquet(f"{tmp_path}/tagging/output").collect()
-    assert len(tagged) == 28
-    assert all(row.segment_id == segment_of[row.customer_id] for row in tagged)
-
-    capsys.readouterr()
-    run(f"lookup {segments} --customer-id 3")
-    assert json.loads(capsys.readouterr().out)["segment_id"] == segment_of[3]
-
-    # The second request is a made-up injection attempt.
-    requests = [(1, shops.LIVE_WEEK, "3", "20"), (2, shops.LIVE_WEEK, "3 OR 1=1", None)]
-    shops.write_table(tmp_path / "requests", SCHEMAS["lookup_requests"], requests)
-    run(f"lookups {segments} --requests {tmp_path}/requests --output {tmp_path}/answers")
-    answers = spark.read.json(f"{tmp_path}/answers").select("request_id", "segment_id")
-    assert dict(answers.collect()) == {1: segment_of[3], 2: -1}
-
-    orders_table = f"{settings.segments_table}_orders"
-    run(f"all-layers {files} {tables} {log} --orders-table {orders_table} --output {tmp_path}/all")
-    assert spark.table(orders_table).count() == 56
-
-
-def test_the_command_line_lists_and_runs_named_queries(spark, odd_shop, tmp_path, capsys):
-    cli.main(["list"])
-    listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
-    assert listed.keys() == named_queries().keys() and "None" not in listed.values()
-    cli.main(["query", "customer_rfm", "--data-dir", odd_shop, "--output", f"{tmp_path}/out"])
-    expected = run_sql(customers_sql.CUSTOMER_RFM, odd_shop)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)

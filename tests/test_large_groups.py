@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests import shops
 from tests.comparing import assert_same_rows, run_sql
 from tillscope.ml.tasks import Passes
 from tillscope.operators import ordered
-from tillscope.operators.frames import collect_small, small_frame
 from tillscope.operators.joins import lookup_join
 from tillscope.operators.orders import is_purchase
 from tillscope.plans import (
@@ -27,8 +27,9 @@ from tillscope.plans import (
     marketing,
     marketing_sql,
 )
-from tillscope.sinks.workspace import Workspace
 from tillscope.streaming.tagging import OrderTagging
+from tillscope.support.frames import collect_small, small_frame
+from tillscope.support.workspace import Workspace
 
 QUERIES = [
     (customers.revenue_concentration, customers_sql.REVENUE_CONCENTRATION),
@@ -44,18 +45,6 @@ QUERIES = [
 ]
 
 
-@pytest.fixture
-def plan_of(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
-
-    def explained(frame_or_query) -> str:
-        capsys.readouterr()
-        frame_or_query.explain()
-        return capsys.readouterr().out
-
-    return explained
-
-
 @pytest.mark.parametrize("query, sql", QUERIES, ids=[query.__name__ for query, _ in QUERIES])
 def test_results_stay_the_same(spark, as_if_large, odd_shop, query, sql):
     assert_same_rows(query(spark, odd_shop), run_sql(sql, odd_shop))
@@ -120,6 +109,15 @@ def test_a_stream_splits_the_partition_of_a_hot_customer(spark, configure, odd_s
     assert "skew=true" in plan
 
 
+def test_a_stream_spreads_the_customers_who_were_busy_before(spark, as_if_large, tmp_path):
+    messages = [shops.message(n, shops.LIVE_WEEK, customer=n * (n % 2)) for n in range(4_000)]
+    segments = [(customer, 1) for customer in range(4_000)]
+    shop = shops.write_shop(tmp_path, order_messages=messages, customer_segments=segments)
+    tagged = live_orders.stream_enrichment_job(spark, shop)
+    loads = [row["count"] for row in tagged.groupBy(F.input_file_name()).count().collect()]
+    assert sum(loads) == 4_000 and max(loads) < 4_000 / 5
+
+
 def test_summaries_of_many_partitions_are_combined_in_a_tree(spark):
     passes = Passes(spark.range(1000, numPartitions=70))
     assert passes.fold(lambda batch: np.array([batch.sum(), batch.size])).tolist() == [499500, 1000]

@@ -7,10 +7,11 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from tests.comparing import assert_same_rows
-from tillscope.operators.frames import small_frame
-from tillscope.operators.orders import ORDER_COLUMNS, decode_messages, decode_orders, encode_orders
+from tillscope.operators.orders import decode_messages, decode_orders, encode_orders
 from tillscope.plans import inputs, live_orders
+from tillscope.schemas import ORDER_COLUMNS
 from tillscope.sources.messages import FolderLog, KafkaLog, from_kafka_records
+from tillscope.support.frames import small_frame
 
 NOT_AN_OBJECT = [
     None,

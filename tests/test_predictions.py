@@ -9,13 +9,12 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
 
-from tests import brute_force as brute
-from tests import shops
+from tests import brute_force as brute, shops
 from tests.comparing import assert_same_rows, run_sql
 from tillscope.ml import classifier, forecasts, neighbours, repeat_purchases
-from tillscope.operators.frames import small_frame
 from tillscope.plans import inputs, predictions
 from tillscope.plans.inputs_sql import CLEAN_LINES
+from tillscope.support.frames import small_frame
 
 CUTOFF = date(2011, 9, 11)
 OUTCOMES = f"""

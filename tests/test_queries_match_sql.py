@@ -26,6 +26,8 @@ QUERIES = [
     (invoices.read_retail_csv, invoices_sql.READ_RETAIL_CSV),
     (invoices.load_csv_with_quarantine, invoices_sql.LOAD_CSV_WITH_QUARANTINE),
     (invoices.date_order_audit, invoices_sql.DATE_ORDER_AUDIT),
+    (invoices.rfm_with_repaired_dates, invoices_sql.VALUES_WITH_REPAIRED_DATES),
+    (invoices.resent_file_audit, invoices_sql.RESENT_FILES),
     (invoices.clean_retail_lines, invoices_sql.CLEAN_RETAIL_LINES),
     (invoices.cleaning_funnel, invoices_sql.CLEANING_FUNNEL),
     (invoices.repeated_line_impact, invoices_sql.REPEATED_LINE_IMPACT),
@@ -53,6 +55,7 @@ QUERIES = [
     (dashboard.segment_chart_series, dashboard_sql.SEGMENT_CHART_SERIES),
     (dashboard.serving_table_reconciliation, dashboard_sql.SERVING_TABLE_RECONCILIATION),
     (dashboard.customer_lookup_job, dashboard_sql.CUSTOMER_LOOKUPS),
+    (dashboard.stream_lookup_answers, dashboard_sql.CUSTOMER_LOOKUPS),
     (dashboard.single_customer_lookup, dashboard_sql.SINGLE_CUSTOMER_LOOKUP),
     (dashboard.lookup_with_rescore, dashboard_sql.LOOKUP_WITH_RESCORE),
     (dashboard.lookup_with_live_spend, dashboard_sql.LOOKUP_WITH_LIVE_SPEND),
@@ -67,6 +70,7 @@ QUERIES = [
     (live_orders.stream_enrichment_job, live_orders_sql.TAGGED_ORDERS),
     (live_orders.stream_enrich_keep_unclassified, live_orders_sql.TAGGED_PURCHASES),
     (live_orders.stream_dead_letters, live_orders_sql.DEAD_LETTERS),
+    (live_orders.dead_letter_replay, live_orders_sql.RECOVERED_ORDERS),
     (live_orders.stream_drop_resent_orders, live_orders_sql.ORDERS_WITHOUT_RESENDS),
     (live_orders.stream_start_at_latest, live_orders_sql.ORDERS_SINCE_FIRST_START),
     (live_orders.stream_segment_table_swap, live_orders_sql.ORDERS_TAGGED_BY_RELEASE),

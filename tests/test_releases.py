@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 from tests import shops
 from tillscope.jobs.segment_history import SegmentHistory
 from tillscope.ml.matching import best_matching
-from tillscope.operators.frames import small_frame
 from tillscope.plans import inputs, releases
+from tillscope.support.frames import small_frame
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2011, 12, day) for day in (12, 13, 14))
 

@@ -7,12 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tillscope.operators.frames import small_frame
 from tillscope.sinks.catalog import TableWriteError, replace_table
-from tillscope.sinks.commits import StepTable
 from tillscope.sinks.exports import export_json
-from tillscope.sinks.folders import exists
-from tillscope.sinks.workspace import Scratch, Workspace, shared_folder
+from tillscope.sinks.tables import AppendTable, SnapshotTable, StateTable
+from tillscope.support import folders
+from tillscope.support.frames import small_frame
+from tillscope.support.workspace import Scratch, Workspace, shared_folder
 
 SCHEMA = "key bigint, value bigint"
 
@@ -66,8 +66,8 @@ def test_an_export_refuses_a_folder_with_other_content(spark, tmp_path):
 
 
 @pytest.mark.parametrize("key", [None, "key"])
-def test_a_step_table_follows_a_list_through_compactions(spark, tmp_path, key):
-    table = StepTable(spark, str(tmp_path), SCHEMA, key, compact_every=3)
+def test_a_state_table_follows_a_list_through_compactions(spark, tmp_path, key):
+    table = StateTable(spark, str(tmp_path), SCHEMA, key, compact_every=3)
     rng, expected = random.Random(1), []
     for step in range(-1, 13):
         rows, earlier = [(rng.randrange(6), step) for _ in range(3)], expected
@@ -84,20 +84,44 @@ def test_a_step_table_follows_a_list_through_compactions(spark, tmp_path, key):
 
 
 def test_a_step_that_fails_shows_nothing_and_can_be_taken_again(spark, tmp_path):
-    table = StepTable(spark, str(tmp_path), SCHEMA)
+    table = SnapshotTable(spark, str(tmp_path), SCHEMA)
     table.replace(small_frame(spark, [(1, 1)], SCHEMA), 0)
     with pytest.raises(PySparkException):
         table.replace(failing_rows(spark), 1)
-    table = StepTable(spark, str(tmp_path), SCHEMA)
+    table = SnapshotTable(spark, str(tmp_path), SCHEMA)
     assert rows_of(table.read()) == [(1, 1)]
     table.replace(small_frame(spark, [(2, 2)], SCHEMA), 1)
     assert rows_of(table.read()) == [(2, 2)]
 
 
+def test_an_output_is_plain_parquet_with_each_step_once_after_a_crash(spark, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("crashed")
+
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    assert rows_of(table.read()) == []
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(folders, "create_marker", crash)
+        table.append(small_frame(spark, [(1, 1)], SCHEMA), 0)
+    for step in (0, 1, 1):
+        table.append(small_frame(spark, [(1, 1)], SCHEMA), step)
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(1, 1, 0), (1, 1, 1)]
+    assert rows_of(table.read()) == [(1, 1), (1, 1)]
+
+
+def test_a_snapshot_is_served_and_keeps_only_recent_versions(spark, workspace, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), SCHEMA, served_as=workspace.table("things"))
+    for step in range(18):
+        table.upsert(small_frame(spark, [(step % 3, step)], SCHEMA), step, "key")
+    assert rows_of(spark.table(workspace.table("things"))) == [(0, 15), (1, 16), (2, 17)]
+    assert rows_of(table.read(before=17)) == [(0, 15), (1, 16), (2, 14)]
+    assert len(list(tmp_path.glob("[0-9]*"))) == 16
+
+
 def test_commits_of_an_earlier_run_are_never_removed(spark, tmp_path):
     for step in range(5):
-        table = StepTable(spark, str(tmp_path), SCHEMA, compact_every=2)
-        table.replace(small_frame(spark, [(step, step)], SCHEMA), step)
+        table = StateTable(spark, str(tmp_path), SCHEMA, compact_every=2)
+        table.add(small_frame(spark, [(step, step)], SCHEMA), step)
     assert len(list(tmp_path.glob("*_*_*"))) == 5
 
 
@@ -105,7 +129,7 @@ def test_scratch_tables_lie_in_the_shared_folder_until_the_block_ends(spark):
     with Scratch() as scratch:
         [file] = scratch.keep(spark.range(1, numPartitions=1)).inputFiles()
         assert shared_folder(spark).removeprefix("file:") in file
-    assert not exists(spark, file)
+    assert not folders.exists(spark, file)
 
 
 def test_a_cluster_must_name_its_shared_folder():

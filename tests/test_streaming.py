@@ -8,16 +8,14 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.errors import StreamingQueryException
 
-from tests import brute_force as brute
-from tests import shops
+from tests import brute_force as brute, shops
 from tests.comparing import assert_same_rows, run_sql
 from tests.shops import LIVE_WEEK
-from tillscope.operators.frames import small_frame
 from tillscope.plans import inputs, live_figures_sql, live_orders_sql
+from tillscope.schemas import MESSAGE_SCHEMA
 from tillscope.sinks.commits import CommitFolder
 from tillscope.sinks.releases import ReleaseStore
-from tillscope.sinks.workspace import Workspace
-from tillscope.sources.messages import MESSAGE_SCHEMA, FolderLog
+from tillscope.sources.messages import FolderLog
 from tillscope.sources.replay import OrderedReplay
 from tillscope.streaming.alerts import ChurnReturnAlerts, SegmentMoves
 from tillscope.streaming.conversions import LookupConversions, lookups_and_purchases
@@ -29,6 +27,8 @@ from tillscope.streaming.segment_activity import LatestOrders, SegmentBuyers, Se
 from tillscope.streaming.sessions import OrderSessions
 from tillscope.streaming.tagging import DeadLetters, OrderTagging, PurchaseTagging
 from tillscope.streaming.traffic import HourlyOrders, IngestDelay, LastHourEvents
+from tillscope.support.frames import small_frame
+from tillscope.support.workspace import Workspace
 
 # In the middle of a day, of an hour and of many sessions.
 CUTS = [LIVE_WEEK + timedelta(days=1, minutes=80), LIVE_WEEK + timedelta(days=4, minutes=130)]
@@ -150,7 +150,7 @@ def test_segment_buyers(spark, interrupted, odd_shop, segments, tmp_path):
 
 
 def test_live_values(interrupted, odd_shop, history):
-    found = interrupted(LiveValues, history).result(date(2011, 12, 17))
+    found = interrupted(LiveValues, history, date(2011, 12, 17)).result()
     assert_same_rows(found, run_sql(live_figures_sql.LIVE_CUSTOMER_VALUES, odd_shop))
 
 
@@ -169,9 +169,10 @@ def test_a_crash_between_the_tables_of_one_micro_batch(
 ):
     write, stream = CommitFolder.write, inputs.message_stream(spark, odd_shop)
 
-    def write_then_crash(*arguments):
-        write(*arguments)
-        raise OSError("crashed")
+    def write_then_crash(commits, name, rows):
+        if not commits.has(name):
+            write(commits, name, rows)
+            raise OSError("crashed")
 
     def resume():
         return SegmentMoves(spark, str(tmp_path), history, centres)
@@ -243,6 +244,30 @@ def test_online_centres_tag_with_the_model_of_the_moment(
     assert set(models.model_version) == {1, 2, 3}
 
 
+def test_a_watermark_drops_old_state_but_not_the_stored_totals(spark, log, tmp_path):
+    table = Workspace(spark, "test").table("slots")
+    job = LastHourEvents(spark, str(tmp_path / "job"), table, lateness="1 hour")
+    query = job.start(log.stream(spark), interval="0 seconds")
+    for number, minutes in enumerate([0, 300, 299]):
+        send(log, shops.message(number, LIVE_WEEK + timedelta(minutes=minutes)))
+        query.processAllAvailable()
+    query.stop()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    slots = [(LIVE_WEEK + timedelta(minutes=minutes), 1) for minutes in (0, 295, 300)]
+    assert sorted(spark.table(table).collect()) == slots
+
+
+def test_a_resend_is_recognised_only_while_it_is_remembered(spark, log, tmp_path):
+    job = ResendFilter(spark, str(tmp_path / "job"), remember_for="1 hour")
+    first, other = (shops.message(0, LIVE_WEEK, customer)[2:] for customer in (1, 2))
+    soon, next_day = LIVE_WEEK + timedelta(minutes=30), LIVE_WEEK + timedelta(days=1)
+    send(log, (1, LIVE_WEEK, *first), (2, soon, *first), (3, next_day, *other))
+    job.catch_up(log.stream(spark))
+    send(log, (4, next_day, *first), (5, next_day, *other))
+    passed = job.catch_up(log.stream(spark)).result().collect()
+    assert sorted(row.customer_id for row in passed) == [1, 1, 2]
+
+
 def test_only_the_first_start_skips_the_backlog(spark, log, segments_table, tmp_path):
     def start():
         job = OrderTagging(spark, str(tmp_path / "job"), segments_table)

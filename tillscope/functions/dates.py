@@ -20,15 +20,17 @@ _NUMERIC_FIELDS = {
     "ss": ("second", "[0-9]{2}"),
 }
 _SEPARATORS = "/-.: "
+_EPOCH = datetime(1970, 1, 1)
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 _ISO_LOCAL_TIME = r"^(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?\z"
 
 
 def parse_local_time(text: Column, pattern: str) -> Column:
     """Read text that is, as a whole, a real date and time in `pattern`; anything else is null.
 
-    A numeric pattern is rewritten to ISO order and cast. That is about twice as fast as Spark's
-    formatter, strict about the number of digits and blind to daylight saving. Other patterns, such
-    as those with month names, go to the formatter.
+    A numeric pattern is rewritten to ISO order and cast. Unlike Spark's formatter, that is strict
+    about the number of digits and does not shift times that daylight saving skips. Other patterns,
+    such as those with month names, go to the formatter.
     """
     rewrite = _iso_rewrite(pattern)
     if rewrite is None:
@@ -82,12 +84,22 @@ def month_start(time: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds on the wall clock since 1970-01-01 00:00."""
-    return micros_between(local_time(datetime(1970, 1, 1)), time)
+    return micros_between(local_time(_EPOCH), time)
+
+
+def as_instant(time: Column) -> Column:
+    """A wall-clock time read as UTC, for watermarks, which take no `timestamp_ntz`."""
+    return F.timestamp_micros(epoch_micros(time))
+
+
+def in_utc(instant: Column) -> Column:
+    """The wall-clock time of an instant in UTC; the inverse of `as_instant`."""
+    return local_time(_EPOCH) + F.unix_micros(instant) * F.expr(_MICROSECOND)
 
 
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from `start` to `end`."""
-    return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
+    return F.call_function("div", end - start, F.expr(_MICROSECOND))
 
 
 def millis_between(start: Column, end: Column) -> Column:

@@ -47,7 +47,7 @@ class SegmentHistory:
         self._commits.write(release_name(released_at), periods)
 
     def read(self) -> DataFrame:
-        closed = self._commits.read(self._commits.locations()).where(~F.col("is_current"))
+        closed = self._commits.read(self._commits.names()).where(~F.col("is_current"))
         return closed.unionByName(self._open_periods())
 
     def _open_periods(self) -> DataFrame:

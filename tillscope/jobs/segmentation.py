@@ -1,4 +1,4 @@
-"""The batch job: from invoice lines to the two tables that the stream and the dashboard read."""
+"""The batch job: from invoice lines to the tables that the streams and the dashboard read."""
 
 import logging
 from dataclasses import dataclass
@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tillscope import defaults
-from tillscope.ml.segmenter import with_named_segments, with_segments
+from tillscope.ml.segmenter import fit_centres, named_centres
+from tillscope.operators.centres import with_segment
 from tillscope.operators.cleaning import clean_lines
 from tillscope.operators.ranking import top_spenders
 from tillscope.operators.rfm import customer_totals, values_on
-from tillscope.sinks.catalog import serve_table, stage_table
+from tillscope.sinks.catalog import stage_table
 
 log = logging.getLogger(__name__)
 
@@ -21,15 +22,29 @@ _REPORTED_ROWS = 5
 
 @dataclass(frozen=True)
 class SegmentationSettings:
-    """With `named`, the four clusters are numbered by their business meaning instead of by chance."""
+    """Where the batch job writes and how it fits.
+
+    Attributes:
+        values_table: Catalog table for each customer's recency, frequency and monetary value.
+        segments_table: Catalog table for each customer's segment.
+        centres_table: Catalog table for the fitted model, if other jobs are to score with it.
+        date_pattern: How the invoice dates are written.
+        as_of: The day to which recency is counted.
+        k: The number of segments.
+        seed: The seed of k-means.
+        named: Number four segments by their business meaning instead of by chance.
+        buckets: Bucket both customer tables, for joins without a shuffle and one-file lookups.
+    """
 
     values_table: str
     segments_table: str
+    centres_table: str | None = None
     date_pattern: str = defaults.INVOICE_DATE_PATTERN
     as_of: date = defaults.AS_OF
     k: int = defaults.SEGMENT_COUNT
     seed: int = defaults.SEED
     named: bool = False
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
         if self.k < 2:
@@ -40,6 +55,8 @@ class SegmentationSettings:
 
 @dataclass(frozen=True)
 class SegmentationReport:
+    """What an operator looks at to see that a run went well."""
+
     clean_lines: int
     top_spenders: list[Row]
     some_assignments: list[Row]
@@ -57,33 +74,36 @@ class SegmentationReport:
 
 
 def segment_customers(lines: DataFrame, settings: SegmentationSettings) -> SegmentationReport:
-    """Clean the lines, work out customer values, cluster them and replace both tables.
+    """Clean the lines, work out customer values, cluster them and replace the serving tables.
 
-    The lines are read once; the model is trained on the written values. Both tables are written
-    before either goes into service, so a failed write (`TableWriteError`) changes neither.
+    The lines are read once; the model is trained on the written values. All tables are written
+    before any goes into service, so a failed write (`TableWriteError`) changes none of them.
     """
-    spark, seen = lines.sparkSession, Observation()
-    values = (
+    seen = Observation()
+    values = stage_table(
         customer_totals(clean_lines(lines, settings.date_pattern))
         .observe(seen, F.zeroifnull(F.sum("line_count")).alias("clean_lines"))
-        .select("customer_id", *values_on(settings.as_of))
+        .select("customer_id", *values_on(settings.as_of)),
+        settings.values_table,
+        settings.buckets,
     )
-    values_location = stage_table(values, settings.values_table)
-    values = spark.read.schema(values.schema).parquet(values_location)
 
+    centres = fit_centres(values.rows, settings.k, settings.seed)
     if settings.named:
-        members = with_named_segments(values, settings.seed)
-    else:
-        members = with_segments(values, settings.k, settings.seed)
-    segments = members.select("customer_id", "segment_id")
-    segments_location = stage_table(segments, settings.segments_table)
-
-    serve_table(spark, settings.values_table, values_location, values.schema)
-    serve_table(spark, settings.segments_table, segments_location, segments.schema)
+        centres = named_centres(centres, values.rows)
+    members = with_segment(values.rows, centres).select("customer_id", "segment_id")
+    segments = stage_table(members, settings.segments_table, settings.buckets)
+
+    staged = [values, segments]
+    if settings.centres_table:
+        staged.append(stage_table(centres.to_table(lines.sparkSession), settings.centres_table))
+    for table in staged:
+        table.serve()
+
     report = SegmentationReport(
         seen.get["clean_lines"],
-        top_spenders(values, _REPORTED_ROWS).collect(),
-        spark.table(settings.segments_table).take(_REPORTED_ROWS),
+        top_spenders(values.rows, _REPORTED_ROWS).collect(),
+        segments.rows.take(_REPORTED_ROWS),
     )
     log.info("%s", report)
     return report

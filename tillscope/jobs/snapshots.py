@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillscope.operators.rfm import value_snapshots
-from tillscope.sinks.folders import exists
+from tillscope.support.folders import exists
 
 
 def backfill_snapshots(clean: DataFrame, days: Sequence[date], folder: str) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillscope.defaults import FEATURES, SEED
 from tillscope.functions.labels import UNCLASSIFIED
-from tillscope.operators.frames import distinct_values
-from tillscope.sinks.workspace import materialize
+from tillscope.support.frames import distinct_values
+from tillscope.support.workspace import materialize
 
 
 def predict_segments(

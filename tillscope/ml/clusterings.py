@@ -11,9 +11,9 @@ from tillscope.defaults import FEATURES, SEED, SEGMENT_COUNT
 from tillscope.ml.lloyd import Lloyd, squared_distances
 from tillscope.ml.tasks import with_computed
 from tillscope.operators.centres import Centres
-from tillscope.operators.frames import distinct_values, small_frame
 from tillscope.operators.scaling import SCALED_FEATURES, Scaler, with_scaled_features
-from tillscope.sinks.workspace import cached
+from tillscope.support.frames import distinct_values, small_frame
+from tillscope.support.workspace import cached
 
 log = logging.getLogger(__name__)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.money import from_ticks
 from tillscope.operators.reports import purchase_days
-from tillscope.sinks.workspace import cached, materialize
+from tillscope.support.workspace import cached, materialize
 
 HORIZON_DAYS = 90
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillscope.ml.tasks import Passes, with_computed
 from tillscope.operators.centres import Centres
 from tillscope.operators.scaling import LOG_FEATURES, with_log_features
-from tillscope.sinks.workspace import cached
+from tillscope.support.workspace import cached
 
 
 class Mixture(NamedTuple):

@@ -17,7 +17,7 @@ from tillscope.ml.split_tree import SplitTree
 from tillscope.ml.tasks import as_matrix, with_computed
 from tillscope.operators.scaling import LOG_FEATURES, with_log_features
 from tillscope.operators.tagging import tag_customers
-from tillscope.sinks.workspace import materialize
+from tillscope.support.workspace import materialize
 
 _MAX_TILES = 2**15
 _SAMPLED_PER_TILE = 32

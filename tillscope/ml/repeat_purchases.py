@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillscope.defaults import AS_OF
 from tillscope.ml.tasks import Passes
 from tillscope.operators.reports import purchase_days
-from tillscope.sinks.workspace import Scratch, cached, materialize
+from tillscope.support.workspace import Scratch, cached, materialize
 
 _HISTORY = ("repeat_days", "last_day", "age_days")
 _MAX_PASSES = 100

@@ -1,19 +1,24 @@
-"""The production segmentation: customer values as a vector, scaled and clustered with Spark ML."""
+"""The production segmentation: customer values as a vector, scaled and clustered with Spark ML.
+
+A fit comes out as `Centres`, the form in which models are stored and in which the batch job, the
+streams and the lookups all score customers.
+"""
 
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillscope.defaults import FEATURES, MAX_ITERATIONS, SEED, SEGMENT_COUNT, TOLERANCE
-from tillscope.operators.frames import collect_small
+from tillscope.operators.centres import Centres, with_segment
 from tillscope.operators.naming import name_clusters
 from tillscope.operators.scaling import LOG_FEATURES, Scaler, with_log_features
-from tillscope.sinks.workspace import cached
+from tillscope.support.frames import collect_small
+from tillscope.support.workspace import cached
 
 
 def segmentation_pipeline(
@@ -25,7 +30,8 @@ def segmentation_pipeline(
             VectorAssembler(inputCols=list(features), outputCol="features"),
             StandardScaler(inputCol="features", outputCol="scaled", withMean=False),
             # One extreme customer can use up a whole step of the initialisation. With a step per
-            # cluster, k different centres are found all the same.
+            # cluster, k different centres are found all the same. The block solver fails when
+            # there are fewer than k distinct points, and gains nothing with three features.
             KMeans(
                 featuresCol="scaled",
                 k=k,
@@ -33,42 +39,48 @@ def segmentation_pipeline(
                 initSteps=k,
                 maxIter=MAX_ITERATIONS,
                 tol=TOLERANCE,
+                solver="row",
             ),
         ]
     )
 
 
-def with_segments(
-    values: DataFrame,
-    k: int = SEGMENT_COUNT,
-    seed: int = SEED,
-    features: Sequence[str] = FEATURES,
-) -> DataFrame:
-    """Fit the pipeline to stored customer values and add each customer's `segment_id`.
+def fit_centres(
+    values: DataFrame, k: int = SEGMENT_COUNT, seed: int = SEED, features: Sequence[str] = FEATURES
+) -> Centres:
+    """Fit the pipeline to stored customer values. The deviations become the model's units.
 
     Spark ML draws its random numbers partition by partition. The training rows are therefore laid
     out by customer id and count alone, which makes the seed repeatable on any cluster.
     """
     customers = values.count()
     if customers == 0:
-        return values.withColumn("segment_id", F.lit(0).cast("bigint"))
-    partitions = math.ceil(math.sqrt(customers) / 60)
-    layout = values.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
-    with cached(layout.select(*features)) as training:
-        model = segmentation_pipeline(features, k, seed).fit(training)
-    segment_id = F.col("prediction").cast("bigint").alias("segment_id")
-    return model.transform(values).select(*values.columns, segment_id)
+        origin = np.zeros((1, len(features)))
+        return Centres((0,), origin, origin)
+    layout = values.repartition(_training_partitions(customers), "customer_id")
+    with cached(layout.sortWithinPartitions("customer_id").select(*features)) as training:
+        _, scaler, kmeans = segmentation_pipeline(features, k, seed).fit(training).stages
+    scaled = np.array(kmeans.clusterCenters())
+    units = np.tile(scaler.std.toArray(), (len(scaled), 1))
+    return Centres(tuple(range(len(scaled))), scaled * units, units)
+
+
+def _training_partitions(customers: int) -> int:
+    """Tasks grow in number and size alike: 17 for a million customers, 528 for a billion."""
+    return math.ceil(math.sqrt(customers) / 60)
 
 
-def with_named_segments(values: DataFrame, seed: int = SEED) -> DataFrame:
-    """`with_segments` for four clusters, renumbered so that each number has its business meaning."""
-    members = with_segments(values, SEGMENT_COUNT, seed)
-    names = collect_small(name_clusters(members), SEGMENT_COUNT, "clusters")
-    return members.replace({row.segment_id: row.canonical_id for row in names}, subset="segment_id")
+def named_centres(centres: Centres, values: DataFrame) -> Centres:
+    """Renumber up to four centres so that each number has its business meaning."""
+    names = collect_small(name_clusters(with_segment(values, centres)), SEGMENT_COUNT, "clusters")
+    if not names:
+        return centres
+    return centres.renumbered({row.segment_id: row.canonical_id for row in names})
 
 
 def log_segments(values: DataFrame, k: int = SEGMENT_COUNT, seed: int = SEED) -> DataFrame:
     """Segments on the scaled logarithms of the values, on which wholesalers are not far out."""
     logs = with_log_features(values).select("customer_id", *LOG_FEATURES)
-    segmented = with_segments(logs, k, seed, LOG_FEATURES)
-    return Scaler.fit(logs, LOG_FEATURES).transform(segmented, LOG_FEATURES)
+    centres = fit_centres(logs, k, seed, LOG_FEATURES)
+    scaler = Scaler(LOG_FEATURES, deviations=centres.units[0].tolist())
+    return scaler.transform(with_segment(logs, centres, LOG_FEATURES), LOG_FEATURES)

@@ -5,8 +5,8 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.frames import collect_small
 from tillscope.operators.scaling import SCALED_FEATURES, with_scaled_features
+from tillscope.support.frames import collect_small
 
 _MAX_SEGMENTS = 100_000
 _PROFILES = "array<struct<segment_id bigint, size bigint, mean array<double>, variance double>>"

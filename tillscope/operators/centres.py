@@ -1,13 +1,15 @@
 """A stored segment model: one centre per segment, and the units in which distance is measured."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.defaults import FEATURES
-from tillscope.operators.frames import collect_small
+from tillscope.schemas import CENTRES_SCHEMA
+from tillscope.support.frames import collect_small, small_frame
 
 MAX_CENTRES = 1_000
 UNIT_COLUMNS = tuple(f"{feature}_unit" for feature in FEATURES)
@@ -31,9 +33,19 @@ class Centres:
         places, units = np.hsplit(np.array([row[1:] for row in rows], dtype=float), 2)
         return cls(tuple(row.segment_id for row in rows), places, units)
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The rows that `from_table` reads."""
+        rows = list(zip(self.ids, *self.places.T, *self.units.T))
+        return small_frame(spark, rows, CENTRES_SCHEMA)
+
     def moved_to(self, places: np.ndarray) -> "Centres":
         return replace(self, places=np.asarray(places, dtype=float))
 
+    def renumbered(self, new_ids: Mapping[int, int]) -> "Centres":
+        """The centres that `new_ids` has a number for, under that number."""
+        kept = [self.ids.index(old_id) for old_id in sorted(new_ids, key=new_ids.get)]
+        return Centres(tuple(sorted(new_ids.values())), self.places[kept], self.units[kept])
+
     def nearest(self, *point: str) -> Column:
         """A struct of `squared_distance` and `segment_id` of the nearest centre, ties to the lowest.
 
@@ -63,6 +75,13 @@ class Centres:
         return sizes, means
 
 
+def with_segment(
+    values: DataFrame, centres: Centres, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Add the `segment_id` of the nearest centre."""
+    return values.withColumn("segment_id", centres.nearest(*features)["segment_id"])
+
+
 def assign_nearest(values: DataFrame, centres: Centres) -> DataFrame:
     """Every customer's nearest centre, with the squared distance to it."""
     return values.withColumn("nearest", centres.nearest()).select(

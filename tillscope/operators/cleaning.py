@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from tillscope.defaults import INVOICE_DATE_PATTERN
 from tillscope.functions.dates import parse_local_time
 from tillscope.functions.money import from_ticks, is_positive_amount, line_ticks, line_total
-from tillscope.operators.frames import with_parsed
-
-MONTH_FIRST_PATTERN = "M/d/yyyy H:mm"
+from tillscope.support.frames import with_parsed
 
 
 def _rules(invoiced_at: Column) -> dict[str, Column]:
@@ -87,23 +85,3 @@ def repeated_line_impact(lines: DataFrame, date_pattern: str = INVOICE_DATE_PATT
         )
         .where(F.col("surplus_lines") > 0)
     )
-
-
-def date_order_audit(lines: DataFrame) -> DataFrame:
-    """Per `file_name`, how its dates read with the day or the month first, and which is likelier."""
-    text, day_first, month_first = F.col("invoice_date"), F.col("day_first"), F.col("month_first")
-    readings = lines.select(
-        "file_name",
-        parse_local_time(text, INVOICE_DATE_PATTERN).alias("day_first"),
-        parse_local_time(text, MONTH_FIRST_PATTERN).alias("month_first"),
-    )
-    counts = readings.groupBy("file_name").agg(
-        F.count_if(day_first.isNotNull() & month_first.isNull()).alias("day_first_only"),
-        F.count_if(day_first.isNull() & month_first.isNotNull()).alias("month_first_only"),
-        F.count_if(day_first != month_first).alias("ambiguous"),
-        F.count_if(day_first == month_first).alias("same_either_way"),
-        F.count_if(day_first.isNull() & month_first.isNull()).alias("unreadable"),
-    )
-    lead = F.col("month_first_only") - F.col("day_first_only")
-    verdict = F.when(lead > 0, "month_first").when(lead < 0, "day_first").otherwise("undecided")
-    return counts.withColumn("verdict", verdict)

@@ -9,7 +9,7 @@ from tillscope.functions.dates import local_time
 from tillscope.functions.labels import SEGMENT_NAMES, UNCLASSIFIED, segment_name
 from tillscope.functions.money import format_dollars, mean_in_cents
 from tillscope.operators.orders import decode_orders
-from tillscope.sinks.workspace import materialize
+from tillscope.support.workspace import materialize
 
 
 def segment_summary(values: DataFrame, segments: DataFrame) -> DataFrame:

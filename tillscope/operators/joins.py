@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SAMPLED_SHARE = 0.02
 _HOT_KEYS = 100
-_SAMPLED_SHARE = 0.05
-_SALTS = 256
+_SALTS = 1024
 _SALT = "join_salt"
 
 
@@ -17,29 +17,39 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def traffic_sample(rows: DataFrame) -> DataFrame:
+    """Enough of the rows to tell the busiest keys. It decides how work is spread, never a result."""
+    return rows.sample(_SAMPLED_SHARE, seed=0)
+
+
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, row_id: str
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    row_id: Column | str,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Give every row the columns of its one match in `table`; `how` is `inner` or `left`.
 
-    A table within the broadcast limit is broadcast and the rows stay where they are. A larger one is
-    joined by shuffle, with the rows of the most frequent values of the first key spread over many
-    tasks by their `row_id`. A stream cannot be sampled for those values beforehand, so there it is
-    adaptive execution that splits the oversized partitions of each micro-batch.
+    A table within the broadcast limit is broadcast and the rows stay where they are. A larger one
+    is joined by shuffle: rows whose first key is null or among the most frequent are spread over
+    many tasks by their `row_id`, and only those keys' few table rows are repeated.
+
+    The frequent keys are read off `sample`, by default a sample of the rows. A stream cannot be
+    sampled; if it comes without one, adaptive execution splits each micro-batch's large partitions.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    if rows.isStreaming:
-        return rows.join(table, list(keys), how)
-    key = F.col(keys[0])
-    salts = F.when(key.isNull() | key.isin(_frequent_values(rows, keys[0])), _SALTS).otherwise(1)
+    if sample is None and not rows.isStreaming:
+        sample = traffic_sample(rows)
+    key, hot_keys = F.col(keys[0]), [] if sample is None else _most_frequent(sample, keys[0])
+    salts = F.when(key.isNull() | key.isin(hot_keys), _SALTS).otherwise(1)
     spread = rows.withColumn(_SALT, F.pmod(F.hash(row_id), salts))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
-def _frequent_values(rows: DataFrame, key: str) -> list:
-    """The busiest values of a key. The sample decides how rows are spread, never a result."""
-    sample = rows.select(key).sample(_SAMPLED_SHARE, seed=0).dropna()
-    busiest = sample.groupBy(key).count().orderBy(F.desc("count")).limit(_HOT_KEYS)
-    return [row[key] for row in busiest.collect()]
+def _most_frequent(rows: DataFrame, key: str) -> list:
+    counts = rows.select(key).dropna().groupBy(key).count()
+    return [row[key] for row in counts.orderBy(F.desc("count")).take(_HOT_KEYS)]

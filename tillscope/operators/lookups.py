@@ -10,10 +10,10 @@ from tillscope.functions.labels import or_unclassified, segment_name
 from tillscope.functions.money import is_positive_amount, line_ticks, reported_revenue
 from tillscope.functions.text import leading_decimal, parse_integer
 from tillscope.operators.centres import Centres
-from tillscope.operators.frames import with_parsed
 from tillscope.operators.joins import lookup_join
 from tillscope.operators.ordered import SortedBlocks, running_max, running_sum
 from tillscope.operators.tagging import tag_events
+from tillscope.support.frames import with_parsed
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -39,12 +39,18 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 def answer_lookups(lookups: DataFrame, segments: DataFrame) -> DataFrame:
     """Every parsed request with its customer's segment and the name of that segment."""
-    return tag_events(lookups, segments, "request_id", keep_unclassified=True).select(
+    return as_answers(tag_events(lookups, segments, "request_id", keep_unclassified=True))
+
+
+def as_answers(tagged: DataFrame) -> DataFrame:
+    """The answers to parsed requests that have been given a `segment_id`, or null for none."""
+    segment_id = or_unclassified(F.col("segment_id"))
+    return tagged.select(
         "request_id",
         "customer_id",
         "new_order_value",
-        "segment_id",
-        segment_name(F.col("segment_id")).alias("segment_description"),
+        segment_id.alias("segment_id"),
+        segment_name(segment_id).alias("segment_description"),
     )
 
 

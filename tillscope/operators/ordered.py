@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.sinks.workspace import Scratch
+from tillscope.support.workspace import Scratch
 
 _BLOCK = "sorted_block"
 

@@ -8,19 +8,8 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.dates import format_iso_minute, parse_iso_local_time
 from tillscope.functions.money import line_total
-from tillscope.operators.frames import with_parsed
-
-# The fields of an order message, in the order they are sent, with their columns and types.
-ORDER_FIELDS = (
-    ("CustomerID", "customer_id", "bigint"),
-    ("InvoiceNo", "invoice_no", "string"),
-    ("Quantity", "quantity", "int"),
-    ("UnitPrice", "unit_price", "double"),
-    ("Country", "country", "string"),
-    ("InvoiceDate", "invoice_date", "string"),
-)
-ORDER_COLUMNS = tuple(column for _, column, _ in ORDER_FIELDS)
-ORDER_SCHEMA = ", ".join(f"{column} {data_type}" for _, column, data_type in ORDER_FIELDS)
+from tillscope.schemas import ORDER_FIELDS
+from tillscope.support.frames import with_parsed
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",

@@ -17,7 +17,7 @@ from tillscope.operators.ordered import (
     running_sum,
 )
 from tillscope.operators.rfm import value_snapshots
-from tillscope.sinks.workspace import materialize
+from tillscope.support.workspace import materialize
 
 _SMALLEST_BIN_SHARE = 0.0001
 

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from tillscope.functions.dates import local_time
 from tillscope.functions.labels import or_unclassified
 from tillscope.ml.matching import best_matching
-from tillscope.operators.frames import distinct_values
+from tillscope.support.frames import distinct_values
+
+
+def newest_release(releases: DataFrame) -> DataFrame:
+    """Customer and segment in the latest release."""
+    latest = releases.agg(F.max("released_at")).scalar()
+    return releases.where(F.col("released_at") == latest).select("customer_id", "segment_id")
 
 
 def _transitions(releases: DataFrame) -> DataFrame:

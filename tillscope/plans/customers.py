@@ -8,13 +8,13 @@ from tillscope.defaults import AS_OF
 from tillscope.jobs.snapshots import backfill_snapshots
 from tillscope.operators import ranking, rfm, scaling
 from tillscope.plans import inputs
-from tillscope.sinks import folders
 from tillscope.sinks.catalog import replace_table
-from tillscope.sinks.workspace import Workspace
 from tillscope.sources.dataset import read_table
 from tillscope.sources.invoice_archive import restore_files
 from tillscope.sources.invoice_files import stream_invoice_files
 from tillscope.streaming.ledger import DeliveryMerge
+from tillscope.support import folders
+from tillscope.support.workspace import Workspace
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:

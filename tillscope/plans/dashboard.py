@@ -8,7 +8,9 @@ from tillscope.operators import dashboard, lookups
 from tillscope.operators.tagging import tag_events
 from tillscope.plans import inputs
 from tillscope.sinks.catalog import replace_table
-from tillscope.sinks.workspace import Workspace
+from tillscope.sources.replay import stream_table
+from tillscope.streaming.tagging import LookupAnswers
+from tillscope.support.workspace import Workspace
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +51,18 @@ def customer_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.export_lookups(requests, segments, workspace.path("answers"))
 
 
+def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every lookup request, given by a stream as the requests come in."""
+    workspace = Workspace(spark, "live_lookups")
+    job = LookupAnswers(
+        spark,
+        workspace.folder,
+        inputs.served_segments(spark, data_dir, workspace),
+        earlier_input=inputs.requests(spark, data_dir),
+    )
+    return job.catch_up(stream_table(spark, data_dir, "lookup_requests")).result()
+
+
 def single_customer_lookup(
     spark: SparkSession,
     data_dir: str,

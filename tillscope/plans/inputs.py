@@ -8,10 +8,11 @@ from tillscope.operators.lookups import parse_requests
 from tillscope.operators.orders import decode_orders
 from tillscope.operators.rfm import customer_values
 from tillscope.sinks.catalog import serve_table
-from tillscope.sinks.workspace import Workspace, materialize
 from tillscope.sources.dataset import read_table, table_path
+from tillscope.sources.invoice_archive import archived_lines
 from tillscope.sources.replay import OrderedReplay, even_cuts, stream_table
 from tillscope.streaming.job import StreamJob
+from tillscope.support.workspace import Workspace, materialize
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,11 @@ def archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "retail_csv_lines")
 
 
+def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed lines of the delivered files, read straight from the archive."""
+    return archived_lines(archive(spark, data_dir))
+
+
 def segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "customer_segments")
 

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import cancellations, cleaning, rfm
+from tillscope.operators import cancellations, cleaning, file_audits, rfm
 from tillscope.plans import inputs
-from tillscope.sinks.workspace import Workspace
-from tillscope.sources.invoice_archive import archived_lines, restore_files
+from tillscope.sources.invoice_archive import restore_files
 from tillscope.sources.invoice_files import read_invoice_files, stream_raw_lines
 from tillscope.streaming.quarantine import InvoiceLoader
+from tillscope.support.workspace import Workspace
 
 
 def read_retail_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,18 @@ def load_csv_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file, whether its dates put the day or the month first."""
-    return cleaning.date_order_audit(archived_lines(inputs.archive(spark, data_dir)))
+    return file_audits.date_order_audit(inputs.file_lines(spark, data_dir))
+
+
+def rfm_with_repaired_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer values from the delivered files, with month-first files read the right way round."""
+    repaired = file_audits.with_repaired_dates(inputs.file_lines(spark, data_dir))
+    return rfm.customer_values(cleaning.clean_lines(repaired))
+
+
+def resent_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that repeat another under a new name, and the revenue they add again."""
+    return file_audits.resent_files(inputs.file_lines(spark, data_dir))
 
 
 def clean_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,36 @@ SELECT file_name,
 FROM readings GROUP BY file_name
 """
 
+VALUES_WITH_REPAIRED_DATES = f"""
+WITH {_DATE_READINGS},
+repaired AS (
+    SELECT *, CASE verdict WHEN 'month_first' THEN month_first ELSE day_first END AS invoiced_at
+    FROM readings JOIN ({DATE_ORDER_AUDIT}) USING (file_name)
+)
+SELECT customer_id, (DATE '2011-12-10' - max(invoiced_at)::DATE)::INT AS recency,
+       count(DISTINCT invoice_no) AS frequency, sum(quantity * unit_price) AS monetary
+FROM repaired
+WHERE quantity > 0 AND unit_price > 0 AND isfinite(unit_price)
+  AND customer_id IS NOT NULL AND invoiced_at IS NOT NULL
+GROUP BY customer_id
+"""
+
+RESENT_FILES = f"""
+WITH {_DATE_READINGS},
+files AS (
+    SELECT file_name, count(*) AS data_lines,
+           list_sort(list((invoice_no, stock_code, description, quantity, invoice_date, unit_price,
+                           customer_id, country))) AS content,
+           sum(quantity * TRY_CAST(unit_price AS DECIMAL(28, 10)))
+               FILTER (quantity > 0 AND unit_price > 0
+                       AND customer_id IS NOT NULL AND day_first IS NOT NULL) AS amount
+    FROM readings GROUP BY file_name
+)
+SELECT file_name, min(file_name) OVER (PARTITION BY content) AS copy_of, data_lines,
+       round(coalesce(amount, 0), 4)::DOUBLE AS surplus_revenue
+FROM files QUALIFY file_name <> copy_of
+"""
+
 CLEAN_RETAIL_LINES = f"""
 WITH {CLEAN_LINES}
 SELECT * EXCLUDE (amount, invoiced_at), quantity * unit_price AS total_price, invoiced_at FROM clean

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.plans import inputs
-from tillscope.sinks.workspace import Workspace
 from tillscope.sources.replay import OrderedReplay, even_cuts
 from tillscope.streaming.alerts import ChurnReturnAlerts, SegmentMoves
 from tillscope.streaming.conversions import LookupConversions, lookups_and_purchases
@@ -14,17 +13,20 @@ from tillscope.streaming.ledger import LiveValues
 from tillscope.streaming.segment_activity import LatestOrders, SegmentBuyers, SegmentRevenue
 from tillscope.streaming.sessions import OrderSessions
 from tillscope.streaming.traffic import HourlyOrders, IngestDelay, LastHourEvents
+from tillscope.support.workspace import Workspace
 
 
 def latest_orders_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five newest tagged orders, newest first."""
-    job = LatestOrders(spark, Workspace(spark, "feed").folder, inputs.segments(spark, data_dir))
+    workspace, segments = Workspace(spark, "feed"), inputs.segments(spark, data_dir)
+    job = LatestOrders(spark, workspace.folder, segments, workspace.table("feed"))
     return job.catch_up(inputs.message_stream(spark, data_dir)).result()
 
 
 def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live orders per hour in which they were placed, late ones included."""
-    job = HourlyOrders(spark, Workspace(spark, "hourly_orders").folder)
+    workspace = Workspace(spark, "hourly_orders")
+    job = HourlyOrders(spark, workspace.folder, workspace.table("hourly_orders"))
     return job.catch_up(inputs.message_stream(spark, data_dir)).result()
 
 
@@ -42,8 +44,8 @@ def stream_ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live revenue per segment and hour, with orders over an hour late set aside."""
-    folder = Workspace(spark, "segment_revenue").folder
-    job = SegmentRevenue(spark, folder, inputs.segments(spark, data_dir))
+    workspace, segments = Workspace(spark, "segment_revenue"), inputs.segments(spark, data_dir)
+    job = SegmentRevenue(spark, workspace.folder, segments, workspace.table("hourly_revenue"))
     return job.catch_up(inputs.message_stream(spark, data_dir)).result()
 
 
@@ -65,8 +67,9 @@ def stream_live_rfm(
     spark: SparkSession, data_dir: str, as_of: date = date(2011, 12, 17)
 ) -> DataFrame:
     """Every customer's values from the history and the live purchases together."""
-    job = LiveValues(spark, Workspace(spark, "live_values").folder, inputs.history(spark, data_dir))
-    return job.catch_up(inputs.message_stream(spark, data_dir)).result(as_of)
+    history = inputs.history(spark, data_dir)
+    job = LiveValues(spark, Workspace(spark, "live_values").folder, history, as_of)
+    return job.catch_up(inputs.message_stream(spark, data_dir)).result()
 
 
 def stream_segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:

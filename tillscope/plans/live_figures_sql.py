@@ -1,12 +1,6 @@
 """The final results of the streaming figures that are exact, stated in DuckDB's SQL."""
 
-from tillscope.plans.inputs_sql import (
-    CLEAN_LINES,
-    CUSTOMER_VALUES,
-    LOOKUPS,
-    ORDERS,
-    nearest_centre,
-)
+from tillscope.plans.inputs_sql import CLEAN_LINES, CUSTOMER_VALUES, LOOKUPS, ORDERS, nearest_centre
 
 LATEST_ORDERS_FEED = f"""
 WITH {ORDERS}

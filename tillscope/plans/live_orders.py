@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import local_time
-from tillscope.operators.frames import distinct_values
-from tillscope.operators.orders import ORDER_COLUMNS, decode_messages, encode_orders
+from tillscope.operators.orders import decode_messages, encode_orders
+from tillscope.operators.releases import newest_release
 from tillscope.plans import inputs
+from tillscope.schemas import ORDER_COLUMNS
+from tillscope.sinks.catalog import replace_table
 from tillscope.sinks.releases import ReleaseStore
-from tillscope.sinks.workspace import Workspace
 from tillscope.sources.messages import FolderLog
 from tillscope.sources.replay import OrderedReplay
 from tillscope.streaming.release_tagging import ReleaseTagging
 from tillscope.streaming.resends import ResendFilter
 from tillscope.streaming.tagging import DeadLetters, OrderTagging, PurchaseTagging
+from tillscope.support.frames import distinct_values
+from tillscope.support.workspace import Workspace
 
 
 def publish_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,24 +37,51 @@ def decode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole streaming job: every order of a segmented customer, with its segment."""
     workspace = Workspace(spark, "tagging")
-    job = OrderTagging(spark, workspace.folder, inputs.served_segments(spark, data_dir, workspace))
+    job = OrderTagging(
+        spark,
+        workspace.folder,
+        inputs.served_segments(spark, data_dir, workspace),
+        earlier_input=inputs.messages(spark, data_dir),
+    )
     return job.catch_up(inputs.message_stream(spark, data_dir)).result().drop("arrived_at")
 
 
 def stream_enrich_keep_unclassified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live purchases that pass batch cleaning, tagged; unknown customers stay as Unclassified."""
     workspace = Workspace(spark, "purchase_tagging")
-    segments = inputs.served_segments(spark, data_dir, workspace)
-    job = PurchaseTagging(spark, workspace.folder, segments, workspace.table("tagged_orders"))
+    job = PurchaseTagging(
+        spark,
+        workspace.folder,
+        inputs.served_segments(spark, data_dir, workspace),
+        workspace.table("tagged_orders"),
+        earlier_input=inputs.messages(spark, data_dir),
+    )
     return job.catch_up(inputs.message_stream(spark, data_dir)).result()
 
 
+def _dead_letters(spark: SparkSession, data_dir: str) -> DeadLetters:
+    workspace = Workspace(spark, "dead_letters")
+    job = DeadLetters(
+        spark,
+        workspace.folder,
+        inputs.served_segments(spark, data_dir, workspace),
+        earlier_input=inputs.messages(spark, data_dir),
+    )
+    return job.catch_up(inputs.message_stream(spark, data_dir))
+
+
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that the tagging job leaves out, with the reason."""
-    workspace = Workspace(spark, "dead_letters")
-    job = DeadLetters(spark, workspace.folder, inputs.served_segments(spark, data_dir, workspace))
-    letters = job.catch_up(inputs.message_stream(spark, data_dir)).result()
-    return letters.drop("message_key", "message_value")
+    return _dead_letters(spark, data_dir).result().drop("message_key", "message_value")
+
+
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dead letters that get a tag after all when replayed against the newest release."""
+    workspace = Workspace(spark, "replay")
+    letters, segments = FolderLog(_dead_letters(spark, data_dir).output), workspace.table("segments")
+    replace_table(newest_release(inputs.releases(spark, data_dir)), segments)
+    job = OrderTagging(spark, workspace.folder, segments, earlier_input=letters.read(spark))
+    return job.catch_up(letters.stream(spark)).result()
 
 
 def stream_drop_resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +100,8 @@ def stream_start_at_latest(
     workspace = Workspace(spark, "late_start")
     messages = inputs.messages(spark, data_dir)
     replay = OrderedReplay(messages, "arrived_at", [first_start, stop], workspace.path("log"))
-    job = OrderTagging(spark, workspace.folder, inputs.served_segments(spark, data_dir, workspace))
+    segments = inputs.served_segments(spark, data_dir, workspace)
+    job = OrderTagging(spark, workspace.folder, segments, earlier_input=messages)
     backlog, until_stop, since_stop = replay.slices
     replay.deliver(backlog)
     job.skip_backlog(replay.stream())

@@ -29,6 +29,13 @@ SELECT message_id, arrived_at,
 FROM decoded ANTI JOIN customer_segments USING (customer_id)
 """
 
+RECOVERED_ORDERS = f"""
+WITH {ORDERS}
+SELECT message_id, arrived_at, {_ORDER}, segment_id
+FROM live ANTI JOIN customer_segments USING (customer_id) JOIN segment_releases USING (customer_id)
+WHERE released_at = (SELECT max(released_at) FROM segment_releases)
+"""
+
 ORDERS_WITHOUT_RESENDS = f"WITH {ORDERS} SELECT DISTINCT ON (message_value) {_ORDER} FROM live"
 
 ORDERS_SINCE_FIRST_START = f"""

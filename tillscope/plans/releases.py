@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tillscope.functions.dates import local_time
 from tillscope.jobs.segment_history import SegmentHistory
 from tillscope.operators import releases
-from tillscope.operators.frames import distinct_values
 from tillscope.operators.naming import name_clusters
 from tillscope.plans import inputs
-from tillscope.sinks.workspace import Workspace
+from tillscope.support.frames import distinct_values
+from tillscope.support.workspace import Workspace
 
 
 def name_segments(spark: SparkSession, data_dir: str) -> DataFrame:

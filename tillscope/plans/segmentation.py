@@ -1,5 +1,7 @@
 """Fitting segments and judging the fit."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.jobs.all_layers import run_all_layers
@@ -9,9 +11,9 @@ from tillscope.operators.centres import assign_nearest
 from tillscope.operators.rfm import values_with_market
 from tillscope.plans import inputs
 from tillscope.sinks.catalog import replace_table
-from tillscope.sinks.workspace import Workspace, materialize
 from tillscope.sources.invoice_archive import restore_files
 from tillscope.sources.invoice_files import read_invoice_files
+from tillscope.support.workspace import Workspace, materialize
 
 
 def _settings(workspace: Workspace) -> SegmentationSettings:
@@ -37,9 +39,18 @@ def batch_and_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
         _settings(workspace),
         workspace.table("tagged_orders"),
         workspace.folder,
+        inputs.messages(spark, data_dir),
     )
 
 
+def fitted_segment_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The named model that the batch job fits to the history and stores for the scoring jobs."""
+    workspace = Workspace(spark, "model")
+    settings = replace(_settings(workspace), centres_table=workspace.table("centres"), named=True)
+    segment_customers(inputs.lines(spark, data_dir), settings)
+    return spark.table(settings.centres_table)
+
+
 def assign_nearest_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer scored with the stored centres, without refitting."""
     assigned = assign_nearest(inputs.values(spark, data_dir), inputs.centres(spark, data_dir))

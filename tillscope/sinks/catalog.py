@@ -1,56 +1,105 @@
-"""Parquet catalog tables that can be replaced while others read them."""
+"""Parquet catalog tables that can be replaced while others read them.
 
+Every version is written to a folder of its own, and the catalog entry is then pointed at it.
+Earlier versions stay on storage, so queries and streams that are reading one carry on.
+"""
+
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillscope.sinks import folders
+from tillscope.support import folders
 
-_OWNER_COMMENT = "Served by tillscope"
+_BUCKET_COLUMN = "customer_id"
 
 
 class TableWriteError(RuntimeError):
     """A table could not be replaced. Its previous content is still in service."""
 
 
-def replace_table(rows: DataFrame, table: str) -> DataFrame:
+@dataclass(frozen=True)
+class StagedTable:
+    """The next version of a table: written in full, but seen by nobody until it is served."""
+
+    table: str
+    location: str
+    rows: DataFrame
+    buckets: int | None
+
+    def serve(self) -> DataFrame:
+        """Put this version into service, and return the table."""
+        spark = self.rows.sparkSession
+        serve_table(spark, self.table, self.location, self.rows.schema, self.buckets)
+        return spark.table(self.table)
+
+
+def replace_table(rows: DataFrame, table: str, buckets: int | None = None) -> DataFrame:
     """Replace the content of a catalog table and return the rows as stored."""
-    location = stage_table(rows, table)
-    serve_table(rows.sparkSession, table, location, rows.schema)
-    return rows.sparkSession.table(table)
+    return stage_table(rows, table, buckets).serve()
 
 
-def stage_table(rows: DataFrame, table: str) -> str:
-    """Write the next version of a table to a new folder of its database, and return that folder.
+def stage_table(rows: DataFrame, table: str, buckets: int | None = None) -> StagedTable:
+    """Write the next version of a table to a new folder of its database.
 
-    Nobody sees it before `serve_table`, so a job that stops here leaves the table as it was.
+    With `buckets`, the rows are bucketed by customer. Tables with the same number of buckets are
+    joined without a shuffle, and looking up one customer reads one file.
     """
-    catalog = rows.sparkSession.catalog
+    spark = rows.sparkSession
+    _check_replaceable(spark, table, rows.schema, buckets)
     database, _, name = table.rpartition(".")
+    version = uuid4().hex
     try:
-        home = catalog.getDatabase(database or catalog.currentDatabase()).locationUri
-        location = f"{home}/{name}.versions/{uuid4().hex}"
-        rows.write.parquet(location)
+        home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+        location = f"{home}/{name}.versions/{version}"
+        if buckets:
+            _write_buckets(rows, location, buckets, temporary_name=f"{table}_{version}")
+        else:
+            rows.write.parquet(location)
     except Exception as error:
         raise TableWriteError(f"could not write table {table}: {error}") from error
-    return location
-
+    return StagedTable(table, location, spark.read.schema(rows.schema).parquet(location), buckets)
 
-def serve_table(spark: SparkSession, table: str, location: str, schema: StructType) -> None:
-    """Point a catalog table at finished Parquet data, in one catalog operation.
 
-    Earlier versions stay on storage, so queries and streams that are reading one carry on.
-    """
-    location = folders.qualified(spark, location)
-    if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, location, "parquet", schema, _OWNER_COMMENT)
+def serve_table(
+    spark: SparkSession, table: str, location: str, schema: StructType, buckets: int | None = None
+) -> None:
+    """Point a catalog table at finished Parquet data, in one catalog operation."""
+    _check_replaceable(spark, table, schema, buckets)
+    names = {"table": table, "folder": folders.qualified(spark, location)}
+    if spark.catalog.tableExists(table):
+        spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :folder", args=names)
+        spark.catalog.refreshTable(table)
         return
-    is_ours = spark.catalog.getTable(table).description == _OWNER_COMMENT
-    if not is_ours or spark.table(table).schema.simpleString() != schema.simpleString():
-        raise TableWriteError(f"table {table} holds other data; drop it or choose another name")
+    layout = f"CLUSTERED BY ({_BUCKET_COLUMN}) INTO {buckets:d} BUCKETS" if buckets else ""
     spark.sql(
-        "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder",
-        args={"name": table, "folder": location},
+        f"CREATE TABLE IDENTIFIER(:table) ({schema.toNullable().toDDL()}) USING parquet {layout} "
+        "LOCATION :folder COMMENT :comment",
+        args={**names, "comment": _comment(buckets)},
     )
-    spark.catalog.refreshTable(table)
+
+
+def _write_buckets(rows: DataFrame, location: str, buckets: int, temporary_name: str) -> None:
+    """Spark writes buckets only through the catalog. Dropping an external table keeps its files."""
+    writer = rows.repartition(buckets, _BUCKET_COLUMN).write
+    writer = writer.bucketBy(buckets, _BUCKET_COLUMN).sortBy(_BUCKET_COLUMN)
+    writer.saveAsTable(temporary_name, "parquet", path=location)
+    rows.sparkSession.sql("DROP TABLE IDENTIFIER(:table)", args={"table": temporary_name})
+
+
+def _comment(buckets: int | None) -> str:
+    """The table comment by which a later run knows the table and its layout."""
+    return "Served by tillscope" + (f" in {buckets} buckets" if buckets else "")
+
+
+def _check_replaceable(
+    spark: SparkSession, table: str, schema: StructType, buckets: int | None
+) -> None:
+    if spark.catalog.tableExists(table) and (
+        spark.catalog.getTable(table).description != _comment(buckets)
+        or spark.table(table).schema.simpleString() != schema.simpleString()
+    ):
+        raise TableWriteError(
+            f"table {table} has another owner, schema or bucketing; drop it or choose another name"
+        )

@@ -1,155 +1,61 @@
-"""Parquet outputs that can be written again after a stop without repeating or losing rows.
+"""Parquet writes that can be repeated after a stop without repeating or losing rows.
 
-`foreachBatch` and scheduled merges deliver at least once. Writing each step as a named commit,
-which appears whole or not at all and is skipped when it is already there, makes that exactly once.
-One job at a time may write to a folder; any number may read it.
+`foreachBatch` and scheduled merges deliver at least once. Giving every write a name, and skipping
+a name that has been written to the end before, makes that exactly once.
 """
 
 from collections.abc import Iterable
-from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.sinks import folders
-
-_COMMIT = "commit_number"
+from tillscope.support import folders
+from tillscope.support.frames import empty_frame
 
 
 class CommitFolder:
-    """Named, immutable sets of rows. Each becomes visible when its marker file is created."""
+    """Named sets of rows, a subfolder each. One counts as written once its marker file exists.
+
+    One job at a time may write to the folder; any number may read it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark = spark
         self._folder = folder
+        self._markers = f"{folder}/_commits"
         self._schema = schema
         self._written: dict[str, tuple[folders.OwnPath, ...]] = {}
 
-    def locations(self) -> dict[str, str]:
-        """The data folder of every finished commit, by name."""
-        markers = folders.entries(self._spark, f"{self._folder}/_commits")
-        return {marker.rpartition(".")[0]: f"{self._folder}/{marker}" for marker in markers}
+    def names(self) -> list[str]:
+        return folders.entries(self._spark, self._markers)
+
+    def has(self, name: str) -> bool:
+        return folders.exists(self._spark, f"{self._markers}/{name}")
 
-    def write(self, name: str, rows: DataFrame) -> str:
-        """Commit the rows and return their folder. Every attempt writes to a folder of its own."""
-        attempt = f"{name}.{uuid4().hex[:12]}"
-        data = folders.OwnPath(self._spark, f"{self._folder}/{attempt}")
-        marker = folders.OwnPath(self._spark, f"{self._folder}/_commits/{attempt}")
+    def location(self, name: str) -> str:
+        return f"{self._folder}/{name}"
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Write the rows, unless that name has been written before."""
+        if self.has(name):
+            return
+        if folders.exists(self._spark, self.location(name)):
+            # An attempt that was cut short is kept under a name that Parquet readers pass over.
+            hidden = self.location(f"_unfinished_{uuid4().hex}")
+            folders.move(self._spark, self.location(name), hidden)
+        data = folders.OwnPath(self._spark, self.location(name))
+        marker = folders.OwnPath(self._spark, f"{self._markers}/{name}")
         rows.write.parquet(data.path)
         folders.create_marker(self._spark, marker.path)
         self._written[name] = (marker, data)
-        return data.path
 
     def read(self, names: Iterable[str]) -> DataFrame:
-        locations = self.locations()
-        paths = [locations[name] for name in names]
-        if not paths:
-            no_rows = F.array().cast(f"array<struct<{self._schema}>>")
-            return self._spark.range(0).select(F.inline(no_rows)).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        locations = [self.location(name) for name in names]
+        if not locations:
+            return empty_frame(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*locations)
 
     def discard(self, name: str) -> None:
         """Remove a commit if this object wrote it. Those of earlier runs are left alone."""
         for path in self._written.pop(name, ()):
             path.remove()
-
-
-class _Span(NamedTuple):
-    """A commit that stands for the steps `first` to `last`, after being compacted `level` times."""
-
-    first: int
-    last: int
-    level: int
-
-    @property
-    def name(self) -> str:
-        return f"{self.first}_{self.last}_{self.level}"
-
-
-class StepTable:
-    """A table that changes in numbered steps, such as micro-batches. Repeating a step does nothing.
-
-    A step writes only its own rows. With a `key`, they take the place of all earlier rows with the
-    same key; without one they are appended. Every `compact_every` commits of one size are written
-    as one, so that a job that runs for months reads a few dozen commits rather than millions.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        key: str | None = None,
-        compact_every: int = 16,
-    ):
-        self._commits = CommitFolder(spark, folder, f"{schema}, {_COMMIT} bigint")
-        self._key = key
-        self._compact_every = compact_every
-
-    def has(self, step: int) -> bool:
-        return any(span.last >= step for span in self._spans())
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was `before` a step, which is what a repeated step needs.
-
-        `matching` keeps the rows that agree with one of its rows in all its columns. If Spark knows
-        it to be small, the table is filtered as it is scanned and never shuffled.
-        """
-        spans = self._current(before)
-        rows = self._commits.read(span.name for span in spans)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return (self._newest(rows) if len(spans) > 1 else rows).drop(_COMMIT)
-
-    def added_in(self, step: int) -> DataFrame:
-        """The rows that a recent step wrote."""
-        rows = self._commits.read(span.name for span in self._spans() if span.last == step)
-        return rows.where(F.col(_COMMIT) == step).drop(_COMMIT)
-
-    def add(self, rows: DataFrame, step: int) -> None:
-        """Append the rows, or update and insert them if the table has a key."""
-        if self.has(step):
-            return
-        current, absorbed, level = self._current(), [], 0
-        while len(peers := [s for s in current if s.level == level]) >= self._compact_every - 1:
-            absorbed += peers
-            level += 1
-        rows = rows.withColumn(_COMMIT, F.lit(step).cast("bigint"))
-        if absorbed:
-            rows = self._newest(rows.unionByName(self._commits.read(s.name for s in absorbed)))
-        self._commit(rows, step, absorbed, level)
-
-    def replace(self, rows: DataFrame, step: int) -> None:
-        """Make the rows the whole table."""
-        if not self.has(step):
-            rows = rows.withColumn(_COMMIT, F.lit(step).cast("bigint"))
-            self._commit(rows, step, self._current(), level=0)
-
-    def _commit(self, rows: DataFrame, step: int, absorbed: list[_Span], level: int) -> None:
-        first = min((span.first for span in absorbed), default=step)
-        self._commits.write(_Span(first, step, level).name, rows)
-        # Outdated commits stay for some more steps, for readers that are still at work on them.
-        horizon = step - self._compact_every
-        needed = self._current(horizon)
-        for span in self._spans():
-            if span.last < horizon and span not in needed:
-                self._commits.discard(span.name)
-
-    def _spans(self) -> list[_Span]:
-        return [_Span(*map(int, name.split("_"))) for name in self._commits.locations()]
-
-    def _current(self, before: int | None = None) -> list[_Span]:
-        """The commits that together hold every step before the given one exactly once."""
-        current = []
-        for span in sorted(self._spans(), key=lambda span: span.last, reverse=True):
-            if before is None or span.last < before:
-                current.append(span)
-                before = span.first
-        return current
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        if self._key is None:
-            return rows
-        age = F.rank().over(Window.partitionBy(self._key).orderBy(F.desc(_COMMIT)))
-        return rows.withColumn("commit_age", age).where("commit_age = 1").drop("commit_age")

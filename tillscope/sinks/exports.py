@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillscope.sinks import folders
+from tillscope.support import folders
 
 
 def export_json(rows: DataFrame, folder: str, divide_by: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ def release_name(released_at: datetime) -> str:
 
 def release_times(commits: CommitFolder) -> list[datetime]:
     """The ascending times of commits that are named by `release_name`."""
-    return sorted(map(datetime.fromisoformat, commits.locations()))
+    return sorted(map(datetime.fromisoformat, commits.names()))
 
 
 class ReleaseStore:
@@ -34,10 +34,9 @@ class ReleaseStore:
         rows = segments.select(
             "customer_id", "segment_id", local_time(released_at).alias("released_at")
         )
-        if released_at not in self.times():
-            self._commits.write(release_name(released_at), rows)
+        self._commits.write(release_name(released_at), rows)
         if self._served_as:
-            newest = self._commits.locations()[release_name(self.times()[-1])]
+            newest = self._commits.location(release_name(self.times()[-1]))
             serve_table(self._spark, self._served_as, newest, rows.schema)
 
     def times(self) -> list[datetime]:

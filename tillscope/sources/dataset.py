@@ -2,26 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.sources.invoice_files import INVOICE_LINE_SCHEMA
-from tillscope.sources.messages import MESSAGE_SCHEMA
-
-SCHEMAS = {
-    "retail_lines": INVOICE_LINE_SCHEMA,
-    "retail_csv_lines": (
-        "file_name string, line_no bigint, delivered_at timestamp_ntz, raw_line binary"
-    ),
-    "order_messages": MESSAGE_SCHEMA,
-    "lookup_requests": (
-        "request_id bigint, requested_at timestamp_ntz, "
-        "customer_text string, order_value_text string"
-    ),
-    "customer_segments": "customer_id bigint, segment_id bigint",
-    "segment_releases": "customer_id bigint, released_at timestamp_ntz, segment_id bigint",
-    "segment_centres": (
-        "segment_id bigint, recency double, frequency double, monetary double, "
-        "recency_unit double, frequency_unit double, monetary_unit double"
-    ),
-}
+from tillscope.schemas import TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,5 +11,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema, or under that of its files if it has none."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
     return reader.parquet(table_path(data_dir, name))

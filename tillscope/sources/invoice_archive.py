@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tillscope.defaults import INVOICE_ENCODING
 from tillscope.functions.dates import epoch_micros
 from tillscope.operators.joins import lookup_join
-from tillscope.sinks import folders
-from tillscope.sinks.workspace import materialize
+from tillscope.schemas import INVOICE_COLUMNS
 from tillscope.sources.invoice_files import PARTS_FOLDER, split_lines
+from tillscope.support import folders
+from tillscope.support.workspace import materialize
 
 LINES_PER_PART = 250_000
 
@@ -60,7 +61,7 @@ def archived_lines(archive: DataFrame) -> DataFrame:
         lookup_join(filled, headers, ["file_name"], "inner", "line_no")
         .where(F.col("line_no") > F.col("header_no"))
         .select("file_name", F.decode("raw_line", INVOICE_ENCODING).alias("text"))
-    )
+    ).select("file_name", *INVOICE_COLUMNS)
 
 
 def _is_filled() -> Column:

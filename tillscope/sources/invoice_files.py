@@ -6,20 +6,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillscope.defaults import INVOICE_ENCODING
 from tillscope.functions.text import parse_double, parse_integer
-from tillscope.operators.frames import with_parsed
-
-# The columns of an invoice line, in the order of the files, with their types.
-INVOICE_COLUMNS = {
-    "invoice_no": "string",
-    "stock_code": "string",
-    "description": "string",
-    "quantity": "int",
-    "invoice_date": "string",
-    "unit_price": "double",
-    "customer_id": "bigint",
-    "country": "string",
-}
-INVOICE_LINE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in INVOICE_COLUMNS.items())
+from tillscope.schemas import INVOICE_COLUMNS
+from tillscope.support.frames import with_parsed
 
 # A large export may come in parts, each with the header, in folders of this name followed by `=x`
 # and the export's own name in hexadecimal.

@@ -3,14 +3,14 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.sinks import folders
+from tillscope.functions.dates import in_utc
+from tillscope.schemas import MESSAGE_SCHEMA
+from tillscope.support import folders
 
-MESSAGE_SCHEMA = (
-    "message_id bigint, arrived_at timestamp_ntz, message_key binary, message_value binary"
-)
+# A message id holds the Kafka offset in this many low bits, and the partition above them.
 _OFFSET_BITS = 47
 
 
@@ -72,7 +72,7 @@ class FolderLog:
             next_id = self.read(spark).agg(F.max("message_id") + 1).first()[0] or 0
         messages.select(
             (F.monotonically_increasing_id() + next_id).alias("message_id"),
-            _in_utc(F.current_timestamp()).alias("arrived_at"),
+            in_utc(F.current_timestamp()).alias("arrived_at"),
             "message_key",
             "message_value",
         ).write.mode("append").parquet(self.folder)
@@ -86,12 +86,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     partition = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS)
     return records.select(
         (partition + F.col("offset")).alias("message_id"),
-        _in_utc(F.col("timestamp")).alias("arrived_at"),
+        in_utc(F.col("timestamp")).alias("arrived_at"),
         F.col("key").alias("message_key"),
         F.col("value").alias("message_value"),
     )
-
-
-def _in_utc(instant: Column) -> Column:
-    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
-    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch

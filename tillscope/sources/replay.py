@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import boundaries_reached, local_time
-from tillscope.sinks import folders
-from tillscope.sources.dataset import SCHEMAS, read_table, table_path
+from tillscope.schemas import TABLE_SCHEMAS
+from tillscope.sources.dataset import read_table, table_path
+from tillscope.support import folders
 
 _BYTES_PER_SHUFFLE_PARTITION = 64 * 1024 * 1024
 
@@ -21,7 +22,7 @@ def micro_batch_bytes(spark: SparkSession) -> int:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table from where it lies, in bounded micro-batches and in no particular order."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     reader = reader.option("maxBytesPerTrigger", micro_batch_bytes(spark))
     # The file source wants a folder or a pattern; the braces let the table be a single file too.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))

@@ -13,8 +13,8 @@ from tillscope.operators.centres import Centres
 from tillscope.operators.ordered import SortedBlocks, running_max, running_sum
 from tillscope.operators.orders import decode_orders, is_purchase
 from tillscope.operators.rfm import customer_totals, values_on
-from tillscope.sinks.workspace import Scratch
 from tillscope.streaming.job import OPENING_STEP, MergeJob
+from tillscope.support.workspace import Scratch
 
 _INVOICE = ["customer_id", "invoice_no"]
 
@@ -24,12 +24,13 @@ class ChurnReturnAlerts(MergeJob):
 
     def __init__(self, spark: SparkSession, folder: str, segments: DataFrame, history: DataFrame):
         super().__init__(spark, folder)
-        self._alerts = self._table(
+        self._alerts = self._output(
             "alerts",
             "customer_id bigint, message_id bigint, arrived_at timestamp_ntz, total_price double, "
             "days_away int",
         )
-        self._watched = self._table("watched", "customer_id bigint, last_purchase timestamp_ntz")
+        self._alerted = self._state("alerted", "customer_id bigint")
+        self._watched = self._state("watched", "customer_id bigint, last_purchase timestamp_ntz")
         last = history.groupBy("customer_id").agg(F.max("invoiced_at").alias("last_purchase"))
         at_risk = segments.where(F.col("segment_id") == CHURN_RISK).select("customer_id")
         self._watched.add(at_risk.join(last, "customer_id", "left"), OPENING_STEP)
@@ -44,10 +45,11 @@ class ChurnReturnAlerts(MergeJob):
             batch.groupBy("customer_id")
             .agg(F.min("order").alias("order"))
             .join(self._watched.read(), "customer_id")
-            .join(self._alerts.read(before=step), "customer_id", "left_anti")
+            .join(self._alerted.read(before=step), "customer_id", "left_anti")
             .select("customer_id", "order.*", days_away.alias("days_away"))
         )
-        self._alerts.add(alerts, step)
+        self._alerts.append(alerts, step)
+        self._alerted.add(self._alerts.added_in(step).select("customer_id"), step)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -71,15 +73,15 @@ class SegmentMoves(MergeJob):
     ):
         super().__init__(spark, folder)
         self._centres = centres
-        self._moves = self._table(
+        self._moves = self._output(
             "moves",
             "message_id bigint, customer_id bigint, from_segment bigint, to_segment bigint, "
             "frequency bigint, monetary double",
         )
-        self._invoices = self._table(
+        self._invoices = self._state(
             "invoices", "customer_id bigint, invoice_no string, message_id bigint"
         )
-        self._customers = self._table(
+        self._customers = self._state(
             "customers",
             "customer_id bigint, invoices bigint, ticks double, segment_id bigint",
             key="customer_id",
@@ -96,9 +98,10 @@ class SegmentMoves(MergeJob):
             orders = scratch.keep(batch)
             standing = self._customers.read(step, matching=orders.select("customer_id"))
             # A customer's standing has no arrival time, and so comes before all their orders.
-            events = self._with_new_invoices(orders, step).unionByName(standing, True)
+            counted = self._with_new_invoices(orders, step)
+            events = counted.unionByName(standing, allowMissingColumns=True)
             blocks = SortedBlocks(events, ["customer_id"], ["arrived_at", "message_id"], scratch)
-            self._moves.add(self._moves_in(blocks), step)
+            self._moves.append(self._moves_in(blocks), step)
             values = blocks.rows.groupBy("customer_id").agg(
                 F.lit(0).alias("recency"),
                 F.sum("invoices").alias("frequency"),
@@ -118,11 +121,12 @@ class SegmentMoves(MergeJob):
         return self._centres.nearest(*point)["segment_id"]
 
     def _with_new_invoices(self, orders: DataFrame, step: int) -> DataFrame:
-        """Add `invoices`: 1 for the first order of an invoice that the stream has not met, else 0."""
+        """Record the step's new invoices, and add `invoices`: 1 for the order that opens one."""
         numbered = orders.where(F.col("invoice_no").isNotNull())
         known = self._invoices.read(step, matching=numbered.select(*_INVOICE))
         first = F.min_by("message_id", F.struct("arrived_at", "message_id")).alias("message_id")
-        self._invoices.add(numbered.groupBy(*_INVOICE).agg(first).join(known, _INVOICE, "anti"), step)
+        opened = numbered.groupBy(*_INVOICE).agg(first).join(known, _INVOICE, "left_anti")
+        self._invoices.add(opened, step)
         openers = self._invoices.added_in(step).select("message_id", F.lit(1).alias("invoices"))
         return orders.drop("invoice_no").join(openers, "message_id", "left").fillna({"invoices": 0})
 
@@ -139,9 +143,9 @@ class SegmentMoves(MergeJob):
                 "monetary_before": from_ticks(F.col("all_ticks") - F.col("ticks")),
             }
         )
-        before = F.when(F.col("nth_order") == 1, or_unclassified(F.col("stored_segment"))).otherwise(
-            self._segment("0", "frequency - invoices", "monetary_before")
-        )
+        stored = or_unclassified(F.col("stored_segment"))
+        rescored = self._segment("0", "frequency - invoices", "monetary_before")
+        before = F.when(F.col("nth_order") == 1, stored).otherwise(rescored)
         return scanned.select(
             "message_id",
             "customer_id",

@@ -9,8 +9,8 @@ from tillscope.functions.dates import local_time
 from tillscope.operators.lookups import parse_requests
 from tillscope.operators.ordered import SortedBlocks, running_min
 from tillscope.operators.orders import decode_orders, is_purchase
-from tillscope.sinks.workspace import Scratch, cached
 from tillscope.streaming.job import MergeJob
+from tillscope.support.workspace import Scratch, cached
 
 
 def lookups_and_purchases(requests: DataFrame, messages: DataFrame) -> DataFrame:
@@ -34,13 +34,13 @@ class LookupConversions(MergeJob):
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
         self._wait = wait
-        self._answers = self._table(
+        self._answers = self._state(
             "answers",
             "request_id bigint, customer_id bigint, converted boolean, message_id bigint, "
             "arrived_at timestamp_ntz, total_price double",
             key="request_id",
         )
-        self._open_events = self._table(
+        self._open_events = self._snapshot(
             "open_events",
             "customer_id bigint, at timestamp_ntz, request_id bigint, message_id bigint, "
             "total_price double",

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillscope.defaults import TRIGGER_INTERVAL
-from tillscope.sinks.commits import StepTable
-from tillscope.sinks.workspace import Workspace
+from tillscope.sinks.tables import AppendTable, SnapshotTable, StateTable
+from tillscope.support.workspace import Workspace
 
 # The step in which a job stores its starting state. Micro-batches count from 0.
 OPENING_STEP = -1
@@ -48,8 +48,14 @@ class StreamJob(ABC):
     def _open(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.start()
 
-    def _table(self, name: str, schema: str, key: str | None = None) -> StepTable:
-        return StepTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def _output(self, name: str, schema: str) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/{name}", schema)
+
+    def _snapshot(self, name: str, schema: str, table: str | None = None) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.folder}/{name}", schema, served_as=table)
+
+    def _state(self, name: str, schema: str, key: str | None = None) -> StateTable:
+        return StateTable(self.spark, f"{self.folder}/{name}", schema, key)
 
 
 class AppendJob(StreamJob):
@@ -108,16 +114,16 @@ class MergeJob(StreamJob):
 class AggregateJob(StreamJob):
     """A job that is one streaming aggregation by `key`, whose changed rows update a table.
 
-    There is no watermark, because orders count however late they come. Keys are stretches of time,
-    so the state grows with the calendar and not with the traffic.
+    Keys are stretches of time, so state and table grow with the calendar and not with the traffic.
+    The catalog knows the table as `table` if one is named.
     """
 
     key: str
     schema: str
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, table: str | None = None):
         super().__init__(spark, folder)
-        self._totals = self._table("totals", self.schema, self.key)
+        self._totals = self._snapshot("totals", self.schema, table)
 
     @abstractmethod
     def aggregate(self, messages: DataFrame) -> DataFrame:
@@ -133,5 +139,4 @@ class AggregateJob(StreamJob):
         if self._totals.has(step):
             # The state store only takes in a micro-batch whose rows are read.
             changed.write.format("noop").mode("append").save()
-        else:
-            self._totals.add(changed, step)
+        self._totals.upsert(changed, step, self.key)

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from tillscope.defaults import FEATURES
 from tillscope.functions.labels import or_unclassified, segment_name
-from tillscope.operators.centres import Centres
-from tillscope.operators.frames import distinct_values, small_frame
+from tillscope.operators.centres import Centres, with_segment
 from tillscope.operators.joins import lookup_join
 from tillscope.operators.orders import decode_orders, orders_as_lines
 from tillscope.operators.rfm import values_on
-from tillscope.sinks.workspace import Scratch, cached
 from tillscope.streaming.job import MergeJob
 from tillscope.streaming.ledger import CustomerLedger
+from tillscope.support.frames import distinct_values, small_frame
+from tillscope.support.workspace import Scratch, cached
 
 _PLACE = ", ".join(f"{feature} double" for feature in FEATURES)
 
@@ -27,10 +27,6 @@ def _places(rows: list[Row]) -> np.ndarray:
     return np.array([[row[feature] for feature in FEATURES] for row in rows])
 
 
-def _with_segment(values: DataFrame, centres: Centres) -> DataFrame:
-    return values.withColumn("segment_id", centres.nearest()["segment_id"])
-
-
 class DailyCentres(MergeJob):
     """Moves every centre once a day to the mean of its members, over all customers' current values.
 
@@ -43,7 +39,7 @@ class DailyCentres(MergeJob):
         super().__init__(spark, folder)
         self._start = start
         self._ledger = CustomerLedger(spark, folder, history)
-        self._days = self._table("centres", self.schema, key="refresh_date")
+        self._days = self._snapshot("centres", self.schema)
 
     def merge(self, batch: DataFrame, step: int) -> None:
         arrival_date = F.col("arrived_at").cast("date")
@@ -58,10 +54,10 @@ class DailyCentres(MergeJob):
                 number = F.unix_date(F.lit(day))
                 is_later = F.coalesce(F.col("next_part") > number, F.lit(True))
                 values = timeline.where((F.col("part") <= number) & is_later).select(values_on(day))
-                sizes, means = centres.member_means(_with_segment(values, centres))
+                sizes, means = centres.member_means(with_segment(values, centres))
                 centres = centres.moved_to(means)
                 rows += [(day, *row) for row in zip(centres.ids, sizes, *means.T)]
-        self._days.add(small_frame(self.spark, rows, self.schema), step)
+        self._days.upsert(small_frame(self.spark, rows, self.schema), step, key="refresh_date")
 
     def result(self) -> DataFrame:
         return self._days.read()
@@ -82,7 +78,8 @@ class OnlineCentres(MergeJob):
     """
 
     model_schema = (
-        f"model_version bigint, learned_until timestamp_ntz, segment_id bigint, weight double, {_PLACE}"
+        "model_version bigint, learned_until timestamp_ntz, segment_id bigint, weight double, "
+        + _PLACE
     )
 
     def __init__(
@@ -99,8 +96,8 @@ class OnlineCentres(MergeJob):
         self._half_life = half_life
         self._start_weight = start_weight
         self._ledger = CustomerLedger(spark, folder, history)
-        self._models = self._table("models", self.model_schema)
-        self._tagged = self._table(
+        self._models = self._state("models", self.model_schema)
+        self._tagged = self._output(
             "tagged",
             "message_id bigint, arrived_at timestamp_ntz, customer_id bigint, total_price double, "
             "recency int, frequency bigint, monetary double, model_version bigint, "
@@ -117,8 +114,8 @@ class OnlineCentres(MergeJob):
                 return
             self._ledger.merge(orders_as_lines(batch), step)
             version, centres, weights = self._model_at(now)
-            members = scratch.keep(_with_segment(self._buyers(batch), centres))
-            self._tagged.add(self._tags(batch, members, version), step)
+            members = scratch.keep(with_segment(self._buyers(batch), centres))
+            self._tagged.append(self._tags(batch, members, version), step)
             sizes, means = centres.member_means(members)
         weights = weights + sizes
         pull = sizes / np.maximum(weights, 1)

@@ -9,7 +9,7 @@ from tillscope.defaults import AS_OF, INVOICE_DATE_PATTERN
 from tillscope.operators import rfm
 from tillscope.operators.cleaning import clean_lines
 from tillscope.operators.orders import decode_orders, orders_as_lines
-from tillscope.sinks.commits import StepTable
+from tillscope.sinks.tables import StateTable
 from tillscope.streaming.job import OPENING_STEP, MergeJob
 
 _INVOICE = ["customer_id", "invoice_no"]
@@ -25,12 +25,12 @@ class CustomerLedger:
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
-        self._invoices = StepTable(
+        self._invoices = StateTable(
             spark,
             f"{folder}/invoices",
             f"customer_id bigint, invoice_no string, part int, {_LINE_TOTALS}",
         )
-        self._customers = StepTable(
+        self._customers = StateTable(
             spark,
             f"{folder}/customers",
             f"customer_id bigint, frequency bigint, {_LINE_TOTALS}",
@@ -87,9 +87,11 @@ class DeliveryMerge(MergeJob):
         spark: SparkSession,
         folder: str,
         history: DataFrame,
+        as_of: date = AS_OF,
         date_pattern: str = INVOICE_DATE_PATTERN,
     ):
         super().__init__(spark, folder)
+        self._as_of = as_of
         self._date_pattern = date_pattern
         self._ledger = CustomerLedger(spark, folder, history)
 
@@ -100,15 +102,21 @@ class DeliveryMerge(MergeJob):
     def merge(self, batch: DataFrame, step: int) -> None:
         self._ledger.merge(batch, step)
 
-    def result(self, as_of: date = AS_OF) -> DataFrame:
-        return self._ledger.totals().select("customer_id", *rfm.values_on(as_of))
+    def result(self) -> DataFrame:
+        return self._ledger.totals().select("customer_id", *rfm.values_on(self._as_of))
 
 
 class LiveValues(MergeJob):
-    """Merges live purchases into the customer values, and counts them as `live_orders`."""
+    """Merges live purchases into the customer values, and counts them as `live_orders`.
 
-    def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
+    Recency is counted to `as_of`, or without one to the day on which the result is read.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, history: DataFrame, as_of: date | None = None
+    ):
         super().__init__(spark, folder)
+        self._as_of = as_of
         self._ledger = CustomerLedger(spark, folder, history)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
@@ -118,8 +126,7 @@ class LiveValues(MergeJob):
     def merge(self, batch: DataFrame, step: int) -> None:
         self._ledger.merge(batch, step)
 
-    def result(self, as_of: date | None = None) -> DataFrame:
-        """The values with recency counted to `as_of`, by default today."""
-        values = rfm.values_on(as_of or F.current_date())
+    def result(self) -> DataFrame:
+        values = rfm.values_on(self._as_of or F.current_date())
         live_orders = F.col("line_count").alias("live_orders")
         return self._ledger.totals().select("customer_id", *values, live_orders)

@@ -5,22 +5,23 @@ from pyspark.sql import functions as F
 
 from tillscope.defaults import INVOICE_DATE_PATTERN
 from tillscope.operators.cleaning import is_clean
-from tillscope.sinks.workspace import cached
-from tillscope.sources.invoice_files import INVOICE_COLUMNS, INVOICE_LINE_SCHEMA, split_lines
+from tillscope.schemas import INVOICE_COLUMNS, INVOICE_LINE_SCHEMA
+from tillscope.sources.invoice_files import split_lines
 from tillscope.streaming.job import MergeJob
+from tillscope.support.workspace import cached
 
 OUTCOMES = ("wrong_width", "bad_number", "not_clean", "accepted")
 
 
 class InvoiceLoader(MergeJob):
-    """Takes `stream_raw_lines`; appends clean lines to one table and the rest to a quarantine."""
+    """Takes `stream_raw_lines`; appends clean lines to `accepted` and the rest to `quarantine`."""
 
     def __init__(self, spark: SparkSession, folder: str, date_pattern: str = INVOICE_DATE_PATTERN):
         super().__init__(spark, folder)
         self._date_pattern = date_pattern
-        self._accepted = self._table("accepted", f"file_name string, {INVOICE_LINE_SCHEMA}")
-        self._quarantine = self._table("quarantine", "file_name string, text string, outcome string")
-        self._counts = self._table("counts", "file_name string, outcome string, count bigint")
+        self._accepted = self._output("accepted", f"file_name string, {INVOICE_LINE_SCHEMA}")
+        self._refused = self._output("quarantine", "file_name string, text string, outcome string")
+        self._counts = self._output("counts", "file_name string, outcome string, count bigint")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         outcome = (
@@ -40,15 +41,15 @@ class InvoiceLoader(MergeJob):
         is_accepted = F.col("outcome") == "accepted"
         with cached(batch):
             accepted, refused = batch.where(is_accepted), batch.where(~is_accepted)
-            self._accepted.add(accepted.select("file_name", *INVOICE_COLUMNS), step)
-            self._quarantine.add(refused.select("file_name", "text", "outcome"), step)
-            self._counts.add(batch.groupBy("file_name", "outcome").count(), step)
+            self._accepted.append(accepted.select("file_name", *INVOICE_COLUMNS), step)
+            self._refused.append(refused.select("file_name", "text", "outcome"), step)
+            self._counts.append(batch.groupBy("file_name", "outcome").count(), step)
 
     def accepted(self) -> DataFrame:
         return self._accepted.read()
 
     def quarantine(self) -> DataFrame:
-        return self._quarantine.read()
+        return self._refused.read()
 
     def result(self) -> DataFrame:
         """Per file, its data lines and how many of them had each outcome."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import boundaries_reached, local_time
-from tillscope.operators.joins import lookup_join
+from tillscope.operators.joins import lookup_join, traffic_sample
 from tillscope.operators.orders import decode_orders
 from tillscope.sinks.releases import ReleaseStore
 from tillscope.streaming.job import MergeJob
@@ -22,7 +22,7 @@ class ReleaseTagging(MergeJob):
     def __init__(self, spark: SparkSession, folder: str, releases: ReleaseStore):
         super().__init__(spark, folder)
         self._releases = releases
-        self._tagged = self._table(
+        self._tagged = self._output(
             "tagged",
             "message_id bigint, customer_id bigint, total_price double, "
             "released_at timestamp_ntz, segment_id bigint",
@@ -39,9 +39,15 @@ class ReleaseTagging(MergeJob):
         orders = decode_orders(batch).select(
             "message_id", "customer_id", "total_price", released_at.alias("released_at")
         )
-        segments = self._releases.read(in_force)
-        keys = ["customer_id", "released_at"]
-        self._tagged.add(lookup_join(orders, segments, keys, "inner", "message_id"), step)
+        tagged = lookup_join(
+            orders,
+            self._releases.read(in_force),
+            ["customer_id", "released_at"],
+            "inner",
+            row_id="message_id",
+            sample=decode_orders(traffic_sample(batch)),
+        )
+        self._tagged.append(tagged, step)
 
     def result(self) -> DataFrame:
         return self._tagged.read()

@@ -1,10 +1,12 @@
 """Passing each order on once, although the sender repeats some messages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillscope.operators.orders import ORDER_COLUMNS, ORDER_SCHEMA, decode_orders
+from tillscope.functions.dates import as_instant
+from tillscope.operators.orders import decode_orders
+from tillscope.schemas import ORDER_COLUMNS, ORDER_SCHEMA
 from tillscope.streaming.job import AppendJob
 
 _SALTS = 256
@@ -13,25 +15,42 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 class ResendFilter(AppendJob):
-    """Appends one order per distinct message value, however far apart the copies arrive.
+    """Appends one order per distinct message value.
 
-    The state holds a SHA-256 digest of each value. It can never be forgotten, so it is kept in
-    RocksDB, off the heap, unless the session names another store.
+    The state holds a SHA-256 digest of each value, in RocksDB unless the session names another
+    store. By default nothing is forgotten, so copies may arrive any time apart. If the sender gives
+    up after a known time, such as "3 days", `remember_for` keeps the state from growing.
     """
 
     schema = f"{ORDER_SCHEMA}, total_price double"
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        table: str | None = None,
+        remember_for: str | None = None,
+    ):
+        super().__init__(spark, folder, table)
+        self._remember_for = remember_for
+
     def transform(self, messages: DataFrame) -> DataFrame:
-        # A sender stuck in a loop can fill the log with one value. The first, salted pass leaves the
-        # task that owns that value a few hundred copies at most.
-        return (
-            decode_orders(messages.withColumn("digest", F.unhex(F.sha2("message_value", 256))))
-            .withColumn("salt", F.pmod(F.hash("message_id"), F.lit(_SALTS)))
-            .select("digest", "salt", *ORDER_COLUMNS, "total_price")
-            .dropDuplicates(["digest", "salt"])
-            .dropDuplicates(["digest"])
-            .drop("digest", "salt")
-        )
+        marks = {
+            "digest": F.unhex(F.sha2("message_value", 256)),
+            "salt": F.pmod(F.hash("message_id"), F.lit(_SALTS)),
+            "arrival": as_instant(F.col("arrived_at")),
+        }
+        orders = decode_orders(messages.withColumns(marks))
+        if self._remember_for:
+            orders = orders.withWatermark("arrival", self._remember_for)
+        # A sender stuck in a loop can fill the log with one value. The first, salted pass leaves
+        # the task that owns that value a few hundred copies at most.
+        for keys in (["digest", "salt"], ["digest"]):
+            if self._remember_for:
+                orders = orders.dropDuplicatesWithinWatermark(keys)
+            else:
+                orders = orders.dropDuplicates(keys)
+        return orders.select(*ORDER_COLUMNS, "total_price")
 
     def _open(self, writer: DataStreamWriter) -> StreamingQuery:
         if self.spark.conf.get(_STATE_STORE, None):

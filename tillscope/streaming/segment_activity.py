@@ -1,8 +1,11 @@
-"""What the segments are doing right now: their newest orders, their revenue and their buyers."""
+"""What the segments are doing right now: their newest orders, their revenue and their buyers.
+
+Each job keeps a small table current, which the catalog knows as `table` if one is named.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.money import line_ticks, reported_revenue
@@ -10,40 +13,51 @@ from tillscope.operators.ordered import numbered_top
 from tillscope.operators.orders import decode_orders, is_dated
 from tillscope.operators.reports import SKETCH_BITS
 from tillscope.operators.tagging import tag_customers, tag_events
-from tillscope.sinks.commits import StepTable
-from tillscope.sinks.workspace import cached
+from tillscope.sinks.tables import SnapshotTable
 from tillscope.streaming.job import MergeJob
+from tillscope.support.workspace import cached
 
 
 def _add_to_totals(
-    table: StepTable, additions: DataFrame, step: int, keys: Sequence[str], *totals: Column
+    table: SnapshotTable, additions: DataFrame, step: int, keys: Sequence[str], *totals: Column
 ) -> None:
-    """Combine a micro-batch's totals with the stored ones of the periods (first key) it touches."""
-    with cached(additions):
-        stored = table.read(before=step, matching=additions.select(keys[0]))
-        table.add(stored.unionByName(additions).groupBy(*keys).agg(*totals), step)
+    """Combine a micro-batch's totals with the stored ones."""
+    both = table.read(before=step).unionByName(additions)
+    table.replace(both.groupBy(*keys).agg(*totals), step)
 
 
 class LatestOrders(MergeJob):
     """The dashboard's feed: the newest orders of segmented customers, newest first."""
 
-    def __init__(self, spark: SparkSession, folder: str, segments: DataFrame, length: int = 5):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        segments: DataFrame,
+        table: str | None = None,
+        length: int = 5,
+    ):
         super().__init__(spark, folder)
         self._segments = segments
         self._length = length
-        self._feed = self._table(
+        self._feed = self._snapshot(
             "feed",
             "feed_position int, message_id bigint, arrived_at timestamp_ntz, customer_id bigint, "
             "total_price double, segment_id bigint",
+            table,
         )
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return decode_orders(stream).select("message_id", "arrived_at", "customer_id", "total_price")
+        orders = decode_orders(stream)
+        return orders.select("message_id", "arrived_at", "customer_id", "total_price")
 
     def merge(self, batch: DataFrame, step: int) -> None:
-        tagged = tag_events(batch, self._segments, "message_id", keep_unclassified=False)
-        contenders = self._feed.read(before=step).drop("feed_position").unionByName(tagged)
         newest_first = [F.desc("arrived_at"), F.desc("message_id")]
+        # Spark applies this limit in every task before the shuffle, so a reseller sends few rows.
+        age = F.row_number().over(Window.partitionBy("customer_id").orderBy(*newest_first))
+        recent = batch.withColumn("age", age).where(F.col("age") <= self._length).drop("age")
+        tagged = recent.join(self._segments.select("customer_id", "segment_id"), "customer_id")
+        contenders = self._feed.read(before=step).drop("feed_position").unionByName(tagged)
         feed = numbered_top(contenders, newest_first, self._length, "feed_position")
         self._feed.replace(feed, step)
 
@@ -58,21 +72,26 @@ class SegmentRevenue(MergeJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, segments: DataFrame, grace_minutes: int = 60
+        self,
+        spark: SparkSession,
+        folder: str,
+        segments: DataFrame,
+        table: str | None = None,
+        grace_minutes: int = 60,
     ):
         super().__init__(spark, folder)
         self._segments = segments
         self._grace_minutes = grace_minutes
-        self._late = self._table(
+        self._late = self._output(
             "late_orders",
             "message_id bigint, arrived_at timestamp_ntz, ordered_at timestamp_ntz, "
             "customer_id bigint, total_price double, segment_id bigint",
         )
-        self._totals = self._table(
+        self._totals = self._snapshot(
             "totals",
             "hour_start timestamp_ntz, segment_id bigint, order_count bigint, ticks double, "
             "late_orders bigint",
-            key="hour_start",
+            table,
         )
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
@@ -83,8 +102,8 @@ class SegmentRevenue(MergeJob):
         grace = F.make_dt_interval(mins=F.lit(self._grace_minutes))
         is_late = F.col("arrived_at") - F.col("ordered_at") > grace
         with cached(batch):
-            tagged = tag_events(batch, self._segments, "message_id", keep_unclassified=False)
-            self._late.add(tagged.where(is_late).drop("ticks"), step)
+            tagged = tag_events(batch, self._segments, "message_id")
+            self._late.append(tagged.where(is_late).drop("ticks"), step)
             hour_start = F.window("ordered_at", "1 hour")["start"].alias("hour_start")
             additions = tagged.groupBy(hour_start, "segment_id").agg(
                 F.count_if(~is_late).alias("order_count"),
@@ -107,13 +126,15 @@ class SegmentRevenue(MergeJob):
 class SegmentBuyers(MergeJob):
     """Per day of arrival and segment: the orders, and a HyperLogLog estimate of distinct buyers."""
 
-    def __init__(self, spark: SparkSession, folder: str, segments: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, segments: DataFrame, table: str | None = None
+    ):
         super().__init__(spark, folder)
         self._segments = segments
-        self._totals = self._table(
+        self._totals = self._snapshot(
             "totals",
             "arrival_date date, segment_id bigint, order_count bigint, buyers binary",
-            key="arrival_date",
+            table,
         )
 
     def _prepare(self, stream: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.money import line_ticks, reported_revenue
-from tillscope.operators.orders import decode_orders
+from tillscope.operators.orders import decode_orders, is_dated
 from tillscope.operators.tagging import tag_customers
-from tillscope.sinks.workspace import Scratch
 from tillscope.streaming.job import MergeJob
+from tillscope.support.workspace import Scratch
 
 
 class OrderSessions(MergeJob):
@@ -24,7 +24,7 @@ class OrderSessions(MergeJob):
         super().__init__(spark, folder)
         self._segments = segments
         self._pause_minutes = pause_minutes
-        self._sessions = self._table(
+        self._sessions = self._state(
             "sessions",
             "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
             "order_count bigint, ticks double, segment_id bigint",
@@ -32,7 +32,8 @@ class OrderSessions(MergeJob):
         )
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return decode_orders(stream).select("customer_id", "ordered_at", line_ticks().alias("ticks"))
+        orders = decode_orders(stream).where(is_dated())
+        return orders.select("customer_id", "ordered_at", line_ticks().alias("ticks"))
 
     def merge(self, batch: DataFrame, step: int) -> None:
         slot = F.window("ordered_at", f"{self._pause_minutes} minutes")

@@ -1,32 +1,49 @@
-"""Tagging live orders with their customer's segment, and keeping what cannot be tagged."""
+"""Tagging live orders and lookups with their customer's segment, and keeping what gets no tag."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.functions.labels import segment_name
-from tillscope.operators.joins import lookup_join
-from tillscope.operators.orders import (
-    ORDER_COLUMNS,
-    ORDER_SCHEMA,
-    decode_messages,
-    decode_orders,
-    is_dated,
-    is_purchase,
-)
-from tillscope.operators.tagging import tag_events
-from tillscope.sinks import folders
+from tillscope.functions.labels import or_unclassified, segment_name
+from tillscope.operators.joins import fits_broadcast, lookup_join, traffic_sample
+from tillscope.operators.lookups import as_answers, parse_requests
+from tillscope.operators.orders import decode_messages, decode_orders, is_dated, is_purchase
+from tillscope.schemas import ORDER_COLUMNS, ORDER_SCHEMA
 from tillscope.streaming.job import AppendJob
+from tillscope.support import folders
 
 
 class _SegmentTableJob(AppendJob):
-    """Works with the version of the catalog table `segments` that is in service when it starts."""
+    """Joins a stream to the version of the catalog table `segments` that is in service at start.
+
+    `earlier_input` is a batch of rows like those of the stream, such as yesterday's. If the table
+    is too large to broadcast, the customers who are busiest there are spread over many tasks.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, segments: str, table: str | None = None):
+    _row_id = "message_id"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        segments: str,
+        table: str | None = None,
+        earlier_input: DataFrame | None = None,
+    ):
         super().__init__(spark, folder, table)
         self._segments_table = segments
-
-    def _segments(self) -> DataFrame:
-        return self.spark.table(self._segments_table).select("customer_id", "segment_id")
+        self._earlier_input = earlier_input
+
+    def _tagged(
+        self, stream: DataFrame, read: Callable[[DataFrame], DataFrame], how: str
+    ) -> DataFrame:
+        """The stream as `read` gives it, with the `segment_id` of each row's customer."""
+        segments = self.spark.table(self._segments_table).select("customer_id", "segment_id")
+        sample = None
+        if self._earlier_input is not None and not fits_broadcast(segments):
+            sample = read(traffic_sample(self._earlier_input))
+        return lookup_join(read(stream), segments, ["customer_id"], how, self._row_id, sample)
 
     def skip_backlog(self, messages: DataFrame) -> None:
         """On the very first start, record the log's present end as the position to go on from.
@@ -52,8 +69,7 @@ class OrderTagging(_SegmentTableJob):
     )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        orders = decode_orders(messages)
-        return tag_events(orders, self._segments(), "message_id", keep_unclassified=False).select(
+        return self._tagged(messages, decode_orders, "inner").select(
             "message_id", "arrived_at", *ORDER_COLUMNS, "total_price", "segment_id"
         )
 
@@ -67,15 +83,16 @@ class PurchaseTagging(_SegmentTableJob):
     )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        purchases = decode_orders(messages).where(is_purchase() & is_dated())
-        return tag_events(purchases, self._segments(), "message_id", keep_unclassified=True).select(
+        purchases = self._tagged(messages, decode_orders, "left").where(is_purchase() & is_dated())
+        segment_id = or_unclassified(F.col("segment_id"))
+        return purchases.select(
             "message_id",
             "customer_id",
             "invoice_no",
             "ordered_at",
             "total_price",
-            "segment_id",
-            segment_name(F.col("segment_id")).alias("description"),
+            segment_id.alias("segment_id"),
+            segment_name(segment_id).alias("description"),
         )
 
 
@@ -98,9 +115,8 @@ class DeadLetters(_SegmentTableJob):
             .when(F.col("customer_id").isNull(), "no_customer")
             .otherwise("unsegmented")
         )
-        decoded = decode_messages(messages)
         return (
-            lookup_join(decoded, self._segments(), ["customer_id"], "left", "message_id")
+            self._tagged(messages, decode_messages, "left")
             .where(F.col("segment_id").isNull())
             .select(
                 "message_id",
@@ -112,3 +128,16 @@ class DeadLetters(_SegmentTableJob):
                 "message_value",
             )
         )
+
+
+class LookupAnswers(_SegmentTableJob):
+    """Takes a stream of lookup requests and appends the answer to each."""
+
+    schema = (
+        "request_id bigint, customer_id bigint, new_order_value double, segment_id bigint, "
+        "segment_description string"
+    )
+    _row_id = "request_id"
+
+    def transform(self, messages: DataFrame) -> DataFrame:
+        return as_answers(self._tagged(messages, parse_requests, "left"))

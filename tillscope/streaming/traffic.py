@@ -1,9 +1,9 @@
 """How many orders come in, and how long they take to reach the log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.functions.dates import millis_between
+from tillscope.functions.dates import as_instant, in_utc, millis_between
 from tillscope.operators.orders import decode_orders, is_dated
 from tillscope.streaming.job import AggregateJob
 
@@ -11,7 +11,11 @@ _DELAY_PERCENTS = (50, 95, 99)
 
 
 class HourlyOrders(AggregateJob):
-    """Orders per hour in which they were placed. Late orders correct the hours they belong to."""
+    """Orders per hour in which they were placed. Late orders correct the hours they belong to.
+
+    There is no watermark: an order counts however late it comes, and one that is dated in the
+    future must not close the hours before it. The state is one count per hour.
+    """
 
     key = "hour_start"
     schema = "hour_start timestamp_ntz, order_count bigint"
@@ -21,7 +25,32 @@ class HourlyOrders(AggregateJob):
         return hours.selectExpr("window.start AS hour_start", "count AS order_count")
 
 
-class LastHourEvents(AggregateJob):
+class _ArrivalWindows(AggregateJob):
+    """Totals per stretch of arrival time.
+
+    By default the log may be read in any order, and the state keeps one row per stretch. For a log
+    that is out of order by a known `lateness` at most, such as "1 hour", a watermark drops the
+    state of older stretches; their stored totals stay.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        table: str | None = None,
+        lateness: str | None = None,
+    ):
+        super().__init__(spark, folder, table)
+        self._lateness = lateness
+
+    def _windows(self, orders: DataFrame, length: str) -> GroupedData:
+        timed = orders.withColumn("arrival", as_instant(F.col("arrived_at")))
+        if self._lateness:
+            timed = timed.withWatermark("arrival", self._lateness)
+        return timed.groupBy(F.window("arrival", length))
+
+
+class LastHourEvents(_ArrivalWindows):
     """The orders that arrived in the hour before every full five minutes.
 
     The stream counts each order once, in its five minutes. The twelve windows that share those
@@ -32,8 +61,9 @@ class LastHourEvents(AggregateJob):
     schema = "slot_start timestamp_ntz, order_count bigint"
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
-        slots = decode_orders(messages).groupBy(F.window("arrived_at", "5 minutes")).count()
-        return slots.selectExpr("window.start AS slot_start", "count AS order_count")
+        slots = self._windows(decode_orders(messages), "5 minutes")
+        counts = slots.agg(F.count("*").alias("order_count"))
+        return counts.select(in_utc(F.col("window.start")).alias("slot_start"), "order_count")
 
     def result(self) -> DataFrame:
         hours = super().result().groupBy(F.window("slot_start", "1 hour", "5 minutes"))
@@ -41,7 +71,7 @@ class LastHourEvents(AggregateJob):
         return counts.selectExpr("window.end AS window_end", "event_count")
 
 
-class IngestDelay(AggregateJob):
+class IngestDelay(_ArrivalWindows):
     """Per hour of arrival, percentiles of the delay since ordering, within 0.05% in rank."""
 
     key = "hour_start"
@@ -54,21 +84,17 @@ class IngestDelay(AggregateJob):
     )
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
+        delay = millis_between(F.col("ordered_at"), F.col("arrived_at"))
+        orders = decode_orders(messages).where(is_dated()).withColumn("delay", delay)
         shares = [percent / 100 for percent in _DELAY_PERCENTS]
+        hours = self._windows(orders, "1 hour").agg(
+            F.count("*").alias("order_count"),
+            F.percentile_approx("delay", shares, accuracy=2_000).alias("percentiles"),
+            F.max("delay").alias("max_delay_ms"),
+        )
         percentiles = (
             F.col("percentiles")[index].alias(f"p{percent}_delay_ms")
             for index, percent in enumerate(_DELAY_PERCENTS)
         )
-        return (
-            decode_orders(messages)
-            .where(is_dated())
-            .withColumn("delay", millis_between(F.col("ordered_at"), F.col("arrived_at")))
-            .groupBy(F.window("arrived_at", "1 hour"))
-            .agg(
-                F.count("*").alias("order_count"),
-                F.percentile_approx("delay", shares, accuracy=2_000).alias("percentiles"),
-                F.max("delay").alias("max_delay_ms"),
-            )
-            .withColumn("hour_start", F.col("window.start"))
-            .select("hour_start", "order_count", *percentiles, "max_delay_ms")
-        )
+        hour_start = in_utc(F.col("window.start")).alias("hour_start")
+        return hours.select(hour_start, "order_count", *percentiles, "max_delay_ms")

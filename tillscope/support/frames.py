@@ -35,3 +35,9 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     fields = StructType.fromDDL(schema)
     columns = [pa.array([row[index] for row in rows]) for index in range(len(fields))]
     return spark.createDataFrame(pa.table(columns, names=fields.names), fields)
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that lets the optimiser drop the joins and unions they take part in."""
+    columns = F.lit(None).cast(f"struct<{schema}>").alias("columns")
+    return spark.range(0).select(columns).select("columns.*").limit(0)
