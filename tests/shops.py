@@ -1,4 +1,4 @@
-"""Small shops that the tests build. All rows are made up for the tests, the broken ones on purpose."""
+"""Small shops. All rows are made up for the tests, and the broken ones are broken on purpose."""
 
 import csv
 import io
@@ -86,7 +86,13 @@ def write_shop(folder: Path, **tables: list[tuple]) -> str:
 
 
 def line(
-    customer=1, invoice="A", quantity=1, price=1.0, at="1/12/2011 9:00", stock="S", country="Albermark"
+    customer=1,
+    invoice="A",
+    quantity=1,
+    price=1.0,
+    at="1/12/2011 9:00",
+    stock="S",
+    country="Albermark",
 ) -> tuple:
     """An invoice line that is clean unless told otherwise."""
     return invoice, stock, "MUG", quantity, at, price, customer, country
@@ -195,7 +201,7 @@ def _csv_lines(rng: random.Random) -> list[tuple]:
         "only one cell",
         "#I1,S,MUG,1,1/1/2011 9:00,2.5,1",
         "I1,S,MUG,1,1/1/2011 9:00,2.5,1,Albermark,surplus",
-        *(f"I1,S,MUG,{q},2/1/2011 9:00,2.5,1,X" for q in ("3 pcs", "+3", " 3", "3.0", "2147483648")),
+        *(f"I1,S,MUG,{q},2/1/2011 9:00,2.5,1,X" for q in ("3 pcs", "+3", " 3", "3.0", 2**31)),
         *(f"I1,S,MUG,1,1/13/2011 9:00,{p},1,X" for p in ("£2.5", "1.5f", "0x1p3", "nan", "-Inf")),
         *(f"I2,S,MUG,1,3/1/2011 9:00,{p},80,X" for p in (" 2.5 ", "1e1", ".5", "5.", "+Infinity")),
         *(f"I1,S,MUG,1,4/1/2011 9:00,2.5,{c},X" for c in ("104.0", "guest", "+081")),
@@ -258,7 +264,12 @@ def _requests(rng: random.Random) -> list[tuple]:
 
 
 def _releases(rng: random.Random) -> list[tuple]:
-    hours_and_numbers = {1: [0, 1, 2, 3], 49: [2, 0, 3, 1], 50: [2, 0], 97: [5, 4, 3, 2, 1, 0, 8, -1]}
+    hours_and_numbers = {
+        1: [0, 1, 2, 3],
+        49: [2, 0, 3, 1],
+        50: [2, 0],
+        97: [5, 4, 3, 2, 1, 0, 8, -1],
+    }
     rows = [
         (c, LIVE_WEEK + timedelta(hours=hour), numbers[_spoil(rng, c, [0, 1]) % len(numbers)])
         for hour, numbers in hours_and_numbers.items()

@@ -73,7 +73,8 @@ def test_the_command_line_lists_and_runs_named_queries(spark, odd_shop, tmp_path
 def test_deliveries_are_loaded_merged_and_backfilled(spark, settings, tmp_path):
     for folder, day in (("first", 1), ("second", 5)):
         (tmp_path / folder).mkdir()
-        (tmp_path / folder / "a.csv").write_text(f"header\nA{day},S,MUG,2,{day}/1/2012 9:00,2.5,7,X")
+        line = f"A{day},S,MUG,2,{day}/1/2012 9:00,2.5,7,X"
+        (tmp_path / folder / "a.csv").write_text(f"header\n{line}")
     history = f"--input {tmp_path}/loaded/accepted --input-format parquet"
 
     run(f"load --inbox {tmp_path}/first --output {tmp_path}/loaded --once")

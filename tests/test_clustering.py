@@ -9,7 +9,9 @@ from numpy.testing import assert_allclose, assert_array_equal
 from tests import brute_force as brute, shops
 from tests.comparing import assert_same_rows, run_sql
 from tillscope.ml import clusterings, segmenter
+from tillscope.ml.markets import segments_per_market
 from tillscope.operators.centres import Centres, with_segment
+from tillscope.operators.rfm import values_with_market
 from tillscope.plans import inputs, segmentation
 from tillscope.plans.inputs_sql import CLEAN_LINES
 from tillscope.support.workspace import materialize
@@ -90,6 +92,12 @@ def test_every_market_gets_a_fit_of_its_own(spark, shop):
         assert_allclose(market.filter(like="centre_"), centres[member], rtol=1e-9, atol=1e-9)
 
 
+def test_small_markets_get_the_same_fit_within_a_task(spark, odd_shop):
+    values = materialize(values_with_market(inputs.history(spark, odd_shop)))
+    found = segments_per_market(values, inputs.centres(spark, odd_shop), large_markets=1)
+    assert_same_rows(found, segmentation.kmeans_per_country(spark, odd_shop))
+
+
 def test_soft_segments_are_those_of_expectation_maximisation(spark, shop):
     points = brute.logs(brute.points_of(brute.customer_values(shop)))
     ids, places, _ = brute.stored_centres(shop)
@@ -117,7 +125,8 @@ def test_the_best_seed_has_the_cost_that_it_reports(spark, shop, caplog):
     points = brute.scaled(brute.points_of(brute.customer_values(shop)))
     at_home, cost = brute.tightness(points, found.segment_id)
     assert list(costs) == list(range(1, 9))
-    assert [found.best_cost[0], costs[found.best_seed[0]], min(costs.values())] == pytest.approx([cost] * 3)
+    reported = [found.best_cost[0], costs[found.best_seed[0]], min(costs.values())]
+    assert reported == pytest.approx([cost] * 3)
     assert found.worst_cost[0] == max(costs.values())
     assert set(found.segment_id) == {0, 1, 2, 3}
     assert at_home >= 0.8 and cost <= brute.total_cost(points) / 2
@@ -181,7 +190,8 @@ def test_four_distinct_points_give_four_segments(spark, tmp_path):
 
 @pytest.mark.parametrize("customers", [0, 1, 3])
 def test_no_customers_or_only_equal_ones(spark, tmp_path, customers):
-    shop = shops.write_shop(tmp_path, retail_lines=[shops.line(n, price=0.1) for n in range(customers)])
+    lines = [shops.line(customer, price=0.1) for customer in range(customers)]
+    shop = shops.write_shop(tmp_path, retail_lines=lines)
     for query in PER_CUSTOMER:
         rows = query(spark, shop).drop("customer_id").collect()
         assert len(rows) == customers and len(set(rows)) <= 1

@@ -11,7 +11,9 @@ from tillscope.plans import inputs, live_figures, marketing
 from tillscope.plans.inputs_sql import CLEAN_LINES, ORDERS
 from tillscope.plans.marketing_sql import SEGMENT_AUDIENCE_EXPORT
 
-every_shop = pytest.mark.parametrize("shop", ["medium_shop", "odd_shop", "empty_shop"], indirect=True)
+every_shop = pytest.mark.parametrize(
+    "shop", ["medium_shop", "odd_shop", "empty_shop"], indirect=True
+)
 
 
 def assert_estimates(found, exact, estimated: int) -> None:
@@ -40,7 +42,8 @@ def test_daily_buyers_per_segment(spark, shop):
         WITH {ORDERS}
         SELECT arrived_at::DATE, coalesce(segment_id, -1), count(*), count(DISTINCT customer_id)
         FROM live LEFT JOIN customer_segments USING (customer_id) GROUP BY ALL"""
-    assert_estimates(live_figures.stream_approx_segment_buyers(spark, shop), run_sql(exact, shop), 1)
+    found = live_figures.stream_approx_segment_buyers(spark, shop)
+    assert_estimates(found, run_sql(exact, shop), 1)
 
 
 @every_shop
@@ -82,7 +85,8 @@ def test_the_holdout_depends_on_the_seed_and_not_on_ids_or_layout(spark, as_if_l
     segments = spark.range(5_000).selectExpr("id AS customer_id", "0L AS segment_id")
 
     def chosen(rows, seed):
-        return {row.customer_id for row in holdout_sample(rows, seed=seed).collect() if row.in_holdout}
+        drawn = holdout_sample(rows, seed=seed).collect()
+        return {row.customer_id for row in drawn if row.in_holdout}
 
     first = chosen(segments, 1)
     assert chosen(segments.repartition(3), 1) == first

@@ -13,6 +13,7 @@ from tillscope.functions import dates, labels, money, text
 from tillscope.support.frames import small_frame
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
+almost_dates = st.from_regex(r"[0-3]?[0-9]/[01]?[0-9]/(20)?1[0-2] [0-2]?[0-9]:[0-6][0-9]")
 
 
 def apply(spark, function, values, data_type="string"):
@@ -36,13 +37,14 @@ def parse_day_first(column):
 def test_only_whole_real_dates_are_read(spark):
     values = ["1/2/2011 3:04", "01/02/2011 03:04", "29/2/2012 0:00", "31/12/9999 23:59"]
     values += ["13/3/2011 2:30", "10/10/1582 0:00", "1/1/0001 0:00", "1/1/0000 0:00"]
-    values += ["29/2/1900 0:00", "1/2/2011 24:00", "1/2/2011 3:4", "1/2/2011 3:04\n", "0/1/2011 1:00"]
+    values += ["29/2/1900 0:00", "1/2/2011 24:00", "1/2/2011 3:4"]
+    values += ["1/2/2011 3:04\n", "0/1/2011 1:00"]
     values += ["1/2/+2011 3:04", "١/2/2011 3:04", "2011-02-01 03:04", "2011", "now", "", None]
     assert apply(spark, parse_day_first, values) == list(map(day_first, values))
 
 
 @few_examples
-@given(st.lists(st.from_regex(r"[0-3]?[0-9]/[01]?[0-9]/(20)?1[0-2] [0-2]?[0-9]:[0-6][0-9]"), min_size=30))
+@given(st.lists(almost_dates, min_size=30))
 def test_dates_agree_with_python(spark, values):
     assert apply(spark, parse_day_first, values) == list(map(day_first, values))
 

@@ -1,6 +1,8 @@
 """Reading invoice files, and restoring them from the archive."""
 
+import os
 from collections import defaultdict
+from datetime import datetime
 
 from tests.comparing import assert_same_rows
 from tillscope.operators.file_audits import resent_files, with_repaired_dates
@@ -59,6 +61,8 @@ def test_the_loader_keeps_refused_lines_as_they_came_and_loads_no_file_twice(spa
     load()
     deliver(tmp_path / "inbox" / "second.csv", CLEAN)
     deliver(tmp_path / "inbox" / "third.csv")
+    exported_long_ago = datetime(2011, 1, 1).timestamp()
+    os.utime(tmp_path / "inbox" / "second.csv", (exported_long_ago, exported_long_ago))
     loader = load()
     assert sorted(loader.result().collect()) == [
         ("first.csv", 4, 1, 1, 1, 1),

@@ -12,7 +12,6 @@ from tillscope.jobs import segmentation as segmentation_job
 from tillscope.jobs.all_layers import run_all_layers
 from tillscope.jobs.segmentation import segment_customers
 from tillscope.jobs.snapshots import backfill_snapshots
-from tillscope.operators.lookups import look_up_customer
 from tillscope.plans import customers_sql, inputs, segmentation
 from tillscope.plans.inputs_sql import CSV_LINES, CUSTOMER_VALUES, ORDERS
 from tillscope.sinks.catalog import TableWriteError
@@ -69,7 +68,8 @@ def test_bucketed_tables_join_without_a_shuffle_and_a_lookup_reads_one_bucket(
     joined = values.join(segments, "customer_id").drop("segment_id")
     assert "Exchange" not in plan_of(joined)
     assert_same_rows(joined, run_sql(customers_sql.CUSTOMER_RFM, odd_shop))
-    assert "SelectedBucketsCount: 1 out of 4" in plan_of(look_up_customer(segments, 1))
+    scans = (segments, segments.where("customer_id = 1"))
+    assert [scan.rdd.getNumPartitions() for scan in scans] == [4, 1]
     assert len(spark.catalog.listTables(settings.values_table.split(".")[0])) == 2
     with pytest.raises(TableWriteError, match="bucketing"):
         segment_customers(lines, replace(settings, buckets=8))

@@ -27,6 +27,7 @@ from tillscope.plans import (
     marketing,
     marketing_sql,
 )
+from tillscope.sources.messages import FolderLog
 from tillscope.streaming.tagging import OrderTagging
 from tillscope.support.frames import collect_small, small_frame
 from tillscope.support.workspace import Workspace
@@ -102,7 +103,7 @@ def test_a_stream_splits_the_partition_of_a_hot_customer(spark, configure, odd_s
     workspace, messages = Workspace(spark, "test"), inputs.messages(spark, odd_shop)
     messages.repartition(4).write.parquet(workspace.path("log"))
     job = OrderTagging(spark, workspace.folder, inputs.served_segments(spark, odd_shop, workspace))
-    query = job.start(spark.readStream.schema(messages.schema).parquet(workspace.path("log")), "0 seconds")
+    query = job.start(FolderLog(workspace.path("log")).stream(spark), "0 seconds")
     query.processAllAvailable()
     plan = plan_of(query)
     query.stop()
@@ -143,4 +144,5 @@ def test_filters_on_orders_do_not_repeat_the_decoding(spark, small_shop, plan_of
 
 
 def test_a_single_lookup_reaches_the_scan(spark, small_shop, plan_of):
-    assert "EqualTo(customer_id,12345)" in plan_of(dashboard.single_customer_lookup(spark, small_shop))
+    answer = dashboard.single_customer_lookup(spark, small_shop)
+    assert "EqualTo(customer_id,12345)" in plan_of(answer)

@@ -59,6 +59,10 @@ def decode(spark, values):
     return decode_messages(messages).collect()
 
 
+def in_cents(price):
+    return float(Decimal(repr(price)).quantize(Decimal("0.01"), ROUND_HALF_UP))
+
+
 def fields(row):
     return {name: row[name] for name in ORDER_COLUMNS if row[name] is not None}
 
@@ -79,7 +83,7 @@ def test_published_messages_hold_the_clean_lines(spark, shop):
             "CustomerID": line.customer_id,
             "InvoiceNo": line.invoice_no,
             "Quantity": line.quantity,
-            "UnitPrice": float(Decimal(repr(line.unit_price)).quantize(Decimal("0.01"), ROUND_HALF_UP)),
+            "UnitPrice": in_cents(line.unit_price),
             "Country": line.country,
             "InvoiceDate": line.invoiced_at.isoformat(timespec="minutes"),
         }

@@ -27,7 +27,8 @@ OUTCOMES = f"""
     FROM aged GROUP BY customer_id HAVING max(age) > 0"""
 HISTORIES = f"""
     WITH {CLEAN_LINES}
-    SELECT customer_id, count(DISTINCT day) - 1 AS repeat_days, (max(day) - min(day))::INT AS last_day,
+    SELECT customer_id, count(DISTINCT day) - 1 AS repeat_days,
+           (max(day) - min(day))::INT AS last_day,
            (DATE '2011-12-10' - min(day))::INT AS age_days
     FROM (SELECT *, invoiced_at::DATE AS day FROM clean) WHERE day < '2011-12-10' GROUP BY ALL"""
 
@@ -139,7 +140,8 @@ def test_neighbours_are_exact_across_many_tiles_ties_and_outliers(spark):
     rng = np.random.default_rng(2)
 
     def draw(count):
-        points = np.column_stack([rng.poisson(0.3, count), rng.poisson(3, count), rng.random(count)])
+        axes = [rng.poisson(0.3, count), rng.poisson(3, count), rng.random(count)]
+        points = np.column_stack(axes)
         points[::3] = (0, 2, 0.5)
         points[1] = (40, -40, 40)
         return points.round(2)

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that SQL: on ordinary, odd and empty tables."""
 
+import re
+
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
@@ -88,5 +90,7 @@ QUERIES = [
 
 @pytest.mark.parametrize("shop", ["small_shop", "odd_shop", "empty_shop"], indirect=True)
 @pytest.mark.parametrize("query, sql", QUERIES, ids=[query.__name__ for query, _ in QUERIES])
-def test_query_returns_what_its_sql_states(spark, query, sql, shop):
-    assert_same_rows(query(spark, shop), run_sql(sql, shop))
+def test_query_returns_what_its_sql_states(spark, query, sql, shop, plan_of):
+    rows = query(spark, shop)
+    assert_same_rows(rows, run_sql(sql, shop))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))

@@ -58,6 +58,13 @@ def test_an_export_leaves_no_folder_of_a_vanished_value(spark, configure, tmp_pa
     assert [path.name for path in tmp_path.glob("key=*")] == ["key=-1"]
 
 
+def test_a_failed_export_leaves_the_previous_one(spark, tmp_path):
+    export_json(small_frame(spark, [(1, 1)], SCHEMA), f"{tmp_path}/export/")
+    with pytest.raises(PySparkException):
+        export_json(failing_rows(spark), f"{tmp_path}/export/")
+    assert rows_of(spark.read.json(f"{tmp_path}/export")) == [(1, 1)]
+
+
 def test_an_export_refuses_a_folder_with_other_content(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):

@@ -1,4 +1,4 @@
-"""Each customer's segments over time, so that replacing the segment table does not erase the past."""
+"""Each customer's segments over time, so that a new segment table does not erase the past."""
 
 from datetime import datetime
 

@@ -3,26 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillscope.operators.rfm import value_snapshots
-from tillscope.support.folders import exists
+from tillscope.sinks.exports import replace_partitions
 
 
 def backfill_snapshots(clean: DataFrame, days: Sequence[date], folder: str) -> DataFrame:
     """Write the snapshots of the given days, leave all other days alone, and return the table."""
-    snapshots, written = value_snapshots(clean, days), Observation()
-    (
-        snapshots.observe(written, F.min("snapshot_date").alias("first_day"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(folder)
-    )
-    # A day before the first purchase has no rows, and dynamic overwriting would keep its old ones.
-    for day in days:
-        partition = f"{folder}/snapshot_date={day}"
-        if day < (written.get["first_day"] or date.max) and exists(clean.sparkSession, partition):
-            snapshots.drop("snapshot_date").limit(0).write.mode("overwrite").parquet(partition)
-    return clean.sparkSession.read.schema(snapshots.schema).parquet(folder).select(snapshots.columns)
+    return replace_partitions(value_snapshots(clean, days), folder, "snapshot_date", days)

@@ -20,13 +20,13 @@ def predict_segments(
 ) -> DataFrame:
     """Every customer's `stored_segment`, if any, and a `predicted_segment` from a decision tree.
 
-    Customers are dealt into folds, and each fold is predicted by a tree that was grown on the others.
+    Customers are dealt into folds, and each fold is predicted by a tree grown on the others.
     Agreement of the two columns is therefore an honest measure of accuracy. Without any labelled
     customer, all are predicted Unclassified.
     """
-    customers = materialize(
-        values.join(segments.withColumnRenamed("segment_id", "stored_segment"), "customer_id", "left")
-    ).withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(folds)))
+    stored = segments.select("customer_id", F.col("segment_id").alias("stored_segment"))
+    dealt = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(folds))
+    customers = materialize(values.join(stored, "customer_id", "left")).withColumn("fold", dealt)
     customers = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(customers)
     labelled = customers.where(F.col("stored_segment").isNotNull())
     seen = distinct_values(labelled, F.struct("stored_segment", "fold"), "labels")

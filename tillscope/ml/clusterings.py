@@ -1,4 +1,4 @@
-"""Other ways to cluster the customers. All of them take customer values that are stored as a table."""
+"""Other ways to cluster the customers. All take customer values that are stored as a table."""
 
 import logging
 from collections.abc import Sequence
@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.defaults import FEATURES, SEED, SEGMENT_COUNT
-from tillscope.ml.lloyd import Lloyd, squared_distances
-from tillscope.ml.tasks import with_computed
+from tillscope.ml.lloyd import Lloyd
 from tillscope.operators.centres import Centres
 from tillscope.operators.scaling import SCALED_FEATURES, Scaler, with_scaled_features
-from tillscope.support.frames import distinct_values, small_frame
+from tillscope.support.frames import small_frame
 from tillscope.support.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -85,7 +84,7 @@ def compare_cluster_counts(
     """
     with cached(with_scaled_features(values).select("customer_id", *SCALED_FEATURES)) as points:
         lloyd = Lloyd(points, SCALED_FEATURES)
-        # The first k draws are a k-means++ start for every k, and one more shows that points remain.
+        # The first k draws are a k-means++ start for every k; one more shows that points remain.
         draws = lloyd.draw_centres([seed], max(counts) + 1)[0]
         counts = sorted(k for k in counts if np.isfinite(draws[k]).all())
         is_used = np.arange(len(draws) - 1) < np.array(counts, dtype=int)[:, None]
@@ -136,27 +135,3 @@ def nested_segments(values: DataFrame, levels: int = 3, seed: int = SEED) -> Dat
             grouped = grouped.withColumn("group", F.col("group") * 2 + digit)
     path = F.lpad(F.bin("group"), levels, "0").alias("segment_path")
     return grouped.select("customer_id", *FEATURES, path)
-
-
-def segments_per_market(values: DataFrame, start: Centres, iterations: int = 10) -> DataFrame:
-    """Fit every `market` its own copy of the centres; give each customer their segment and centre.
-
-    Customers are never gathered by market, so the home market is spread over all tasks.
-    """
-    markets = distinct_values(values, "market", "markets")
-    numbers = small_frame(values.sparkSession, list(enumerate(markets)), "model int, market string")
-    numbered = values.join(F.broadcast(numbers), "market")
-    with cached(numbered.select("customer_id", "model", *FEATURES)) as points:
-        lloyd = Lloyd(points, FEATURES, group="model", units=start.units)
-        places = lloyd.fit(np.tile(start.places, (len(markets), 1, 1)), iterations, 0).centres
-    ids, units = np.array(start.ids), start.units
-
-    def nearest(batch: np.ndarray) -> list[np.ndarray]:
-        model = batch[0].astype(int)
-        cluster = squared_distances(batch[1:], places[model], units).argmin(axis=0)
-        return [ids[cluster], *places[model, cluster].T]
-
-    centre = [f"centre_{feature}" for feature in FEATURES]
-    outputs = ", ".join(["segment_id bigint", *(f"{name} double" for name in centre)])
-    assigned = with_computed(numbered, ["model", *FEATURES], nearest, outputs)
-    return assigned.select("customer_id", "market", "segment_id", *centre)

@@ -1,12 +1,16 @@
 """K-means for the cases that Spark ML lacks: given starting centres, and many models at once.
 
-All models share each pass over the customers. Centres are arrays indexed by model, cluster and
-feature; a model with fewer clusters than the others has the rest at infinity.
+Eight seeds, seven values of k or all markets share each pass over the customers. In a pass, every
+task adds up its own customers per cluster, and only those sums come back to move the centres.
+
+Centres are arrays indexed by model, cluster and feature. A model with fewer clusters than the
+others has the rest at infinity, where nobody is nearest to them.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,7 +24,15 @@ _EVERY_MODEL = -1
 
 @dataclass(frozen=True)
 class Fits:
-    """Final centres and, per model and cluster, the customers who are nearest to them."""
+    """The outcome for all models.
+
+    Attributes:
+        centres: The final centres.
+        sizes: Per model and cluster, the customers who are nearest to the final centre.
+        means: Their mean.
+        costs: The sum of their squared distances to that mean.
+        iterations: Per model, how often its centres were moved.
+    """
 
     centres: np.ndarray
     sizes: np.ndarray
@@ -45,8 +57,9 @@ class Lloyd:
     ):
         self._width = len(columns)
         self._units = units
-        lot = F.shiftrightunsigned(F.xxhash64("customer_id"), 11)
         model = F.col(group) if group else F.lit(_EVERY_MODEL)
+        # 53 bits of the hash, which is what a double holds exactly.
+        lot = F.shiftrightunsigned(F.xxhash64("customer_id"), 11)
         self._passes = Passes(rows.select(model.alias("model"), lot.alias("lot"), *columns))
 
     def draw_centres(self, seeds: Sequence[int], k: int) -> np.ndarray:
@@ -56,9 +69,10 @@ class Lloyd:
         """
         centres = np.full((len(seeds), k, self._width), np.inf)
         for cluster in range(k):
-            salts = np.array([np.random.SeedSequence([s, cluster]).generate_state(1) for s in seeds])
-            race = partial(_race, centres=centres[:, :cluster], salts=salts.ravel())
-            centres[:, cluster] = self._passes.fold(race, _earlier)[:, 1:]
+            salts = [np.random.SeedSequence([seed, cluster]).generate_state(1) for seed in seeds]
+            race = partial(_race, centres=centres[:, :cluster], salts=np.concatenate(salts))
+            winners = self._passes.fold(race, _earlier)
+            centres[:, cluster] = winners[:, 1:]
         return centres
 
     def fit(
@@ -80,21 +94,38 @@ class Lloyd:
             shift = _mean_offsets(sums) * active[:, None, None]
             moved = self._sums(centres + shift) if shift.any() else sums
             if keep_occupied:
-                active &= ~((sums[..., 0] > 0) & (moved[..., 0] == 0)).any(axis=1)
+                emptied = (_sizes(sums) > 0) & (_sizes(moved) == 0)
+                active &= ~emptied.any(axis=1)
             centres = np.where(active[:, None, None], centres + shift, centres)
             sums = np.where(active[:, None, None], moved, sums)
             iterations += active
             active &= np.linalg.norm(shift, axis=2).max(axis=1) > tolerance
             if not active.any():
                 break
-        sizes, offsets = sums[..., 0], _mean_offsets(sums)
-        costs = np.maximum(sums[..., 1] - sizes * (offsets**2).sum(axis=2), 0)
-        return Fits(centres, sizes.astype(np.int64), centres + offsets, costs, iterations)
+        means = centres + _mean_offsets(sums)
+        return Fits(centres, _sizes(sums).astype(np.int64), means, _costs(sums), iterations)
 
     def _sums(self, centres: np.ndarray) -> np.ndarray:
         return self._passes.fold(partial(_cluster_sums, centres=centres, units=self._units))
 
 
+class _Customers(NamedTuple):
+    """One batch of a pass: each customer's model, random lot and point (a column of `points`)."""
+
+    models: np.ndarray
+    lots: np.ndarray
+    points: np.ndarray
+
+    @classmethod
+    def of(cls, batch: np.ndarray) -> "_Customers":
+        return cls(batch[0].astype(int), batch[1].astype(np.uint64), batch[2:])
+
+    def entries(self, model_count: int) -> Iterator[int | np.ndarray]:
+        """Each model in turn if the customers belong to all, or else once the model of each."""
+        if len(self.models):
+            yield from range(model_count) if self.models[0] == _EVERY_MODEL else [self.models]
+
+
 def squared_distances(
     points: np.ndarray, centres: np.ndarray, units: np.ndarray | None = None
 ) -> np.ndarray:
@@ -109,41 +140,45 @@ def squared_distances(
     return total
 
 
-def _models_of(batch: np.ndarray, count: int) -> Iterator[int | np.ndarray]:
-    """Each model in turn for customers who belong to all, or else once the model of each customer."""
-    groups = batch[0].astype(int)
-    if len(groups):
-        yield from range(count) if groups[0] == _EVERY_MODEL else [groups]
-
-
 def _cluster_sums(batch: np.ndarray, centres: np.ndarray, units: np.ndarray | None) -> np.ndarray:
     """Per model and cluster: members, their squared offsets from the centre, and their offsets."""
     models, k, width = centres.shape
-    points = batch[2:]
+    customers = _Customers.of(batch)
     sums = np.zeros((2 + width, models * k))
-    for model in _models_of(batch, models):
-        slot = model * k + squared_distances(points, centres[model], units).argmin(axis=0)
-        offsets = points - centres.reshape(-1, width)[slot].T
+    for model in customers.entries(models):
+        slot = model * k + squared_distances(customers.points, centres[model], units).argmin(axis=0)
+        offsets = customers.points - centres.reshape(-1, width)[slot].T
         for total, weights in zip(sums, (None, (offsets**2).sum(axis=0), *offsets)):
             total += np.bincount(slot, weights, models * k)
     return sums.T.reshape(models, k, 2 + width)
 
 
+def _sizes(sums: np.ndarray) -> np.ndarray:
+    return sums[..., 0]
+
+
 def _mean_offsets(sums: np.ndarray) -> np.ndarray:
-    return sums[..., 2:] / np.maximum(sums[..., :1], 1)
+    return sums[..., 2:] / np.maximum(_sizes(sums), 1)[..., None]
+
+
+def _costs(sums: np.ndarray) -> np.ndarray:
+    """Squared offsets from the members' mean, from those from the centre."""
+    return np.maximum(sums[..., 1] - _sizes(sums) * (_mean_offsets(sums) ** 2).sum(axis=2), 0)
 
 
 def _race(batch: np.ndarray, centres: np.ndarray, salts: np.ndarray) -> np.ndarray:
-    """Per model, the time and place of the first customer to finish an exponential race.
+    """Per model, the time and then the point of the first customer to finish a random race.
 
-    Speed is the squared distance to the centres so far, so that is what the chance to win goes by.
+    Times are exponential, at a rate of the squared distance to the nearest centre so far. The
+    winner is thus drawn with that weight, as k-means++ asks, and no total has to be known first.
     """
-    points = batch[2:]
+    customers = _Customers.of(batch)
+    points = customers.points
     winners = np.full((len(centres), 1 + len(points)), np.inf)
-    for model in _models_of(batch, len(centres)):
-        speed = squared_distances(points, centres[model]).min(axis=0) if centres.size else 1.0
+    for model in customers.entries(len(centres)):
+        rate = squared_distances(points, centres[model]).min(axis=0) if centres.size else 1.0
         with np.errstate(divide="ignore"):
-            time = -np.log(_uniform(batch[1], salts[model])) / speed
+            time = -np.log(_uniform(customers.lots, salts[model])) / rate
         entered_in = np.broadcast_to(model, time.shape)
         np.minimum.at(winners[:, 0], entered_in, time)
         has_won = np.isfinite(time) & (time == winners[entered_in, 0])
@@ -152,12 +187,13 @@ def _race(batch: np.ndarray, centres: np.ndarray, salts: np.ndarray) -> np.ndarr
 
 
 def _earlier(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Per model, the faster of the winners of two races."""
     return np.where(other[:, :1] < one[:, :1], other, one)
 
 
 def _uniform(lots: np.ndarray, salt: np.ndarray) -> np.ndarray:
     """A number strictly between 0 and 1 for each lot, by the SplitMix64 finaliser."""
-    bits = lots.astype(np.uint64) ^ salt.astype(np.uint64)
+    bits = lots ^ salt.astype(np.uint64)
     bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
     return (((bits ^ (bits >> 31)) >> 12) + 0.5) / 2**52

@@ -1,11 +1,16 @@
 """Exact nearest neighbours as a partitioned spatial join.
 
-A sample of the candidates cuts space into tiles of similar population. Every candidate goes to its
-own tile. Every seeker goes to the few tiles that a radius touches within which the sample alone
-already has enough candidates, so the sample shapes the work but cannot change the result.
+1. A bounded sample of the candidates cuts space into tiles of similar population.
+2. Every candidate is shuffled to its own tile, as a *resident*.
+3. Every seeker gets a radius within which the sample alone already has enough candidates, and is
+   shuffled to the few tiles that this radius touches, as a *visitor*.
+4. Each tile finds its visitors' nearest residents, and a window keeps the best over all tiles.
+
+The sample shapes the work but cannot change the result.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -52,60 +57,70 @@ def nearest_neighbours(
     Both inputs have `customer_id` and the `columns`. The result has `seeker_id`, `neighbour_rank`,
     `customer_id` and `distance`.
     """
-    # Of candidates on one point, only the first `count` can ever be among anyone's nearest.
+    candidates = materialize(_contenders(candidates, columns, count))
+    tile_size = max(tile_size, candidates.count() // _MAX_TILES)
+    tiles = _cut_tiles(candidates, columns, tile_size, max(_SAMPLED_PER_TILE, count))
+
+    residents = with_computed(
+        candidates, [*columns, "jitter"], lambda rows: [tiles.leaf_of(_jittered(rows))], "tile long"
+    )
+    visitors = materialize(_visitors(seekers, tiles, columns, count))
+    visitors, residents = _sharded(visitors, residents, tile_size)
+
+    found = (
+        visitors.groupBy("tile", "shard")
+        .cogroup(residents.groupBy("tile", "shard"))
+        .applyInArrow(
+            partial(_search_tile, columns=columns, count=count),
+            "seeker_id long, customer_id long, distance double",
+        )
+    )
+    rank = F.row_number().over(Window.partitionBy("seeker_id").orderBy("distance", "customer_id"))
+    ranked = found.select("seeker_id", rank.alias("neighbour_rank"), "customer_id", "distance")
+    return ranked.where(F.col("neighbour_rank") <= count)
+
+
+def _contenders(candidates: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
+    """Of candidates on one point, only the first `count` can ever be among anyone's nearest."""
     on_point = Window.partitionBy(*columns).orderBy("customer_id")
-    candidates = materialize(
+    jitter = F.hash("customer_id") / 2**31 * _JITTER
+    return (
         candidates.select("customer_id", *columns, F.row_number().over(on_point).alias("nth"))
         .where(F.col("nth") <= count)
-        .select("customer_id", *columns, (F.hash("customer_id") / 2**31 * _JITTER).alias("jitter"))
+        .select("customer_id", *columns, jitter.alias("jitter"))
     )
-    population = candidates.count()
-    tile_size = max(tile_size, population // _MAX_TILES)
-    sampled_per_tile = max(_SAMPLED_PER_TILE, count)
+
+
+def _cut_tiles(
+    candidates: DataFrame, columns: Sequence[str], tile_size: int, sampled_per_tile: int
+) -> SplitTree:
+    """A tree over a sample, each of whose leaves stands for about `tile_size` candidates."""
     sample = candidates.sample(min(sampled_per_tile / tile_size, 1.0), seed=0)
-    sample = sample.limit(2 * sampled_per_tile * _MAX_TILES).toArrow()
-    placed = [*columns, "jitter"]
-    tiles = SplitTree(_jittered(as_matrix(sample, placed)), sampled_per_tile)
+    fetched = sample.limit(2 * sampled_per_tile * _MAX_TILES).toArrow()
+    return SplitTree(_jittered(as_matrix(fetched, [*columns, "jitter"])), sampled_per_tile)
+
+
+def _visitors(
+    seekers: DataFrame, tiles: SplitTree, columns: Sequence[str], count: int
+) -> DataFrame:
+    """One row for each seeker and each `tile` within the seeker's `radius`."""
 
     def visit_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, population // tile_size):
+            for part in _slices(batch, tiles.leaf_count):
                 points = as_matrix(part, columns).T
                 radii = tiles.reach(points, count) + 2 * _JITTER * len(columns)
                 seeker, tile = tiles.leaves_within(points, radii)
                 visits = part.take(seeker).append_column("radius", pa.array(radii[seeker]))
                 yield visits.append_column("tile", pa.array(tile))
 
-    def search_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        residents = residents.sort_by("customer_id")
-        tree = SplitTree(as_matrix(residents, columns).T, max(_LEAF_SIZE, count))
-        found = []
-        for part in _slices(visitors, len(residents)):
-            points, radii = as_matrix(part, columns).T, part["radius"].to_numpy()
-            seeker, resident, distance = tree.nearest(points, radii, count)
-            ids = part["seeker_id"].take(seeker), residents["customer_id"].take(resident)
-            found.append(pa.table([*ids, distance], ["seeker_id", "customer_id", "distance"]))
-        return pa.concat_tables(found)
-
     seekers = seekers.select(F.col("customer_id").alias("seeker_id"), *columns)
-    visitors = seekers.mapInArrow(visit_tiles, f"{seekers.schema.toDDL()}, radius double, tile long")
-    residents = with_computed(
-        candidates, placed, lambda batch: [tiles.leaf_of(_jittered(batch))], "tile long"
-    )
-    visitors, residents = _shared_out(materialize(visitors), residents, tile_size)
-    found = (
-        visitors.groupBy("tile", "shard")
-        .cogroup(residents.groupBy("tile", "shard"))
-        .applyInArrow(search_tile, "seeker_id long, customer_id long, distance double")
-    )
-    rank = F.row_number().over(Window.partitionBy("seeker_id").orderBy("distance", "customer_id"))
-    ranked = found.select("seeker_id", rank.alias("neighbour_rank"), "customer_id", "distance")
-    return ranked.where(F.col("neighbour_rank") <= count)
+    return seekers.mapInArrow(visit_tiles, f"{seekers.schema.toDDL()}, radius double, tile long")
 
 
-def _shared_out(visitors: DataFrame, residents: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+def _sharded(visitors: DataFrame, residents: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     """Split the visitors of a popular tile into shards of about `size`, each with all residents."""
-    # One row per tile, and the number of tiles is bounded by that of the sample.
+    # One row per tile, and the sample's limit allows no more than twice `_MAX_TILES` of them.
     shards = F.broadcast(visitors.groupBy("tile").agg(F.ceil(F.count("*") / size).alias("shards")))
     own_shard = F.pmod(F.xxhash64("seeker_id"), "shards")
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
@@ -115,8 +130,24 @@ def _shared_out(visitors: DataFrame, residents: DataFrame, size: int) -> tuple[D
     )
 
 
-def _jittered(batch: np.ndarray) -> np.ndarray:
-    return (batch[:-1] + batch[-1]).T
+def _search_tile(
+    visitors: pa.Table, residents: pa.Table, *, columns: Sequence[str], count: int
+) -> pa.Table:
+    """For each visitor, the `count` nearest residents within the visitor's radius."""
+    residents = residents.sort_by("customer_id")
+    tree = SplitTree(as_matrix(residents, columns).T, max(_LEAF_SIZE, count))
+    found = []
+    for part in _slices(visitors, len(residents)):
+        points, radii = as_matrix(part, columns).T, part["radius"].to_numpy()
+        seeker, resident, distance = tree.nearest(points, radii, count)
+        ids = part["seeker_id"].take(seeker), residents["customer_id"].take(resident)
+        found.append(pa.table([*ids, distance], ["seeker_id", "customer_id", "distance"]))
+    return pa.concat_tables(found)
+
+
+def _jittered(rows: np.ndarray) -> np.ndarray:
+    """Points, from a matrix whose last row is the jitter."""
+    return (rows[:-1] + rows[-1]).T
 
 
 def _slices(rows: pa.RecordBatch | pa.Table, partners: int) -> list:

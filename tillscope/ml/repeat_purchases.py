@@ -1,7 +1,7 @@
 """The BG/NBD model of repeat buying (Fader, Hardie and Lee, Marketing Science 24(2), 2005).
 
-A customer buys at a rate drawn from Gamma(r, alpha) and, after each repeat purchase, leaves for good
-with a probability drawn from Beta(a, b).
+A customer buys at a rate drawn from Gamma(r, alpha) and, after each repeat purchase, leaves for
+good with a probability drawn from Beta(a, b).
 """
 
 from datetime import date
@@ -36,7 +36,7 @@ _START = Parameters(r=1.0, alpha=100.0, a=1.0, b=3.0)
 
 
 def repeat_purchase_model(clean: DataFrame, as_of: date = AS_OF) -> DataFrame:
-    """Each customer's history before `as_of`, the fitted parameters and their chance to be active."""
+    """Each customer's history before `as_of`, the parameters and the chance of being active."""
     histories = materialize(
         purchase_days(clean)
         .where(F.col("day") < as_of)
@@ -56,7 +56,7 @@ def repeat_purchase_model(clean: DataFrame, as_of: date = AS_OF) -> DataFrame:
 
 
 def fit_parameters(histories: DataFrame) -> Parameters:
-    """Maximise the likelihood of all customers. Equal histories are evaluated once, with a weight."""
+    """Maximise the likelihood of all customers. Equal histories count once, with a weight."""
     with Scratch() as scratch, cached(scratch.keep(histories.groupBy(*_HISTORY).count())) as cells:
         return Parameters(*np.exp(_climb(Passes(cells), np.log(_START))).tolist())
 
@@ -82,7 +82,11 @@ def _climb(passes: Passes, place: np.ndarray) -> np.ndarray:
 
 
 def _local_shape(passes: Passes, place: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The mean log-likelihood with its gradient and Hessian, by central differences."""
+    """The mean log-likelihood with its gradient and Hessian, by central differences.
+
+    One pass evaluates the place itself, and a probe ahead and behind along the sum of every two
+    axes. The bend along such a sum is that of each axis plus twice their mixed derivative.
+    """
     axes = np.eye(len(place))
     rows, columns = np.array(list(combinations_with_replacement(range(len(place)), 2))).T
     probes = _PROBE * (axes[rows] + axes[columns])
@@ -100,14 +104,15 @@ def _local_shape(passes: Passes, place: np.ndarray) -> tuple[float, np.ndarray,
 def _weighted_totals(cells: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The number of customers, followed by their log-likelihood at each set of parameters."""
     *history, customers = cells
-    totals = ((log_likelihood(*history, *place) * customers).sum() for place in places)
+    totals = ((log_likelihood(*history, Parameters(*place)) * customers).sum() for place in places)
     return np.array([customers.sum(), *totals])
 
 
 def log_likelihood(
-    repeats: np.ndarray, last: np.ndarray, age: np.ndarray, r: float, alpha: float, a: float, b: float
+    repeats: np.ndarray, last: np.ndarray, age: np.ndarray, parameters: Parameters
 ) -> np.ndarray:
     """The log-likelihood of each history. Counts are whole, so gamma functions become products."""
+    r, alpha, a, b = parameters
     count = repeats.astype(int)
     made = np.arange(count.max(initial=0))
     factors = np.log((r + made) / alpha * (b + made) / (a + b + made))

@@ -6,28 +6,36 @@ import numpy as np
 class SplitTree:
     """Halves the points at the median of their widest axis while leaves keep `leaf_size` of them.
 
-    Points and queries are matrices with one row each.
+    Points and queries are matrices with one row each. The tree is kept level by level: the children
+    of node n are the nodes 2n and 2n + 1 of the next level, and the last level are the leaves.
     """
 
     def __init__(self, points: np.ndarray, leaf_size: int):
         count = len(points)
         depth = max(count // leaf_size, 1).bit_length() - 1
+        self.leaf_count = 2**depth
+
+        def borders(level: int) -> np.ndarray:
+            """Where in `order` each node of a level begins, followed by the end of the last."""
+            return (np.arange(2**level + 1) * count) >> level
+
         order = np.arange(count)
         self._splits = []
         for level in range(depth):
-            bounds = (np.arange(2 ** (level + 1) + 1) * count) >> (level + 1)
-            starts, placed = bounds[:-1:2], points[order]
-            node = np.repeat(np.arange(2**level), np.diff(bounds[::2]))
+            placed, starts = points[order], borders(level)[:-1]
+            node = np.repeat(np.arange(2**level), np.diff(borders(level)))
             widths = np.maximum.reduceat(placed, starts) - np.minimum.reduceat(placed, starts)
             axes = widths.argmax(axis=1)
             along = placed[np.arange(count), axes[node]]
             by_place = np.lexsort((along, node))
             order = order[by_place]
-            self._splits.append((axes, along[by_place][bounds[1::2]]))
+            medians = along[by_place][borders(level + 1)[1::2]]
+            self._splits.append((axes, medians))
+
         # Leaves differ in size by one at most; the short ones are filled with a point at infinity.
-        bounds = (np.arange(2**depth + 1) * count) >> depth
-        slots = bounds[:-1, None] + np.arange(max(np.diff(bounds).max(), leaf_size))
-        self._members = np.append(order, count)[np.where(slots < bounds[1:, None], slots, count)]
+        starts, ends = borders(depth)[:-1, None], borders(depth)[1:, None]
+        slots = starts + np.arange(max((ends - starts).max(), leaf_size))
+        self._members = np.append(order, count)[np.where(slots < ends, slots, count)]
         self._points = np.vstack([points, np.full(points.shape[1], np.inf)])
 
     def leaf_of(self, queries: np.ndarray) -> np.ndarray:
@@ -42,17 +50,18 @@ class SplitTree:
         return np.partition(distances, count - 1, axis=1)[:, count - 1]
 
     def leaves_within(self, queries: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Index of the query and leaf, for every leaf whose cell comes within the query's radius."""
+        """Index of query and leaf, for every leaf whose cell comes within the query's radius."""
         query = np.arange(len(queries))
+        # `gaps` holds, axis by axis, how far a query lies outside the cell of the node it is at.
         node, gaps = np.zeros_like(query), np.zeros_like(queries)
         for axes, cuts in self._splits:
             beyond = queries[query, axes[node]] - cuts[node]
             far_gaps = gaps.copy()
             far_gaps[np.arange(len(query)), axes[node]] = beyond
             crosses = np.linalg.norm(far_gaps, axis=1) <= radii[query]
-            near = 2 * node + (beyond >= 0)
+            near, far = 2 * node + (beyond >= 0), 2 * node + (beyond < 0)
             query = np.concatenate([query, query[crosses]])
-            node = np.concatenate([near, near[crosses] ^ 1])
+            node = np.concatenate([near, far[crosses]])
             gaps = np.concatenate([gaps, far_gaps[crosses]])
         return query, node
 
@@ -62,10 +71,14 @@ class SplitTree:
         query, leaf = self.leaves_within(queries, radii)
         distances = self._distances(queries[query], leaf)
         visit, slot = np.nonzero(np.isfinite(distances) & (distances <= radii[query, None]))
-        found = query[visit], self._members[leaf[visit], slot], distances[visit, slot]
-        order = np.lexsort((found[1], found[2], found[0]))
-        place = np.arange(len(order)) - np.searchsorted(found[0][order], found[0][order])
-        return tuple(column[order[place < count]] for column in found)
+        query, point = query[visit], self._members[leaf[visit], slot]
+        distance = distances[visit, slot]
+
+        order = np.lexsort((point, distance, query))
+        rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+        best = order[rank < count]
+        return query[best], point[best], distance[best]
 
     def _distances(self, queries: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """From each query to all points of its leaf."""
         return np.linalg.norm(self._points[self._members[leaves]] - queries[:, None], axis=2)

@@ -20,8 +20,8 @@ def as_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.nd
 class Passes:
     """Repeated passes over numeric rows, each of which boils them down to one small array.
 
-    Model parameters change with every pass. As literals they would make Spark compile new code each
-    time; as arguments of a numpy function they leave the plan the same.
+    Model parameters change with every pass. As column expressions they would make Spark analyse
+    and optimise a large plan each time; as arguments of a numpy function they leave it one scan.
     """
 
     def __init__(self, rows: DataFrame):

@@ -47,10 +47,10 @@ class Centres:
         return Centres(tuple(sorted(new_ids.values())), self.places[kept], self.units[kept])
 
     def nearest(self, *point: str) -> Column:
-        """A struct of `squared_distance` and `segment_id` of the nearest centre, ties to the lowest.
+        """The nearest centre as a struct of `squared_distance` and `segment_id`, lowest on a tie.
 
-        `point` is three SQL expressions and defaults to the feature columns. A feature whose unit is
-        0 plays no part. The centres become literals, so scoring needs neither join nor shuffle.
+        `point` is three SQL expressions and defaults to the feature columns. A feature whose unit
+        is 0 plays no part. The centres become literals, so scoring needs neither join nor shuffle.
         """
 
         def candidate(segment_id: int, place: np.ndarray, units: np.ndarray) -> str:

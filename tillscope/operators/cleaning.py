@@ -71,7 +71,7 @@ def cleaning_funnel(lines: DataFrame, date_pattern: str = INVOICE_DATE_PATTERN)
 
 
 def repeated_line_impact(lines: DataFrame, date_pattern: str = INVOICE_DATE_PATTERN) -> DataFrame:
-    """For customers with clean lines that are equal in every column: spend with and without copies."""
+    """For customers with clean lines that are equal throughout: spend with and without copies."""
     distinct = (
         clean_lines(lines, date_pattern).groupBy(*lines.columns).agg(F.count("*").alias("copies"))
     )

@@ -43,7 +43,7 @@ def chart_series(summary: DataFrame) -> DataFrame:
 def recent_order_count(messages: DataFrame, span: timedelta = timedelta(hours=1)) -> int:
     """The orders that arrived less than `span` before the log's latest message.
 
-    The cut-off reaches the scan as a constant, so older messages are neither read nor decoded.
+    The cut-off is found first, so only the messages after it are decoded.
     """
     latest = messages.agg(F.max("arrived_at")).first()[0]
     if latest is None:

@@ -18,7 +18,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def traffic_sample(rows: DataFrame) -> DataFrame:
-    """Enough of the rows to tell the busiest keys. It decides how work is spread, never a result."""
+    """Enough rows to tell the busiest keys. It decides how work is spread, never a result."""
     return rows.sample(_SAMPLED_SHARE, seed=0)
 
 

@@ -102,7 +102,7 @@ def with_live_spend(lookups: DataFrame, orders: DataFrame) -> DataFrame:
     )
     is_known = F.col("customer_id").isNotNull()
     timeline = arrivals.unionByName(lookups.where(is_known), allowMissingColumns=True)
-    # Orders have no request id and nulls sort first, so a request sees the orders of its own moment.
+    # Orders have no request id and nulls sort first, so a request sees those of its own moment.
     answered = SortedBlocks(timeline, ["customer_id"], ["at", "request_id"]).scan(
         live_orders=running_sum("orders"),
         live_ticks=running_sum("ticks"),

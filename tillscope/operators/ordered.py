@@ -124,6 +124,6 @@ def exact_quantiles(
 
 
 def numbered_top(rows: DataFrame, order: Sequence[Column], count: int, name: str) -> DataFrame:
-    """The first `count` rows, numbered from 1 in a new first column. Each task keeps only its best."""
+    """The first `count` rows, numbered from 1 in a new first column. The window sees only those."""
     top = rows.orderBy(*order).limit(count)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias(name), *rows.columns)

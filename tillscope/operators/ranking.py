@@ -36,7 +36,7 @@ def top_spenders(values: DataFrame, count: int = 5) -> DataFrame:
 
 
 def revenue_concentration(values: DataFrame) -> DataFrame:
-    """Every customer's rank by spend, with the shares of customers and revenue down to that rank."""
+    """Every customer's rank by spend, with the shares of customers and revenue down to it."""
     spend = with_rounded_monetary(values.select("customer_id", "monetary"))
     blocks = SortedBlocks(spend, [], highest_spend_first())
     ticks = to_ticks(F.col("monetary"))

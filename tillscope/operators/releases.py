@@ -1,13 +1,17 @@
 """Comparing releases of the segment table. A release is all rows with one `released_at`."""
 
+from collections.abc import Iterator
+from datetime import datetime
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.dates import local_time
+from tillscope.functions.dates import epoch_micros, local_time
 from tillscope.functions.labels import or_unclassified
 from tillscope.ml.matching import best_matching
 from tillscope.support.frames import distinct_values
+from tillscope.support.workspace import materialize
 
 
 def newest_release(releases: DataFrame) -> DataFrame:
@@ -16,6 +20,15 @@ def newest_release(releases: DataFrame) -> DataFrame:
     return releases.where(F.col("released_at") == latest).select("customer_id", "segment_id")
 
 
+def each_release(releases: DataFrame) -> Iterator[tuple[DataFrame, datetime]]:
+    """Each release and its time, oldest first. The table is divided once, not scanned for each."""
+    folder_key = epoch_micros(F.col("released_at"))
+    divided = materialize(releases.withColumn("release", folder_key), divide_by="release")
+    for time in distinct_values(releases, "released_at", "releases"):
+        release = divided.where(F.col("release") == epoch_micros(local_time(time)))
+        yield release.select("customer_id", "segment_id"), time
+
+
 def _transitions(releases: DataFrame) -> DataFrame:
     """Customers per release, segment before and segment after; null where a release lacks them.
 
@@ -42,7 +55,7 @@ def _transitions(releases: DataFrame) -> DataFrame:
 
 
 def segment_migration(releases: DataFrame) -> DataFrame:
-    """How many customers go from each segment to each other one with every release; -1 is absence."""
+    """How many customers go from each segment to each other with every release; -1 is absence."""
     origin = Window.partitionBy("released_at", "from_segment")
     return (
         _transitions(releases)

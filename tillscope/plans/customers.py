@@ -18,7 +18,12 @@ from tillscope.support.workspace import Workspace
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency, frequency and monetary value of every customer, as stored in a catalog table."""
+    """Recency, frequency and monetary value of every customer, as stored in a catalog table.
+
+    Recency is the calendar days from the last purchase to 2011-12-10, negative for a later one.
+    Frequency is the number of distinct invoice numbers, and monetary value the sum of all clean
+    lines.
+    """
     table = Workspace(spark, "customer_values").table("customer_values")
     return replace_table(inputs.values(spark, data_dir), table)
 
@@ -26,30 +31,48 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_from_orders(
     spark: SparkSession, data_dir: str, as_of: date = date(2001, 8, 2)
 ) -> DataFrame:
-    """The same customer values from a table with one row per order and other column names."""
+    """The same customer values from a table with one row per order and other column names.
+
+    An order counts as an invoice of one line, if it has a customer, a date and a positive total.
+    """
     orders = read_table(spark, data_dir, "orders")
     lines = rfm.lines_from_orders(orders, "o_custkey", "o_orderkey", "o_orderdate", "o_totalprice")
     return rfm.customer_values(lines, as_of)
 
 
 def top_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five customers with the highest monetary value."""
+    """The five customers with the highest monetary value, ties to the lower id.
+
+    A quick look at whether a run is plausible: test orders and data errors show up here first.
+    """
     return ranking.top_spenders(inputs.values(spark, data_dir))
 
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, spread and range of each customer value."""
+    """Mean, sample standard deviation and range of each of the three customer values.
+
+    The deviations are what the clustering divides by. Nobody is left out as an outlier.
+    """
     return scaling.feature_statistics(inputs.values(spark, data_dir))
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer values divided by their standard deviations, as the clustering gets them."""
+    """The customer values divided by their standard deviations, as the clustering gets them.
+
+    Unscaled, money would decide every distance. No mean is subtracted, and a value that is the same
+    for all customers becomes 0.
+    """
     scaled = scaling.with_scaled_features(inputs.stored_values(spark, data_dir))
     return scaled.select("customer_id", *scaling.SCALED_FEATURES)
 
 
 def rfm_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer values after each delivery of invoice files has been merged into the history's."""
+    """The customer values of the history, with each delivery of invoice files merged in.
+
+    Deliveries arrive in an inbox one after the other, and the job resumes from its checkpoint for
+    each. The history's lines are read only once, yet the result equals one computation over
+    everything: an invoice that spans deliveries counts once.
+    """
     workspace = Workspace(spark, "delivery_merge")
     waiting, inbox = workspace.path("waiting"), workspace.path("inbox")
     job = DeliveryMerge(spark, workspace.path("values"), inputs.history(spark, data_dir))
@@ -61,29 +84,48 @@ def rfm_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_monthly_backfill(spark: SparkSession, data_dir: str, year: int = AS_OF.year) -> DataFrame:
-    """Every customer's values as they stood at the start of each month of a year."""
+    """Every customer's values as they stood at the start of each month of a year.
+
+    For trends and back-tests: a snapshot sees only the lines dated before it. The table is divided
+    by `snapshot_date`, so that one month can be rerun without touching the others.
+    """
     days = [date(year, month, 1) for month in range(1, 13)]
     folder = Workspace(spark, "backfill").path("snapshots")
     return backfill_snapshots(inputs.history(spark, data_dir), days, folder)
 
 
 def rfm_quintile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The classic scores from 1 to 5 for each customer value."""
+    """The classic scores from 1 to 5 for each customer value, and their three-digit `rfm_code`.
+
+    A score rises by one with every full fifth of customers who are strictly worse, so equal values
+    always score alike. Unlike clusters, the scores need no fit and mean the same in every run.
+    """
     return ranking.quintile_scores(inputs.values(spark, data_dir))
 
 
 def rfm_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wholesalers and others whose frequency or spend would distort scaling and clustering."""
+    """Wholesalers and others whose frequency or spend would distort scaling and clustering.
+
+    One row per customer and value that lies more than three interquartile ranges above the third
+    quartile. The quartiles are exact.
+    """
     return ranking.upper_outliers(inputs.values(spark, data_dir))
 
 
 def feature_drift(
     spark: SparkSession, data_dir: str, baseline: date = date(2011, 6, 10), current: date = AS_OF
 ) -> DataFrame:
-    """How far each customer value has shifted in six months, as a population stability index."""
+    """How far each customer value has shifted between two days, as a population stability index.
+
+    Both days' customers are counted in the deciles of the earlier day. By the usual rule of thumb,
+    an index above 0.25 says that the segments are due for a refit.
+    """
     return ranking.feature_drift(inputs.history(spark, data_dir), baseline, current)
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All customers ranked by spend, with the share of revenue that each rank reaches."""
+    """All customers ranked by spend, with the shares of customers and revenue down to each rank.
+
+    These are the points of the curve that shows how few customers bring most of the money.
+    """
     return ranking.revenue_concentration(inputs.values(spark, data_dir))

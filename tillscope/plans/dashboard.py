@@ -19,7 +19,11 @@ def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, mean values and name of each segment, from the catalog tables to JSON."""
+    """Size, mean values and name of each segment, from the catalog tables to JSON.
+
+    This is the table on the dashboard, in segment order. It covers the customers who are in both
+    serving tables, and its means are exact to the cent.
+    """
     workspace = Workspace(spark, "summary")
     values = workspace.table("customer_values")
     replace_table(inputs.values(spark, data_dir), values)
@@ -28,23 +32,39 @@ def segment_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures: customers, their average value and the orders of the last hour."""
+    """The headline figures: customers, their average value and the orders of the last hour.
+
+    One row, with the first two also as the text to show. The average is weighted from the summary's
+    rounded means, so the two always agree. The hour ends with the log's latest message.
+    """
     events = dashboard.recent_order_count(inputs.messages(spark, data_dir))
     return dashboard.headline_figures(_summary(spark, data_dir), events)
 
 
 def segment_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of both charts: share of customers and average value by segment."""
+    """The points of both dashboard charts: share of customers and average value by segment.
+
+    They are derived from the segment summary, so the charts never contradict the table.
+    """
     return dashboard.chart_series(_summary(spark, data_dir))
 
 
 def serving_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers on whom the customer values and the segment table disagree."""
+    """The customers on whom the customer values and the segment table disagree.
+
+    The summary joins the two tables and so hides a mismatch. Here each such customer has a
+    `problem`: `no_segment`, `no_purchases` or `unnamed_segment`. No rows is the good result.
+    """
     return dashboard.reconcile(inputs.values(spark, data_dir), inputs.segments(spark, data_dir))
 
 
 def customer_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every lookup request, written as JSON."""
+    """The answer to every lookup request, from the catalog table to JSON.
+
+    Missing parameters get the defaults, customer 12345 and an order of 150. Unknown and unreadable
+    customers are Unclassified. The order value is only repeated; `lookup_with_rescore` takes it
+    into account.
+    """
     workspace = Workspace(spark, "lookups")
     segments = inputs.served_segments(spark, data_dir, workspace)
     requests = inputs.requests(spark, data_dir)
@@ -52,7 +72,10 @@ def customer_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every lookup request, given by a stream as the requests come in."""
+    """The answers of `customer_lookup_job`, given by a stream as the requests come in.
+
+    Each request is answered once, also across restarts.
+    """
     workspace = Workspace(spark, "live_lookups")
     job = LookupAnswers(
         spark,
@@ -69,13 +92,20 @@ def single_customer_lookup(
     customer_id: int = LOOKUP_CUSTOMER_ID,
     order_value: float = LOOKUP_ORDER_VALUE,
 ) -> DataFrame:
-    """One customer's segment from the catalog table, as the search box fetches it."""
+    """One customer's segment from the catalog table, as the dashboard's search box fetches it.
+
+    There is always exactly one row; a customer without a segment is Unclassified.
+    """
     segments = inputs.served_segments(spark, data_dir, Workspace(spark, "lookup"))
     return lookups.look_up_customer(spark.table(segments), customer_id, order_value)
 
 
 def lookup_with_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each lookup, the customer's nearest segment before and after the entered order."""
+    """For each lookup, the customer's nearest segment before and after the entered order.
+
+    The order is tried as one more invoice bought today. Each request is a separate what-if, and
+    those without a readable customer or a positive amount are left out.
+    """
     return lookups.rescore_lookups(
         inputs.lookups(spark, data_dir),
         inputs.stored_values(spark, data_dir),
@@ -84,7 +114,11 @@ def lookup_with_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_with_live_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each lookup, the batch segment and what the customer had ordered live until then."""
+    """For each lookup, the batch segment and what the customer had ordered live until then.
+
+    A request sees the orders that had arrived by its own time, so its answer is the one that could
+    have been given at that moment and never changes afterwards.
+    """
     requests = inputs.lookups(spark, data_dir).drop("new_order_value")
     segments = inputs.segments(spark, data_dir)
     tagged = tag_events(requests, segments, "request_id", keep_unclassified=True)

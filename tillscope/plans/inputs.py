@@ -48,7 +48,7 @@ def segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def served_segments(spark: SparkSession, data_dir: str, workspace: Workspace) -> str:
-    """Enter the segments in service into the catalog, where they lie, and return the table's name."""
+    """Enter the segments in service into the catalog, where they lie; return the table's name."""
     table, location = workspace.table("segments"), table_path(data_dir, "customer_segments")
     serve_table(spark, table, location, segments(spark, data_dir).schema)
     return table
@@ -85,7 +85,7 @@ def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_in_order(job: StreamJob, data_dir: str, min_slices: int = 2) -> DataFrame:
-    """Feed a job the order log in order of arrival, resuming it for each slice; return its result."""
+    """Feed a job the order log in order of arrival, resuming it for each slice."""
     cuts = even_cuts(job.spark, data_dir, "order_messages", "arrived_at", min_slices)
     replay = OrderedReplay(messages(job.spark, data_dir), "arrived_at", cuts, f"{job.folder}/log")
     for number in replay.slices:

@@ -11,14 +11,24 @@ from tillscope.support.workspace import Workspace
 
 
 def read_retail_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data line of the delivered CSV files, typed, with unreadable cells as nulls."""
+    """Every data line of the delivered CSV files, typed, with the name of its file.
+
+    The archive is restored to a folder and read like any other export. Blank lines and each file's
+    first line are skipped and columns go by position. A cell that is not a number becomes null and
+    costs the line nothing else, so that cleaning can judge the rest.
+    """
     files = Workspace(spark, "read_files").path("files")
     restore_files(inputs.archive(spark, data_dir), files)
     return read_invoice_files(spark, files)
 
 
 def load_csv_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered files as a stream and count, per file, accepted and refused lines."""
+    """Load the delivered files as a stream, and account for every line of every file.
+
+    Clean lines are appended to one table. The others go to a quarantine with their original text
+    and their first fault: `wrong_width`, `bad_number` or `not_clean`. Returns one row per file, in
+    which the four outcomes add up to `data_lines`.
+    """
     workspace = Workspace(spark, "load_files")
     restore_files(inputs.archive(spark, data_dir), workspace.path("files"))
     loader = InvoiceLoader(spark, workspace.path("loader"))
@@ -26,41 +36,75 @@ def load_csv_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivered file, whether its dates put the day or the month first."""
+    """Per delivered file, whether its dates put the day or the month first.
+
+    Cleaning reads the day first, so a till with the other habit loses or misdates its lines without
+    an error. Each date is read both ways, and the `verdict` follows the dates that make sense in
+    one way only.
+    """
     return file_audits.date_order_audit(inputs.file_lines(spark, data_dir))
 
 
 def rfm_with_repaired_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer values from the delivered files, with month-first files read the right way round."""
+    """Customer values from the delivered files, with month-first files read the right way round.
+
+    This acts on `date_order_audit`: day and month are swapped throughout each file that it finds
+    month-first, before cleaning. One row per customer with a clean line.
+    """
     repaired = file_audits.with_repaired_dates(inputs.file_lines(spark, data_dir))
     return rfm.customer_values(cleaning.clean_lines(repaired))
 
 
 def resent_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered files that repeat another under a new name, and the revenue they add again."""
+    """The delivered files that repeat another one under a new name.
+
+    Loading goes by file name, so such a file counts twice. One row per copy, with the first file by
+    name that has the same data lines, and the `surplus_revenue` of its clean lines.
+    """
     return file_audits.resent_files(inputs.file_lines(spark, data_dir))
 
 
 def clean_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoice lines that count as purchases, with their total and time."""
+    """The invoice lines that count as purchases, with their `total_price` and `invoiced_at`.
+
+    A purchase has a positive quantity, a positive and finite price, a customer and a real date in
+    the exact form `d/M/yyyy H:mm`. That leaves out cancellations, adjustments and guests. Repeated
+    lines stay. Every figure about the history starts from these lines.
+    """
     return inputs.history(spark, data_dir)
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines and customers are left after each cleaning rule."""
+    """How many lines and customers are left after each cleaning rule.
+
+    Five rows, from all lines down to the clean ones, each with the lines that its rule drops. A
+    jump in one of them points to a changed export before it shows in the segments.
+    """
     return cleaning.cleaning_funnel(inputs.lines(spark, data_dir))
 
 
 def repeated_line_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much repeated invoice lines inflate each customer's monetary value."""
+    """How much repeated invoice lines inflate each customer's monetary value.
+
+    Cleaning keeps lines that are equal in all eight columns, since they may be real. For each
+    customer who has some, this gives the spend with them and with each taken once.
+    """
     return cleaning.repeated_line_impact(inputs.lines(spark, data_dir))
 
 
 def monetary_net_of_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's spend before and after cancellations are traced back to purchases."""
+    """Each customer's spend before and after cancellations are traced back to purchases.
+
+    Monetary value ignores cancellations, so a huge order that was withdrawn still makes a top
+    customer. Here a cancellation takes back earlier units of the same product and price; units that
+    find none are counted as `unmatched_units`.
+    """
     return cancellations.net_of_cancellations(inputs.lines(spark, data_dir))
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean lines rolled up to invoices."""
+    """Clean lines rolled up to invoices: their time, lines, products, units and total.
+
+    One row per customer and invoice number, so a customer has as many rows as their frequency.
+    """
     return rfm.invoice_totals(inputs.history(spark, data_dir))

@@ -17,47 +17,71 @@ from tillscope.support.workspace import Workspace
 
 
 def latest_orders_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five newest tagged orders, newest first."""
+    """The dashboard's live feed: the five newest orders of segmented customers.
+
+    `feed_position` 1 is the last to arrive. Every micro-batch replaces the stored feed.
+    """
     workspace, segments = Workspace(spark, "feed"), inputs.segments(spark, data_dir)
     job = LatestOrders(spark, workspace.folder, segments, workspace.table("feed"))
     return job.catch_up(inputs.message_stream(spark, data_dir)).result()
 
 
 def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live orders per hour in which they were placed, late ones included."""
+    """Live orders per hour in which they were placed, kept current in a stored table.
+
+    A late order corrects the hour that it belongs to, however long ago that is.
+    """
     workspace = Workspace(spark, "hourly_orders")
     job = HourlyOrders(spark, workspace.folder, workspace.table("hourly_orders"))
     return job.catch_up(inputs.message_stream(spark, data_dir)).result()
 
 
 def stream_last_hour_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders of the last hour, as of every full five minutes."""
+    """The dashboard's count of orders in the last hour, as of every full five minutes.
+
+    It goes by time of arrival. One row per `window_end` whose hour has an order.
+    """
     job = LastHourEvents(spark, Workspace(spark, "last_hour").folder)
     return job.catch_up(inputs.message_stream(spark, data_dir)).result()
 
 
 def stream_ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly percentiles of how long orders take to reach the log."""
+    """Per hour of arrival, how many milliseconds orders took to reach the log.
+
+    A rising tail is the first sign of trouble in ingestion. The median and the 95th and 99th
+    percentiles are approximate; count and maximum are exact.
+    """
     job = IngestDelay(spark, Workspace(spark, "ingest_delay").folder)
     return job.catch_up(inputs.message_stream(spark, data_dir)).result()
 
 
 def stream_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live revenue per segment and hour, with orders over an hour late set aside."""
+    """Live orders and revenue per segment and hour of ordering, kept current in a stored table.
+
+    Orders that arrive over an hour after they were placed do not change the revenue. They are
+    counted in `late_orders` and appended to a side table.
+    """
     workspace, segments = Workspace(spark, "segment_revenue"), inputs.segments(spark, data_dir)
     job = SegmentRevenue(spark, workspace.folder, segments, workspace.table("hourly_revenue"))
     return job.catch_up(inputs.message_stream(spark, data_dir)).result()
 
 
 def stream_approx_segment_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different customers of each segment order each day."""
+    """Per day of arrival and segment, the orders and about how many customers placed them.
+
+    Buyers are kept as one small sketch per day and segment, with a standard error below 1%.
+    """
     folder = Workspace(spark, "segment_buyers").folder
     job = SegmentBuyers(spark, folder, inputs.segments(spark, data_dir))
     return job.catch_up(inputs.message_stream(spark, data_dir)).result()
 
 
 def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's live orders grouped into shopping sessions, with the customer's segment."""
+    """Each customer's live orders grouped into shopping sessions, with the customer's segment.
+
+    A pause of over 30 minutes ends a session. A late order is put where it was placed, and may
+    unite two sessions.
+    """
     folder = Workspace(spark, "sessions").folder
     job = OrderSessions(spark, folder, inputs.segments(spark, data_dir))
     return job.catch_up(inputs.message_stream(spark, data_dir)).result()
@@ -66,28 +90,44 @@ def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_rfm(
     spark: SparkSession, data_dir: str, as_of: date = date(2011, 12, 17)
 ) -> DataFrame:
-    """Every customer's values from the history and the live purchases together."""
+    """Every customer's values from the history and the live purchases together.
+
+    This merges the batch and speed layers: the table starts from the clean lines, and each live
+    purchase counts as one more line. `live_orders` says how many those were.
+    """
     history = inputs.history(spark, data_dir)
     job = LiveValues(spark, Workspace(spark, "live_values").folder, history, as_of)
     return job.catch_up(inputs.message_stream(spark, data_dir)).result()
 
 
 def stream_segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each live purchase that moves its customer into another segment."""
+    """Each live purchase that moves its customer into another segment.
+
+    After every purchase, in order of arrival, the customer is scored again with the stored centres.
+    A row gives both segments and the values after the move; a new customer comes from -1.
+    """
     history, centres = inputs.history(spark, data_dir), inputs.centres(spark, data_dir)
     job = SegmentMoves(spark, Workspace(spark, "segment_moves").folder, history, centres)
     return inputs.replay_in_order(job, data_dir)
 
 
 def stream_churn_return_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert for each Churn Risk customer who buys again."""
+    """One alert for each Churn Risk customer who buys again, so that marketing can react.
+
+    The alert names the first purchase to arrive and the `days_away` since the last invoice. Further
+    purchases and restarts raise no second one.
+    """
     segments, history = inputs.segments(spark, data_dir), inputs.history(spark, data_dir)
     job = ChurnReturnAlerts(spark, Workspace(spark, "churn_returns").folder, segments, history)
     return inputs.replay_in_order(job, data_dir)
 
 
 def stream_lookup_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each lookup, the purchase that followed it within half an hour, if any."""
+    """For each lookup, the customer's first purchase within half an hour of it, if any.
+
+    This matches two streams to show whether looking a customer up leads to a sale. One purchase may
+    answer several lookups.
+    """
     workspace = Workspace(spark, "conversions")
     cuts = even_cuts(spark, data_dir, "order_messages", "arrived_at", min_slices=2)
     requests = OrderedReplay(
@@ -106,14 +146,23 @@ def stream_lookup_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_centre_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segment centres of each day as they follow the order stream."""
+    """The segment centres of each day as they follow the order stream between full refits.
+
+    Once per day with messages, all customers are assigned by their values at that day's end, and
+    each centre moves to the mean of its members. One row per day and segment.
+    """
     history, centres = inputs.history(spark, data_dir), inputs.centres(spark, data_dir)
     job = DailyCentres(spark, Workspace(spark, "daily_centres").folder, history, centres)
     return inputs.replay_in_order(job, data_dir)
 
 
 def stream_online_kmeans(spark: SparkSession, data_dir: str, updates: int = 4) -> DataFrame:
-    """Every live order tagged by centres that keep learning, over at least `updates` micro-batches."""
+    """Every live order tagged by centres that keep learning and forget old behaviour.
+
+    A live job learns at every trigger. This replay cuts the log into at least `updates`
+    micro-batches. Each order has the customer's values then and the `model_version` that tagged it,
+    which has learned from earlier micro-batches only.
+    """
     history, centres = inputs.history(spark, data_dir), inputs.centres(spark, data_dir)
     job = OnlineCentres(spark, Workspace(spark, "online_centres").folder, history, centres)
     return inputs.replay_in_order(job, data_dir, min_slices=updates)

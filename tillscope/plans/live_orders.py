@@ -5,9 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.functions.dates import local_time
 from tillscope.operators.orders import decode_messages, encode_orders
-from tillscope.operators.releases import newest_release
+from tillscope.operators.releases import each_release, newest_release
 from tillscope.plans import inputs
 from tillscope.schemas import ORDER_COLUMNS
 from tillscope.sinks.catalog import replace_table
@@ -17,12 +16,15 @@ from tillscope.sources.replay import OrderedReplay
 from tillscope.streaming.release_tagging import ReleaseTagging
 from tillscope.streaming.resends import ResendFilter
 from tillscope.streaming.tagging import DeadLetters, OrderTagging, PurchaseTagging
-from tillscope.support.frames import distinct_values
 from tillscope.support.workspace import Workspace
 
 
 def publish_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every clean line as a keyed JSON message, and read the messages back."""
+    """Publish every clean line as a keyed JSON message, and read the messages back.
+
+    This feeds the streaming jobs from invoices. The key is the customer, prices are in cents and
+    dates in ISO form. The order columns come from the streaming job's own decoder.
+    """
     log = FolderLog(Workspace(spark, "publish").path("log"))
     log.publish(encode_orders(inputs.history(spark, data_dir)))
     as_text = (F.col(name).cast("string") for name in ("message_key", "message_value"))
@@ -30,12 +32,20 @@ def publish_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order log as typed orders."""
+    """The order log as typed orders, by the decoder that all streaming jobs use.
+
+    An order is a well-formed JSON object with an integer `CustomerID`; other messages give no row
+    and no error. A field of the wrong type is null. Odd amounts, late and resent messages all stay.
+    """
     return inputs.orders(spark, data_dir)
 
 
 def stream_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole streaming job: every order of a segmented customer, with its segment."""
+    """The whole streaming job: every order of a segmented customer, with its segment.
+
+    Orders are appended as sent, without batch cleaning. Those of other customers are left out;
+    `stream_dead_letters` keeps them and `stream_enrich_keep_unclassified` tags them.
+    """
     workspace = Workspace(spark, "tagging")
     job = OrderTagging(
         spark,
@@ -47,7 +57,11 @@ def stream_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_enrich_keep_unclassified(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live purchases that pass batch cleaning, tagged; unknown customers stay as Unclassified."""
+    """Live orders tagged by the rules of the batch and serving layers.
+
+    As in the batch job, only dated orders with a positive quantity and price count. As in a lookup,
+    a customer without a segment is Unclassified instead of being dropped.
+    """
     workspace = Workspace(spark, "purchase_tagging")
     job = PurchaseTagging(
         spark,
@@ -71,21 +85,34 @@ def _dead_letters(spark: SparkSession, data_dir: str) -> DeadLetters:
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message that the tagging job leaves out, with the reason."""
+    """Every message that the tagging job leaves out, so that nothing is lost in silence.
+
+    The `reason` is `empty`, `malformed`, `no_customer` or `unsegmented`. The stored quarantine also
+    has each message's original bytes, for `dead_letter_replay`.
+    """
     return _dead_letters(spark, data_dir).result().drop("message_key", "message_value")
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dead letters that get a tag after all when replayed against the newest release."""
+    """The dead letters that get a tag after all when replayed against the newest release.
+
+    The quarantine is read as an order log by the ordinary tagging job. That recovers the orders of
+    customers who have been given a segment since.
+    """
+    letters = FolderLog(_dead_letters(spark, data_dir).output)
     workspace = Workspace(spark, "replay")
-    letters, segments = FolderLog(_dead_letters(spark, data_dir).output), workspace.table("segments")
+    segments = workspace.table("segments")
     replace_table(newest_release(inputs.releases(spark, data_dir)), segments)
     job = OrderTagging(spark, workspace.folder, segments, earlier_input=letters.read(spark))
     return job.catch_up(letters.stream(spark)).result()
 
 
 def stream_drop_resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each live order once, however often its message was sent."""
+    """Each live order once, however often its message was sent.
+
+    Messages are copies only if their bytes are equal, so the lines of one invoice all stay. A copy
+    is recognised however late it comes, also after a restart.
+    """
     job = ResendFilter(spark, Workspace(spark, "resends").folder)
     return job.catch_up(inputs.message_stream(spark, data_dir)).result()
 
@@ -96,7 +123,11 @@ def stream_start_at_latest(
     first_start: datetime = datetime(2011, 12, 12),
     stop: datetime = datetime(2011, 12, 14),
 ) -> DataFrame:
-    """What a tagging job writes that skips the backlog at its first start and is stopped once."""
+    """What a tagging job writes that skips the backlog at its first start and is stopped once.
+
+    Messages from before `first_start` are passed over. Those that come in after `stop` are picked
+    up at the restart, which goes on from the recorded position instead of from the log's new end.
+    """
     workspace = Workspace(spark, "late_start")
     messages = inputs.messages(spark, data_dir)
     replay = OrderedReplay(messages, "arrived_at", [first_start, stop], workspace.path("log"))
@@ -114,10 +145,14 @@ def stream_start_at_latest(
 
 
 def stream_segment_table_swap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders tagged by one running stream while every release replaces the served segment table."""
+    """Orders tagged by one running stream while every release replaces the served segment table.
+
+    An order gets its segment from the release in force when it arrived, and is dropped if that one
+    lacks its customer. Later releases never change earlier rows.
+    """
     workspace = Workspace(spark, "release_tagging")
-    released = inputs.releases(spark, data_dir)
-    times = distinct_values(released, "released_at", "releases")
+    releases = list(each_release(inputs.releases(spark, data_dir)))
+    times = [released_at for _, released_at in releases]
     messages = inputs.messages(spark, data_dir)
     replay = OrderedReplay(messages, "arrived_at", times, workspace.path("log"))
     store = ReleaseStore(spark, workspace.path("releases"), workspace.table("segments"))
@@ -125,8 +160,8 @@ def stream_segment_table_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     replay.deliver(0)
     query = job.start(replay.stream(), interval="0 seconds")
     try:
-        for number, time in enumerate(times, start=1):
-            store.publish(released.where(F.col("released_at") == local_time(time)), time)
+        for number, (segments, released_at) in enumerate(releases, start=1):
+            store.publish(segments, released_at)
             replay.deliver(number)
         query.processAllAvailable()
     finally:

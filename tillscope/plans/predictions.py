@@ -15,29 +15,48 @@ BACKTEST_CUTOFF = AS_OF - timedelta(days=forecasts.HORIZON_DAYS)
 def churn_prediction(
     spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF
 ) -> DataFrame:
-    """How likely each customer is to buy nothing in the next 90 days, and whether they did not."""
+    """How likely each customer is to buy nothing in the 90 days from the cut-off.
+
+    The model sees only earlier lines. `churned` is what then happened, so the result doubles as a
+    back-test.
+    """
     return forecasts.churn_forecast(inputs.history(spark, data_dir), cutoff)
 
 
 def future_spend_prediction(
     spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF
 ) -> DataFrame:
-    """Each customer's predicted and actual spend in the next 90 days."""
+    """Each customer's predicted spend in the 90 days from the cut-off.
+
+    Monetary value looks back; this looks ahead, from earlier lines only. `past_spend` and
+    `actual_spend` stand beside the prediction as a back-test.
+    """
     return forecasts.spend_forecast(inputs.history(spark, data_dir), cutoff)
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The BG/NBD model, which tells customers who have left from those who just buy rarely."""
+    """The BG/NBD model, which tells customers who have left from those who just buy rarely.
+
+    One row per customer, with their purchase history in days, the four parameters fitted to all
+    customers, and `p_alive`, the probability that this customer is still active.
+    """
     return repeat_purchases.repeat_purchase_model(inputs.history(spark, data_dir))
 
 
 def segment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A segment for every buyer, learned from the segments in service."""
+    """A segment for every buyer, learned from the segments in service.
+
+    It gives customers who are now Unclassified a segment without a refit. No prediction comes from
+    a model that saw that customer's own label.
+    """
     segments = inputs.segments(spark, data_dir)
     return classifier.predict_segments(inputs.values(spark, data_dir), segments)
 
 
 def vip_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every high-value customer, the five most similar other customers."""
+    """For every high-value customer, the five most similar other customers, as prospects.
+
+    Similarity is the distance between the logarithms of the three values. The neighbours are exact.
+    """
     segments = inputs.segments(spark, data_dir)
     return neighbours.vip_lookalikes(inputs.values(spark, data_dir), segments)

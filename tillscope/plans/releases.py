@@ -1,43 +1,60 @@
 """Making sense of successive releases of the segment table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillscope.functions.dates import local_time
 from tillscope.jobs.segment_history import SegmentHistory
 from tillscope.operators import releases
 from tillscope.operators.naming import name_clusters
 from tillscope.plans import inputs
-from tillscope.support.frames import distinct_values
 from tillscope.support.workspace import Workspace
 
 
 def name_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business name of every cluster of every release, from how its members buy."""
+    """The business name of every cluster of every release, from how its members buy.
+
+    Cluster numbers change with each fit, so names cannot be tied to them. The biggest spenders are
+    the VIPs; of the rest, the longest absent are the churn risk, then the most frequent are loyal
+    and the most recent are new.
+    """
     members = inputs.releases(spark, data_dir).join(inputs.values(spark, data_dir), "customer_id")
     return name_clusters(members, within=["released_at"])
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How customers move between segments, appear and disappear from one release to the next."""
+    """How customers move between segments, appear and disappear from one release to the next.
+
+    One row per release, origin and destination, with -1 for absence. `share` is the part of the
+    origin's customers who went that way. Segment numbers are taken as stored.
+    """
     return releases.segment_migration(inputs.releases(spark, data_dir))
 
 
 def segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How alike successive releases are, whatever numbers their clusters carry."""
+    """How alike successive releases are, whatever numbers their clusters carry.
+
+    Both indexes ask whether pairs of customers stay together or apart. An adjusted index of 1 means
+    the same grouping, and one near 0 that the releases agree no more than by chance.
+    """
     return releases.segment_stability(inputs.releases(spark, data_dir))
 
 
 def align_segment_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each release, the renumbering under which most customers keep their number in service."""
+    """For each release, the renumbering under which most customers keep their number in service.
+
+    Applied before a release goes out, it spares campaigns a change of meaning. One row per release
+    and cluster; `aligned_id` is null only if there are more clusters than numbers.
+    """
     in_service = inputs.segments(spark, data_dir)
     return releases.align_segment_numbers(inputs.releases(spark, data_dir), in_service)
 
 
 def segment_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's segments with their validity periods, merged release by release."""
+    """Each customer's segments with their validity periods, merged release by release.
+
+    Replacing the segment table erases the past; this slowly changing dimension keeps it. A period
+    ends with the first release that moves the customer or leaves them out.
+    """
     history = SegmentHistory(spark, Workspace(spark, "segment_history").folder)
-    released = inputs.releases(spark, data_dir)
-    for time in distinct_values(released, "released_at", "releases"):
-        history.merge(released.where(F.col("released_at") == local_time(time)), time)
+    for segments, released_at in releases.each_release(inputs.releases(spark, data_dir)):
+        history.merge(segments, released_at)
     return history.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.jobs.all_layers import run_all_layers
 from tillscope.jobs.segmentation import SegmentationSettings, segment_customers
-from tillscope.ml import clusterings, mixture, segmenter, silhouette
+from tillscope.ml import clusterings, markets, mixture, segmenter, silhouette
 from tillscope.operators.centres import assign_nearest
 from tillscope.operators.rfm import values_with_market
 from tillscope.plans import inputs
@@ -21,7 +21,12 @@ def _settings(workspace: Workspace) -> SegmentationSettings:
 
 
 def batch_segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole batch job, from CSV files to both serving tables, which are returned joined."""
+    """The whole batch job, from CSV files to both serving tables, which are returned joined.
+
+    It reads and cleans the delivered files, works out the customer values, scales them and fits
+    four segments by k-means. The numbers of the segments are arbitrary; `batch_and_stream_job`
+    names them. The count of clean lines, the top spenders and some assignments are logged.
+    """
     workspace = Workspace(spark, "segmentation")
     settings = _settings(workspace)
     restore_files(inputs.archive(spark, data_dir), workspace.path("files"))
@@ -31,7 +36,11 @@ def batch_segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_and_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All layers in one run: each customer's values, named segment and live totals."""
+    """All layers in one run: each customer's values, named segment and live totals.
+
+    The batch layer fits and names the segments and replaces the serving tables. The stream tags the
+    live orders from the table just written, and the serving layer exports the summary as JSON.
+    """
     workspace = Workspace(spark, "all_layers")
     return run_all_layers(
         inputs.lines(spark, data_dir),
@@ -44,7 +53,11 @@ def batch_and_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_segment_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The named model that the batch job fits to the history and stores for the scoring jobs."""
+    """The named model that the batch job fits to the history and stores for the scoring jobs.
+
+    One row per segment in the shape of `segment_centres`: the centre in days, invoices and money,
+    and the standard deviations as its units.
+    """
     workspace = Workspace(spark, "model")
     settings = replace(_settings(workspace), centres_table=workspace.table("centres"), named=True)
     segment_customers(inputs.lines(spark, data_dir), settings)
@@ -52,13 +65,21 @@ def fitted_segment_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_nearest_centre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer scored with the stored centres, without refitting."""
+    """Every customer's nearest stored centre and squared distance to it, as a stored table.
+
+    This scores customers between refits. Distance is measured in the model's own units, so a
+    customer's segment never depends on other customers.
+    """
     assigned = assign_nearest(inputs.values(spark, data_dir), inputs.centres(spark, data_dir))
     return replace_table(assigned, Workspace(spark, "scoring").table("segments"))
 
 
 def kmeans_from_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The centres after a refit that starts from the stored ones; also stores the new segments."""
+    """The centres after a refit that starts from the stored ones; also stores the new segments.
+
+    Nothing is drawn at random, so the fit is repeatable and segments keep their numbers. One row
+    per centre, in days, invoices and money, with its customers and the iterations that were needed.
+    """
     start = inputs.centres(spark, data_dir)
     centres, segments = clusterings.refit_from_centres(inputs.stored_values(spark, data_dir), start)
     replace_table(segments, Workspace(spark, "refit").table("segments"))
@@ -66,38 +87,66 @@ def kmeans_from_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_best_of_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tightest of eight k-means fits from different seeds."""
+    """Each customer's segment in the tightest of eight k-means fits from different seeds.
+
+    One seed can end in a poor local optimum. The gap between `best_cost` and `worst_cost` shows how
+    much the start matters; every seed's cost is logged.
+    """
     return clusterings.best_of_seeds(inputs.stored_values(spark, data_dir))
 
 
 def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segmentations with two to eight clusters, compared by their variance ratio."""
+    """Segmentations with two to eight clusters, to test whether four is the right number.
+
+    One row per k and cluster, with its size, mean and cost. The k with the highest ratio of
+    variance between clusters to variance within them is `chosen`.
+    """
     return clusterings.compare_cluster_counts(inputs.stored_values(spark, data_dir))
 
 
 def kmeans_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segments fitted to the logarithms of the values, so that wholesalers take none for themselves."""
+    """Four segments fitted to the scaled logarithms of the customer values.
+
+    On the plain values a handful of wholesalers can take whole segments for themselves. Logarithms
+    pull them in, so that the segments tell ordinary customers apart.
+    """
     return segmenter.log_segments(inputs.stored_values(spark, data_dir))
 
 
 def kmeans_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A separate segmentation for every market."""
+    """A separate segmentation for every market, which the home market cannot dominate.
+
+    A customer's market is the country on most of their lines. Every market moves its own copy of
+    the stored centres ten times. One row per customer, with the segment and its centre.
+    """
     values = materialize(values_with_market(inputs.history(spark, data_dir)))
-    return clusterings.segments_per_market(values, inputs.centres(spark, data_dir))
+    return markets.segments_per_market(values, inputs.centres(spark, data_dir))
 
 
 def hierarchical_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nested segments: two halves, four quarters and eight eighths."""
+    """Nested segments, so that a campaign can choose between two, four and eight.
+
+    Each digit of `segment_path` stands for one split in two, with 1 for the side that spends more.
+    A prefix of the path names a coarser segment.
+    """
     return clusterings.nested_segments(inputs.stored_values(spark, data_dir))
 
 
 def soft_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's most probable segment under a Gaussian mixture, with its probability."""
+    """Each customer's most probable segment under a Gaussian mixture, with its probability.
+
+    A low probability marks a borderline customer. The mixture works on logarithms and starts from
+    the stored centres, so its components keep their segment numbers.
+    """
     start = inputs.centres(spark, data_dir)
     return mixture.soft_segments(inputs.stored_values(spark, data_dir), start)
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each customer fits their segment in service, and which other one is nearest."""
+    """How well each customer fits their segment in service, and which other one is nearest.
+
+    The silhouette runs from -1 to 1. Below 0, the members of `neighbour_segment` are closer on
+    average than those of the customer's own; many such customers call for a refit.
+    """
     segments = inputs.segments(spark, data_dir)
     return silhouette.silhouettes(inputs.stored_values(spark, data_dir), segments)

@@ -5,7 +5,8 @@ from tillscope.plans.inputs_sql import CUSTOMER_VALUES, SCALED_VALUES, nearest_c
 ASSIGN_NEAREST_CENTRE = f"""
 WITH {CUSTOMER_VALUES}
 SELECT customer_id, nearest.segment_id, nearest.distance AS squared_distance
-FROM (SELECT *, {nearest_centre("rfm.recency", "rfm.frequency", "rfm.monetary")} AS nearest FROM rfm)
+FROM (SELECT *, {nearest_centre("rfm.recency", "rfm.frequency", "rfm.monetary")} AS nearest
+      FROM rfm)
 """
 
 SEGMENT_SILHOUETTE = f"""

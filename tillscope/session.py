@@ -1,15 +1,22 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session that the command line runs on. The library works on any other session too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Split oversized join partitions, also where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.ui.enabled": "false",
+    # Micro-batches build the same plans over and over. These let them do so quickly, and reuse the
+    # code that Spark has compiled for earlier ones.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -19,7 +26,7 @@ def build_session(
     hive: bool = False,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Return a session with adaptive skew handling; `hive` keeps its tables in the Hive metastore.
+    """Return a session with `SETTINGS`; `hive` keeps its tables in the Hive metastore.
 
     Sizing (memory, shuffle partitions) and `spark.checkpoint.dir` are left to the cluster.
     """
@@ -29,3 +36,19 @@ def build_session(
     if hive:
         builder = builder.enableHiveSupport()
     return builder.getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the block, and put back what was there before."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,6 +1,13 @@
-"""JSON exports for consumers outside Spark."""
+"""Folders for consumers outside the catalog, replaced only once the new content is complete.
 
-from pyspark.sql import DataFrame
+New content is written beside its folder, in `<folder>.versions`, and then moved into place. What
+it replaces is kept there too, so a failed write changes nothing and a bad run can be rolled back.
+"""
+
+from collections.abc import Iterable
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.support import folders
 
@@ -9,21 +16,45 @@ def export_json(rows: DataFrame, folder: str, divide_by: str | None = None) -> D
     """Write the rows as JSON lines in place of the previous export, and return them as read back.
 
     `divide_by` gives each value of that column its own subfolder. A folder that holds anything
-    other than an export is refused, so that a mistyped path costs no data.
+    other than an export is refused, so that a mistyped path does no harm.
     """
-    spark = rows.sparkSession
+    spark, version = rows.sparkSession, _new_version(rows.sparkSession, folder)
     foreign = [name for name in folders.entries(spark, folder) if not _is_exported(name, divide_by)]
     if foreign:
         raise FileExistsError(f"{folder} is not a JSON export: it holds {foreign[0]}")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if divide_by:
-        writer = writer.partitionBy(divide_by)
-    writer.json(folder, ignoreNullFields=False)
+    writer = rows.write.partitionBy(divide_by) if divide_by else rows.write
+    writer.json(f"{version}/new", ignoreNullFields=False)
+    _swap(spark, f"{version}/new", folder, f"{version}/replaced")
     return spark.read.schema(rows.schema).json(folder).select(*rows.columns)
 
 
+def replace_partitions(rows: DataFrame, folder: str, column: str, values: Iterable) -> DataFrame:
+    """Make the rows the given partitions of a Parquet table, and return the whole table.
+
+    `values` are dates or numbers. Unlike with dynamic overwriting, one that has no rows now loses
+    those it had before. All other partitions are left alone.
+    """
+    spark, version = rows.sparkSession, _new_version(rows.sparkSession, folder)
+    rows.write.partitionBy(column).parquet(f"{version}/new")
+    folders.create_folder(spark, folder)
+    for name in sorted({f"{column}={value}" for value in values}):
+        _swap(spark, f"{version}/new/{name}", f"{folder}/{name}", f"{version}/replaced_{name}")
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
+def _new_version(spark: SparkSession, folder: str) -> str:
+    return f"{folders.qualified(spark, folder)}.versions/{uuid4().hex}"
+
+
+def _swap(spark: SparkSession, new: str, target: str, replaced: str) -> None:
+    if folders.exists(spark, target):
+        folders.move(spark, target, replaced)
+    if folders.exists(spark, new):
+        folders.move(spark, new, target)
+
+
 def _is_exported(name: str, divide_by: str | None) -> bool:
-    if name in ("_SUCCESS", "_temporary"):
+    if name == "_SUCCESS":
         return True
     if divide_by:
         return name.startswith(f"{divide_by}=")

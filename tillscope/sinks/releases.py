@@ -30,7 +30,7 @@ class ReleaseStore:
         self._commits = CommitFolder(spark, folder, schema)
 
     def publish(self, segments: DataFrame, released_at: datetime) -> None:
-        """Add a release, at or before the time it takes effect. Readers see all of it or nothing."""
+        """Add a release, at or before the time it takes effect. It appears all at once."""
         rows = segments.select(
             "customer_id", "segment_id", local_time(released_at).alias("released_at")
         )

@@ -15,6 +15,9 @@ from tillscope.sinks.catalog import serve_table
 from tillscope.sinks.commits import CommitFolder
 from tillscope.support import folders
 
+# The step in which a job stores its starting state. Micro-batches count from 0.
+OPENING_STEP = -1
+
 _STEP = "step"
 # Outdated rows stay on storage for this many steps, for readers that are still at work on them.
 _GRACE_STEPS = 16
@@ -96,7 +99,8 @@ class StateTable:
 
     With a `key`, a step's rows take the place of all earlier rows with the same key; without one
     they are added. Every `compact_every` commits of one size are written as one, so that a job
-    that has run for months reads a few dozen commits rather than millions.
+    that has run for months reads a few dozen commits rather than millions. The opening step,
+    which may stand for years of history, is never written again.
     """
 
     def __init__(
@@ -163,7 +167,8 @@ class StateTable:
 
     def _due_for_compaction(self) -> tuple[list[_Span], int]:
         """The commits that the next one takes in, and the level that this gives it."""
-        current, absorbed, level = self._current(), [], 0
+        current = [span for span in self._current() if span.last != OPENING_STEP]
+        absorbed, level = [], 0
         while len(peers := [s for s in current if s.level == level]) >= self._compact_every - 1:
             absorbed += peers
             level += 1

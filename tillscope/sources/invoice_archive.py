@@ -3,7 +3,7 @@
 Its columns are `file_name`, `line_no`, `delivered_at` and `raw_line`.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.defaults import INVOICE_ENCODING
@@ -14,7 +14,7 @@ from tillscope.sources.invoice_files import PARTS_FOLDER, split_lines
 from tillscope.support import folders
 from tillscope.support.workspace import materialize
 
-LINES_PER_PART = 250_000
+LINES_PER_PART = 100_000
 
 
 def restore_files(
@@ -22,29 +22,31 @@ def restore_files(
 ) -> list[str]:
     """Write the archived files out again, and return the subfolders of the deliveries in order.
 
-    A long file is restored in parts that each start with its header, so no task writes it whole.
+    A long file is restored in parts, so that no task writes it whole. Each part after the one with
+    the file's own header gets a header line too, since readers skip the first line of every part.
     """
     lines = archive.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-    files = materialize(
-        lines.groupBy("file_name").agg(
-            _header(),
-            F.collect_set("part").alias("parts"),
-            epoch_micros(F.max("delivered_at")).alias("delivery"),
-        )
+    part = ["file_name", "delivered_at", "part"]
+    headers = (
+        lines.where(_is_filled())
+        .groupBy(*part)
+        .agg(F.min("line_no").alias("first_no"))
+        .withColumn("header_no", F.min("first_no").over(Window.partitionBy("file_name")))
+        .where(F.col("first_no") > F.col("header_no"))
+        .select(*part, F.lit(",".join(INVOICE_COLUMNS)).cast("binary").alias("raw_line"))
     )
-    repeated_headers = files.select(
-        "file_name", "delivery", "header.*", F.explode("parts").alias("part")
-    ).where(F.col("part") > F.floor(F.col("line_no") / lines_per_part))
-    deliveries = files.select("file_name", "delivery")
-    place = ["delivery", "part", PARTS_FOLDER]
+    subfolders = {
+        "delivery": epoch_micros(F.col("delivered_at")),
+        "part": F.col("part"),
+        PARTS_FOLDER: F.concat(F.lit("x"), F.hex("file_name")),
+    }
     (
-        lookup_join(lines.drop("delivered_at"), deliveries, ["file_name"], "inner", "line_no")
-        .unionByName(repeated_headers)
-        .repartition("file_name", "part")
-        .withColumn(PARTS_FOLDER, F.concat(F.lit("x"), F.hex("file_name")))
-        .sortWithinPartitions(*place, "line_no")
-        .select(*place, F.col("raw_line").cast("string"))
-        .write.partitionBy(*place)
+        lines.unionByName(headers, allowMissingColumns=True)
+        .repartition(*part)
+        .withColumns(subfolders)
+        .sortWithinPartitions(*subfolders, F.asc_nulls_first("line_no"))
+        .select(*subfolders, F.col("raw_line").cast("string"))
+        .write.partitionBy(*subfolders)
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
@@ -57,18 +59,14 @@ def archived_lines(archive: DataFrame) -> DataFrame:
     """The typed data lines of the archived files, without writing the files out first."""
     filled = archive.where(_is_filled())
     headers = materialize(filled.groupBy("file_name").agg(F.min("line_no").alias("header_no")))
-    return split_lines(
+    data_lines = (
         lookup_join(filled, headers, ["file_name"], "inner", "line_no")
         .where(F.col("line_no") > F.col("header_no"))
         .select("file_name", F.decode("raw_line", INVOICE_ENCODING).alias("text"))
-    ).select("file_name", *INVOICE_COLUMNS)
+    )
+    return split_lines(data_lines).select("file_name", *INVOICE_COLUMNS)
 
 
 def _is_filled() -> Column:
     """False for the lines that Spark's CSV reader skips: only spaces and control characters."""
     return F.col("raw_line").cast("string").rlike(r"[^\x00-\x20]")
-
-
-def _header() -> Column:
-    """Aggregate: the number and bytes of a file's first line that is not blank."""
-    return F.min(F.when(_is_filled(), F.struct("line_no", "raw_line"))).alias("header")

@@ -19,6 +19,8 @@ _NUMBER_COLUMNS = [name for name, kind in INVOICE_COLUMNS.items() if kind != "st
 _CELL_SCHEMA = ", ".join(f"{name} string" for name in INVOICE_COLUMNS)
 _DIALECT = {"escape": '"'}
 _FILE_OPTIONS = {"header": "true", "encoding": INVOICE_ENCODING, "recursiveFileLookup": "true"}
+# A stream would pass over a delivered file whose modification time is more than a week back.
+_STREAM_OPTIONS = {"maxFileAge": "36500d"}
 # The first character beyond ISO-8859-1: as a separator, it leaves every line in one piece.
 _NO_SEPARATOR = "Ā"
 
@@ -30,13 +32,17 @@ def read_invoice_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_invoice_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """`read_invoice_files` as a stream that picks up each new file once."""
-    return _typed_lines(spark.readStream.options(**options), folder)
+    return _typed_lines(spark.readStream.options(**_STREAM_OPTIONS | options), folder)
 
 
 def _typed_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     cells = reader.schema(_CELL_SCHEMA).options(**_FILE_OPTIONS, **_DIALECT).csv(folder)
-    typed = (_typed_cell(name, F.col(name)).alias(name) for name in INVOICE_COLUMNS)
-    return cells.select(_file_name().alias("file_name"), *typed)
+    numbers = F.struct(*(_typed_cell(name, F.col(name)).alias(name) for name in _NUMBER_COLUMNS))
+    return (
+        with_parsed(cells.withColumn("file_name", _file_name()), "numbers", numbers)
+        .withColumns({name: F.col("numbers")[name] for name in _NUMBER_COLUMNS})
+        .select("file_name", *INVOICE_COLUMNS)
+    )
 
 
 def stream_raw_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -44,6 +50,7 @@ def stream_raw_lines(spark: SparkSession, folder: str, **options: str) -> DataFr
 
     Each file is also announced by one row with a null text, so that files without data lines show.
     """
+    options = _STREAM_OPTIONS | options
     lines = (
         spark.readStream.schema("text string")
         .options(**options, **_FILE_OPTIONS, sep=_NO_SEPARATOR, quote="")
@@ -61,14 +68,15 @@ def stream_raw_lines(spark: SparkSession, folder: str, **options: str) -> DataFr
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed columns of the CSV line in `text`, its `cell_count` and `has_bad_number`."""
-    rows = with_parsed(lines, "cells", F.from_csv("text", _CELL_SCHEMA, _DIALECT))
+    """Add the typed columns of the CSV line in `text`, `has_wrong_width` and `has_bad_number`."""
+    # Any cell fits a text column, so the only fault that the parser can find is their number.
+    options = {**_DIALECT, "columnNameOfCorruptRecord": "fault"}
+    rows = with_parsed(lines, "cells", F.from_csv("text", f"{_CELL_SCHEMA}, fault string", options))
     cells = F.col("cells")
     unreadable = (cells[name].isNotNull() & F.col(name).isNull() for name in _NUMBER_COLUMNS)
-    separators = F.regexp_replace("text", '"[^"]*+"|[^",]++', "")
     return (
         rows.withColumns({name: _typed_cell(name, cells[name]) for name in INVOICE_COLUMNS})
-        .withColumn("cell_count", F.length(separators) + 1)
+        .withColumn("has_wrong_width", cells["fault"].isNotNull())
         .withColumn("has_bad_number", F.greatest(*unreadable))
         .drop("cells")
     )

@@ -44,8 +44,8 @@ def even_cuts(
 class OrderedReplay:
     """A log that is handed to a stream slice by slice in time order, as it once arrived.
 
-    Slice 0 holds the rows before the first cut, and every cut starts a new slice. Rows of equal time
-    share a slice. A slice has many files, so its micro-batch is read in parallel.
+    Slice 0 holds the rows before the first cut, and every cut starts a new slice. Rows of equal
+    time share a slice. A slice has many files, so its micro-batch is read in parallel.
     """
 
     def __init__(self, log: DataFrame, time: str, cuts: Sequence[datetime], folder: str):

@@ -13,7 +13,8 @@ from tillscope.operators.centres import Centres
 from tillscope.operators.ordered import SortedBlocks, running_max, running_sum
 from tillscope.operators.orders import decode_orders, is_purchase
 from tillscope.operators.rfm import customer_totals, values_on
-from tillscope.streaming.job import OPENING_STEP, MergeJob
+from tillscope.sinks.tables import OPENING_STEP
+from tillscope.streaming.job import MergeJob
 from tillscope.support.workspace import Scratch
 
 _INVOICE = ["customer_id", "invoice_no"]

@@ -28,7 +28,8 @@ class LookupConversions(MergeJob):
 
     Each of the two streams must come in time order, but either may run ahead of the other. A lookup
     is answered at once and corrected while it is open. A join of the streams would pair all lookups
-    and orders of a busy half hour; reading each customer's events backwards finds the one that counts.
+    and orders of a busy half hour; reading each customer's events backwards finds the one order
+    that counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta = timedelta(minutes=30)):
@@ -50,7 +51,8 @@ class LookupConversions(MergeJob):
         with cached(batch), Scratch() as scratch:
             events = self._open_events.read(before=step).unionByName(batch)
             # Nulls sort first, so a lookup also sees the purchases of its own moment.
-            backwards = SortedBlocks(events, ["customer_id"], [F.desc("at"), "request_id"], scratch)
+            order = [F.desc("at"), "request_id", "message_id"]
+            backwards = SortedBlocks(events, ["customer_id"], order, scratch)
             self._answers.add(self._answered(backwards), step)
             self._open_events.replace(self._still_open(backwards.rows), step)
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillscope.defaults import TRIGGER_INTERVAL
+from tillscope.session import temporary_settings
 from tillscope.sinks.tables import AppendTable, SnapshotTable, StateTable
 from tillscope.support.workspace import Workspace
 
-# The step in which a job stores its starting state. Micro-batches count from 0.
-OPENING_STEP = -1
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_CALENDAR_STATE_PARTITIONS = 8
 
 
 class StreamJob(ABC):
@@ -43,7 +44,13 @@ class StreamJob(ABC):
 
     def _launch(self, stream: DataFrame, **trigger) -> StreamingQuery:
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return self._open(writer.trigger(**trigger))
+        # A query copies the session's settings as it starts.
+        with temporary_settings(stream.sparkSession, self._settings()):
+            return self._open(writer.trigger(**trigger))
+
+    def _settings(self) -> dict[str, str]:
+        """Session settings that are to hold for this job's query alone."""
+        return {}
 
     def _open(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.start()
@@ -132,6 +139,10 @@ class AggregateJob(StreamJob):
     def result(self) -> DataFrame:
         return self._totals.read()
 
+    def _settings(self) -> dict[str, str]:
+        # Every state partition commits a file at every trigger, and only partial totals reach them.
+        return {_SHUFFLE_PARTITIONS: str(_CALENDAR_STATE_PARTITIONS)}
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.aggregate(stream).writeStream.outputMode("update").foreachBatch(self._store)
 

@@ -71,10 +71,11 @@ class DailyCentres(MergeJob):
 class OnlineCentres(MergeJob):
     """Mini-batch k-means that tags the orders of each micro-batch and then learns from them.
 
-    An order gets the centre nearest to its customer's values, this micro-batch included. Each centre
-    then moves to the weighted mean of its old place and its new members. Old weight halves with every
-    `half_life` of arrival time, whatever the trigger. A customer counts once per micro-batch, so a
-    reseller cannot outvote the rest; a starting centre counts like `start_weight` customers.
+    An order gets the centre nearest to its customer's values, this micro-batch included. Each
+    centre then moves to the weighted mean of its old place and its new members. Old weight halves
+    with every `half_life` of arrival time, whatever the trigger. A customer counts once per
+    micro-batch, so a reseller cannot outvote the rest; a starting centre counts like `start_weight`
+    customers.
     """
 
     model_schema = (

@@ -9,8 +9,8 @@ from tillscope.defaults import AS_OF, INVOICE_DATE_PATTERN
 from tillscope.operators import rfm
 from tillscope.operators.cleaning import clean_lines
 from tillscope.operators.orders import decode_orders, orders_as_lines
-from tillscope.sinks.tables import StateTable
-from tillscope.streaming.job import OPENING_STEP, MergeJob
+from tillscope.sinks.tables import OPENING_STEP, StateTable
+from tillscope.streaming.job import MergeJob
 
 _INVOICE = ["customer_id", "invoice_no"]
 _LINE_TOTALS = "last_purchase date, ticks double, line_count bigint"
@@ -62,7 +62,7 @@ class CustomerLedger:
         return self._customers.read(matching=customers)
 
     def timeline(self, step: int) -> DataFrame:
-        """All customers' totals as they grew during a step; each holds from `part` to `next_part`."""
+        """All customers' totals as they grew in a step; each holds from `part` to `next_part`."""
         opening = self._customers.read(before=step).withColumn("part", F.lit(_BEFORE_ALL_PARTS))
         changes = rfm.customer_parts(self._with_known_numbers_hidden(step))
         return rfm.accumulate(opening.unionByName(changes))
@@ -80,7 +80,7 @@ class CustomerLedger:
 
 
 class DeliveryMerge(MergeJob):
-    """Merges a stream of typed invoice lines, a micro-batch per delivery, into the customer values."""
+    """Merges each delivery in a stream of typed invoice lines into the customer values."""
 
     def __init__(
         self,

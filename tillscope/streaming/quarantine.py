@@ -26,7 +26,7 @@ class InvoiceLoader(MergeJob):
     def _prepare(self, stream: DataFrame) -> DataFrame:
         outcome = (
             F.when(F.col("text").isNull(), None)
-            .when(F.col("cell_count") != len(INVOICE_COLUMNS), "wrong_width")
+            .when(F.col("has_wrong_width"), "wrong_width")
             .when(F.col("has_bad_number"), "bad_number")
             .when(is_clean(self._date_pattern), "accepted")
             .otherwise("not_clean")

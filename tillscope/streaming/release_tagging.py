@@ -15,8 +15,8 @@ from tillscope.streaming.job import MergeJob
 class ReleaseTagging(MergeJob):
     """Appends each order with its segment in the release that was in force when it arrived.
 
-    Every micro-batch looks the releases up afresh, so new ones apply without a restart. Going by the
-    time of arrival makes the tags the same whether the job keeps up, lags or repeats a micro-batch.
+    Every micro-batch looks the releases up afresh, so new ones apply without a restart. Going by
+    the time of arrival makes the tags the same whether the job keeps up, lags or repeats a step.
     """
 
     def __init__(self, spark: SparkSession, folder: str, releases: ReleaseStore):

@@ -1,15 +1,17 @@
 """Passing each order on once, although the sender repeats some messages."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillscope.functions.dates import as_instant
 from tillscope.operators.orders import decode_orders
 from tillscope.schemas import ORDER_COLUMNS, ORDER_SCHEMA
 from tillscope.streaming.job import AppendJob
 
-_SALTS = 256
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -35,29 +37,31 @@ class ResendFilter(AppendJob):
         self._remember_for = remember_for
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        marks = {
-            "digest": F.unhex(F.sha2("message_value", 256)),
-            "salt": F.pmod(F.hash("message_id"), F.lit(_SALTS)),
-            "arrival": as_instant(F.col("arrived_at")),
-        }
-        orders = decode_orders(messages.withColumns(marks))
+        digest = F.unhex(F.sha2("message_value", 256))
+        orders = decode_orders(_without_nearby_copies(messages).withColumn("digest", digest))
         if self._remember_for:
-            orders = orders.withWatermark("arrival", self._remember_for)
-        # A sender stuck in a loop can fill the log with one value. The first, salted pass leaves
-        # the task that owns that value a few hundred copies at most.
-        for keys in (["digest", "salt"], ["digest"]):
-            if self._remember_for:
-                orders = orders.dropDuplicatesWithinWatermark(keys)
-            else:
-                orders = orders.dropDuplicates(keys)
-        return orders.select(*ORDER_COLUMNS, "total_price")
-
-    def _open(self, writer: DataStreamWriter) -> StreamingQuery:
-        if self.spark.conf.get(_STATE_STORE, None):
-            return super()._open(writer)
-        # A query copies the session's settings as it starts.
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return super()._open(writer)
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
+            timed = orders.withColumn("arrival", as_instant(F.col("arrived_at")))
+            timed = timed.withWatermark("arrival", self._remember_for)
+            distinct = timed.dropDuplicatesWithinWatermark(["digest"])
+        else:
+            distinct = orders.dropDuplicates(["digest"])
+        return distinct.select(*ORDER_COLUMNS, "total_price")
+
+    def _settings(self) -> dict[str, str]:
+        return {_STATE_STORE: self.spark.conf.get(_STATE_STORE, None) or _ROCKSDB}
+
+
+def _without_nearby_copies(messages: DataFrame) -> DataFrame:
+    """Keep one message per value in every Arrow batch, before anything is shuffled.
+
+    A sender stuck in a loop can fill the log with one value. Streaming deduplication has no partial
+    step of its own, and would send all those copies to one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch["message_value"]
+            yield batch.take(pc.index_in(values.unique(), value_set=values))
+
+    values = messages.select("arrived_at", "message_value")
+    return values.mapInArrow(thin_out, values.schema)

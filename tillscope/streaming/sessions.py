@@ -13,7 +13,7 @@ from tillscope.support.workspace import Scratch
 class OrderSessions(MergeJob):
     """Keeps a table of all sessions current. An order, however late, may extend or unite sessions.
 
-    Spark's `session_window` would have to drop late orders or emit all sessions in every micro-batch.
+    Spark's `session_window` would have to drop late orders or emit all sessions at every trigger.
     Here orders are first added up in slots as long as the pause, inside which no session can end.
     That leaves even a reseller two rows per hour to be joined up with their stored sessions.
     """

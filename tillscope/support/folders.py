@@ -1,4 +1,4 @@
-"""The few file system calls that jobs need, through Hadoop so that they work on any cluster store."""
+"""The few file system calls that jobs need, through Hadoop so that they work on any store."""
 
 from pyspark.sql import SparkSession
 

@@ -53,15 +53,18 @@ class Scratch:
     def __init__(self) -> None:
         self._folder: folders.OwnPath | None = None
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once and return them as a table, whose size the planner then knows."""
+    def keep(self, rows: DataFrame, divide_by: str | None = None) -> DataFrame:
+        """Compute the rows once and return them as a table, whose size the planner then knows.
+
+        With `divide_by`, a filter on that column reads only the rows that it keeps.
+        """
         spark = rows.sparkSession
         if self._folder is None:
             path = f"{shared_folder(spark)}/tillscope/scratch_{uuid4().hex}"
             self._folder = folders.OwnPath(spark, path)
             self._folder.create_temporary_folder()
         table = f"{self._folder.path}/{uuid4().hex}"
-        rows.write.parquet(table)
+        rows.write.parquet(table, partitionBy=divide_by)
         return spark.read.schema(rows.schema).parquet(table)
 
     def __enter__(self) -> "Scratch":
@@ -72,9 +75,9 @@ class Scratch:
             self._folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, divide_by: str | None = None) -> DataFrame:
     """Compute the rows once, for results that several later steps or a lazy caller will read."""
-    return Scratch().keep(rows)
+    return Scratch().keep(rows, divide_by)
 
 
 @contextmanager
