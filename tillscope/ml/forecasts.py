@@ -1,7 +1,8 @@
 """Forecasts of each customer's next months, with what then happened beside them as a back-test.
 
-A model is trained by moving the cut-off back by one horizon, where the outcome is already known.
-Nothing from the cut-off on reaches a feature, a training label or the fit.
+A model is trained on earlier cut-offs, whose outcome is already known: one horizon back, for the
+latest behaviour, and a year back, because a gift shop's autumn is nothing like its summer. Nothing
+from the cut-off on reaches a feature, a training label or the fit.
 """
 
 from datetime import date, timedelta
@@ -17,6 +18,7 @@ from tillscope.support.workspace import cached, materialize
 
 HORIZON_DAYS = 90
 
+_YEAR_DAYS = 365
 _PREDICTORS = ("recency", "tenure", "visits", "recent_visits")
 # Just enough to keep the fit finite when the history is short or separates perfectly.
 _RIDGE = 1e-3
@@ -54,11 +56,14 @@ def _forecast(
     clean: DataFrame, cutoff: date, horizon_days: int, label: Column, family: str, untrained: Column
 ) -> DataFrame:
     """The behaviour at the cut-off with a `prediction`; `untrained` if the history is too short."""
-    earlier = cutoff - timedelta(days=horizon_days)
-    logs = {f"log_{name}": F.log1p(name) for name in _PREDICTORS}
-    behaviour = materialize(_behaviour(clean, [earlier, cutoff], horizon_days)).withColumns(logs)
-    examples = VectorAssembler(inputCols=list(logs), outputCol="features").transform(behaviour)
-    past, present = (examples.where(F.col("cutoff") == day) for day in (earlier, cutoff))
+    days_back = sorted({0, horizon_days, max(horizon_days, _YEAR_DAYS)})
+    cutoffs = [cutoff - timedelta(days=days) for days in days_back]
+    features = {f"log_{name}": F.log1p(name) for name in _PREDICTORS}
+    features["same_season"] = F.datediff(F.lit(cutoff), "cutoff") % _YEAR_DAYS == 0
+    behaviour = materialize(_behaviour(clean, cutoffs, horizon_days)).withColumns(features)
+    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(behaviour)
+    is_present = F.col("cutoff") == cutoff
+    past, present = examples.where(~is_present), examples.where(is_present)
     with cached(past.select("features", label.cast("double").alias("label"))) as training:
         if training.isEmpty():
             return present.withColumn("prediction", untrained)
