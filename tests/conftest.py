@@ -87,6 +87,11 @@ def odd_shop(tmp_path_factory) -> str:
     return shops.write_shop(tmp_path_factory.mktemp("odd_shop"), **shops.odd_tables())
 
 
+@pytest.fixture(scope="session")
+def extreme_shop(tmp_path_factory) -> str:
+    return shops.write_shop(tmp_path_factory.mktemp("extreme_shop"), **shops.extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory) -> str:
     return shops.write_shop(tmp_path_factory.mktemp("empty_shop"))

@@ -111,9 +111,9 @@ def message(message_id: int, arrived_at: datetime, customer=1, **fields) -> tupl
     return message_id, arrived_at, None, json.dumps(order | fields).encode()
 
 
-def odd_tables() -> dict[str, list[tuple]]:
+def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """A shop full of nulls, copies, ties and broken text, with a third of all on one customer."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     tables = {
         "retail_lines": _lines(rng, 900),
         "retail_csv_lines": _csv_lines(rng),
@@ -143,6 +143,53 @@ def odd_tables() -> dict[str, list[tuple]]:
     return tables
 
 
+def extreme_tables() -> dict[str, list[tuple]]:
+    """Another odd shop, with ids, times and names from the very ends of what their types allow."""
+    tables, high, low = odd_tables(seed=11), 2**63 - 1, -(2**63)
+    before_1970 = datetime(1969, 12, 31, 23, 59, 59, 5)
+    tables["retail_lines"] += [
+        line(high, at="31/12/9999 23:59"),
+        line(high, "", 2**31 - 1, 3.5, stock="", country="\tx"),
+        line(low, at="1/1/0001 0:00"),
+        line(low, "\x00", at="10/10/1582 1:00"),
+        *(line(6, stock=stock, price=9999.0) for stock in ("\U0001f600", "\uffff")),
+    ]
+    tables["customer_segments"] += [(high, high), (low, low)]
+    tables["segment_releases"] += [
+        (high, before_1970, high),
+        (low, before_1970, low),
+        (high, datetime.max, 1),
+        (low, datetime(900, 1, 1), 1),
+    ]
+    tables["order_messages"] += [
+        message(high, LIVE_WEEK, high, InvoiceDate="9999-12-31T22:59:59.999999"),
+        message(low, LIVE_WEEK, low, InvoiceDate="0001-01-01T00:00"),
+        message(-1, before_1970, low, Quantity=2**31 - 1),
+        message(-2, datetime(2500, 1, 1), high, InvoiceDate="1582-10-10T10:10"),
+        message(-3, LIVE_WEEK, 3, Quantity="", Country=[1], Note="x" * 30_000),
+        (-4, LIVE_WEEK, None, b'\xef\xbb\xbf{"CustomerID":1}'),
+        (-5, LIVE_WEEK, None, b'{"Cust\\u006fmerID":2,"UnitPrice":1E2,"Quantity":-0}'),
+        (-6, LIVE_WEEK, None, b"[" * 5_000),
+    ]
+    tables["lookup_requests"] += [
+        (high, datetime(9999, 12, 31), str(high), "1e99999999999"),
+        (low, datetime.min, str(low), "1e-400"),
+        (-1, before_1970, str(low), "0" * 400 + "1.5"),
+    ]
+    texts = {-5: "  ", 3: "header", 10**6: f"I9,\x85ÿ,,1,1/1/2011 9:00,2.5,{low},\0", high: "\xa0"}
+    names = ["", "a/b*c~d%41 +:[x]{y}?", "n" * 200, ".hidden.gz", "A.d", "a.d", "x._COPYING_"]
+    tables["retail_csv_lines"] += [
+        (name, number, before_1970, text.encode("latin-1"))
+        for name in names
+        for number, text in texts.items()
+    ]
+    tables["segment_centres"] = [
+        (low, 0.0, 0.0, 1e7, 1.0, 1.0, 1.0),
+        *((7 * n - 20, 40.0 * n, n % 5.0, 300.0 * n, 180.0, -5.0, 3000.0) for n in range(11)),
+    ]
+    return tables
+
+
 def _customer(rng: random.Random, among: int) -> int:
     return RESELLER if rng.random() < 1 / 3 else int(among * rng.random() ** 2)
 

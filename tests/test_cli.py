@@ -80,7 +80,7 @@ def test_deliveries_are_loaded_merged_and_backfilled(spark, settings, tmp_path):
     run(f"load --inbox {tmp_path}/first --output {tmp_path}/loaded --once")
     run(
         f"merge {history} --inbox {tmp_path}/second --output {tmp_path}/merged --once "
-        f"--reference-date 2012-01-08 --result-table {settings.values_table}"
+        f"--reference-date 2012-01-08 --table {settings.values_table}"
     )
     assert spark.table(settings.values_table).collect() == [(7, 3, 2, 10.0)]
     run(f"backfill 2012-01-03 {history} --output {tmp_path}/snapshots")
@@ -108,7 +108,7 @@ def test_lookups_are_answered_and_followed_up_as_streams(spark, odd_shop, worksp
         name = command.split()[0]
         run(
             f"{command} --requests {odd_shop}/lookup_r* --output {tmp_path}/{name} "
-            f"--once --result-table {workspace.table(name)}"
+            f"--once --table {workspace.table(name)}"
         )
         assert_same_rows(spark.table(workspace.table(name)), run_sql(sql, odd_shop))
 
@@ -140,7 +140,7 @@ def live_options(spark, tmp_path_factory):
 def test_every_live_job_runs_from_its_options(spark, live_options, workspace, job):
     options = " ".join(live_options.get(name, "") for name in ("log", *LIVE_JOBS[job].inputs))
     result = workspace.table("result")
-    run(f"stream {job} {options} --output {workspace.folder} --once --result-table {result}")
+    run(f"stream {job} {options} --output {workspace.folder} --once --table {result}")
     assert spark.table(result).count() == {"last-hour": 12, "daily-centres": 4}.get(job, 1)
 
 

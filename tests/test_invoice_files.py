@@ -3,6 +3,7 @@
 import os
 from collections import defaultdict
 from datetime import datetime
+from urllib.parse import unquote_plus
 
 from tests.comparing import assert_same_rows
 from tillscope.operators.file_audits import resent_files, with_repaired_dates
@@ -11,10 +12,11 @@ from tillscope.sources.invoice_archive import archived_lines, restore_files
 from tillscope.sources.invoice_files import read_invoice_files, stream_raw_lines
 from tillscope.streaming.quarantine import InvoiceLoader
 
-# Made-up lines: one clean, and one for each reason to refuse a line.
+# Made-up lines: one clean, and others for each reason to refuse a line.
 CLEAN = 'A1,S,"CAFÉ, MUG 9""",2,13/12/2010 8:26,2.5,17,Côte Verte'
 REFUSED = {
     ' "A2",S,MUG': "wrong_width",
+    "," * 30_000: "wrong_width",
     'A3,S,"MUG, RED",3 pcs,13/12/2010 8:26,£2.5,17,X ': "bad_number",
     "C4,S,MUG,-1,13/12/2010 8:26,2.5,17,X": "not_clean",
 }
@@ -37,10 +39,10 @@ def test_files_are_restored_byte_for_byte(spark, odd_shop, tmp_path):
     for row in archive.orderBy("line_no").collect():
         expected[row.file_name] += row.raw_line + b"\n"
     assert len(restore_files(archive, str(tmp_path / "files"))) == 3
-    restored = {
-        bytes.fromhex(path.parent.name.partition("=x")[2]).decode(): path.read_bytes()
-        for path in tmp_path.rglob("part-*")
-    }
+    restored = {}
+    for path in tmp_path.rglob("part-*"):
+        label = path.parent.stem.removeprefix("parts_of=")
+        restored[unquote_plus(label.replace("~", "%"))] = path.read_bytes()
     assert restored == expected
 
 
@@ -65,7 +67,7 @@ def test_the_loader_keeps_refused_lines_as_they_came_and_loads_no_file_twice(spa
     os.utime(tmp_path / "inbox" / "second.csv", (exported_long_ago, exported_long_ago))
     loader = load()
     assert sorted(loader.result().collect()) == [
-        ("first.csv", 4, 1, 1, 1, 1),
+        ("first.csv", 5, 2, 1, 1, 1),
         ("second.csv", 1, 0, 0, 0, 1),
         ("third.csv", 0, 0, 0, 0, 0),
     ]

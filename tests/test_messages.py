@@ -23,6 +23,8 @@ NOT_AN_OBJECT = [
     b'{"CustomerID":1} x',
     b'{"CustomerID":1}}',
     b'{"CustomerID":1}]}',
+    b'{"CustomerID":1}],"x":[1',
+    b'{"CustomerID":1},"x":1',
     b'{"CustomerID":1}{"CustomerID":2}',
     b'{"CustomerID":1},{"CustomerID":2}',
     b'{"CustomerID":1,}',

@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state, against that SQL: on ordinary, odd and empty tables."""
+"""Every query whose result SQL can state, against that SQL: on ordinary and on awkward tables."""
 
 import re
 
@@ -88,7 +88,9 @@ QUERIES = [
 ]
 
 
-@pytest.mark.parametrize("shop", ["small_shop", "odd_shop", "empty_shop"], indirect=True)
+@pytest.mark.parametrize(
+    "shop", ["small_shop", "odd_shop", "extreme_shop", "empty_shop"], indirect=True
+)
 @pytest.mark.parametrize("query, sql", QUERIES, ids=[query.__name__ for query, _ in QUERIES])
 def test_query_returns_what_its_sql_states(spark, query, sql, shop, plan_of):
     rows = query(spark, shop)

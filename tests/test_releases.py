@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests import shops
 from tillscope.jobs.segment_history import SegmentHistory
-from tillscope.ml.matching import best_matching
+from tillscope.ml.alignment import best_matching
 from tillscope.plans import inputs, releases
 from tillscope.support.frames import small_frame
 

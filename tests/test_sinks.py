@@ -117,9 +117,10 @@ def test_an_output_is_plain_parquet_with_each_step_once_after_a_crash(spark, tmp
 
 
 def test_a_snapshot_is_served_and_keeps_only_recent_versions(spark, workspace, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), SCHEMA, served_as=workspace.table("things"))
+    table = SnapshotTable(spark, str(tmp_path), SCHEMA)
     for step in range(18):
         table.upsert(small_frame(spark, [(step % 3, step)], SCHEMA), step, "key")
+        table.serve(workspace.table("things"))
     assert rows_of(spark.table(workspace.table("things"))) == [(0, 15), (1, 16), (2, 17)]
     assert rows_of(table.read(before=17)) == [(0, 15), (1, 16), (2, 14)]
     assert len(list(tmp_path.glob("[0-9]*"))) == 16

@@ -1,5 +1,6 @@
 """Streaming jobs give the same result across micro-batches, stops and repeated micro-batches."""
 
+from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -46,11 +47,12 @@ def lose_last_commit(job) -> None:
 def interrupted(spark, odd_shop, tmp_path):
     """Run a job over the odd shop's log in three micro-batches, the second of which comes twice."""
 
-    def run(job_class, *arguments, in_order=False):
+    def run(job_class, *arguments, in_order=False, table=None):
         replay = OrderedReplay(inputs.messages(spark, odd_shop), "arrived_at", CUTS, str(tmp_path))
         for turn, number in enumerate([0, 1, 2] if in_order else [2, 0, 1]):
             replay.deliver(number)
-            job = job_class(spark, str(tmp_path / "job"), *arguments).catch_up(replay.stream())
+            job = job_class(spark, str(tmp_path / "job"), *arguments)
+            job.serve_as(table).catch_up(replay.stream())
             if turn == 1:
                 lose_last_commit(job)
         return job
@@ -96,7 +98,7 @@ def test_order_tagging(interrupted, odd_shop, segments_table):
 
 
 def test_purchase_tagging_into_a_catalog_table(spark, interrupted, odd_shop, segments_table):
-    interrupted(PurchaseTagging, segments_table, f"{segments_table}_orders")
+    interrupted(PurchaseTagging, segments_table, table=f"{segments_table}_orders")
     found = spark.table(f"{segments_table}_orders")
     assert_same_rows(found, run_sql(live_orders_sql.TAGGED_PURCHASES, odd_shop))
 
@@ -125,8 +127,9 @@ def test_ingest_delay(spark, interrupted, odd_shop):
     assert_same_rows(job.result(), job.aggregate(inputs.messages(spark, odd_shop)))
 
 
-def test_latest_orders(interrupted, odd_shop, segments):
-    found = interrupted(LatestOrders, segments).result()
+@pytest.mark.parametrize("first_look", [100, 2])
+def test_latest_orders(interrupted, odd_shop, segments, first_look):
+    found = interrupted(LatestOrders, segments, 5, first_look).result()
     assert_same_rows(found, run_sql(live_figures_sql.LATEST_ORDERS_FEED, odd_shop))
 
 
@@ -149,8 +152,9 @@ def test_segment_buyers(spark, interrupted, odd_shop, segments, tmp_path):
     assert_same_rows(interrupted(SegmentBuyers, segments).result(), at_once.result())
 
 
-def test_live_values(interrupted, odd_shop, history):
-    found = interrupted(LiveValues, history, date(2011, 12, 17)).result()
+def test_live_values_in_a_catalog_table(spark, interrupted, odd_shop, history, workspace):
+    interrupted(LiveValues, history, date(2011, 12, 17), table=workspace.table("live"))
+    found = spark.table(workspace.table("live"))
     assert_same_rows(found, run_sql(live_figures_sql.LIVE_CUSTOMER_VALUES, odd_shop))
 
 
@@ -245,16 +249,17 @@ def test_online_centres_tag_with_the_model_of_the_moment(
 
 
 def test_a_watermark_drops_old_state_but_not_the_stored_totals(spark, log, tmp_path):
-    table = Workspace(spark, "test").table("slots")
-    job = LastHourEvents(spark, str(tmp_path / "job"), table, lateness="1 hour")
+    table = Workspace(spark, "test").table("last_hour")
+    job = LastHourEvents(spark, str(tmp_path / "job"), lateness="1 hour").serve_as(table)
     query = job.start(log.stream(spark), interval="0 seconds")
     for number, minutes in enumerate([0, 300, 299]):
         send(log, shops.message(number, LIVE_WEEK + timedelta(minutes=minutes)))
         query.processAllAvailable()
     query.stop()
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
-    slots = [(LIVE_WEEK + timedelta(minutes=minutes), 1) for minutes in (0, 295, 300)]
-    assert sorted(spark.table(table).collect()) == slots
+    ends = (slot + 5 * nth for slot in (0, 295, 300) for nth in range(1, 13))
+    expected = Counter(LIVE_WEEK + timedelta(minutes=end) for end in ends)
+    assert dict(spark.table(table).collect()) == expected
 
 
 def test_a_resend_is_recognised_only_while_it_is_remembered(spark, log, tmp_path):

@@ -16,7 +16,6 @@ from tillscope.operators.lookups import look_up_customer
 from tillscope.operators.orders import encode_orders
 from tillscope.plans.registry import named_queries
 from tillscope.schemas import INVOICE_COLUMNS, REQUEST_SCHEMA
-from tillscope.sinks.catalog import replace_table
 from tillscope.sinks.releases import ReleaseStore
 from tillscope.sources.invoice_files import (
     read_invoice_files,
@@ -40,7 +39,7 @@ def tag(spark: SparkSession, args: Namespace) -> None:
     """Tag live orders with their customer's segment."""
     log = _message_log(args)
     messages = log.stream(spark)
-    job = OrderTagging(spark, args.output, args.segments_table, args.table, _backlog(spark, log))
+    job = OrderTagging(spark, args.output, args.segments_table, _backlog(spark, log))
     if args.console:
         job.watch(messages, args.interval).awaitTermination()
         return
@@ -125,7 +124,6 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         "as_of": lambda: args.reference_date,
         "centres": lambda: Centres.from_table(spark.table(args.centres_table)),
         "releases": lambda: ReleaseStore(spark, args.releases),
-        "table": lambda: args.table,
         "watermark": lambda: args.watermark,
     }
     inputs = [makers[name]() for name in job.inputs]
@@ -134,7 +132,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def answer(spark: SparkSession, args: Namespace) -> None:
     """Answer lookup requests as their Parquet files come into a folder."""
-    job = LookupAnswers(spark, args.output, args.segments_table, args.table)
+    job = LookupAnswers(spark, args.output, args.segments_table)
     _run(job, _request_stream(spark, args), args)
 
 
@@ -154,12 +152,11 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run(job: StreamJob, source: DataFrame, args: Namespace) -> None:
-    if not args.once:
+    job.serve_as(args.table)
+    if args.once:
+        job.catch_up(source)
+    else:
         job.start(source, args.interval).awaitTermination()
-        return
-    job.catch_up(source)
-    if args.result_table:
-        replace_table(job.result(), args.result_table)
 
 
 def _lines(spark: SparkSession, args: Namespace) -> DataFrame:

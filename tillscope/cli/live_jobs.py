@@ -22,16 +22,16 @@ class LiveJob(NamedTuple):
 
 
 LIVE_JOBS = {
-    "purchases": LiveJob(PurchaseTagging, ("segments_name", "table")),
-    "dead-letters": LiveJob(DeadLetters, ("segments_name", "table")),
-    "drop-resends": LiveJob(ResendFilter, ("table", "watermark")),
+    "purchases": LiveJob(PurchaseTagging, ("segments_name",)),
+    "dead-letters": LiveJob(DeadLetters, ("segments_name",)),
+    "drop-resends": LiveJob(ResendFilter, ("watermark",)),
     "follow-releases": LiveJob(ReleaseTagging, ("releases",)),
-    "feed": LiveJob(LatestOrders, ("segments", "table")),
-    "hourly-orders": LiveJob(HourlyOrders, ("table",)),
-    "last-hour": LiveJob(LastHourEvents, ("table", "watermark")),
-    "ingest-delay": LiveJob(IngestDelay, ("table", "watermark")),
-    "revenue": LiveJob(SegmentRevenue, ("segments", "table")),
-    "buyers": LiveJob(SegmentBuyers, ("segments", "table")),
+    "feed": LiveJob(LatestOrders, ("segments",)),
+    "hourly-orders": LiveJob(HourlyOrders, ()),
+    "last-hour": LiveJob(LastHourEvents, ("watermark",)),
+    "ingest-delay": LiveJob(IngestDelay, ("watermark",)),
+    "revenue": LiveJob(SegmentRevenue, ("segments",)),
+    "buyers": LiveJob(SegmentBuyers, ("segments",)),
     "sessions": LiveJob(OrderSessions, ("segments",)),
     "values": LiveJob(LiveValues, ("history", "as_of")),
     "moves": LiveJob(SegmentMoves, ("history", "centres", "as_of")),

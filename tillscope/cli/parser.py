@@ -54,7 +54,6 @@ def _option_groups() -> dict[str, ArgumentParser]:
     for name, (option, purpose) in required.items():
         groups[name].add_argument(option, required=True, help=purpose)
     groups["segments_name"] = groups["segments"]
-    groups["table"].add_argument("--table", help="catalog name for the output")
     groups["watermark"].add_argument("--watermark", help="drop state older than this, as '2 days'")
 
     add = groups["log"].add_mutually_exclusive_group(required=True).add_argument
@@ -67,12 +66,10 @@ def _option_groups() -> dict[str, ArgumentParser]:
         "--start", choices=_STARTS, default="earliest", help="where a topic is first read from"
     )
 
-    add = groups["trigger"].add_mutually_exclusive_group().add_argument
+    add = groups["streaming"].add_mutually_exclusive_group().add_argument
     add("--interval", default=defaults.TRIGGER_INTERVAL, help="time between micro-batches")
     add("--once", action="store_true", help="stop at the end of the input instead of running on")
-    groups["trigger"].add_argument(
-        "--result-table", help="with --once: catalog table to replace with the job's result"
-    )
+    groups["streaming"].add_argument("--table", help="catalog table that is to show the result")
     return dict(groups)
 
 
@@ -92,8 +89,7 @@ def build_parser() -> ArgumentParser:
     add = command(commands.segment, options("history", "model", "values", "segments")).add_argument
     add("--named", action="store_true", help="number the four segments by their meaning")
 
-    tagging = options("log", "segments", "output", "table", "trigger")
-    add = command(commands.tag, tagging).add_argument
+    add = command(commands.tag, options("log", "segments", "output", "streaming")).add_argument
     add("--start", choices=_STARTS, default="latest", help="applies to the first start only")
     add("--console", action="store_true", help="print the orders instead of storing them")
 
@@ -109,19 +105,20 @@ def build_parser() -> ArgumentParser:
     add("--order-value", type=float, default=defaults.LOOKUP_ORDER_VALUE)
 
     command(commands.lookups, options("requests", "segments", "output"))
-    command(commands.answer, options("requests", "segments", "output", "table", "trigger"))
+    command(commands.answer, options("requests", "segments", "output", "streaming"))
     command(commands.publish, options("history", "log"), start="latest")
-    command(commands.load, options("inbox", "dates", "output", "trigger"))
-    command(commands.merge, options("history", "inbox", "as_of", "output", "trigger"))
+    command(commands.load, options("inbox", "dates", "output", "streaming"))
+    command(commands.merge, options("history", "inbox", "as_of", "output", "streaming"))
 
     add = command(commands.backfill, options("history", "output")).add_argument
     add("days", nargs="+", type=date.fromisoformat, metavar="DAY")
 
-    add = command(commands.release, options("segments", "releases", "table")).add_argument
+    add = command(commands.release, options("segments", "releases")).add_argument
     add("--at", required=True, type=datetime.fromisoformat, help="when the release takes effect")
     add("--history", required=True, help="folder of the segment history")
+    add("--table", help="catalog table that is to show the newest release")
 
-    live = ("log", "offsets", "output", "trigger")
+    live = ("log", "offsets", "output", "streaming")
     command(commands.conversions, options("requests", *live))
     jobs = command(commands.stream).add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in LIVE_JOBS.items():
@@ -142,8 +139,6 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     args = parser.parse_args(argv)
     if args.command == "tag" and args.console and args.once:
         parser.error("--console runs until it is stopped and does not go with --once")
-    if getattr(args, "result_table", None) and not args.once:
-        parser.error("--result-table needs --once")
     return args
 
 

@@ -28,10 +28,8 @@ def run_all_layers(
     """
     spark = lines.sparkSession
     segment_customers(lines, replace(settings, named=True))
-    tagging = OrderTagging(
-        spark, f"{folder}/tagging", settings.segments_table, orders_table, earlier_messages
-    )
-    tagging.catch_up(messages)
+    tagging = OrderTagging(spark, f"{folder}/tagging", settings.segments_table, earlier_messages)
+    tagging.serve_as(orders_table).catch_up(messages)
     export_summary(spark, settings.values_table, settings.segments_table, f"{folder}/summary")
 
     live = tagging.result().groupBy("customer_id")

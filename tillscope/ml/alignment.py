@@ -1,8 +1,51 @@
-"""The best one-to-one matching of cluster numbers to segment numbers."""
+"""Matching a refit's arbitrary cluster numbers to the segment numbers in service."""
 
 import math
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tillscope.support.frames import distinct_values
+
+
+def align_segment_numbers(releases: DataFrame, in_service: DataFrame) -> DataFrame:
+    """Match each release's clusters to the numbers in service so that most customers keep theirs.
+
+    Spark counts the overlaps; each release's small table of them is then solved as an assignment
+    problem. Among equally good matchings, lower clusters get the lower numbers.
+    """
+    numbers = distinct_values(in_service, "segment_id", "segments in service")
+    served = in_service.withColumnRenamed("segment_id", "served_id")
+    overlaps = (
+        releases.join(served, "customer_id", "left")
+        .groupBy("released_at", "segment_id", "served_id")
+        .count()
+    )
+
+    def align(release: pa.Table) -> pa.Table:
+        sizes = release.group_by(["released_at", "segment_id"]).aggregate([("count", "sum")])
+        sizes = sizes.sort_by("segment_id")
+        clusters = sizes["segment_id"].to_pylist()
+        listed = release.drop_null().to_pylist()
+        shared = {(row["segment_id"], row["served_id"]): row["count"] for row in listed}
+        aligned = best_matching(clusters, numbers, shared)
+        return pa.table(
+            {
+                "released_at": sizes["released_at"],
+                "segment_id": sizes["segment_id"],
+                "aligned_id": pa.array(aligned, pa.int64()),
+                "customers": sizes["count_sum"],
+                "shared_customers": [shared.get(pair, 0) for pair in zip(clusters, aligned)],
+            }
+        )
+
+    return overlaps.groupBy("released_at").applyInArrow(
+        align,
+        "released_at timestamp_ntz, segment_id bigint, aligned_id bigint, "
+        "customers bigint, shared_customers bigint",
+    )
+
 
 def best_matching(
     clusters: Sequence[int], numbers: Sequence[int], shared: Mapping[tuple[int, int], int]
@@ -26,7 +69,12 @@ def best_matching(
 
 
 def _cheapest_assignment(costs: list[list[int]]) -> list[int]:
-    """A different column for each row at least total cost, by shortest augmenting paths."""
+    """A different column for each row at least total cost, by shortest augmenting paths.
+
+    Rows come in one by one. Each finds the cheapest chain of rows that can move on to make room for
+    it. Column prices keep the costs along such chains from being negative, so Dijkstra's search
+    applies.
+    """
     columns = range(len(costs[0]))
     price = [0] * len(columns)
     holder: dict[int, int] = {}

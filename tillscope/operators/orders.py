@@ -11,6 +11,12 @@ from tillscope.functions.money import line_total
 from tillscope.schemas import ORDER_FIELDS
 from tillscope.support.frames import with_parsed
 
+_TYPED_FIELDS = ", ".join(f"{field} {data_type}" for field, _, data_type in ORDER_FIELDS)
+# A variant takes any JSON value, and remembers whether it was a number and of which kind.
+_UNTYPED_FIELDS = ", ".join(
+    f"{field} {'string' if data_type == 'string' else 'variant'}"
+    for field, _, data_type in ORDER_FIELDS
+)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -21,21 +27,25 @@ _STRICT_JSON = {
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Keep every message and add `is_object` and the six order fields, null where unreadable.
 
-    Nearly all messages are read straight into their types. The few that leave a doubt are read a
-    second, slower way, which tells a mistyped field from a broken message.
+    Nearly all messages are read straight into their types. But `from_json` reports a mistyped field
+    like a broken message, and ignores whatever follows an object. The few messages that leave such
+    a doubt are read a second, slower way.
     """
     text = F.col("message_value").cast("string")
-    quick, careful = F.col("quick"), F.col("careful")
-    # `from_json` ignores whatever follows an object. Nothing can if the first `}` is the last byte.
+    quick, careful, doubtful = F.col("quick"), F.col("careful"), F.col("doubtful")
+    # Nothing can follow an object whose first `}` is the last byte.
     has_no_tail = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
-    order = F.when(careful.isNotNull(), _with_declared_types(careful)).when(
-        F.col("is_settled"), quick.dropFields("fault")
+    is_settled = quick.isNotNull() & quick["fault"].isNull() & has_no_tail
+    # Text that passes both as a field's value and as an array's only element is exactly one value.
+    as_field, as_element = _enclosed('{"body":', doubtful, "}"), _enclosed("[", doubtful, "]")
+    is_whole = careful["fault"].isNull() & (F.json_array_length(as_element) == 1)
+    order = F.when(doubtful.isNull(), quick.dropFields("fault")).when(
+        careful["body"].isNotNull() & is_whole, _with_declared_types(careful["body"])
     )
     parsed = (
-        messages.withColumn("quick", _parse(text, _field_types(untyped_numbers=False)))
-        .withColumn("is_settled", quick.isNotNull() & quick["fault"].isNull() & has_no_tail)
-        .withColumn("careful", _parse_enclosed(F.when(~F.col("is_settled"), text)))
-        .withColumn("careful", _only_object(careful))
+        messages.withColumn("quick", _parse(text, _TYPED_FIELDS))
+        .withColumn("doubtful", F.when(~is_settled, text))
+        .withColumn("careful", _parse(as_field, f"body struct<{_UNTYPED_FIELDS}>"))
     )
     rows = with_parsed(parsed, "order", F.when(F.is_valid_utf8(text), order))
     fields = {column: F.col(f"order.{field}") for field, column, _ in ORDER_FIELDS}
@@ -45,27 +55,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return rows.select(*messages.columns, *(value.alias(name) for name, value in fields.items()))
 
 
-def _field_types(untyped_numbers: bool) -> str:
-    return ", ".join(
-        f"{field} {'variant' if untyped_numbers and data_type != 'string' else data_type}"
-        for field, _, data_type in ORDER_FIELDS
-    )
-
-
 def _parse(text: Column, fields: str) -> Column:
     return F.from_json(text, f"{fields}, fault string", _STRICT_JSON)
 
 
-def _parse_enclosed(text: Column) -> Column:
-    """Parse the text inside a larger document, which any tail after the object will break."""
-    document = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
-    body = f"array<struct<{_field_types(untyped_numbers=True)}>>"
-    return _parse(document, f"body {body}, closed boolean")
-
-
-def _only_object(document: Column) -> Column:
-    is_whole = document["fault"].isNull() & document["closed"] & (F.size(document["body"]) == 1)
-    return F.when(is_whole, F.get(document["body"], 0))
+def _enclosed(before: str, text: Column, after: str) -> Column:
+    return F.concat(F.lit(before), text, F.lit(after))
 
 
 def _with_declared_types(order: Column) -> Column:

@@ -3,13 +3,11 @@
 from collections.abc import Iterator
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import epoch_micros, local_time
 from tillscope.functions.labels import or_unclassified
-from tillscope.ml.matching import best_matching
 from tillscope.support.frames import distinct_values
 from tillscope.support.workspace import materialize
 
@@ -110,41 +108,3 @@ def segment_stability(releases: DataFrame) -> DataFrame:
         F.when(has_pairs, rand).alias("rand_index"),
         F.when(has_pairs, F.coalesce(adjusted, F.lit(1.0))).alias("adjusted_rand_index"),
     )
-
-
-def align_segment_numbers(releases: DataFrame, in_service: DataFrame) -> DataFrame:
-    """Match each release's clusters to the numbers in service so that most customers keep theirs.
-
-    Spark counts the overlaps; each release's small table of them is then solved as an assignment
-    problem. Among equally good matchings, lower clusters get the lower numbers.
-    """
-    numbers = distinct_values(in_service, "segment_id", "segments in service")
-    served = in_service.withColumnRenamed("segment_id", "served_id")
-    overlaps = (
-        releases.join(served, "customer_id", "left")
-        .groupBy("released_at", "segment_id", "served_id")
-        .count()
-    )
-
-    def align(release: pa.Table) -> pa.Table:
-        sizes = release.group_by(["released_at", "segment_id"]).aggregate([("count", "sum")])
-        sizes = sizes.sort_by("segment_id")
-        clusters = sizes["segment_id"].to_pylist()
-        listed = release.drop_null().to_pylist()
-        shared = {(row["segment_id"], row["served_id"]): row["count"] for row in listed}
-        aligned = best_matching(clusters, numbers, shared)
-        return pa.table(
-            {
-                "released_at": sizes["released_at"],
-                "segment_id": sizes["segment_id"],
-                "aligned_id": pa.array(aligned, pa.int64()),
-                "customers": sizes["count_sum"],
-                "shared_customers": [shared.get(pair, 0) for pair in zip(clusters, aligned)],
-            }
-        )
-
-    return overlaps.groupBy("released_at").applyInArrow(
-        align,
-        "released_at timestamp_ntz, segment_id bigint, aligned_id bigint, "
-        "customers bigint, shared_customers bigint",
-    )

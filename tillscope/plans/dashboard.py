@@ -77,12 +77,8 @@ def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     Each request is answered once, also across restarts.
     """
     workspace = Workspace(spark, "live_lookups")
-    job = LookupAnswers(
-        spark,
-        workspace.folder,
-        inputs.served_segments(spark, data_dir, workspace),
-        earlier_input=inputs.requests(spark, data_dir),
-    )
+    segments = inputs.served_segments(spark, data_dir, workspace)
+    job = LookupAnswers(spark, workspace.folder, segments, inputs.requests(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "lookup_requests")).result()
 
 

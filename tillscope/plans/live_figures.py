@@ -22,7 +22,8 @@ def latest_orders_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     `feed_position` 1 is the last to arrive. Every micro-batch replaces the stored feed.
     """
     workspace, segments = Workspace(spark, "feed"), inputs.segments(spark, data_dir)
-    job = LatestOrders(spark, workspace.folder, segments, workspace.table("feed"))
+    job = LatestOrders(spark, workspace.folder, segments)
+    job.serve_as(workspace.table("feed"))
     return job.catch_up(inputs.message_stream(spark, data_dir)).result()
 
 
@@ -32,7 +33,8 @@ def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     A late order corrects the hour that it belongs to, however long ago that is.
     """
     workspace = Workspace(spark, "hourly_orders")
-    job = HourlyOrders(spark, workspace.folder, workspace.table("hourly_orders"))
+    job = HourlyOrders(spark, workspace.folder)
+    job.serve_as(workspace.table("hourly_orders"))
     return job.catch_up(inputs.message_stream(spark, data_dir)).result()
 
 
@@ -62,7 +64,8 @@ def stream_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     counted in `late_orders` and appended to a side table.
     """
     workspace, segments = Workspace(spark, "segment_revenue"), inputs.segments(spark, data_dir)
-    job = SegmentRevenue(spark, workspace.folder, segments, workspace.table("hourly_revenue"))
+    job = SegmentRevenue(spark, workspace.folder, segments)
+    job.serve_as(workspace.table("hourly_revenue"))
     return job.catch_up(inputs.message_stream(spark, data_dir)).result()
 
 

@@ -47,12 +47,8 @@ def stream_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     `stream_dead_letters` keeps them and `stream_enrich_keep_unclassified` tags them.
     """
     workspace = Workspace(spark, "tagging")
-    job = OrderTagging(
-        spark,
-        workspace.folder,
-        inputs.served_segments(spark, data_dir, workspace),
-        earlier_input=inputs.messages(spark, data_dir),
-    )
+    segments = inputs.served_segments(spark, data_dir, workspace)
+    job = OrderTagging(spark, workspace.folder, segments, inputs.messages(spark, data_dir))
     return job.catch_up(inputs.message_stream(spark, data_dir)).result().drop("arrived_at")
 
 
@@ -63,24 +59,16 @@ def stream_enrich_keep_unclassified(spark: SparkSession, data_dir: str) -> DataF
     a customer without a segment is Unclassified instead of being dropped.
     """
     workspace = Workspace(spark, "purchase_tagging")
-    job = PurchaseTagging(
-        spark,
-        workspace.folder,
-        inputs.served_segments(spark, data_dir, workspace),
-        workspace.table("tagged_orders"),
-        earlier_input=inputs.messages(spark, data_dir),
-    )
+    segments = inputs.served_segments(spark, data_dir, workspace)
+    job = PurchaseTagging(spark, workspace.folder, segments, inputs.messages(spark, data_dir))
+    job.serve_as(workspace.table("tagged_orders"))
     return job.catch_up(inputs.message_stream(spark, data_dir)).result()
 
 
 def _dead_letters(spark: SparkSession, data_dir: str) -> DeadLetters:
     workspace = Workspace(spark, "dead_letters")
-    job = DeadLetters(
-        spark,
-        workspace.folder,
-        inputs.served_segments(spark, data_dir, workspace),
-        earlier_input=inputs.messages(spark, data_dir),
-    )
+    segments = inputs.served_segments(spark, data_dir, workspace)
+    job = DeadLetters(spark, workspace.folder, segments, inputs.messages(spark, data_dir))
     return job.catch_up(inputs.message_stream(spark, data_dir))
 
 

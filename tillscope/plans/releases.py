@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.jobs.segment_history import SegmentHistory
+from tillscope.ml import alignment
 from tillscope.operators import releases
 from tillscope.operators.naming import name_clusters
 from tillscope.plans import inputs
@@ -45,7 +46,7 @@ def align_segment_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     and cluster; `aligned_id` is null only if there are more clusters than numbers.
     """
     in_service = inputs.segments(spark, data_dir)
-    return releases.align_segment_numbers(inputs.releases(spark, data_dir), in_service)
+    return alignment.align_segment_numbers(inputs.releases(spark, data_dir), in_service)
 
 
 def segment_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:

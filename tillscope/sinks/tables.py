@@ -44,15 +44,11 @@ class AppendTable:
 
 
 class SnapshotTable:
-    """A small table, such as hourly totals, that each step writes whole.
+    """A small table, such as hourly totals, that each step writes whole."""
 
-    The catalog table `served_as`, if one is named, always shows the newest version.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str, served_as: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark = spark
         self._schema = schema
-        self._served_as = served_as
         self._commits = CommitFolder(spark, folder, schema)
 
     def has(self, step: int) -> bool:
@@ -65,11 +61,7 @@ class SnapshotTable:
     def replace(self, rows: DataFrame, step: int) -> None:
         """Make the rows the whole table."""
         self._commits.write(str(step), rows)
-        steps = self._steps()
-        if self._served_as:
-            newest = self._commits.location(str(steps[-1]))
-            serve_table(self._spark, self._served_as, newest, StructType.fromDDL(self._schema))
-        for outdated in steps[:-_GRACE_STEPS]:
+        for outdated in self._steps()[:-_GRACE_STEPS]:
             self._commits.discard(str(outdated))
 
     def upsert(self, rows: DataFrame, step: int, key: str) -> None:
@@ -78,6 +70,11 @@ class SnapshotTable:
         both = stored.unionByName(rows.withColumn(_STEP, F.lit(step)))
         self.replace(_newest(both, key).drop(_STEP), step)
 
+    def serve(self, table: str) -> None:
+        """Point a catalog table at the newest version."""
+        newest = self._commits.location(str(self._steps()[-1]))
+        serve_table(self._spark, table, newest, StructType.fromDDL(self._schema))
+
     def _steps(self) -> list[int]:
         return sorted(map(int, self._commits.names()))
 

@@ -10,7 +10,7 @@ from tillscope.defaults import INVOICE_ENCODING
 from tillscope.functions.dates import epoch_micros
 from tillscope.operators.joins import lookup_join
 from tillscope.schemas import INVOICE_COLUMNS
-from tillscope.sources.invoice_files import PARTS_FOLDER, split_lines
+from tillscope.sources.invoice_files import PARTS_FOLDER, folder_label, split_lines
 from tillscope.support import folders
 from tillscope.support.workspace import materialize
 
@@ -38,7 +38,7 @@ def restore_files(
     subfolders = {
         "delivery": epoch_micros(F.col("delivered_at")),
         "part": F.col("part"),
-        PARTS_FOLDER: F.concat(F.lit("x"), F.hex("file_name")),
+        PARTS_FOLDER: folder_label(F.col("file_name")),
     }
     (
         lines.unionByName(headers, allowMissingColumns=True)

@@ -9,15 +9,16 @@ from tillscope.functions.text import parse_double, parse_integer
 from tillscope.schemas import INVOICE_COLUMNS
 from tillscope.support.frames import with_parsed
 
-# A large export may come in parts, each with the header, in folders of this name followed by `=x`
-# and the export's own name in hexadecimal.
+# A large export may come in parts, each with a header, in folders named `parts_of=<label>`, where
+# the label is the `folder_label` of the export's own name.
 PARTS_FOLDER = "parts_of"
 
 _NUMBER_COLUMNS = [name for name, kind in INVOICE_COLUMNS.items() if kind != "string"]
 # Cells are split as text and typed afterwards: Spark's own number reader would take `1.5f` or
 # `0x1p3` for a price, and raises an exception for every bad cell.
 _CELL_SCHEMA = ", ".join(f"{name} string" for name in INVOICE_COLUMNS)
-_DIALECT = {"escape": '"'}
+# A line with more than `maxColumns` cells fails the whole job, so the limit is set far out.
+_DIALECT = {"escape": '"', "maxColumns": "1000000"}
 _FILE_OPTIONS = {"header": "true", "encoding": INVOICE_ENCODING, "recursiveFileLookup": "true"}
 # A stream would pass over a delivered file whose modification time is more than a week back.
 _STREAM_OPTIONS = {"maxFileAge": "36500d"}
@@ -89,9 +90,16 @@ def _typed_cell(name: str, cell: Column) -> Column:
     return parse_double(cell) if kind == "double" else parse_integer(cell, kind)
 
 
+def folder_label(file_name: Column) -> Column:
+    """A file's name in a form that any store takes: URL-encoded with `~` for `%`, then `.d`."""
+    encoded = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
+    return F.concat(F.replace(encoded, F.lit("%"), F.lit("~")), F.lit(".d"))
+
+
 def _file_name() -> Column:
     """The name of the export that a row is read from, whether it came whole or in parts."""
-    path, prefix = F.col("_metadata.file_path"), f"/{PARTS_FOLDER}=x"
-    in_parts = F.unhex(F.substring_index(F.substring_index(path, prefix, -1), "/", 1))
+    path, prefix = F.col("_metadata.file_path"), f"/{PARTS_FOLDER}="
+    label = F.substring_index(F.substring_index(path, prefix, -1), ".d/", 1)
+    in_parts = F.url_decode(F.replace(label, F.lit("~"), F.lit("%")))
     whole = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return F.when(path.contains(prefix), in_parts.cast("string")).otherwise(whole)
+    return F.when(path.contains(prefix), in_parts).otherwise(whole)

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder, a checkpoint in it, and two ways to run."""
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillscope.defaults import TRIGGER_INTERVAL
 from tillscope.session import temporary_settings
 from tillscope.sinks.tables import AppendTable, SnapshotTable, StateTable
+from tillscope.support import folders
 from tillscope.support.workspace import Workspace
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _CALENDAR_STATE_PARTITIONS = 8
 
 
@@ -24,6 +25,12 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._table: str | None = None
+
+    def serve_as(self, table: str | None) -> Self:
+        """Let this catalog table show the job's result, from the next micro-batch on."""
+        self._table = table
+        return self
 
     def start(self, stream: DataFrame, interval: str = TRIGGER_INTERVAL) -> StreamingQuery:
         """Process the stream every `interval` until the returned query is stopped."""
@@ -42,45 +49,32 @@ class StreamJob(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's plan and sink."""
 
+    def _settings(self) -> dict[str, str]:
+        """Session settings that are to hold for this job's query alone."""
+        return {}
+
     def _launch(self, stream: DataFrame, **trigger) -> StreamingQuery:
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         # A query copies the session's settings as it starts.
         with temporary_settings(stream.sparkSession, self._settings()):
             return self._open(writer.trigger(**trigger))
 
-    def _settings(self) -> dict[str, str]:
-        """Session settings that are to hold for this job's query alone."""
-        return {}
-
     def _open(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.start()
 
-    def _output(self, name: str, schema: str) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/{name}", schema)
-
-    def _snapshot(self, name: str, schema: str, table: str | None = None) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.folder}/{name}", schema, served_as=table)
-
-    def _state(self, name: str, schema: str, key: str | None = None) -> StateTable:
-        return StateTable(self.spark, f"{self.folder}/{name}", schema, key)
-
 
 class AppendJob(StreamJob):
-    """A job whose rows never change once written. They go to Spark's own Parquet sink.
-
-    The sink is the subfolder `output`, which the catalog also knows as `table` if one is named.
-    """
+    """A job whose rows never change once written. They go to Spark's Parquet sink at `output`."""
 
     schema: str
 
-    def __init__(self, spark: SparkSession, folder: str, table: str | None = None):
-        super().__init__(spark, folder)
-        self.output = f"{folder}/output"
-        self._catalog_name = table
+    @property
+    def output(self) -> str:
+        return folders.qualified(self.spark, f"{self.folder}/output")
 
     @abstractmethod
-    def transform(self, messages: DataFrame) -> DataFrame:
-        """The output rows for a stream, or just as well a batch, of messages."""
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The output rows for the input, which may just as well be a batch."""
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.output)
@@ -96,7 +90,7 @@ class AppendJob(StreamJob):
 
     def _open(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("path", self.output)
-        return writer.toTable(self._catalog_name) if self._catalog_name else writer.start()
+        return writer.toTable(self._table) if self._table else writer.start()
 
 
 class MergeJob(StreamJob):
@@ -104,6 +98,8 @@ class MergeJob(StreamJob):
 
     Spark's state store would hand all of a customer's rows to one task. A micro-batch as a plain
     DataFrame can be pre-aggregated and split like any other, however busy one customer is.
+
+    With `serve_as`, every micro-batch also writes the whole result out for the catalog.
     """
 
     @abstractmethod
@@ -111,43 +107,65 @@ class MergeJob(StreamJob):
         """Take in one micro-batch. After a stop it may come again, with the same `step`."""
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        """The row-by-row part of the job, which Spark plans together with the scan."""
+        """The part of the job that Spark plans as a stream, together with the scan."""
         return stream
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._prepare(stream).writeStream.foreachBatch(self.merge)
+        return self._prepare(stream).writeStream.foreachBatch(self._take_step)
+
+    def _take_step(self, batch: DataFrame, step: int) -> None:
+        self.merge(batch, step)
+        if self._table:
+            self._served.replace(self.result(), step)
+            self._served.serve(self._table)
+
+    @cached_property
+    def _served(self) -> SnapshotTable:
+        return self._snapshot("served", self.result().schema.toDDL())
+
+    def _output(self, name: str, schema: str) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/{name}", schema)
+
+    def _snapshot(self, name: str, schema: str) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.folder}/{name}", schema)
+
+    def _state(self, name: str, schema: str, key: str | None = None) -> StateTable:
+        return StateTable(self.spark, f"{self.folder}/{name}", schema, key)
 
 
-class AggregateJob(StreamJob):
+class AggregateJob(MergeJob):
     """A job that is one streaming aggregation by `key`, whose changed rows update a table.
 
     Keys are stretches of time, so state and table grow with the calendar and not with the traffic.
-    The catalog knows the table as `table` if one is named.
     """
 
     key: str
     schema: str
 
-    def __init__(self, spark: SparkSession, folder: str, table: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._totals = self._snapshot("totals", self.schema, table)
+        self._totals = self._snapshot("totals", self.schema)
 
     @abstractmethod
     def aggregate(self, messages: DataFrame) -> DataFrame:
         """The totals for a stream, or just as well a batch, of messages."""
 
+    def merge(self, batch: DataFrame, step: int) -> None:
+        if self._totals.has(step):
+            # The state store only takes in a micro-batch whose rows are read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self._totals.upsert(batch, step, self.key)
+
     def result(self) -> DataFrame:
         return self._totals.read()
 
     def _settings(self) -> dict[str, str]:
         # Every state partition commits a file at every trigger, and only partial totals reach them.
-        return {_SHUFFLE_PARTITIONS: str(_CALENDAR_STATE_PARTITIONS)}
+        return {"spark.sql.shuffle.partitions": str(_CALENDAR_STATE_PARTITIONS)}
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.aggregate(stream).writeStream.outputMode("update").foreachBatch(self._store)
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return self.aggregate(stream)
 
-    def _store(self, changed: DataFrame, step: int) -> None:
-        if self._totals.has(step):
-            # The state store only takes in a micro-batch whose rows are read.
-            changed.write.format("noop").mode("append").save()
-        self._totals.upsert(changed, step, self.key)
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return super()._writer(stream).outputMode("update")

@@ -26,19 +26,13 @@ class ResendFilter(AppendJob):
 
     schema = f"{ORDER_SCHEMA}, total_price double"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        table: str | None = None,
-        remember_for: str | None = None,
-    ):
-        super().__init__(spark, folder, table)
+    def __init__(self, spark: SparkSession, folder: str, remember_for: str | None = None):
+        super().__init__(spark, folder)
         self._remember_for = remember_for
 
-    def transform(self, messages: DataFrame) -> DataFrame:
+    def transform(self, stream: DataFrame) -> DataFrame:
         digest = F.unhex(F.sha2("message_value", 256))
-        orders = decode_orders(_without_nearby_copies(messages).withColumn("digest", digest))
+        orders = decode_orders(_without_nearby_copies(stream).withColumn("digest", digest))
         if self._remember_for:
             timed = orders.withColumn("arrival", as_instant(F.col("arrived_at")))
             timed = timed.withWatermark("arrival", self._remember_for)

@@ -1,11 +1,8 @@
-"""What the segments are doing right now: their newest orders, their revenue and their buyers.
-
-Each job keeps a small table current, which the catalog knows as `table` if one is named.
-"""
+"""What the segments are doing right now: their newest orders, their revenue and their buyers."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.money import line_ticks, reported_revenue
@@ -27,43 +24,45 @@ def _add_to_totals(
 
 
 class LatestOrders(MergeJob):
-    """The dashboard's feed: the newest orders of segmented customers, newest first."""
+    """The dashboard's feed: the newest orders of segmented customers, newest first.
+
+    The newest `first_look` messages of a micro-batch nearly always fill the feed, and then no older
+    one can get into it. Only if they do not is the whole micro-batch decoded.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         segments: DataFrame,
-        table: str | None = None,
         length: int = 5,
+        first_look: int = 100,
     ):
         super().__init__(spark, folder)
         self._segments = segments
         self._length = length
+        self._first_look = first_look
         self._feed = self._snapshot(
             "feed",
             "feed_position int, message_id bigint, arrived_at timestamp_ntz, customer_id bigint, "
             "total_price double, segment_id bigint",
-            table,
         )
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        orders = decode_orders(stream)
-        return orders.select("message_id", "arrived_at", "customer_id", "total_price")
-
     def merge(self, batch: DataFrame, step: int) -> None:
         newest_first = [F.desc("arrived_at"), F.desc("message_id")]
-        # Spark applies this limit in every task before the shuffle, so a reseller sends few rows.
-        age = F.row_number().over(Window.partitionBy("customer_id").orderBy(*newest_first))
-        recent = batch.withColumn("age", age).where(F.col("age") <= self._length).drop("age")
-        tagged = recent.join(self._segments.select("customer_id", "segment_id"), "customer_id")
-        contenders = self._feed.read(before=step).drop("feed_position").unionByName(tagged)
-        feed = numbered_top(contenders, newest_first, self._length, "feed_position")
-        self._feed.replace(feed, step)
+        with cached(self._tagged(batch.orderBy(*newest_first).limit(self._first_look))) as newest:
+            tagged = newest if newest.count() >= self._length else self._tagged(batch)
+            contenders = self._feed.read(before=step).drop("feed_position").unionByName(tagged)
+            feed = numbered_top(contenders, newest_first, self._length, "feed_position")
+            self._feed.replace(feed, step)
 
     def result(self) -> DataFrame:
         return self._feed.read()
 
+    def _tagged(self, messages: DataFrame) -> DataFrame:
+        kept = ["message_id", "arrived_at", "customer_id", "total_price"]
+        return tag_events(decode_orders(messages).select(*kept), self._segments, "message_id")
+
 
 class SegmentRevenue(MergeJob):
     """Orders and revenue per segment and hour of ordering. Late orders are counted and set aside.
@@ -72,12 +71,7 @@ class SegmentRevenue(MergeJob):
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        segments: DataFrame,
-        table: str | None = None,
-        grace_minutes: int = 60,
+        self, spark: SparkSession, folder: str, segments: DataFrame, grace_minutes: int = 60
     ):
         super().__init__(spark, folder)
         self._segments = segments
@@ -91,7 +85,6 @@ class SegmentRevenue(MergeJob):
             "totals",
             "hour_start timestamp_ntz, segment_id bigint, order_count bigint, ticks double, "
             "late_orders bigint",
-            table,
         )
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
@@ -126,15 +119,11 @@ class SegmentRevenue(MergeJob):
 class SegmentBuyers(MergeJob):
     """Per day of arrival and segment: the orders, and a HyperLogLog estimate of distinct buyers."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, segments: DataFrame, table: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, folder: str, segments: DataFrame):
         super().__init__(spark, folder)
         self._segments = segments
         self._totals = self._snapshot(
-            "totals",
-            "arrival_date date, segment_id bigint, order_count bigint, buyers binary",
-            table,
+            "totals", "arrival_date date, segment_id bigint, order_count bigint, buyers binary"
         )
 
     def _prepare(self, stream: DataFrame) -> DataFrame:

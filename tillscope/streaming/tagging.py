@@ -28,10 +28,9 @@ class _SegmentTableJob(AppendJob):
         spark: SparkSession,
         folder: str,
         segments: str,
-        table: str | None = None,
         earlier_input: DataFrame | None = None,
     ):
-        super().__init__(spark, folder, table)
+        super().__init__(spark, folder)
         self._segments_table = segments
         self._earlier_input = earlier_input
 
@@ -45,7 +44,7 @@ class _SegmentTableJob(AppendJob):
             sample = read(traffic_sample(self._earlier_input))
         return lookup_join(read(stream), segments, ["customer_id"], how, self._row_id, sample)
 
-    def skip_backlog(self, messages: DataFrame) -> None:
+    def skip_backlog(self, stream: DataFrame) -> None:
         """On the very first start, record the log's present end as the position to go on from.
 
         Later calls do nothing, so messages that arrive while the job is stopped are not lost.
@@ -56,7 +55,7 @@ class _SegmentTableJob(AppendJob):
                 return
             folders.create_marker(self.spark, under_way)
         if not folders.exists(self.spark, done):
-            self.catch_up(messages.where(F.lit(False)))
+            self.catch_up(stream.where(F.lit(False)))
             folders.create_marker(self.spark, done)
 
 
@@ -68,8 +67,8 @@ class OrderTagging(_SegmentTableJob):
         "total_price double, segment_id bigint"
     )
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        return self._tagged(messages, decode_orders, "inner").select(
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return self._tagged(stream, decode_orders, "inner").select(
             "message_id", "arrived_at", *ORDER_COLUMNS, "total_price", "segment_id"
         )
 
@@ -82,8 +81,8 @@ class PurchaseTagging(_SegmentTableJob):
         "total_price double, segment_id bigint, description string"
     )
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        purchases = self._tagged(messages, decode_orders, "left").where(is_purchase() & is_dated())
+    def transform(self, stream: DataFrame) -> DataFrame:
+        purchases = self._tagged(stream, decode_orders, "left").where(is_purchase() & is_dated())
         segment_id = or_unclassified(F.col("segment_id"))
         return purchases.select(
             "message_id",
@@ -107,7 +106,7 @@ class DeadLetters(_SegmentTableJob):
         "value_bytes bigint, message_key binary, message_value binary"
     )
 
-    def transform(self, messages: DataFrame) -> DataFrame:
+    def transform(self, stream: DataFrame) -> DataFrame:
         value_bytes = F.zeroifnull(F.octet_length("message_value")).cast("bigint")
         reason = (
             F.when(value_bytes == 0, "empty")
@@ -116,7 +115,7 @@ class DeadLetters(_SegmentTableJob):
             .otherwise("unsegmented")
         )
         return (
-            self._tagged(messages, decode_messages, "left")
+            self._tagged(stream, decode_messages, "left")
             .where(F.col("segment_id").isNull())
             .select(
                 "message_id",
@@ -139,5 +138,5 @@ class LookupAnswers(_SegmentTableJob):
     )
     _row_id = "request_id"
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        return as_answers(self._tagged(messages, parse_requests, "left"))
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return as_answers(self._tagged(stream, parse_requests, "left"))

@@ -33,14 +33,8 @@ class _ArrivalWindows(AggregateJob):
     state of older stretches; their stored totals stay.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        table: str | None = None,
-        lateness: str | None = None,
-    ):
-        super().__init__(spark, folder, table)
+    def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None):
+        super().__init__(spark, folder)
         self._lateness = lateness
 
     def _windows(self, orders: DataFrame, length: str) -> GroupedData:
