@@ -143,6 +143,11 @@ def test_filters_on_orders_do_not_repeat_the_decoding(spark, small_shop, plan_of
     assert "message_key" not in filtered and "Python" not in filtered
 
 
+def test_the_top_spenders_need_no_sort_of_all_customers(spark, small_shop, plan_of):
+    plan = plan_of(customers.top_customers_by_spend(spark, small_shop))
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
 def test_a_single_lookup_reaches_the_scan(spark, small_shop, plan_of):
     answer = dashboard.single_customer_lookup(spark, small_shop)
     assert "EqualTo(customer_id,12345)" in plan_of(answer)

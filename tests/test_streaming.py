@@ -273,6 +273,15 @@ def test_a_resend_is_recognised_only_while_it_is_remembered(spark, log, tmp_path
     assert sorted(row.customer_id for row in passed) == [1, 1, 2]
 
 
+def test_watching_a_stream_leaves_no_output_and_no_position(spark, log, segments_table, tmp_path):
+    send(log, shops.message(1, LIVE_WEEK))
+    query = OrderTagging(spark, str(tmp_path / "job"), segments_table).watch(log.stream(spark))
+    query.processAllAvailable()
+    query.stop()
+    assert query.recentProgress[0].sink.numOutputRows == 1
+    assert not (tmp_path / "job").exists()
+
+
 def test_only_the_first_start_skips_the_backlog(spark, log, segments_table, tmp_path):
     def start():
         job = OrderTagging(spark, str(tmp_path / "job"), segments_table)

@@ -50,8 +50,12 @@ class LatestOrders(MergeJob):
 
     def merge(self, batch: DataFrame, step: int) -> None:
         newest_first = [F.desc("arrived_at"), F.desc("message_id")]
-        with cached(self._tagged(batch.orderBy(*newest_first).limit(self._first_look))) as newest:
-            tagged = newest if newest.count() >= self._length else self._tagged(batch)
+        # The cache also keeps the optimiser from putting the decoding between limit and sort, which
+        # would turn a top-k into a sort of all messages.
+        with cached(batch.orderBy(*newest_first).limit(self._first_look)) as newest:
+            tagged = self._tagged(newest)
+            if tagged.count() < self._length:
+                tagged = self._tagged(batch)
             contenders = self._feed.read(before=step).drop("feed_position").unionByName(tagged)
             feed = numbered_top(contenders, newest_first, self._length, "feed_position")
             self._feed.replace(feed, step)
