@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_WHITE_SPACE = r"[\s\p{Z}﻿]"
+_WHITE_SPACE = r"[\s\p{Z}\x{FEFF}]"
 
 
 def parse_integer(text: Column, data_type: str) -> Column:

@@ -15,7 +15,7 @@ def read_retail_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The archive is restored to a folder and read like any other export. Blank lines and each file's
     first line are skipped and columns go by position. A cell that is not a number becomes null and
-    costs the line nothing else, so that cleaning can judge the rest.
+    costs the line nothing else, so that cleaning decides on the rest.
     """
     files = Workspace(spark, "read_files").path("files")
     restore_files(inputs.archive(spark, data_dir), files)
@@ -46,7 +46,7 @@ def date_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_with_repaired_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer values from the delivered files, with month-first files read the right way round.
+    """Customer values from the delivered files, with month-first files read as they were meant.
 
     This acts on `date_order_audit`: day and month are swapped throughout each file that it finds
     month-first, before cleaning. One row per customer with a clean line.

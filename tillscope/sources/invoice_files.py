@@ -23,7 +23,7 @@ _FILE_OPTIONS = {"header": "true", "encoding": INVOICE_ENCODING, "recursiveFileL
 # A stream would pass over a delivered file whose modification time is more than a week back.
 _STREAM_OPTIONS = {"maxFileAge": "36500d"}
 # The first character beyond ISO-8859-1: as a separator, it leaves every line in one piece.
-_NO_SEPARATOR = "Ā"
+_NO_SEPARATOR = chr(0x100)
 
 
 def read_invoice_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,6 +89,7 @@ class AppendJob(StreamJob):
         return self.transform(stream).writeStream.outputMode("append").format("parquet")
 
     def _open(self, writer: DataStreamWriter) -> StreamingQuery:
+        folders.create_folder(self.spark, self.output)
         writer = writer.option("path", self.output)
         return writer.toTable(self._table) if self._table else writer.start()
 
