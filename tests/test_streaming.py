@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests import brute_force as brute, shops
 from tests.comparing import assert_same_rows, run_sql
 from tests.shops import LIVE_WEEK
-from tillscope.plans import inputs, live_figures_sql, live_orders_sql
+from tillscope.plans import inputs, live_figures, live_figures_sql, live_orders_sql
 from tillscope.schemas import MESSAGE_SCHEMA
 from tillscope.sinks.commits import CommitFolder
 from tillscope.sinks.releases import ReleaseStore
@@ -208,8 +208,9 @@ def test_conversions_when_either_stream_runs_ahead(spark, odd_shop, tmp_path, tu
     assert_same_rows(job.result(), run_sql(live_figures_sql.LOOKUP_CONVERSIONS, odd_shop))
 
 
-def test_daily_centres(interrupted, odd_shop, history, centres):
+def test_daily_centres(spark, interrupted, odd_shop, history, centres):
     found = interrupted(DailyCentres, history, centres, in_order=True).result()
+    assert_same_rows(live_figures.stream_centre_refresh(spark, odd_shop), found)
     found = found.orderBy("refresh_date", "segment_id").toPandas()
     days = run_sql("SELECT DISTINCT arrived_at::DATE FROM order_messages ORDER BY 1", odd_shop)[0]
     assert list(found.refresh_date.unique()) == days.to_pylist()
@@ -248,6 +249,13 @@ def test_online_centres_tag_with_the_model_of_the_moment(
     assert set(models.model_version) == {1, 2, 3}
 
 
+def test_a_replay_tags_each_order_once_and_later_ones_with_later_models(spark, odd_shop):
+    tagged = live_figures.stream_online_kmeans(spark, odd_shop)
+    assert_same_rows(tagged[["message_id"]], inputs.orders(spark, odd_shop)[["message_id"]])
+    versions = [row.model_version for row in tagged.orderBy("arrived_at").collect()]
+    assert versions == sorted(versions) and set(versions) == {0, 1, 2, 3}
+
+
 def test_a_watermark_drops_old_state_but_not_the_stored_totals(spark, log, tmp_path):
     table = Workspace(spark, "test").table("last_hour")
     job = LastHourEvents(spark, str(tmp_path / "job"), lateness="1 hour").serve_as(table)
