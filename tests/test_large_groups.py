@@ -85,7 +85,7 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, as_if_large, hot_key):
     key = F.when(F.col("id") % 2 == 0, F.lit(hot_key).cast("bigint")).otherwise(F.col("id"))
     rows = spark.range(20_000).withColumn("key", key)
     table = spark.range(10_000).selectExpr("id AS key", "-id AS value")
-    joined = lookup_join(rows, table, ["key"], "left", "id")
+    joined = lookup_join(rows, table, "key", "left")
     assert_same_rows(joined, rows.join(table, "key", "left"))
     loads = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("value")).collect()
     assert max(load[1] for load in loads) < 20_000 / 5

@@ -46,7 +46,7 @@ def with_repaired_dates(lines: DataFrame) -> DataFrame:
     text = F.col("invoice_date")
     swapped = F.regexp_replace(text, r"^(\d\d?)/(\d\d?)/", "$2/$1/")
     repaired = F.when(F.col("verdict") == "month_first", swapped).otherwise(text)
-    judged = lookup_join(lines, verdicts, ["file_name"], "left", F.struct(*INVOICE_COLUMNS))
+    judged = lookup_join(lines, verdicts, "file_name", "left")
     return judged.withColumn("invoice_date", repaired).select(*lines.columns)
 
 
@@ -68,7 +68,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
     )
     originals = files.groupBy("content").agg(F.min("file_name").alias("copy_of"))
     return (
-        lookup_join(files, originals, ["content"], "inner", "file_name")
+        lookup_join(files, originals, "content", "inner")
         .where(F.col("file_name") != F.col("copy_of"))
         .select("file_name", "copy_of", "data_lines", "surplus_revenue")
     )

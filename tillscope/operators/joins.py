@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SAMPLED_SHARE = 0.02
 _HOT_KEYS = 100
-_SALTS = 1024
-_SALT = "join_salt"
+_LEAST_HOT_SAMPLES = 10
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -17,39 +16,31 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def traffic_sample(rows: DataFrame) -> DataFrame:
-    """Enough rows to tell the busiest keys. It decides how work is spread, never a result."""
-    return rows.sample(_SAMPLED_SHARE, seed=0)
-
-
 def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    row_id: Column | str,
-    sample: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, key: str, how: str, also_on: Sequence[str] = ()
 ) -> DataFrame:
     """Give every row the columns of its one match in `table`; `how` is `inner` or `left`.
 
-    A table within the broadcast limit is broadcast and the rows stay where they are. A larger one
-    is joined by shuffle: rows whose first key is null or among the most frequent are spread over
-    many tasks by their `row_id`, and only those keys' few table rows are repeated.
+    A table within the broadcast limit is broadcast. Of a larger one, only the rows of the hundred
+    busiest keys are, so those keys and a busy null are never shuffled. All other rows are joined on
+    the key alone, which leaves a table that is bucketed by it in place. The busy keys are read off
+    a sample, which shapes the plan but never the result; `rows` should be cheap to read again.
 
-    The frequent keys are read off `sample`, by default a sample of the rows. A stream cannot be
-    sampled; if it comes without one, adaptive execution splits each micro-batch's large partitions.
+    `also_on` names further join columns, for a table with a few versions of each key.
     """
+    on = [key, *also_on]
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    if sample is None and not rows.isStreaming:
-        sample = traffic_sample(rows)
-    key, hot_keys = F.col(keys[0]), [] if sample is None else _most_frequent(sample, keys[0])
-    salts = F.when(key.isNull() | key.isin(hot_keys), _SALTS).otherwise(1)
-    spread = rows.withColumn(_SALT, F.pmod(F.hash(row_id), salts))
-    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
-
-
-def _most_frequent(rows: DataFrame, key: str) -> list:
-    counts = rows.select(key).dropna().groupBy(key).count()
-    return [row[key] for row in counts.orderBy(F.desc("count")).take(_HOT_KEYS)]
+        return rows.join(F.broadcast(table), on, how)
+    hot_keys = [] if rows.isStreaming else _busiest_keys(rows, key)
+    if not hot_keys:
+        return rows.join(table, on, how)
+    listed = F.col(key).isin([value for value in hot_keys if value is not None])
+    is_hot = F.col(key).isNull() | listed
+    hot = rows.where(is_hot).join(F.broadcast(table.where(listed)), on, how)
+    return rows.where(~is_hot).join(table, on, how).unionByName(hot)
+
+
+def _busiest_keys(rows: DataFrame, key: str) -> list:
+    counts = rows.select(key).sample(_SAMPLED_SHARE, seed=0).groupBy(key).count()
+    busy = counts.where(F.col("count") >= _LEAST_HOT_SAMPLES)
+    return [row[key] for row in busy.orderBy(F.desc("count")).take(_HOT_KEYS)]

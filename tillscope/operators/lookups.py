@@ -39,7 +39,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 def answer_lookups(lookups: DataFrame, segments: DataFrame) -> DataFrame:
     """Every parsed request with its customer's segment and the name of that segment."""
-    return as_answers(tag_events(lookups, segments, "request_id", keep_unclassified=True))
+    return as_answers(tag_events(lookups, segments, keep_unclassified=True))
 
 
 def as_answers(tagged: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def rescore_lookups(lookups: DataFrame, values: DataFrame, centres: Centres) ->
     after = centres.nearest(
         "0", "zeroifnull(frequency) + 1", "zeroifnull(monetary) + new_order_value"
     )
-    return lookup_join(orders, values, ["customer_id"], "left", "request_id").select(
+    return lookup_join(orders, values, "customer_id", "left").select(
         "request_id",
         "customer_id",
         "new_order_value",

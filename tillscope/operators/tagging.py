@@ -8,20 +8,14 @@ from tillscope.operators.joins import lookup_join
 
 
 def tag_events(
-    events: DataFrame,
-    segments: DataFrame,
-    event_id: str,
-    keep_unclassified: bool = False,
-    sample: DataFrame | None = None,
+    events: DataFrame, segments: DataFrame, keep_unclassified: bool = False
 ) -> DataFrame:
     """Add `segment_id` to orders or requests, of which one customer may have any number.
 
-    Events of customers without a segment are dropped, or kept as Unclassified. `sample` shows
-    `lookup_join` the busiest customers.
+    Events of customers without a segment are dropped, or kept as Unclassified.
     """
     how = "left" if keep_unclassified else "inner"
-    segments = segments.select("customer_id", "segment_id")
-    tagged = lookup_join(events, segments, ["customer_id"], how, event_id, sample)
+    tagged = lookup_join(events, segments.select("customer_id", "segment_id"), "customer_id", how)
     return tagged.withColumn("segment_id", or_unclassified(F.col("segment_id")))
 
 

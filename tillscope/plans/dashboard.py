@@ -117,5 +117,5 @@ def lookup_with_live_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     requests = inputs.lookups(spark, data_dir).drop("new_order_value")
     segments = inputs.segments(spark, data_dir)
-    tagged = tag_events(requests, segments, "request_id", keep_unclassified=True)
+    tagged = tag_events(requests, segments, keep_unclassified=True)
     return lookups.with_live_spend(tagged, inputs.orders(spark, data_dir))

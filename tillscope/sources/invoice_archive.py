@@ -60,7 +60,7 @@ def archived_lines(archive: DataFrame) -> DataFrame:
     filled = archive.where(_is_filled())
     headers = materialize(filled.groupBy("file_name").agg(F.min("line_no").alias("header_no")))
     data_lines = (
-        lookup_join(filled, headers, ["file_name"], "inner", "line_no")
+        lookup_join(filled, headers, "file_name", "inner")
         .where(F.col("line_no") > F.col("header_no"))
         .select("file_name", F.decode("raw_line", INVOICE_ENCODING).alias("text"))
     )

@@ -151,7 +151,7 @@ class OnlineCentres(MergeJob):
     def _tags(orders: DataFrame, members: DataFrame, version: int) -> DataFrame:
         orders = orders.select("message_id", "arrived_at", "customer_id", "total_price")
         return (
-            lookup_join(orders, members, ["customer_id"], "left", "message_id")
+            lookup_join(orders, members, "customer_id", "left")
             .withColumn("model_version", F.lit(version).cast("bigint"))
             .withColumn("segment_id", or_unclassified(F.col("segment_id")))
             .withColumn("description", segment_name(F.col("segment_id")))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import boundaries_reached, local_time
-from tillscope.operators.joins import lookup_join, traffic_sample
+from tillscope.operators.joins import lookup_join
 from tillscope.operators.orders import decode_orders
 from tillscope.sinks.releases import ReleaseStore
 from tillscope.streaming.job import MergeJob
+from tillscope.support.workspace import cached
 
 
 class ReleaseTagging(MergeJob):
@@ -39,15 +40,10 @@ class ReleaseTagging(MergeJob):
         orders = decode_orders(batch).select(
             "message_id", "customer_id", "total_price", released_at.alias("released_at")
         )
-        tagged = lookup_join(
-            orders,
-            self._releases.read(in_force),
-            ["customer_id", "released_at"],
-            "inner",
-            row_id="message_id",
-            sample=decode_orders(traffic_sample(batch)),
-        )
-        self._tagged.append(tagged, step)
+        releases = self._releases.read(in_force)
+        with cached(orders):
+            tagged = lookup_join(orders, releases, "customer_id", "inner", ["released_at"])
+            self._tagged.append(tagged, step)
 
     def result(self) -> DataFrame:
         return self._tagged.read()

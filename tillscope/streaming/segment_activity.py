@@ -65,7 +65,7 @@ class LatestOrders(MergeJob):
 
     def _tagged(self, messages: DataFrame) -> DataFrame:
         kept = ["message_id", "arrived_at", "customer_id", "total_price"]
-        return tag_events(decode_orders(messages).select(*kept), self._segments, "message_id")
+        return tag_events(decode_orders(messages).select(*kept), self._segments)
 
 
 class SegmentRevenue(MergeJob):
@@ -99,7 +99,7 @@ class SegmentRevenue(MergeJob):
         grace = F.make_dt_interval(mins=F.lit(self._grace_minutes))
         is_late = F.col("arrived_at") - F.col("ordered_at") > grace
         with cached(batch):
-            tagged = tag_events(batch, self._segments, "message_id")
+            tagged = tag_events(batch, self._segments)
             self._late.append(tagged.where(is_late).drop("ticks"), step)
             hour_start = F.window("ordered_at", "1 hour")["start"].alias("hour_start")
             additions = tagged.groupBy(hour_start, "segment_id").agg(

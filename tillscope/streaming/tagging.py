@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.labels import or_unclassified, segment_name
-from tillscope.operators.joins import fits_broadcast, lookup_join, traffic_sample
+from tillscope.operators.joins import lookup_join
 from tillscope.operators.lookups import as_answers, parse_requests
 from tillscope.operators.orders import decode_messages, decode_orders, is_dated, is_purchase
 from tillscope.schemas import ORDER_COLUMNS, ORDER_SCHEMA
@@ -39,10 +39,7 @@ class _SegmentTableJob(AppendJob):
     ) -> DataFrame:
         """The stream as `read` gives it, with the `segment_id` of each row's customer."""
         segments = self.spark.table(self._segments_table).select("customer_id", "segment_id")
-        sample = None
-        if self._earlier_input is not None and not fits_broadcast(segments):
-            sample = read(traffic_sample(self._earlier_input))
-        return lookup_join(read(stream), segments, ["customer_id"], how, self._row_id, sample)
+        return lookup_join(read(stream), segments, "customer_id", how)
 
     def skip_backlog(self, stream: DataFrame) -> None:
         """On the very first start, record the log's present end as the position to go on from.
