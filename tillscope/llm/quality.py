@@ -1,7 +1,7 @@
 """A quality classifier that asks which of two zstandard dictionaries compresses a text better."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,32 +19,48 @@ from tillscope.support.workspace import Scratch
 _PIECE_BYTES = 1024
 _LEVEL = 3
 _TRAINING_BYTES_PER_DICTIONARY_BYTE = 40
+_CALIBRATION_STEPS = 2000
 
 
 class CompressionClassifier(NamedTuple):
-    """A dictionary for bad text, one for good text, and the calibration of their difference."""
+    """A dictionary for bad text, one for good text, and the calibration of their difference.
+
+    A text that only repeats itself shrinks to nothing under both dictionaries, so its difference
+    is near zero like that of a borderline text. The calibration therefore reads the difference
+    together with the compressed size.
+    """
 
     bad_dictionary: bytes
     good_dictionary: bytes
-    slope: float = 1.0
+    difference_weight: float = 1.0
+    size_weight: float = 0.0
     intercept: float = 0.0
 
-    def margin(self, text: Column | str) -> Column:
-        """The bytes that the good dictionary saves over the bad one, per byte of the text."""
+    def sizes(self, text: Column | str) -> Column:
+        """Per byte of text: the `difference` that the good dictionary saves, and its `size`."""
+        return self._per_text(text, "struct<difference: double, size: double>", _as_struct)
+
+    def score(self, text: Column | str) -> Column:
+        """The probability that the whole text is good. A null or empty text scores 0."""
+        *weights, intercept = self[2:]
+
+        def calibrated(sizes: np.ndarray) -> pa.Array:
+            return pa.array(sigmoid(sizes @ weights + intercept) * (sizes[:, 1] > 0))
+
+        return self._per_text(text, "double", calibrated)
+
+    def _per_text(
+        self, text: Column | str, data_type: str, finish: Callable[[np.ndarray], pa.Array]
+    ) -> Column:
         dictionaries = self.bad_dictionary, self.good_dictionary
 
-        @F.arrow_udf("double")
-        def compression_margin(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        @F.arrow_udf(data_type)
+        def compress_twice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bad, good = map(_compressor, dictionaries)
             for texts in batches:
-                yield pa.array([_margin(text.as_py(), bad, good) for text in texts], pa.float64())
-
-        return compression_margin(whole_text(text).cast("binary"))
+                yield finish(np.reshape([_sizes(text.as_py(), bad, good) for text in texts], (-1, 2)))
 
-    def score(self, text: Column | str) -> Column:
-        """The probability that the whole text is good. A null or empty text scores 0."""
-        logit = self.slope * self.margin(text) + self.intercept
-        return F.when(F.octet_length(text) > 0, 1 / (1 + F.exp(-logit))).otherwise(0.0)
+        return compress_twice(whole_text(text).cast("binary"))
 
 
 def fit_quality_classifier(
@@ -61,27 +77,26 @@ def fit_quality_classifier(
         sample = labelled_sample(docs, labels, per_class, scratch)
         calibrates = F.col("draw") % 2 == 0
         model = CompressionClassifier(*_dictionaries(sample.where(~calibrates), dictionary_bytes))
-        margins = sample.where(calibrates).select(model.margin("text"), "label", "weight").collect()
-    slope, intercept = calibrate(*np.array(sorted(margins), float).reshape(-1, 3).T)
-    return model._replace(slope=slope, intercept=intercept)
+        examples = sample.where(calibrates).withColumn("sizes", model.sizes("text"))
+        examples = examples.select("sizes.*", "label", "weight").collect()
+    *sizes, labels, weights = np.array(sorted(examples), float).reshape(-1, 4).T
+    return CompressionClassifier(*model[:2], *calibrate(np.array(sizes), labels, weights))
 
 
-def calibrate(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Platt scaling: the slope and intercept of a logistic curve from margin to label."""
+def calibrate(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list[float]:
+    """Platt scaling: a slope for each row of `inputs` and an intercept, for a logistic curve."""
     good, bad = weights @ labels, weights @ (1 - labels)
-    base_logit = math.log((good + 1) / (bad + 1))
-    if not good or not bad or not np.ptp(margins):
-        return 0.0, base_logit
-    # Softened labels keep the slope finite where the margins part the classes without error.
+    line = np.append(np.zeros(len(inputs)), math.log((good + 1) / (bad + 1)))
+    if not good or not bad:
+        return line.tolist()
+    # Softened labels keep the slopes finite where the inputs part the classes without error.
     targets = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
-    inputs = np.array([(margins - margins.mean()) / margins.std(), np.ones_like(margins)])
+    inputs = np.vstack([inputs, np.ones(len(labels))])
     # Steps by the loss's largest curvature, which cannot overshoot as Newton's can.
-    step = np.linalg.inv(0.25 * (inputs * weights) @ inputs.T)
-    line = np.array([0.0, base_logit])
-    for _ in range(2000):
+    step = np.linalg.pinv(0.25 * (inputs * weights) @ inputs.T, rtol=1e-10)
+    for _ in range(_CALIBRATION_STEPS):
         line -= step @ (inputs @ (weights * (sigmoid(line @ inputs) - targets)))
-    slope = line[0] / margins.std()
-    return float(slope), float(line[1] - slope * margins.mean())
+    return line.tolist()
 
 
 def _dictionaries(sample: DataFrame, dictionary_bytes: int) -> list[bytes]:
@@ -126,6 +141,11 @@ def _pieces(text: bytes) -> list[bytes]:
     return [text[start:end] for start, end in pairwise([*cuts, len(text)])]
 
 
-def _margin(text: bytes, bad: zstandard.ZstdCompressor, good: zstandard.ZstdCompressor) -> float:
-    saved = sum(len(bad.compress(piece)) - len(good.compress(piece)) for piece in _pieces(text))
-    return saved / max(1, len(text))
+def _sizes(text: bytes, *compressors: zstandard.ZstdCompressor) -> tuple[float, float]:
+    pieces, length = _pieces(text), max(1, len(text))
+    bad, good = (sum(map(len, map(each.compress, pieces))) / length for each in compressors)
+    return bad - good, good
+
+
+def _as_struct(sizes: np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays(list(sizes.T), ["difference", "size"])

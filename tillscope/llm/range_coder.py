@@ -16,7 +16,6 @@ A block's bytes, little-endian:
 
 import struct
 import zlib
-from itertools import cycle, pairwise
 
 import numpy as np
 
@@ -36,16 +35,14 @@ _PROBABILITY_BITS = _SLOT_BITS + _WEIGHT_BITS
 _WORD_BITS = 32
 _WORD_MASK = (1 << _WORD_BITS) - 1
 
-# A context's cell holds the trust in its guess, above the guessed id.
+# A context's cell holds, from the top: when it was written, the trust in its guess, and the guess.
 _GUESS_BITS = 19
 _TRUST_BITS = 4
 _MOST_TRUST = (1 << _TRUST_BITS) - 1
 _TRUST_PER_HIT = 4
-_ORDER_2_CELLS = 1 << 16
+_ORDER_2_CELLS = 1 << 18
 _SITUATIONS = 2 << (2 * _TRUST_BITS)
 _REFRESH_AFTER_STEPS = frozenset((1, 4, 16, 48, 128, 288))
-# The lanes take turns at teaching the model. More would cost time and add next to nothing.
-_LANES_TEACHING = 1024
 
 
 class CorruptBlockError(ValueError):
@@ -61,11 +58,9 @@ class _Mixture:
 
     def __init__(self, lanes: int, id_limit: int):
         self._id_limit = id_limit
-        self._cells = np.zeros(id_limit + _ORDER_2_CELLS, np.int32)
+        self._cells = np.zeros(id_limit + _ORDER_2_CELLS, np.int64)
         self._contexts = np.repeat([[0], [id_limit]], lanes, axis=1)
-        turns = -(-lanes // _LANES_TEACHING)
-        borders = [lanes * turn // turns for turn in range(turns + 1)]
-        self._turns = cycle(slice(*turn) for turn in pairwise(borders))
+        self._stamps = np.arange(lanes, dtype=np.int64) << (_TRUST_BITS + _GUESS_BITS)
         self._id_counts = np.zeros(id_limit, np.int64)
         # Per situation, how often no guess was right, that of order 1, that of order 2, or both.
         self._outcomes = np.tile([4, 0, 0, 0], _SITUATIONS)
@@ -88,9 +83,9 @@ class _Mixture:
 
     def _predict(self) -> None:
         """Look up each lane's guesses. Their weights go by their trust and whether they agree."""
-        cells = _gather(self._cells, self._contexts)
+        cells = _gather(self._cells, self._contexts).astype(np.int32)
         self._guesses = cells & ((1 << _GUESS_BITS) - 1)
-        self._trust = cells >> _GUESS_BITS
+        self._trust = cells >> _GUESS_BITS & _MOST_TRUST
         agree = self._guesses[0] == self._guesses[1]
         self._situation = ((self._trust[0] << _TRUST_BITS | self._trust[1]) * 2 + agree).astype(int)
         self._extra = _gather(self._guess_weights, self._situation)
@@ -120,7 +115,7 @@ class _Mixture:
 
     def advance(self, ids: np.ndarray) -> None:
         """Take in each lane's actual id, and predict the next."""
-        self._learn(ids, next(self._turns))
+        self._learn(ids)
         pair = (self._contexts[0] * 0x9E3779B1 >> 11) + ids
         self._contexts[1] = self._id_limit + (pair & (_ORDER_2_CELLS - 1))
         self._contexts[0] = ids
@@ -129,16 +124,17 @@ class _Mixture:
             self._refresh()
         self._predict()
 
-    def _learn(self, ids: np.ndarray, lanes: slice) -> None:
+    def _learn(self, ids: np.ndarray) -> None:
         """A right guess gains trust and a wrong one loses some, until the actual id replaces it."""
-        ids, guesses = ids[lanes], self._guesses[:, lanes]
-        right = guesses == ids
+        right = self._guesses == ids
         np.add.at(self._id_counts, ids, 1)
-        np.add.at(self._outcomes, (self._situation[lanes] * 2 + right[1]) * 2 + right[0], 1)
-        trust = self._trust[:, lanes] + right * np.int32(_TRUST_PER_HIT + 1) - 1
-        cells = np.where(trust < 0, ids, np.minimum(trust, _MOST_TRUST) << _GUESS_BITS | guesses)
-        # Unlike an assignment, `put` writes in a fixed order: the last lane in a context counts.
-        self._cells.put(self._contexts[:, lanes], cells, mode="clip")
+        np.add.at(self._outcomes, (self._situation * 2 + right[1]) * 2 + right[0], 1)
+        trust = self._trust + right * np.int32(_TRUST_PER_HIT + 1) - 1
+        kept = np.minimum(trust, _MOST_TRUST) << _GUESS_BITS | self._guesses
+        cells = kept + (trust < 0) * (ids - kept)
+        # Rising stamps decide between lanes that write one cell, whatever order numpy takes.
+        self._stamps += len(ids) << (_TRUST_BITS + _GUESS_BITS)
+        np.maximum.at(self._cells, self._contexts.ravel(), (cells | self._stamps).ravel())
 
 
 def _gather(table: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -33,7 +33,7 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 class FtrlSettings(NamedTuple):
     """A coordinate learns at the rate `alpha / (beta + root of its squared gradients so far)`."""
 
-    alpha: float = 2.0
+    alpha: float = 3.0
     beta: float = 1.0
     l1: float = 1.0
     l2: float = 0.01
@@ -106,7 +106,7 @@ def fit_toxicity_classifier(
     labels: DataFrame,
     per_class: int = 20_000,
     max_features: int = 1 << 19,
-    min_evidence: float = 18.0,
+    min_evidence: float = 15.0,
     settings: FtrlSettings = FtrlSettings(),
 ) -> ToxicityClassifier:
     """Learn from `docs` (`doc_id`, `text`) and `labels` (`doc_id`, `label`: 1 toxic, 0 not).
