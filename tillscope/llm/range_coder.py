@@ -42,7 +42,7 @@ _MOST_TRUST = (1 << _TRUST_BITS) - 1
 _TRUST_PER_HIT = 4
 _ORDER_2_CELLS = 1 << 18
 _SITUATIONS = 2 << (2 * _TRUST_BITS)
-_REFRESH_AFTER_STEPS = frozenset((1, 4, 16, 48, 128, 288))
+_SLOTS_SHARED_AFTER_STEPS = frozenset((1, 4, 16, 48, 128, 288))
 
 
 class CorruptBlockError(ValueError):
@@ -65,21 +65,23 @@ class _Mixture:
         # Per situation, how often no guess was right, that of order 1, that of order 2, or both.
         self._outcomes = np.tile([4, 0, 0, 0], _SITUATIONS)
         self._steps = 0
-        self._refresh()
+        self._share_slots()
         self._predict()
 
-    def _refresh(self) -> None:
-        """Turn the counts so far into order-0 shares and mixing weights."""
+    def _share_slots(self) -> None:
+        """Turn the counts so far into order-0 shares, of which every id has at least one."""
         counts = self._id_counts * 32 + 1
         shares = 1 + counts * ((1 << _SLOT_BITS) - self._id_limit) // counts.sum()
         shares[counts.argmax()] += (1 << _SLOT_BITS) - shares.sum()
         self._below = np.append(0, np.cumsum(shares)).astype(np.int32)
         self._slot_owners = None
 
+    def _guess_weights(self) -> np.ndarray:
+        """By order and situation, the part of the scale that a guess has earned by being right."""
         missed, first, second, both = self._outcomes.reshape(-1, 4).T
         right = np.array([first, second + both])
         weights = right * ((1 << _WEIGHT_BITS) - 1) // (missed + first + second + both)
-        self._guess_weights = (weights << _SLOT_BITS).astype(np.int32)
+        return (weights << _SLOT_BITS).astype(np.int32)
 
     def _predict(self) -> None:
         """Look up each lane's guesses. Their weights go by their trust and whether they agree."""
@@ -88,7 +90,7 @@ class _Mixture:
         self._trust = cells >> _GUESS_BITS & _MOST_TRUST
         agree = self._guesses[0] == self._guesses[1]
         self._situation = ((self._trust[0] << _TRUST_BITS | self._trust[1]) * 2 + agree).astype(int)
-        self._extra = _gather(self._guess_weights, self._situation)
+        self._extra = _gather(self._guess_weights(), self._situation)
         self._base = (1 << _WEIGHT_BITS) - ((self._extra[0] + self._extra[1]) >> _SLOT_BITS)
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,8 +122,8 @@ class _Mixture:
         self._contexts[1] = self._id_limit + (pair & (_ORDER_2_CELLS - 1))
         self._contexts[0] = ids
         self._steps += 1
-        if self._steps in _REFRESH_AFTER_STEPS:
-            self._refresh()
+        if self._steps in _SLOTS_SHARED_AFTER_STEPS:
+            self._share_slots()
         self._predict()
 
     def _learn(self, ids: np.ndarray) -> None:
