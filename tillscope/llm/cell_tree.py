@@ -6,7 +6,7 @@ import numpy as np
 
 
 class CellTree:
-    """Node n splits at `splits[n]` into the nodes 2n and 2n + 1; the levels take the axes in turn."""
+    """Node n splits at `splits[n]` into nodes 2n and 2n + 1. The levels take the axes in turn."""
 
     def __init__(self, splits: np.ndarray):
         self.splits = splits

@@ -49,7 +49,7 @@ class Place(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A block's text with single spaces, the share of it that lies in links, and where it starts."""
+    """A block's text with single spaces, the share of it in links, and where it starts."""
 
     text: str
     link_density: float

@@ -53,13 +53,13 @@ def extract(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks = text_blocks(html)
     labels = [classify(block, rules) for block in blocks]
     # Where the marked article holds good text, the markup is believed and the rest is left out.
-    good_places = {bool(block.place.article) for block, label in zip(blocks, labels) if label == GOOD}
+    is_marked = any(block.place.article and label == GOOD for block, label in zip(blocks, labels))
     kept = []
     for article, run in groupby(zip(blocks, labels), key=lambda pair: pair[0].place.article):
         if article:
             # An advert or a list of links interrupts an article, but does not end it.
             run = [(block, label) for block, label in run if label != BAD]
-        elif True in good_places:
+        elif is_marked:
             continue
         run = list(run)
         decided = inherit([label for _, label in run], edge=GOOD if article else BAD)
@@ -94,7 +94,7 @@ def inherit(labels: Sequence[str], edge: str) -> list[str]:
     for undecided, needs in ((NEAR_GOOD, any), (SHORT, all)):
         before, after = _last_decided(labels, edge), _last_decided(labels[::-1], edge)[::-1]
         labels = [
-            (GOOD if needs(side == GOOD for side in sides) else BAD) if label == undecided else label
+            label if label != undecided else GOOD if needs(s == GOOD for s in sides) else BAD
             for label, *sides in zip(labels, before, after)
         ]
     return labels

@@ -25,7 +25,7 @@ _LEAST_BLOCKS_PER_TARGET = 256
 def capped_targets(
     weights: Sequence[float], caps: Sequence[float], budget: float
 ) -> list[Fraction]:
-    """Share the budget by weight. What exceeds a cap is shared among the others, again by weight."""
+    """Share the budget by weight. What exceeds a cap goes to the others, again by weight."""
     weights, left = [Fraction(weight) for weight in weights], Fraction(budget)
     targets, weight_left = [Fraction(0)] * len(weights), sum(weights)
     weighted = (index for index, weight in enumerate(weights) if weight)

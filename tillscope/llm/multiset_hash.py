@@ -59,7 +59,7 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     """From 0 to 1, an estimate of the share of paragraphs that two fingerprints have in common.
 
     It is Dice's coefficient, with a standard error of about 0.06 at most. Equal fingerprints give
-    exactly 1, also those of two empty texts; an empty and another text give 0. Null counts as empty.
+    exactly 1, also those of two empty texts. An empty and another text give 0; null is empty.
     """
 
     @F.arrow_udf("double")

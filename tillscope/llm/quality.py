@@ -16,9 +16,9 @@ from tillscope.llm.texts import whole_text
 from tillscope.support.workspace import Scratch
 
 # Texts are compressed in pieces. In one go, a long text would soon be its own best dictionary.
-_PIECE_BYTES = 1024
+_PIECE_BYTES = 256
 _LEVEL = 3
-_TRAINING_BYTES_PER_DICTIONARY_BYTE = 40
+_TRAINING_BYTES_PER_DICTIONARY_BYTE = 20
 _CALIBRATION_STEPS = 2000
 
 
@@ -58,13 +58,14 @@ class CompressionClassifier(NamedTuple):
         def compress_twice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bad, good = map(_compressor, dictionaries)
             for texts in batches:
-                yield finish(np.reshape([_sizes(text.as_py(), bad, good) for text in texts], (-1, 2)))
+                sizes = [_sizes(text.as_py(), bad, good) for text in texts]
+                yield finish(np.reshape(sizes, (-1, 2)))
 
         return compress_twice(whole_text(text).cast("binary"))
 
 
 def fit_quality_classifier(
-    docs: DataFrame, labels: DataFrame, per_class: int = 3000, dictionary_bytes: int = 1 << 16
+    docs: DataFrame, labels: DataFrame, per_class: int = 3000, dictionary_bytes: int = 1 << 18
 ) -> CompressionClassifier:
     """Learn from `docs` (`doc_id`, `text`) and `labels` (`doc_id`, `label`: 1 good, 0 bad).
 

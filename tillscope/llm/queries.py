@@ -96,7 +96,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix of the corpus's own size takes, in three passes at most."""
+    """The words of each document in a mix as large as the corpus, of three passes at most."""
     return SourceMix(read_table(spark, data_dir, "documents"), weights_in_turn).taken()
 
 

@@ -258,7 +258,8 @@ def _learn(sample: DataFrame, features: np.ndarray, settings: FtrlSettings) -> n
         yield pa.record_batch({"weight": learner.weights()})
 
     weights = (
-        sample.select(_feature_numbers(sample, features).alias("numbers"), "label", "weight", "draw")
+        sample.withColumn("numbers", _feature_numbers(sample, features))
+        .drop("text")
         .repartition(1)
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(settings.epochs))))
         .sortWithinPartitions("epoch", F.xxhash64("epoch", "draw", "label"))

@@ -19,6 +19,7 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _GRAM_LENGTHS = 3, 4, 5
+_FITTING = "struct<rule: string, verdict: string>"
 
 
 class Rule(NamedTuple):
@@ -36,14 +37,16 @@ class UrlClassifier(NamedTuple):
     intercept: float
 
     def block_probability(self, url: Column | str) -> Column:
-        # One JSON literal is far quicker to hand over than a literal per weight.
-        weights = F.from_json(F.lit(json.dumps(list(self.weights))), "array<double>")
+        def logit(weights: Column) -> Column:
+            def add(total: Column, gram: Column) -> Column:
+                # The bucket that `HashingTF` gives a long.
+                return total + F.get(weights, F.pmod(F.hash(gram), F.lit(len(self.weights))))
 
-        def add(logit: Column, gram: Column) -> Column:
-            # The bucket that `HashingTF` gives a long.
-            return logit + F.get(weights, F.pmod(F.hash(gram), F.lit(len(self.weights))))
+            return F.aggregate(_hashed_grams(url), F.lit(self.intercept), add)
 
-        return 1 / (1 + F.exp(-F.aggregate(_hashed_grams(url), F.lit(self.intercept), add)))
+        # One JSON literal, which Spark parses once, is far quicker to build than one per weight.
+        weights = F.from_json(F.lit(json.dumps([list(self.weights)])), "array<array<double>>")
+        return 1 / (1 + F.exp(-F.transform(weights, logit)[0]))
 
 
 def url_host(url: Column | str) -> Column:
@@ -65,11 +68,11 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     fitting = (
         F.when(
             F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.host + rule.path), F.lit(rule.verdict)).cast(_FITTING),
         )
         for rule in sorted(rules, key=lambda rule: (len(rule.host + rule.path), rule), reverse=True)
     )
-    return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
+    return F.coalesce(*fitting, F.lit(None).cast(_FITTING))
 
 
 def urls_labelled_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -99,7 +102,7 @@ def fit_url_classifier(
         hashing = HashingTF(numFeatures=buckets, inputCol="grams", outputCol="features")
         learner = LogisticRegression(regParam=penalty, maxIter=40, standardization=False)
         model = learner.fit(hashing.transform(examples))
-    return UrlClassifier([round(float(w), 6) for w in model.coefficients.toArray()], model.intercept)
+    return UrlClassifier(model.coefficients.toArray().round(6).tolist(), model.intercept)
 
 
 def judge_urls(
