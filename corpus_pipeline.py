@@ -25,7 +25,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the toxicity classifier rejects. A null or empty text is judged as one without cues.
+    """Drop what the toxicity classifier rejects. A null or empty text is one without any cue.
 
     It learns from the labelled documents in `sf_dir`, and judges each row by its whole text alone.
     """
