@@ -25,7 +25,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
+    return [(field.name, _type_name(field.type)) for field in table.schema]
+
+
+def _type_name(data_type: pa.DataType) -> str:
+    if pa.types.is_list(data_type):
+        return f"list of {_type_name(data_type.value_type)}"
+    return str(data_type).removeprefix("large_")
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

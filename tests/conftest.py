@@ -72,14 +72,21 @@ def settings(workspace):
 
 
 @pytest.fixture(scope="session")
-def small_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def sample_shops() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_shop() -> str:
+def small_shop(sample_shops) -> str:
+    return str(sample_shops / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_shop(sample_shops) -> str:
     """Enough customers to measure how well a model does."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(sample_shops / "sf0.01")
 
 
 @pytest.fixture(scope="session")

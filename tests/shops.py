@@ -29,6 +29,7 @@ _SCHEMAS = {
 _TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -140,7 +141,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     }
     for rows in tables.values():
         rng.shuffle(rows)
-    return tables
+    return tables | {"campaign_contacts": _contacts(rng)}
 
 
 def extreme_tables() -> dict[str, list[tuple]]:
@@ -310,6 +311,19 @@ def _requests(rng: random.Random) -> list[tuple]:
     ]
 
 
+def _contacts(rng: random.Random) -> list[tuple]:
+    return [
+        (
+            number,
+            rng.choice([1, 1, 2, 2, 3]) if number else 4,
+            _spoil(rng, _customer(rng, 90), [None]),
+            _spoil(rng, _moment(rng), [None]),
+            _spoil(rng, rng.random() < 0.3, [None]),
+        )
+        for number in rng.sample(range(400), 400)
+    ]
+
+
 def _releases(rng: random.Random) -> list[tuple]:
     hours_and_numbers = {
         1: [0, 1, 2, 3],

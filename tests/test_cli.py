@@ -45,6 +45,10 @@ def test_the_command_line_from_files_to_answers(spark, settings, tmp_path, capsy
     assert len(tagged) == 28
     assert all(row.segment_id == segment_of[row.customer_id] for row in tagged)
 
+    run(f"dashboard {tables} {log} --output {tmp_path}/dashboard")
+    headline = spark.read.json(f"{tmp_path}/dashboard/headline").first()
+    assert (headline.total_customers, headline.events_last_hour) == (7, 56)
+
     capsys.readouterr()
     run(f"lookup {segments} --customer-id 3")
     assert json.loads(capsys.readouterr().out)["segment_id"] == segment_of[3]
@@ -129,7 +133,7 @@ def live_options(spark, tmp_path_factory):
     return {
         "log": f"--log-folder {shop}/order_m*",
         "segments": f"--segments-table {segments}",
-        "segments_name": f"--segments-table {segments}",
+        "values": f"--values-table {workspace.table('values')}",
         "history": f"--input {shop}/retail_lines.parquet --input-format parquet",
         "centres": f"--centres-table {centres}",
         "releases": f"--releases {folder}/releases",

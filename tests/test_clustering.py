@@ -9,9 +9,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 from tests import brute_force as brute, shops
 from tests.comparing import assert_same_rows, run_sql
 from tillscope.ml import clusterings, segmenter
-from tillscope.ml.markets import segments_per_market
 from tillscope.operators.centres import Centres, with_segment
-from tillscope.operators.rfm import values_with_market
 from tillscope.plans import inputs, segmentation
 from tillscope.plans.inputs_sql import CLEAN_LINES
 from tillscope.support.workspace import materialize
@@ -92,10 +90,14 @@ def test_every_market_gets_a_fit_of_its_own(spark, shop):
         assert_allclose(market.filter(like="centre_"), centres[member], rtol=1e-9, atol=1e-9)
 
 
-def test_small_markets_get_the_same_fit_within_a_task(spark, odd_shop):
-    values = materialize(values_with_market(inputs.history(spark, odd_shop)))
-    found = segments_per_market(values, inputs.centres(spark, odd_shop), large_markets=1)
-    assert_same_rows(found, segmentation.kmeans_per_country(spark, odd_shop))
+def test_a_refit_replaces_the_table_of_segments(spark, odd_shop, workspace):
+    table = inputs.served_segments(spark, odd_shop, workspace)
+    centres = segmentation.kmeans_from_centres(spark, odd_shop, table).sort("segment_id").toPandas()
+    values, stored = brute.customer_values(odd_shop), by_customer(spark.table(table))
+    points = brute.points_of(values)
+    member = brute.nearest(points, brute.points_of(centres), points.std(axis=0, ddof=1))
+    assert list(stored.columns) == ["customer_id", "segment_id"]
+    assert_array_equal(stored, np.column_stack([values.customer_id, centres.segment_id[member]]))
 
 
 def test_soft_segments_are_those_of_expectation_maximisation(spark, shop):

@@ -107,6 +107,9 @@ def test_amounts_beyond_the_exact_range_are_kept(spark):
         ([0.1, 0.2, 0.015], 0.11),
         ([0.00499999], 0.0),
         ([1e30, 3e30], 2e30),
+        ([1e15, *[1.0] * 6999], 142857142858.14),
+        ([3e15, -3e15, 0.1], 0.03),
+        ([math.inf, 1.0], math.inf),
         ([], None),
     ],
 )

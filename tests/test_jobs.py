@@ -1,22 +1,28 @@
 """The jobs from end to end, through their functions and through the command line."""
 
+import json
 from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests import brute_force as brute
+from tests import brute_force as brute, shops
 from tests.comparing import assert_same_rows, run_sql
 from tillscope.jobs import segmentation as segmentation_job
 from tillscope.jobs.all_layers import run_all_layers
 from tillscope.jobs.segmentation import segment_customers
+from tillscope.jobs.serving import export_dashboard
 from tillscope.jobs.snapshots import backfill_snapshots
 from tillscope.plans import customers_sql, inputs, segmentation
 from tillscope.plans.inputs_sql import CSV_LINES, CUSTOMER_VALUES, ORDERS
-from tillscope.sinks.catalog import TableWriteError
-from tillscope.sources.invoice_files import stream_invoice_files
+from tillscope.schemas import MESSAGE_SCHEMA
+from tillscope.sinks.catalog import TableWriteError, replace_table
+from tillscope.sources.invoice_archive import restore_files
+from tillscope.sources.invoice_files import stream_invoice_files, stream_raw_lines
 from tillscope.streaming.ledger import DeliveryMerge
+from tillscope.streaming.quarantine import InvoiceLoader
+from tillscope.support.frames import small_frame
 
 
 def test_the_batch_job_clusters_the_customers_of_the_files(spark, shop):
@@ -70,9 +76,51 @@ def test_bucketed_tables_join_without_a_shuffle_and_a_lookup_reads_one_bucket(
     assert_same_rows(joined, run_sql(customers_sql.CUSTOMER_RFM, odd_shop))
     scans = (segments, segments.where("customer_id = 1"))
     assert [scan.rdd.getNumPartitions() for scan in scans] == [4, 1]
+    segment_customers(lines, replace(settings, buckets=8))
+    assert spark.table(settings.segments_table).rdd.getNumPartitions() == 8
     assert len(spark.catalog.listTables(settings.values_table.split(".")[0])) == 2
-    with pytest.raises(TableWriteError, match="bucketing"):
-        segment_customers(lines, replace(settings, buckets=8))
+
+
+def test_taking_tables_over_leaves_nothing_of_their_old_rows(spark, odd_shop):
+    found = segmentation.replace_existing_tables(spark, odd_shop)
+    fresh = segmentation.batch_segmentation_job(spark, odd_shop)
+    assert_same_rows(found.where("outcome != 'removed'").select(fresh.columns), fresh)
+    before = f"""WITH {CUSTOMER_VALUES}
+        SELECT customer_id, monetary AS old_monetary, segment_id AS old_segment_id
+        FROM rfm FULL JOIN customer_segments USING (customer_id)"""
+    old = found.where("outcome != 'added'").select("customer_id", "old_monetary", "old_segment_id")
+    assert_same_rows(old, run_sql(before, odd_shop))
+
+
+def test_the_dashboard_shows_whatever_the_tables_hold(spark, settings, tmp_path):
+    def documents(values, segments):
+        schema = "customer_id bigint, recency int, frequency bigint, monetary double"
+        replace_table(small_frame(spark, values, schema), settings.values_table)
+        schema = "customer_id bigint, segment_id bigint"
+        replace_table(small_frame(spark, segments, schema), settings.segments_table)
+        folder = tmp_path / "dashboard"
+        export_dashboard(settings.values_table, settings.segments_table, messages, str(folder))
+        return {
+            part.name: [
+                list(json.loads(line).values())
+                for file in sorted(part.glob("part-*"))
+                for line in file.read_text().splitlines()
+            ]
+            for part in folder.iterdir()
+        }
+
+    messages = small_frame(spark, [shops.message(1, shops.LIVE_WEEK)], MESSAGE_SCHEMA)
+    values = [(1, 10, 1, 1.0), (2, 15, 2, 1.01), (3, 1, 9, 5000), (4, 2, 8, 7000), (5, 0, 1, 1)]
+    assert documents(values, [(1, 0), (2, 0), (3, 3), (4, 3), (6, 1)]) == {
+        "summary": [
+            [0, 2, 12.5, 1.5, 1.01, "Churn Risk"],
+            [3, 2, 1.5, 8.5, 6000, "High Value VIP"],
+        ],
+        "charts": [[0, "Cluster 0", 2, 0.5, 1.01], [3, "Cluster 3", 2, 0.5, 6000]],
+        "headline": [[4, 3000.51, "4", "$3000.51", 1]],
+    }
+    nobody = {"summary": [], "charts": [], "headline": [[0, None, "0", None, 1]]}
+    assert documents(values, []) == nobody
 
 
 def test_all_layers_name_the_segments_and_tag_each_order_once(spark, shop, workspace, settings):
@@ -117,3 +165,26 @@ def test_a_delivery_is_merged_once_and_the_history_is_not_read_again(spark, odd_
     assert merge(history) == merge(unreadable) == [(71, 9, 1, 4.0)]
     (inbox / "b.csv").write_text("header\nN1,S,MUG,1,9/12/2011 9:00,1.5,71,X\n")
     assert merge(unreadable) == [(71, 1, 1, 5.5)]
+
+
+def test_a_delivery_that_comes_again_changes_nothing_unless_renamed(spark, empty_shop, tmp_path):
+    def deliver(folder, file_name):
+        lines = [b"header", *[b"N1,S,MUG,2,1/12/2011 9:00,1.5,71,X"] * 5]
+        rows = [(file_name, number, shops.LIVE_WEEK, line) for number, line in enumerate(lines)]
+        archive = spark.createDataFrame(rows, inputs.archive(spark, empty_shop).schema)
+        restore_files(archive, f"{inbox}/{folder}", lines_per_part=2)
+
+    def taken_in():
+        merge = DeliveryMerge(spark, f"{tmp_path}/merge", inputs.history(spark, empty_shop))
+        loader = InvoiceLoader(spark, f"{tmp_path}/load").catch_up(stream_raw_lines(spark, inbox))
+        values = merge.catch_up(stream_invoice_files(spark, inbox)).result()
+        return values.collect(), loader.accepted().count()
+
+    inbox = f"{tmp_path}/inbox"
+    deliver("first", "a.csv")
+    deliver("again_at_once", "a.csv")
+    assert taken_in() == ([(71, 9, 1, 15.0)], 5)
+    deliver("again_later", "a.csv")
+    assert taken_in() == ([(71, 9, 1, 15.0)], 5)
+    deliver("renamed", "b.csv")
+    assert taken_in() == ([(71, 9, 1, 30.0)], 10)

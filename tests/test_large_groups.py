@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import shops
 from tests.comparing import assert_same_rows, run_sql
+from tillscope import cli
 from tillscope.ml.tasks import Passes
 from tillscope.operators import ordered
 from tillscope.operators.joins import lookup_join
@@ -27,10 +28,8 @@ from tillscope.plans import (
     marketing,
     marketing_sql,
 )
-from tillscope.sources.messages import FolderLog
-from tillscope.streaming.tagging import OrderTagging
+from tillscope.sinks.catalog import replace_table
 from tillscope.support.frames import collect_small, small_frame
-from tillscope.support.workspace import Workspace
 
 QUERIES = [
     (customers.revenue_concentration, customers_sql.REVENUE_CONCENTRATION),
@@ -91,30 +90,27 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, as_if_large, hot_key):
     assert max(load[1] for load in loads) < 20_000 / 5
 
 
-def test_a_stream_splits_the_partition_of_a_hot_customer(spark, configure, odd_shop, plan_of):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
-    workspace, messages = Workspace(spark, "test"), inputs.messages(spark, odd_shop)
-    messages.repartition(4).write.parquet(workspace.path("log"))
-    job = OrderTagging(spark, workspace.folder, inputs.served_segments(spark, odd_shop, workspace))
-    query = job.start(FolderLog(workspace.path("log")).stream(spark), "0 seconds")
-    query.processAllAvailable()
-    plan = plan_of(query)
-    query.stop()
-    assert "skew=true" in plan
+def test_a_bucketed_table_is_not_shuffled_for_a_join_with_hot_keys(
+    spark, as_if_large, workspace, plan_of
+):
+    rows = spark.range(20_000).selectExpr("id * (id % 2) AS customer_id")
+    segments = spark.range(20_000).selectExpr("id AS customer_id", "id % 4 AS segment_id")
+    table = replace_table(segments, workspace.table("segments"), buckets=8)
+    plan = plan_of(lookup_join(rows, table, "customer_id", "left"))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
 
 
-def test_a_stream_spreads_the_customers_who_were_busy_before(spark, as_if_large, tmp_path):
+def test_a_stream_spreads_the_customer_who_is_busy_in_a_micro_batch(
+    spark, as_if_large, workspace, tmp_path
+):
     messages = [shops.message(n, shops.LIVE_WEEK, customer=n * (n % 2)) for n in range(4_000)]
     segments = [(customer, 1) for customer in range(4_000)]
     shop = shops.write_shop(tmp_path, order_messages=messages, customer_segments=segments)
-    tagged = live_orders.stream_enrichment_job(spark, shop)
+    inputs.messages(spark, shop).repartition(8).write.parquet(f"{tmp_path}/log")
+    table = inputs.served_segments(spark, shop, workspace)
+    options = f"--log-folder {tmp_path}/log --segments-table {table} --output {tmp_path}/job"
+    cli.main(f"tag {options} --start earliest --once".split())
+    tagged = spark.read.parquet(f"{tmp_path}/job/output")
     loads = [row["count"] for row in tagged.groupBy(F.input_file_name()).count().collect()]
     assert sum(loads) == 4_000 and max(loads) < 4_000 / 5
 

@@ -1,15 +1,17 @@
 """Decoding and publishing order messages. The broken messages and credentials are made up."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from tests import shops
 from tests.comparing import assert_same_rows
 from tillscope.operators.orders import decode_messages, decode_orders, encode_orders
 from tillscope.plans import inputs, live_orders
-from tillscope.schemas import ORDER_COLUMNS
+from tillscope.schemas import MESSAGE_SCHEMA, ORDER_COLUMNS
 from tillscope.sources.messages import FolderLog, KafkaLog, from_kafka_records
 from tillscope.support.frames import small_frame
 
@@ -35,7 +37,12 @@ NOT_AN_OBJECT = [
     b'{"CustomerID":1,"Country":"a\nb"}',
     b'{"CustomerID":1,"Country":"a\\qb"}',
     b'{"CustomerID":1,"Quantity":"2","Note":{}',
+    b'{"CustomerID":1,2:3}',
+    b'{"CustomerID":1,"Quantity":1.}',
+    b'{"CustomerID":1,"Quantity":1 2}',
+    b'{"CustomerID":1,"Country":"x\\1}',
 ]
+LONG = b"9" * 1500
 OBJECTS = {
     b"{}": {},
     b' {"CustomerID":1}\n': {"customer_id": 1},
@@ -53,6 +60,16 @@ OBJECTS = {
     b'{"Quantity":[7],"UnitPrice":true,"Country":"\\u00e9}"}': {"country": "é}"},
     b'{"InvoiceNo":12,"Country":{"a":[1]}}': {"invoice_no": "12", "country": '{"a":[1]}'},
     b'{"CustomerID":1,"fault":"x","closed":false}': {"customer_id": 1},
+    b'{"CustomerID":1,"Quantity":{"a":1,"a":2}}': {"customer_id": 1},
+    b'{"CustomerID":1,"Quantity":%s,"Other":%s}' % (LONG, LONG): {"customer_id": 1},
+    b'{"UnitPrice":0.%s,"Country":%s}' % (LONG, LONG): {"unit_price": 1, "country": LONG.decode()},
+    b'{"CustomerID":1,"Other":%s%s}' % (b"[" * 997, b"]" * 997): {"customer_id": 1},
+    b'{"InvoiceNo":12345678.0}': {"invoice_no": "12345678.0"},
+    b'{"InvoiceNo":1e999}': {"invoice_no": "1e999"},
+    b'{"InvoiceNo":-0,"Country":true}': {"invoice_no": "-0", "country": "true"},
+    b'{"InvoiceNo":"1.50:","Country":":"}': {"invoice_no": "1.50:", "country": ":"},
+    b'{"Country":[1.50,"2:",":\\"",null]}': {"country": '[1.50,"2:",":\\"",null]'},
+    b'{"Quantity":"7:","UnitPrice":1E2}': {"unit_price": 100.0},
 }
 
 
@@ -78,6 +95,26 @@ def test_a_field_that_does_not_fit_costs_only_that_field(spark):
     assert {bytes(row.message_value): fields(row) for row in rows if row.is_object} == OBJECTS
 
 
+def test_dead_letters_blame_a_message_only_for_its_form_or_its_customer(spark, tmp_path):
+    values = [*NOT_AN_OBJECT, *OBJECTS]
+    messages = [(number, shops.LIVE_WEEK, None, value) for number, value in enumerate(values)]
+    shop = shops.write_shop(tmp_path, order_messages=messages)
+    letters = live_orders.stream_dead_letters(spark, shop).orderBy("message_id").collect()
+    assert [letter.reason for letter in letters] == [
+        *("malformed" if value else "empty" for value in NOT_AN_OBJECT),
+        *("unsegmented" if "customer_id" in own else "no_customer" for own in OBJECTS.values()),
+    ]
+
+
+def test_publishers_side_by_side_give_out_different_ids(spark, tmp_path):
+    shops.write_table(tmp_path / "earlier", MESSAGE_SCHEMA, [shops.message(2**33, shops.LIVE_WEEK)])
+    log = FolderLog(str(tmp_path))
+    messages = spark.range(10).selectExpr("X'31' AS message_key", "X'7B7D' AS message_value")
+    with ThreadPoolExecutor() as publishers:
+        list(publishers.map(log.publish, [messages] * 4))
+    assert log.read(spark).select("message_id").distinct().count() == 41
+
+
 @pytest.mark.parametrize("shop", ["small_shop", "odd_shop", "empty_shop"], indirect=True)
 def test_published_messages_hold_the_clean_lines(spark, shop):
     expected = [

@@ -55,6 +55,7 @@ QUERIES = [
     (dashboard.segment_summary_job, dashboard_sql.SEGMENT_SUMMARY),
     (dashboard.dashboard_kpis_job, dashboard_sql.DASHBOARD_KPIS),
     (dashboard.segment_chart_series, dashboard_sql.SEGMENT_CHART_SERIES),
+    (dashboard.dashboard_serving_job, dashboard_sql.WHOLE_DASHBOARD),
     (dashboard.serving_table_reconciliation, dashboard_sql.SERVING_TABLE_RECONCILIATION),
     (dashboard.customer_lookup_job, dashboard_sql.CUSTOMER_LOOKUPS),
     (dashboard.stream_lookup_answers, dashboard_sql.CUSTOMER_LOOKUPS),
@@ -64,6 +65,8 @@ QUERIES = [
     (marketing.segment_audience_export, marketing_sql.SEGMENT_AUDIENCE_EXPORT),
     (marketing.unsegmented_live_customers, marketing_sql.UNSEGMENTED_LIVE_CUSTOMERS),
     (marketing.win_back_list, marketing_sql.WIN_BACK_LIST),
+    (marketing.campaign_holdout_effect, marketing_sql.CAMPAIGN_HOLDOUT_EFFECTS),
+    (marketing.products_bought_together, marketing_sql.PRODUCTS_BOUGHT_TOGETHER),
     (marketing.segment_revenue_rollup, marketing_sql.SEGMENT_REVENUE_ROLLUP),
     (marketing.top_products_per_segment, marketing_sql.TOP_PRODUCTS_PER_SEGMENT),
     (marketing.cohort_retention, marketing_sql.COHORT_RETENTION),

@@ -1,15 +1,14 @@
 """Tables and exports stay whole through reruns, failed writes and repeated steps."""
 
-import random
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tillscope.sinks.catalog import TableWriteError, replace_table
+from tillscope.sinks.catalog import TableWriteError, replace_table, serve_together, stage_table
 from tillscope.sinks.exports import export_json
-from tillscope.sinks.tables import AppendTable, SnapshotTable, StateTable
+from tillscope.sinks.tables import AppendTable, SnapshotTable
 from tillscope.support import folders
 from tillscope.support.frames import small_frame
 from tillscope.support.workspace import Scratch, Workspace, shared_folder
@@ -50,6 +49,36 @@ def test_someone_elses_table_is_not_replaced(spark):
     assert rows_of(spark.table(table)) == [(1, 1)]
 
 
+@pytest.mark.parametrize("layout", ["plain", "partitioned", "external", "files gone"])
+def test_a_table_is_taken_over_and_its_rows_are_kept_aside(spark, workspace, tmp_path, layout):
+    table = workspace.table("things")
+    files = folders.OwnPath(spark, workspace.path("tables/things"))
+    options = {"partitioned": {"partitionBy": "b"}, "external": {"path": str(tmp_path)}}
+    small_frame(spark, [(1, 1)], "a int, b int").write.saveAsTable(table, **options.get(layout, {}))
+    if layout == "files gone":
+        files.remove()
+    for rows in ([(2, 2)], [(3, 3)]):
+        replace_table(small_frame(spark, rows, SCHEMA), table, take_over=True)
+        assert rows_of(spark.table(table)) == rows
+    database = table.split(".")[0]
+    [aside] = spark.catalog.listTables(database, "things_replaced_*")
+    assert spark.table(f"{database}.{aside.name}").count() == (layout != "files gone")
+
+
+def test_if_one_table_cannot_be_switched_the_others_are_switched_back(spark, workspace):
+    own, foreign, new, last = map(workspace.table, ("own", "foreign", "new", "last"))
+    old_rows, new_rows = (small_frame(spark, [(n, n)], SCHEMA) for n in (1, 2))
+    replace_table(old_rows, own)
+    old_rows.write.saveAsTable(foreign)
+    staged = [stage_table(new_rows, name, take_over=True) for name in (own, foreign, new)]
+    staged.append(stage_table(new_rows, last))
+    old_rows.write.saveAsTable(last)
+    with pytest.raises(TableWriteError, match=last):
+        serve_together(*staged)
+    assert [rows_of(spark.table(name)) for name in (own, foreign, last)] == [[(1, 1)]] * 3
+    assert len(spark.catalog.listTables(own.split(".")[0])) == 3
+
+
 def test_an_export_leaves_no_folder_of_a_vanished_value(spark, configure, tmp_path):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     export_json(small_frame(spark, [(1, 1), (2, 2)], SCHEMA), str(tmp_path), divide_by="key")
@@ -72,22 +101,25 @@ def test_an_export_refuses_a_folder_with_other_content(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-@pytest.mark.parametrize("key", [None, "key"])
-def test_a_state_table_follows_a_list_through_compactions(spark, tmp_path, key):
-    table = StateTable(spark, str(tmp_path), SCHEMA, key, compact_every=3)
-    rng, expected = random.Random(1), []
-    for step in range(-1, 13):
-        rows, earlier = [(rng.randrange(6), step) for _ in range(3)], expected
-        replaced = {row[0] for row in rows} if key else set()
-        expected = sorted([row for row in earlier if row[0] not in replaced] + rows)
-        table.add(small_frame(spark, rows, SCHEMA), step)
-        table.add(failing_rows(spark), step)
-        assert rows_of(table.read()) == expected
-        assert rows_of(table.read(before=step)) == earlier
-        assert rows_of(table.added_in(step)) == sorted(rows)
-    assert len(list(tmp_path.glob("*_*_*"))) <= 7
-    wanted = small_frame(spark, [(0,), (1,), (1,)], "key bigint")
-    assert rows_of(table.read(matching=wanted)) == [row for row in expected if row[0] < 2]
+@pytest.mark.parametrize("working_moves", [[True, False, True], [True, False, False]])
+def test_an_export_that_breaks_off_between_its_moves_is_put_back(
+    spark, tmp_path, monkeypatch, working_moves
+):
+    folder, move, works = f"{tmp_path}/export", folders.move, iter(working_moves)
+
+    def unreliable_move(*arguments):
+        if not next(works):
+            raise OSError("crashed")
+        move(*arguments)
+
+    export_json(small_frame(spark, [(1, 1)], SCHEMA), folder)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crashed"):
+        patch.setattr(folders, "move", unreliable_move)
+        export_json(small_frame(spark, [(2, 2)], SCHEMA), folder)
+    if not working_moves[-1]:
+        with pytest.raises(PySparkException):
+            export_json(failing_rows(spark), folder)
+    assert rows_of(spark.read.json(folder)) == [(1, 1)]
 
 
 def test_a_step_that_fails_shows_nothing_and_can_be_taken_again(spark, tmp_path):
@@ -127,10 +159,10 @@ def test_a_snapshot_is_served_and_keeps_only_recent_versions(spark, workspace, t
 
 
 def test_commits_of_an_earlier_run_are_never_removed(spark, tmp_path):
-    for step in range(5):
-        table = StateTable(spark, str(tmp_path), SCHEMA, compact_every=2)
-        table.add(small_frame(spark, [(step, step)], SCHEMA), step)
-    assert len(list(tmp_path.glob("*_*_*"))) == 5
+    for step in range(18):
+        table = SnapshotTable(spark, str(tmp_path), SCHEMA)
+        table.replace(small_frame(spark, [(step, step)], SCHEMA), step)
+    assert len(list(tmp_path.glob("[0-9]*"))) == 18
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_the_block_ends(spark):

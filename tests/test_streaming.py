@@ -5,6 +5,8 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.errors import StreamingQueryException
@@ -12,16 +14,20 @@ from pyspark.errors import StreamingQueryException
 from tests import brute_force as brute, shops
 from tests.comparing import assert_same_rows, run_sql
 from tests.shops import LIVE_WEEK
-from tillscope.plans import inputs, live_figures, live_figures_sql, live_orders_sql
-from tillscope.schemas import MESSAGE_SCHEMA
+from tillscope.operators.centres import Centres
+from tillscope.plans import inputs, live_figures, live_figures_sql, live_orders_sql, segmentation
+from tillscope.plans.inputs_sql import CUSTOMER_VALUES, ORDERS
+from tillscope.schemas import MESSAGE_SCHEMA, REQUEST_SCHEMA
+from tillscope.sinks.catalog import replace_table
 from tillscope.sinks.commits import CommitFolder
 from tillscope.sinks.releases import ReleaseStore
 from tillscope.sources.messages import FolderLog
-from tillscope.sources.replay import OrderedReplay
+from tillscope.sources.replay import OrderedReplay, even_cuts
 from tillscope.streaming.alerts import ChurnReturnAlerts, SegmentMoves
 from tillscope.streaming.conversions import LookupConversions, lookups_and_purchases
 from tillscope.streaming.learning import DailyCentres, OnlineCentres
 from tillscope.streaming.ledger import LiveValues
+from tillscope.streaming.nightly import NightlyRefit
 from tillscope.streaming.release_tagging import ReleaseTagging
 from tillscope.streaming.resends import ResendFilter
 from tillscope.streaming.segment_activity import LatestOrders, SegmentBuyers, SegmentRevenue
@@ -60,11 +66,6 @@ def interrupted(spark, odd_shop, tmp_path):
     return run
 
 
-@pytest.fixture
-def segments(spark, odd_shop):
-    return inputs.segments(spark, odd_shop)
-
-
 @pytest.fixture
 def segments_table(spark, odd_shop):
     return inputs.served_segments(spark, odd_shop, Workspace(spark, "test"))
@@ -127,29 +128,28 @@ def test_ingest_delay(spark, interrupted, odd_shop):
     assert_same_rows(job.result(), job.aggregate(inputs.messages(spark, odd_shop)))
 
 
-@pytest.mark.parametrize("first_look", [100, 2])
-def test_latest_orders(interrupted, odd_shop, segments, first_look):
-    found = interrupted(LatestOrders, segments, 5, first_look).result()
+def test_latest_orders(interrupted, odd_shop, segments_table):
+    found = interrupted(LatestOrders, segments_table).result()
     assert_same_rows(found, run_sql(live_figures_sql.LATEST_ORDERS_FEED, odd_shop))
 
 
-def test_sessions(interrupted, odd_shop, segments):
-    found = interrupted(OrderSessions, segments).result()
+def test_sessions(interrupted, odd_shop, segments_table):
+    found = interrupted(OrderSessions, segments_table).result()
     assert_same_rows(found, run_sql(live_figures_sql.ORDER_SESSIONS, odd_shop))
 
 
-def test_segment_revenue_sets_each_late_order_aside_once(interrupted, odd_shop, segments):
-    job = interrupted(SegmentRevenue, segments)
+def test_segment_revenue_sets_each_late_order_aside_once(interrupted, odd_shop, segments_table):
+    job = interrupted(SegmentRevenue, segments_table)
     expected = run_sql(live_figures_sql.SEGMENT_REVENUE, odd_shop)
     assert_same_rows(job.result(), expected)
     late = [row.message_id for row in job.late_orders().collect()]
     assert len(late) == len(set(late)) == sum(expected["late_orders"].to_pylist()) > 0
 
 
-def test_segment_buyers(spark, interrupted, odd_shop, segments, tmp_path):
-    at_once = SegmentBuyers(spark, str(tmp_path / "at_once"), segments)
+def test_segment_buyers(spark, interrupted, odd_shop, segments_table, tmp_path):
+    at_once = SegmentBuyers(spark, str(tmp_path / "at_once"), segments_table)
     at_once.catch_up(inputs.message_stream(spark, odd_shop))
-    assert_same_rows(interrupted(SegmentBuyers, segments).result(), at_once.result())
+    assert_same_rows(interrupted(SegmentBuyers, segments_table).result(), at_once.result())
 
 
 def test_live_values_in_a_catalog_table(spark, interrupted, odd_shop, history, workspace):
@@ -158,8 +158,8 @@ def test_live_values_in_a_catalog_table(spark, interrupted, odd_shop, history, w
     assert_same_rows(found, run_sql(live_figures_sql.LIVE_CUSTOMER_VALUES, odd_shop))
 
 
-def test_churn_return_alerts(interrupted, odd_shop, segments, history):
-    found = interrupted(ChurnReturnAlerts, segments, history, in_order=True).result()
+def test_churn_return_alerts(interrupted, odd_shop, segments_table, history):
+    found = interrupted(ChurnReturnAlerts, segments_table, history, in_order=True).result()
     assert_same_rows(found, run_sql(live_figures_sql.CHURN_RETURN_ALERTS, odd_shop))
 
 
@@ -168,27 +168,92 @@ def test_segment_moves(interrupted, odd_shop, history, centres):
     assert_same_rows(found, run_sql(live_figures_sql.SEGMENT_MOVES, odd_shop))
 
 
+@pytest.mark.parametrize(
+    "job_class, tables", [(SegmentMoves, 1), (OnlineCentres, 3), (DailyCentres, 3)]
+)
 def test_a_crash_between_the_tables_of_one_micro_batch(
-    spark, odd_shop, history, centres, tmp_path, monkeypatch
+    spark, log, history, centres, tmp_path, monkeypatch, job_class, tables
 ):
-    write, stream = CommitFolder.write, inputs.message_stream(spark, odd_shop)
+    write, stream = CommitFolder.write, log.stream(spark)
+    times = (LIVE_WEEK + timedelta(hours=5 * number) for number in range(8))
+    send(log, *(shops.message(n, time, 200 + n % 3, UnitPrice=900) for n, time in enumerate(times)))
 
     def write_then_crash(commits, name, rows):
         if not commits.has(name):
             write(commits, name, rows)
             raise OSError("crashed")
 
-    def resume():
-        return SegmentMoves(spark, str(tmp_path), history, centres)
+    def resume(folder="job"):
+        return job_class(spark, str(tmp_path / folder), history, centres)
 
     resume()
     with monkeypatch.context() as patch:
         patch.setattr(CommitFolder, "write", write_then_crash)
-        for _ in ("invoices", "moves", "customers"):
+        for _ in range(tables):
             with pytest.raises(StreamingQueryException, match="crashed"):
                 resume().catch_up(stream)
     found = resume().catch_up(stream).result()
-    assert_same_rows(found, run_sql(live_figures_sql.SEGMENT_MOVES, odd_shop))
+    assert_same_rows(found, resume("undisturbed").catch_up(stream).result())
+    assert not found.isEmpty()
+
+
+@pytest.mark.parametrize("customers", [100, 1000])
+def test_a_micro_batch_touches_only_its_own_keys_of_the_history(spark, log, tmp_path, customers):
+    lines = [shops.line(customer, invoice) for customer in range(customers) for invoice in "AB"]
+    shop = shops.write_shop(tmp_path, retail_lines=lines)
+    job = LiveValues(spark, str(tmp_path / "job"), inputs.history(spark, shop))
+    query = job.start(log.stream(spark), interval="0 seconds")
+    query.processAllAvailable()
+    send(log, *(shops.message(n, LIVE_WEEK, InvoiceNo=invoice) for n, invoice in enumerate("AC")))
+    query.processAllAvailable()
+    query.stop()
+    last = [progress for progress in query.recentProgress if progress.numInputRows][-1]
+    [state] = last.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (2, 2 * customers + 1)
+    assert {s.numInputRows for s in last.sources if "/job/history" in s.description} == {0}
+    assert job.result().where("customer_id = 1").first().frequency == 3
+
+
+def test_running_and_restarted_jobs_follow_a_refit(spark, log, history, workspace, tmp_path):
+    def refit_then_order(day, *segment_ids):
+        rows = small_frame(spark, list(enumerate(segment_ids)), "customer_id long, segment_id long")
+        replace_table(rows, table)
+        time = LIVE_WEEK + timedelta(days=day)
+        send(log, *(shops.message(10 * day + c, time, customer=c) for c in range(3)))
+
+    def jobs():
+        alerts = ChurnReturnAlerts(spark, f"{tmp_path}/alerts", table, history)
+        return OrderTagging(spark, f"{tmp_path}/tags", table), alerts
+
+    table = workspace.table("segments")
+    refit_then_order(0, 0, 1, 1)
+    queries = [job.start(log.stream(spark), interval="0 seconds") for job in jobs()]
+    for query in queries:
+        query.processAllAvailable()
+    refit_then_order(1, 3, 0, 1)
+    for query in queries:
+        query.processAllAvailable()
+        query.stop()
+    refit_then_order(2, 0, 0, 0)
+    tags, alerts = (job.catch_up(log.stream(spark)).result().sort("message_id") for job in jobs())
+    assert [row.segment_id for row in tags.collect()] == [0, 1, 1, 3, 0, 1, 0, 0, 0]
+    assert [row.message_id for row in alerts.collect()] == [0, 11, 22]
+
+
+def test_conversions_read_only_the_stretch_that_can_match_after_a_pause(spark, log, tmp_path):
+    (tmp_path / "requests").mkdir()
+    requests = spark.readStream.schema(REQUEST_SCHEMA).parquet(f"{tmp_path}/requests")
+    job = LookupConversions(spark, str(tmp_path / "job"))
+    events = lookups_and_purchases(requests, log.stream(spark))
+    for hour in range(3):
+        send(log, shops.message(hour, LIVE_WEEK + timedelta(hours=hour)))
+        job.catch_up(events)
+    assert spark.read.parquet(f"{job.folder}/events").count() == 3
+    asked = LIVE_WEEK + timedelta(minutes=45)
+    in_reach = job.stored_events(False, asked, asked + timedelta(minutes=30))
+    assert {Path(file).parent.name for file in in_reach.inputFiles()} == {"step=1"}
+    shops.write_table(tmp_path / "requests" / "late", REQUEST_SCHEMA, [(7, asked, "1", None)])
+    assert job.catch_up(events).result().select("request_id", "message_id").collect() == [(7, 1)]
 
 
 @pytest.mark.parametrize("turns", [["r", "rm", "mm", "r"], ["mm", "r", "rr", "m"]])
@@ -226,34 +291,98 @@ def test_daily_centres(spark, interrupted, odd_shop, history, centres):
         assert_allclose(brute.points_of(rows), places)
 
 
-def test_online_centres_tag_with_the_model_of_the_moment(
-    spark, interrupted, odd_shop, history, centres
-):
+def test_online_centres_tag_by_the_past_alone(spark, interrupted, odd_shop, history, centres):
     job = interrupted(OnlineCentres, history, centres, in_order=True)
-    assert_same_rows(job.result()[["message_id"]], inputs.orders(spark, odd_shop)[["message_id"]])
-    models = job.models().orderBy("segment_id").toPandas()
-    (ids, places, units), weights, then = brute.stored_centres(odd_shop), np.full(4, 100.0), None
-    for version, orders in job.result().toPandas().groupby("model_version"):
-        assert (orders.segment_id[orders.monetary.isna()] == -1).all()
-        buyers = orders.dropna(subset="monetary").drop_duplicates("customer_id")
-        points, now = brute.points_of(buyers), orders.arrived_at.max()
-        member = brute.nearest(points, places, units)
-        assert_array_equal(buyers.segment_id, ids[member])
-
-        weights *= 0.5 ** ((now - (then or now)) / timedelta(days=1))
-        for point, cluster in zip(points, member):
-            weights[cluster] += 1
-            places[cluster] += (point - places[cluster]) / weights[cluster]
-        assert_allclose(brute.points_of(models[models.model_version == version + 1]), places)
-        then = now
-    assert set(models.model_version) == {1, 2, 3}
-
-
-def test_a_replay_tags_each_order_once_and_later_ones_with_later_models(spark, odd_shop):
-    tagged = live_figures.stream_online_kmeans(spark, odd_shop)
-    assert_same_rows(tagged[["message_id"]], inputs.orders(spark, odd_shop)[["message_id"]])
-    versions = [row.model_version for row in tagged.orderBy("arrived_at").collect()]
-    assert versions == sorted(versions) and set(versions) == {0, 1, 2, 3}
+    running_totals = f"""
+        WITH {CUSTOMER_VALUES}, {ORDERS}
+        SELECT live.message_id,
+               coalesce(any_value(frequency), 0) + count(DISTINCT past.invoice_no) AS frequency,
+               (coalesce(any_value(rfm.amount), 0) + coalesce(sum(past.amount), 0))::DOUBLE
+                   AS monetary
+        FROM live LEFT JOIN rfm USING (customer_id)
+        LEFT JOIN purchases past ON past.customer_id = live.customer_id
+             AND (past.arrived_at, past.message_id) <= (live.arrived_at, live.message_id)
+        GROUP BY ALL"""
+    found = job.result()
+    expected = run_sql(running_totals, odd_shop)
+    assert_same_rows(found.select(expected.column_names), expected)
+    ids, _, units = brute.stored_centres(odd_shop)
+    models = {row.learned_until: np.array(row.places) for row in job.models().collect()}
+    for until, orders in found.toPandas().groupby("learned_until"):
+        assert orders.arrived_at.between(until, until + timedelta(seconds=5), "left").all()
+        member = brute.nearest(brute.points_of(orders), models[until], units)
+        assert_array_equal(orders.segment_id, np.where(orders.monetary > 0, ids[member], -1))
+    assert_same_rows(live_figures.stream_online_kmeans(spark, odd_shop), found)
+
+
+def test_online_centres_do_not_depend_on_slices_or_partitions(
+    spark, configure, odd_shop, history, centres, tmp_path
+):
+    def results_so_far(slices, partitions):
+        configure({"spark.sql.shuffle.partitions": str(partitions)})
+        cuts = even_cuts(spark, odd_shop, "order_messages", "arrived_at", slices)
+        folder = f"{tmp_path}/{slices}"
+        replay = OrderedReplay(inputs.messages(spark, odd_shop), "arrived_at", cuts, folder)
+        # Intervals so long that the cuts fall inside them.
+        job = OnlineCentres(spark, f"{folder}/job", history, centres, timedelta(hours=2))
+        for number in replay.slices:
+            replay.deliver(number)
+            yield set(job.catch_up(replay.stream()).result().collect())
+
+    [at_once] = results_so_far(1, partitions=5)
+    for slices in (4, 7):
+        *earlier, last = results_so_far(slices, partitions=2)
+        assert last == at_once and all(rows < at_once for rows in earlier)
+
+
+def test_online_centres_move_to_their_points_forget_and_ignore_outliers(
+    spark, log, empty_shop, tmp_path
+):
+    days_and_prices = [(0, 10.0), (1, 40.0), (1, 1e9), (2, 0.0)]
+    start = Centres((0, 1), np.array([[0, 1, 0.0], [0, 1, 500.0]]), np.full((2, 3), 100.0))
+    send(
+        log,
+        *(
+            shops.message(n, LIVE_WEEK + timedelta(days=day), customer=n, UnitPrice=price)
+            for n, (day, price) in enumerate(days_and_prices)
+        ),
+    )
+    history = inputs.history(spark, empty_shop)
+    job = OnlineCentres(spark, f"{tmp_path}/job", history, start, start_weight=1)
+    models = job.catch_up(log.stream(spark)).models().orderBy("learned_until").collect()
+    assert [model.weights for model in models] == [[1, 1], [1, 0.5], [1, 0.25]]
+    spends = [[place[2] for place in model.places] for model in models]
+    assert spends == [[0, 500], [5, 500], [22.5, 500]]
+
+
+def test_each_night_refits_from_all_that_arrived_before(
+    spark, interrupted, odd_shop, history, centres, settings
+):
+    tables = settings.values_table, settings.segments_table
+    job = interrupted(NightlyRefit, history, centres, *tables, in_order=True)
+    assert_same_rows(job.orders(), inputs.orders(spark, odd_shop))
+    orders, (ids, places, _) = job.orders().toPandas(), brute.stored_centres(odd_shop)
+    days = run_sql("SELECT DISTINCT arrived_at::DATE FROM order_messages ORDER BY 1", odd_shop)[0]
+    expected = []
+    for day in days.to_pylist():
+        until_then = live_figures_sql.LIVE_CUSTOMER_VALUES.replace("2011-12-17", str(day)).replace(
+            "FROM order_messages", f"FROM order_messages WHERE arrived_at::DATE < '{day}'"
+        )
+        values = run_sql(until_then, odd_shop).to_pandas().drop(columns="live_orders")
+        points = brute.points_of(values)
+        units = points.std(axis=0, ddof=1)
+        for _ in range(20):
+            before, places = places, brute.moved(points, places, units)
+            if np.linalg.norm((places - before) / units, axis=1).max() <= 1e-4:
+                break
+        values["segment_id"] = ids[brute.nearest(points, places, units)]
+        of_the_day = orders[orders.arrived_at.dt.date == day]
+        expected.append(of_the_day.merge(values).assign(refit_date=day))
+    expected = pa.table(pd.concat(expected, ignore_index=True)).select(job.result().columns)
+    assert_same_rows(job.result(), expected)
+    assert_same_rows(segmentation.nightly_refit_job(spark, odd_shop), expected)
+    in_service = spark.table(tables[0]).join(spark.table(tables[1]), "customer_id")
+    assert_same_rows(in_service, pa.table(values))
 
 
 def test_a_watermark_drops_old_state_but_not_the_stored_totals(spark, log, tmp_path):
@@ -281,12 +410,14 @@ def test_a_resend_is_recognised_only_while_it_is_remembered(spark, log, tmp_path
     assert sorted(row.customer_id for row in passed) == [1, 1, 2]
 
 
-def test_watching_a_stream_leaves_no_output_and_no_position(spark, log, segments_table, tmp_path):
+def test_watching_a_stream_leaves_no_output_and_no_position(
+    spark, log, segments_table, tmp_path, capsys
+):
     send(log, shops.message(1, LIVE_WEEK))
     query = OrderTagging(spark, str(tmp_path / "job"), segments_table).watch(log.stream(spark))
     query.processAllAvailable()
     query.stop()
-    assert query.recentProgress[0].sink.numOutputRows == 1
+    assert capsys.readouterr().out.count("|Albermark|") == 1
     assert not (tmp_path / "job").exists()
 
 

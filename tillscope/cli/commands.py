@@ -8,7 +8,12 @@ from tillscope.cli.live_jobs import LIVE_JOBS
 from tillscope.jobs.all_layers import run_all_layers
 from tillscope.jobs.segment_history import SegmentHistory
 from tillscope.jobs.segmentation import SegmentationSettings, segment_customers
-from tillscope.jobs.serving import export_audiences, export_lookups, export_summary
+from tillscope.jobs.serving import (
+    export_audiences,
+    export_dashboard,
+    export_lookups,
+    export_summary,
+)
 from tillscope.jobs.snapshots import backfill_snapshots
 from tillscope.operators.centres import Centres
 from tillscope.operators.cleaning import clean_lines
@@ -37,9 +42,8 @@ def segment(spark: SparkSession, args: Namespace) -> None:
 
 def tag(spark: SparkSession, args: Namespace) -> None:
     """Tag live orders with their customer's segment."""
-    log = _message_log(args)
-    messages = log.stream(spark)
-    job = OrderTagging(spark, args.output, args.segments_table, _backlog(spark, log))
+    messages = _message_log(args).stream(spark)
+    job = OrderTagging(spark, args.output, args.segments_table)
     if args.console:
         job.watch(messages, args.interval).awaitTermination()
         return
@@ -50,16 +54,8 @@ def tag(spark: SparkSession, args: Namespace) -> None:
 
 def all_layers(spark: SparkSession, args: Namespace) -> None:
     """Fit and name the segments, tag the orders now in the log, and write the summary."""
-    log = _message_log(args)
-    customers = run_all_layers(
-        _lines(spark, args),
-        log.stream(spark),
-        _settings(args),
-        args.orders_table,
-        args.output,
-        _backlog(spark, log),
-    )
-    customers.show()
+    lines, messages = _lines(spark, args), _message_log(args).stream(spark)
+    run_all_layers(lines, messages, _settings(args), args.orders_table, args.output).show()
 
 
 def summary(spark: SparkSession, args: Namespace) -> None:
@@ -67,6 +63,13 @@ def summary(spark: SparkSession, args: Namespace) -> None:
     export_summary(spark, args.values_table, args.segments_table, args.output).show(truncate=False)
 
 
+def dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Write the dashboard's summary, chart series and headline figures as JSON."""
+    messages = _message_log(args).read(spark)
+    written = export_dashboard(args.values_table, args.segments_table, messages, args.output)
+    written["headline"].show(truncate=False)
+
+
 def audiences(spark: SparkSession, args: Namespace) -> None:
     """Export all customers as JSON, a folder per segment."""
     export_audiences(spark.table(args.values_table), spark.table(args.segments_table), args.output)
@@ -118,8 +121,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Run one of the other jobs on the order log."""
     job = LIVE_JOBS[args.job]
     makers = {
-        "segments_name": lambda: args.segments_table,
-        "segments": lambda: spark.table(args.segments_table),
+        "segments": lambda: args.segments_table,
+        "values": lambda: args.values_table,
         "history": lambda: _history(spark, args),
         "as_of": lambda: args.reference_date,
         "centres": lambda: Centres.from_table(spark.table(args.centres_table)),
@@ -184,6 +187,7 @@ def _settings(args: Namespace) -> SegmentationSettings:
         seed=args.seed,
         named=args.named,
         buckets=args.buckets,
+        take_over=args.take_over,
     )
 
 
@@ -195,8 +199,3 @@ def _message_log(args: Namespace) -> MessageLog:
         return FolderLog(args.log_folder, options)
     servers, topic = args.kafka
     return KafkaLog(servers, topic, args.start, options)
-
-
-def _backlog(spark: SparkSession, log: MessageLog) -> DataFrame | None:
-    """The messages from which to tell the busiest customers. A broker is not asked for its past."""
-    return log.read(spark) if isinstance(log, FolderLog) else None

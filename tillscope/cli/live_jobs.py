@@ -6,6 +6,7 @@ from tillscope.streaming.alerts import ChurnReturnAlerts, SegmentMoves
 from tillscope.streaming.job import StreamJob
 from tillscope.streaming.learning import DailyCentres, OnlineCentres
 from tillscope.streaming.ledger import LiveValues
+from tillscope.streaming.nightly import NightlyRefit
 from tillscope.streaming.release_tagging import ReleaseTagging
 from tillscope.streaming.resends import ResendFilter
 from tillscope.streaming.segment_activity import LatestOrders, SegmentBuyers, SegmentRevenue
@@ -22,8 +23,8 @@ class LiveJob(NamedTuple):
 
 
 LIVE_JOBS = {
-    "purchases": LiveJob(PurchaseTagging, ("segments_name",)),
-    "dead-letters": LiveJob(DeadLetters, ("segments_name",)),
+    "purchases": LiveJob(PurchaseTagging, ("segments",)),
+    "dead-letters": LiveJob(DeadLetters, ("segments",)),
     "drop-resends": LiveJob(ResendFilter, ("watermark",)),
     "follow-releases": LiveJob(ReleaseTagging, ("releases",)),
     "feed": LiveJob(LatestOrders, ("segments",)),
@@ -38,4 +39,5 @@ LIVE_JOBS = {
     "churn-returns": LiveJob(ChurnReturnAlerts, ("segments", "history")),
     "daily-centres": LiveJob(DailyCentres, ("history", "centres")),
     "online-centres": LiveJob(OnlineCentres, ("history", "centres")),
+    "nightly-refit": LiveJob(NightlyRefit, ("history", "centres", "values", "segments")),
 }

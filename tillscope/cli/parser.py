@@ -41,6 +41,7 @@ def _option_groups() -> dict[str, ArgumentParser]:
     add("--seed", type=int, default=defaults.SEED)
     add("--centres-table", help="catalog table in which to store the fitted model")
     add("--buckets", type=int, help="bucket the customer tables by customer")
+    add("--take-over", action="store_true", help="replace tables that another program made")
 
     required = {
         "values": ("--values-table", "catalog table of customer values"),
@@ -53,7 +54,6 @@ def _option_groups() -> dict[str, ArgumentParser]:
     }
     for name, (option, purpose) in required.items():
         groups[name].add_argument(option, required=True, help=purpose)
-    groups["segments_name"] = groups["segments"]
     groups["watermark"].add_argument("--watermark", help="drop state older than this, as '2 days'")
 
     add = groups["log"].add_mutually_exclusive_group(required=True).add_argument
@@ -98,6 +98,7 @@ def build_parser() -> ArgumentParser:
     add("--orders-table", required=True, help="catalog name for the tagged orders")
 
     command(commands.summary, options("values", "segments", "output"))
+    command(commands.dashboard, options("values", "segments", "log", "output"), start="earliest")
     command(commands.audiences, options("values", "segments", "output"))
 
     add = command(commands.lookup, options("segments")).add_argument

@@ -9,8 +9,9 @@ or being cut, and the aggregation keeps the speed of a primitive column.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TICKS_PER_UNIT = 10_000.0
-_LARGEST_EXACT_MEAN = 1e15
+TICKS_PER_UNIT = 10_000.0
+
+_QUADRILLION = 10**15
 
 
 def is_positive_amount(amount: Column) -> Column:
@@ -20,14 +21,14 @@ def is_positive_amount(amount: Column) -> Column:
 
 def to_ticks(amount: Column) -> Column:
     """An amount in ticks: a whole number wherever the amount has at most four decimals."""
-    scaled = amount * _TICKS_PER_UNIT
+    scaled = amount * TICKS_PER_UNIT
     whole = F.rint(scaled)
-    return F.when(whole / _TICKS_PER_UNIT == amount, whole).otherwise(scaled)
+    return F.when(whole / TICKS_PER_UNIT == amount, whole).otherwise(scaled)
 
 
 def from_ticks(ticks: Column) -> Column:
     """The amount that a number of ticks stands for."""
-    return ticks / _TICKS_PER_UNIT
+    return ticks / TICKS_PER_UNIT
 
 
 def line_total() -> Column:
@@ -54,17 +55,19 @@ def mean_in_cents(value: Column, weight: Column | None = None) -> Column:
     """Aggregate: the exact mean of decimal values at two decimals, halves away from zero.
 
     The quotient is rounded by integer division, since a mean that ends on half a cent may fall on
-    either side of it as a double.
+    either side of it as a double. Values are divided as in long division, whole quadrillions first,
+    so that none is too large for a decimal.
     """
-    decimal = value.try_cast("decimal(28,8)")
-    if weight is None:
-        total, count, inexact = F.try_sum(decimal), F.count(value), F.avg(value)
-    else:
-        total, count = F.try_sum(F.try_multiply(decimal, weight)), F.sum(weight)
-        inexact = F.try_divide(F.sum(value * weight), count)
-    cents = F.call_function("div", F.abs(total) * 200 + count, count * 2)
-    exact = F.when(total < 0, -cents).otherwise(cents) / 100.0
-    return F.when(F.max(F.abs(value)) < _LARGEST_EXACT_MEAN, exact).otherwise(inexact)
+    weight = F.lit(1) if weight is None else weight
+    count = F.sum(F.when(value.isNotNull(), weight))
+    low = F.nanvl(value.cast("double") % _QUADRILLION, F.lit(0.0))
+    high_total = F.sum((value - low) / _QUADRILLION * weight)
+    carried = F.nanvl(F.try_mod(high_total, count), F.lit(0.0))
+    low_total = F.sum(low.cast("decimal(23,8)") * weight.cast("decimal(13,0)"))
+    doubled_cents = low_total * 200 + carried.cast("decimal(13,0)") * (200 * _QUADRILLION)
+    cents = F.call_function("div", F.abs(doubled_cents) + count, F.nullifzero(count) * 2)
+    high_mean = F.try_divide(high_total - carried, count) * _QUADRILLION
+    return high_mean + F.when(doubled_cents < 0, -cents).otherwise(cents) / 100.0
 
 
 def format_dollars(amount: Column) -> Column:

@@ -18,17 +18,15 @@ def run_all_layers(
     settings: SegmentationSettings,
     orders_table: str,
     folder: str,
-    earlier_messages: DataFrame | None = None,
 ) -> DataFrame:
     """Fit and name the segments, tag the stream of `messages` with them and export the summary.
 
     Returns each customer's values, segment and live totals. A rerun on the same `folder` fits the
     same segments from the same lines, and tags only the messages that it has not tagged before.
-    `earlier_messages` show the tagging which customers are busy enough to be spread over tasks.
     """
     spark = lines.sparkSession
     segment_customers(lines, replace(settings, named=True))
-    tagging = OrderTagging(spark, f"{folder}/tagging", settings.segments_table, earlier_messages)
+    tagging = OrderTagging(spark, f"{folder}/tagging", settings.segments_table)
     tagging.serve_as(orders_table).catch_up(messages)
     export_summary(spark, settings.values_table, settings.segments_table, f"{folder}/summary")
 

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tillscope.operators.centres import with_segment
 from tillscope.operators.cleaning import clean_lines
 from tillscope.operators.ranking import top_spenders
 from tillscope.operators.rfm import customer_totals, values_on
-from tillscope.sinks.catalog import stage_table
+from tillscope.sinks.catalog import serve_together, stage_table
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,7 @@ class SegmentationSettings:
         seed: The seed of k-means.
         named: Number four segments by their business meaning instead of by chance.
         buckets: Bucket both customer tables, for joins without a shuffle and one-file lookups.
+        take_over: Replace tables of these names even if another program made them.
     """
 
     values_table: str
@@ -45,6 +47,7 @@ class SegmentationSettings:
     seed: int = defaults.SEED
     named: bool = False
     buckets: int | None = None
+    take_over: bool = False
 
     def __post_init__(self) -> None:
         if self.k < 2:
@@ -77,10 +80,10 @@ def segment_customers(lines: DataFrame, settings: SegmentationSettings) -> Segme
     """Clean the lines, work out customer values, cluster them and replace the serving tables.
 
     The lines are read once; the model is trained on the written values. All tables are written
-    before any goes into service, so a failed write (`TableWriteError`) changes none of them.
+    before any goes into service, and a failure (`TableWriteError`) leaves all as they were.
     """
-    seen = Observation()
-    values = stage_table(
+    seen, stage = Observation(), partial(stage_table, take_over=settings.take_over)
+    values = stage(
         customer_totals(clean_lines(lines, settings.date_pattern))
         .observe(seen, F.zeroifnull(F.sum("line_count")).alias("clean_lines"))
         .select("customer_id", *values_on(settings.as_of)),
@@ -92,13 +95,12 @@ def segment_customers(lines: DataFrame, settings: SegmentationSettings) -> Segme
     if settings.named:
         centres = named_centres(centres, values.rows)
     members = with_segment(values.rows, centres).select("customer_id", "segment_id")
-    segments = stage_table(members, settings.segments_table, settings.buckets)
+    segments = stage(members, settings.segments_table, settings.buckets)
 
     staged = [values, segments]
     if settings.centres_table:
-        staged.append(stage_table(centres.to_table(lines.sparkSession), settings.centres_table))
-    for table in staged:
-        table.serve()
+        staged.append(stage(centres.to_table(lines.sparkSession), settings.centres_table))
+    serve_together(*staged)
 
     report = SegmentationReport(
         seen.get["clean_lines"],

@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators.campaigns import audiences
-from tillscope.operators.dashboard import segment_summary
+from tillscope.operators.dashboard import (
+    chart_series,
+    headline_figures,
+    recent_order_count,
+    segment_summary,
+)
 from tillscope.operators.lookups import answer_lookups, parse_requests
-from tillscope.sinks.exports import export_json
+from tillscope.sinks.catalog import table_in_service
+from tillscope.sinks.exports import export_documents, export_json
+from tillscope.support.workspace import Scratch
 
 
 def export_summary(
@@ -16,6 +23,26 @@ def export_summary(
     return export_json(summary.orderBy("segment_id"), folder).orderBy("segment_id")
 
 
+def export_dashboard(
+    values_table: str, segments_table: str, messages: DataFrame, folder: str
+) -> dict[str, DataFrame]:
+    """Replace the dashboard's JSON documents together, and return them as written.
+
+    They are the `summary`, the `charts` and the `headline` figures. All three come from one pass
+    over the two tables, so they agree; of the order log, only the last hour is decoded.
+    """
+    spark = messages.sparkSession
+    values, segments = (table_in_service(spark, name) for name in (values_table, segments_table))
+    with Scratch() as scratch:
+        summary = scratch.keep(segment_summary(values, segments))
+        documents = {
+            "summary": summary.orderBy("segment_id"),
+            "charts": chart_series(summary).orderBy("segment_id"),
+            "headline": headline_figures(summary, recent_order_count(messages)),
+        }
+        return export_documents(spark, documents, folder)
+
+
 def export_lookups(requests: DataFrame, segments_table: str, folder: str) -> DataFrame:
     """Answer all lookup requests as JSON, and return the answers as written."""
     segments = requests.sparkSession.table(segments_table)

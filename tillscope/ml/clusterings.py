@@ -31,7 +31,7 @@ def _nearest_scaled(places: np.ndarray, ids: Sequence[int] | None = None) -> Col
 def refit_from_centres(values: DataFrame, start: Centres) -> tuple[DataFrame, DataFrame]:
     """Run k-means from the centres in service, so that segments keep their numbers.
 
-    Returns the final centres in days, invoices and money, and every customer's segment.
+    Returns the final centres in days, invoices and money, and the values with `segment_id`.
     """
     scaler = Scaler.fit(values)
     scaled = scaler.transform(values)
@@ -47,7 +47,7 @@ def refit_from_centres(values: DataFrame, start: Centres) -> tuple[DataFrame, Da
         "customers bigint, rounds int",
     )
     segment_id = _nearest_scaled(fit.centres[0], start.ids).alias("segment_id")
-    return centres, scaled.select("customer_id", segment_id)
+    return centres, scaled.select(*values.columns, segment_id)
 
 
 def best_of_seeds(

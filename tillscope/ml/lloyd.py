@@ -1,6 +1,6 @@
 """K-means for the cases that Spark ML lacks: given starting centres, and many models at once.
 
-Eight seeds, seven values of k or all markets share each pass over the customers. In a pass, every
+Eight seeds or seven values of k share each pass over the customers. In a pass, every
 task adds up its own customers per cluster, and only those sums come back to move the centres.
 
 Centres are arrays indexed by model, cluster and feature. A model with fewer clusters than the
@@ -45,18 +45,10 @@ class Lloyd:
     """Fits models to the `columns` of customer rows, which should be cached or stored.
 
     With a `group` column, each customer belongs to the model of that number; without one, to all.
-    `units`, by cluster and feature, say which difference counts as distance 1.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        columns: Sequence[str],
-        group: str | None = None,
-        units: np.ndarray | None = None,
-    ):
+    def __init__(self, rows: DataFrame, columns: Sequence[str], group: str | None = None):
         self._width = len(columns)
-        self._units = units
         model = F.col(group) if group else F.lit(_EVERY_MODEL)
         # 53 bits of the hash, which is what a double holds exactly.
         lot = F.shiftrightunsigned(F.xxhash64("customer_id"), 11)
@@ -106,7 +98,7 @@ class Lloyd:
         return Fits(centres, _sizes(sums).astype(np.int64), means, _costs(sums), iterations)
 
     def _sums(self, centres: np.ndarray) -> np.ndarray:
-        return self._passes.fold(partial(_cluster_sums, centres=centres, units=self._units))
+        return self._passes.fold(partial(_cluster_sums, centres=centres))
 
 
 class _Customers(NamedTuple):
@@ -126,27 +118,21 @@ class _Customers(NamedTuple):
             yield from range(model_count) if self.models[0] == _EVERY_MODEL else [self.models]
 
 
-def squared_distances(
-    points: np.ndarray, centres: np.ndarray, units: np.ndarray | None = None
-) -> np.ndarray:
+def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Distances by cluster and point. `centres` is one model's, or has a leading axis by point."""
     total = np.zeros((centres.shape[-2], points.shape[1]))
     for cluster, feature in np.ndindex(centres.shape[-2:]):
-        square = (points[feature] - centres[..., cluster, feature]) ** 2
-        if units is None:
-            total[cluster] += square
-        elif units[cluster, feature]:
-            total[cluster] += square / units[cluster, feature] ** 2
+        total[cluster] += (points[feature] - centres[..., cluster, feature]) ** 2
     return total
 
 
-def _cluster_sums(batch: np.ndarray, centres: np.ndarray, units: np.ndarray | None) -> np.ndarray:
+def _cluster_sums(batch: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per model and cluster: members, their squared offsets from the centre, and their offsets."""
     models, k, width = centres.shape
     customers = _Customers.of(batch)
     sums = np.zeros((2 + width, models * k))
     for model in customers.entries(models):
-        slot = model * k + squared_distances(customers.points, centres[model], units).argmin(axis=0)
+        slot = model * k + squared_distances(customers.points, centres[model]).argmin(axis=0)
         offsets = customers.points - centres.reshape(-1, width)[slot].T
         for total, weights in zip(sums, (None, (offsets**2).sum(axis=0), *offsets)):
             total += np.bincount(slot, weights, models * k)

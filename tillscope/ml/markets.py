@@ -1,73 +1,40 @@
 """A segmentation per market, whether a market holds half of all customers or a single one."""
 
-from collections.abc import Sequence
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.defaults import FEATURES
-from tillscope.ml.lloyd import Lloyd, squared_distances
-from tillscope.ml.tasks import as_matrix, with_computed
 from tillscope.operators.centres import Centres
-from tillscope.support.frames import small_frame
-from tillscope.support.workspace import cached
-
-_CENTRE = [f"centre_{feature}" for feature in FEATURES]
-_RESULT = ["customer_id", "market", "segment_id", *_CENTRE]
-_ADDED_SCHEMA = ", ".join(["segment_id bigint", *(f"{name} double" for name in _CENTRE)])
+from tillscope.operators.joins import lookup_join
+from tillscope.support.workspace import materialize
 
 
-def segments_per_market(
-    values: DataFrame, start: Centres, iterations: int = 10, large_markets: int = 1_000
-) -> DataFrame:
+def segments_per_market(values: DataFrame, start: Centres, iterations: int = 10) -> DataFrame:
     """Fit every `market` its own copy of the centres; give each customer their segment and centre.
 
-    The `large_markets` with the most customers are fitted together, their customers spread over
-    all tasks. Each further one, such as a misspelt country, has less than one in `large_markets` of
-    the customers, and is fitted within a task. The values should be stored as a table.
+    The centres are a table with a row of `places` per market, however many markets there are. Each
+    iteration joins it to the customers, which should be stored, and adds those up where they lie.
     """
-    by_size = values.groupBy("market").count().orderBy(F.desc("count"), "market")
-    large = [row.market for row in by_size.take(large_markets)]
-    assigned = _fit_across_tasks(values, large, start, iterations)
-    if len(large) < large_markets:
-        return assigned
-    small = values.where(~F.col("market").isin(large))
-    return assigned.unionByName(_fit_within_tasks(small, start, iterations))
-
-
-def _fit_across_tasks(
-    values: DataFrame, markets: Sequence[str], start: Centres, iterations: int
-) -> DataFrame:
-    numbers = small_frame(values.sparkSession, list(enumerate(markets)), "model int, market string")
-    numbered = values.join(F.broadcast(numbers), "market")
-    with cached(numbered.select("customer_id", "model", *FEATURES)) as points:
-        lloyd = Lloyd(points, FEATURES, group="model", units=start.units)
-        copies = np.tile(start.places, (len(markets), 1, 1))
-        places = lloyd.fit(copies, iterations, tolerance=0).centres
-    ids, units = np.array(start.ids), start.units
-
-    def nearest(batch: np.ndarray) -> list[np.ndarray]:
-        model, points = batch[0].astype(int), batch[1:]
-        cluster = squared_distances(points, places[model], units).argmin(axis=0)
-        return [ids[cluster], *places[model, cluster].T]
-
-    return with_computed(numbered, ["model", *FEATURES], nearest, _ADDED_SCHEMA).select(_RESULT)
-
-
-def _fit_within_tasks(values: DataFrame, start: Centres, iterations: int) -> DataFrame:
-    ids, first_places, units = np.array(start.ids), start.places, start.units
-
-    def fit(market: pa.Table) -> pa.Table:
-        points, places = as_matrix(market, FEATURES), first_places.copy()
-        cluster = squared_distances(points, places, units).argmin(axis=0)
-        for _ in range(iterations):
-            for occupied in np.unique(cluster):
-                places[occupied] = points[:, cluster == occupied].mean(axis=1)
-            cluster = squared_distances(points, places, units).argmin(axis=0)
-        found = [ids[cluster], *places[cluster].T]
-        return pa.table([market["customer_id"], market["market"], *found], _RESULT)
 
-    schema = f"customer_id bigint, market string, {_ADDED_SCHEMA}"
-    return values.groupBy("market").applyInArrow(fit, schema)
+    def assigned(centres: DataFrame) -> DataFrame:
+        nearest = start.nearest(places="places")["segment_id"]
+        return lookup_join(values, centres, "market", "inner").withColumn("segment_id", nearest)
+
+    def moved(index: int, segment_id: int) -> Column:
+        is_member, old = F.col("segment_id") == segment_id, F.col("places")[index]
+        return F.array(
+            *(
+                F.coalesce(F.avg(F.when(is_member, F.col(name))), F.max(old[axis]))
+                for axis, name in enumerate(FEATURES)
+            )
+        )
+
+    places = F.array(*(moved(*centre) for centre in enumerate(start.ids))).alias("places")
+    markets = values.select("market").distinct()
+    centres = materialize(markets.withColumn("places", F.lit(start.places.tolist())))
+    for _ in range(iterations):
+        centres = materialize(assigned(centres).groupBy("market").agg(places))
+    number = F.array_position(F.lit(list(start.ids)).cast("array<bigint>"), F.col("segment_id"))
+    own = F.element_at("places", number.cast("int"))
+    centre = (own[axis].alias(f"centre_{name}") for axis, name in enumerate(FEATURES))
+    return assigned(centres).select("customer_id", "market", "segment_id", *centre)

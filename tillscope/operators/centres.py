@@ -46,23 +46,28 @@ class Centres:
         kept = [self.ids.index(old_id) for old_id in sorted(new_ids, key=new_ids.get)]
         return Centres(tuple(sorted(new_ids.values())), self.places[kept], self.units[kept])
 
-    def nearest(self, *point: str) -> Column:
+    def nearest(self, *point: str, places: str | None = None) -> Column:
         """The nearest centre as a struct of `squared_distance` and `segment_id`, lowest on a tie.
 
         `point` is three SQL expressions and defaults to the feature columns. A feature whose unit
-        is 0 plays no part. The centres become literals, so scoring needs neither join nor shuffle.
+        is 0 plays no part. The centres become literals, so scoring needs neither join nor shuffle,
+        unless each row brings its own in the column `places`, an array by segment and feature.
         """
 
-        def candidate(segment_id: int, place: np.ndarray, units: np.ndarray) -> str:
+        def at(index: int, axis: int) -> str:
+            own = f"double('{self.places[index, axis]}')"
+            return f"{places}[{index}][{axis}]" if places else own
+
+        def candidate(index: int, segment_id: int) -> str:
             terms = [
-                f"pow(({value}) - double('{at}'), 2) / double('{unit * unit}')"
-                for value, at, unit in zip(point or FEATURES, place, units)
+                f"pow(({value}) - {at(index, axis)}, 2) / double('{unit * unit}')"
+                for axis, (value, unit) in enumerate(zip(point or FEATURES, self.units[index]))
                 if unit
             ]
             distance = " + ".join(terms) or "0D"
             return f"struct({distance} AS squared_distance, {segment_id}L AS segment_id)"
 
-        candidates = [F.expr(text) for text in map(candidate, self.ids, self.places, self.units)]
+        candidates = [F.expr(candidate(*centre)) for centre in enumerate(self.ids)]
         return F.least(*candidates) if len(candidates) > 1 else candidates[0]
 
     def member_means(self, members: DataFrame) -> tuple[np.ndarray, np.ndarray]:

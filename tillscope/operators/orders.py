@@ -12,11 +12,15 @@ from tillscope.schemas import ORDER_FIELDS
 from tillscope.support.frames import with_parsed
 
 _TYPED_FIELDS = ", ".join(f"{field} {data_type}" for field, _, data_type in ORDER_FIELDS)
-# A variant takes any JSON value, and remembers whether it was a number and of which kind.
-_UNTYPED_FIELDS = ", ".join(
-    f"{field} {'string' if data_type == 'string' else 'variant'}"
-    for field, _, data_type in ORDER_FIELDS
-)
+# The careful reading first turns each string "x" into ":x" and each number 1 into "1:". The parser
+# then judges the structure alone, and hands over every number as it was sent, however long.
+_MARKED_FIELDS = ", ".join(f"`:{field}` string" for field, _, _ in ORDER_FIELDS)
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_MARK = rf'(?s)"({_STRING_BODY})(?:"|.*)|({_NUMBER})(?!\s*+:)', '"$2:$1"'
+_UNMARK = rf'("):({_STRING_BODY})"|"({_NUMBER}):"', "$1$2$1$3"
+# How a number or an array begins that the quick reading may have spelt anew in a text field.
+_RESPELT = r'^(-?\d++\.\d|0$|[\["])'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,14 +32,17 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """Keep every message and add `is_object` and the six order fields, null where unreadable.
 
     Nearly all messages are read straight into their types. But `from_json` reports a mistyped field
-    like a broken message, and ignores whatever follows an object. The few messages that leave such
-    a doubt are read a second, slower way.
+    like a broken message, ignores whatever follows an object, and respells numbers in text fields.
+    The few messages that leave such a doubt are read a second, slower way. Spark's parser follows
+    998 levels of nesting; a message with more counts as broken.
     """
     text = F.col("message_value").cast("string")
     quick, careful, doubtful = F.col("quick"), F.col("careful"), F.col("doubtful")
     # Nothing can follow an object whose first `}` is the last byte.
     has_no_tail = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
-    is_settled = quick.isNotNull() & quick["fault"].isNull() & has_no_tail
+    texts = (quick[field] for field, _, data_type in ORDER_FIELDS if data_type == "string")
+    is_respelt = F.greatest(*(value.rlike(_RESPELT) for value in texts), F.lit(False))
+    is_settled = quick.isNotNull() & quick["fault"].isNull() & has_no_tail & ~is_respelt
     # Text that passes both as a field's value and as an array's only element is exactly one value.
     as_field, as_element = _enclosed('{"body":', doubtful, "}"), _enclosed("[", doubtful, "]")
     is_whole = careful["fault"].isNull() & (F.json_array_length(as_element) == 1)
@@ -44,8 +51,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
     parsed = (
         messages.withColumn("quick", _parse(text, _TYPED_FIELDS))
-        .withColumn("doubtful", F.when(~is_settled, text))
-        .withColumn("careful", _parse(as_field, f"body struct<{_UNTYPED_FIELDS}>"))
+        .withColumn("doubtful", F.when(~is_settled, F.regexp_replace(text, *_MARK)))
+        .withColumn("careful", _parse(as_field, f"body struct<{_MARKED_FIELDS}>"))
     )
     rows = with_parsed(parsed, "order", F.when(F.is_valid_utf8(text), order))
     fields = {column: F.col(f"order.{field}") for field, column, _ in ORDER_FIELDS}
@@ -55,6 +62,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return rows.select(*messages.columns, *(value.alias(name) for name, value in fields.items()))
 
 
+def decode_own_messages(messages: DataFrame) -> DataFrame:
+    """Add the six order fields to messages from `encode_orders`, which leave no doubt."""
+    order = F.from_json(F.col("message_value").cast("string"), _TYPED_FIELDS)
+    fields = (F.col("order")[field].alias(column) for field, column, _ in ORDER_FIELDS)
+    return with_parsed(messages, "order", order).select(*messages.columns, *fields)
+
+
 def _parse(text: Column, fields: str) -> Column:
     return F.from_json(text, f"{fields}, fault string", _STRICT_JSON)
 
@@ -63,14 +77,21 @@ def _enclosed(before: str, text: Column, after: str) -> Column:
     return F.concat(F.lit(before), text, F.lit(after))
 
 
-def _with_declared_types(order: Column) -> Column:
-    """An order whose untyped numbers have their declared types, or are null if they do not fit."""
+def _with_declared_types(marked: Column) -> Column:
+    """An order from its marked values. A number field is null unless it holds a fitting number."""
     fields = []
     for field, _, data_type in ORDER_FIELDS:
-        value = order[field]
-        if data_type != "string":
-            fitting = "^(BIGINT|DECIMAL|DOUBLE)" if data_type == "double" else "^BIGINT"
-            value = F.when(F.schema_of_variant(value).rlike(fitting), value.try_cast(data_type))
+        value = marked[f":{field}"]
+        number = F.substring_index(value, ":", 1)
+        if data_type == "string":
+            value = (
+                F.when(value.startswith(":"), F.substr(value, F.lit(2)))
+                .when(value.endswith(":"), number)
+                .otherwise(F.regexp_replace(value, *_UNMARK))
+            )
+        else:
+            fitting = _NUMBER if data_type == "double" else r"-?\d++"
+            value = F.when(value.rlike(f"^{fitting}:"), number.try_cast(data_type))
         fields.append(value.alias(field))
     return F.struct(*fields)
 

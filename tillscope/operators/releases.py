@@ -108,3 +108,18 @@ def segment_stability(releases: DataFrame) -> DataFrame:
         F.when(has_pairs, rand).alias("rand_index"),
         F.when(has_pairs, F.coalesce(adjusted, F.lit(1.0))).alias("adjusted_rand_index"),
     )
+
+
+def replacement_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Customers' values and segments around a replacement of both tables, and their `outcome`."""
+    old = before.selectExpr(
+        "customer_id", "monetary AS old_monetary", "segment_id AS old_segment_id", "true AS was_in"
+    )
+    outcome = F.when(F.isnull("is_in"), "removed").when(F.isnull("was_in"), "added")
+    return old.join(after.withColumn("is_in", F.lit(True)), "customer_id", "full").select(
+        "customer_id",
+        outcome.otherwise("replaced").alias("outcome"),
+        "old_monetary",
+        "old_segment_id",
+        *after.drop("customer_id").columns,
+    )

@@ -94,10 +94,10 @@ def invoice_parts(clean: DataFrame, part: Column) -> DataFrame:
     return clean.groupBy("customer_id", "invoice_no", part.alias("part")).agg(*line_totals())
 
 
-def customer_parts(invoices: DataFrame) -> DataFrame:
-    """Totals per customer and part that add up: each invoice counts in the lowest of its parts."""
+def customer_parts(invoices: DataFrame, is_new: Column | bool = True) -> DataFrame:
+    """Totals per customer and part that add up: a new invoice counts in the lowest of its parts."""
     lowest = F.min("part").over(Window.partitionBy("customer_id", "invoice_no"))
-    counts_here = F.col("invoice_no").isNotNull() & (F.col("part") == lowest)
+    counts_here = F.col("invoice_no").isNotNull() & (F.col("part") == lowest) & is_new
     return (
         invoices.withColumn("frequency", counts_here.cast("bigint"))
         .groupBy("customer_id", "part")

@@ -49,6 +49,29 @@ def segment_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.chart_series(_summary(spark, data_dir))
 
 
+def dashboard_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole dashboard as read back from its three JSON documents, one row per segment.
+
+    The customer values are stored first. The serving step then reads only the two catalog tables
+    and the order log, as it would on every load of the dashboard.
+    """
+    workspace = Workspace(spark, "dashboard")
+    values = workspace.table("customer_values")
+    replace_table(inputs.values(spark, data_dir), values)
+    segments = inputs.served_segments(spark, data_dir, workspace)
+    messages = inputs.messages(spark, data_dir)
+    written = serving.export_dashboard(values, segments, messages, workspace.path("dashboard"))
+    means = "avg_recency", "avg_frequency", "avg_monetary"
+    return (
+        written["summary"]
+        .select("segment_id", "description", *means)
+        .join(written["charts"].drop("avg_monetary"), "segment_id")
+        .withColumn("headline", written["headline"].selectExpr("struct(*)").scalar())
+        .select("*", "headline.*")
+        .drop("headline")
+    )
+
+
 def serving_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers on whom the customer values and the segment table disagree.
 
@@ -78,7 +101,7 @@ def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace(spark, "live_lookups")
     segments = inputs.served_segments(spark, data_dir, workspace)
-    job = LookupAnswers(spark, workspace.folder, segments, inputs.requests(spark, data_dir))
+    job = LookupAnswers(spark, workspace.folder, segments)
     return job.catch_up(stream_table(spark, data_dir, "lookup_requests")).result()
 
 

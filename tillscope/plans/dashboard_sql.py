@@ -44,6 +44,13 @@ SELECT segment_id, 'Cluster ' || segment_id AS chart_label, total_customers AS c
 FROM summary
 """
 
+WHOLE_DASHBOARD = f"""
+SELECT segment_id, description, avg_recency, avg_frequency, summary.avg_monetary,
+       chart_label, customers, customer_share, headline.*
+FROM ({SEGMENT_SUMMARY}) summary JOIN ({SEGMENT_CHART_SERIES}) USING (segment_id),
+     ({DASHBOARD_KPIS}) headline
+"""
+
 SERVING_TABLE_RECONCILIATION = f"""
 WITH {CUSTOMER_VALUES}
 SELECT customer_id,

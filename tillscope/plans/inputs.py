@@ -62,6 +62,10 @@ def centres(spark: SparkSession, data_dir: str) -> Centres:
     return Centres.from_table(read_table(spark, data_dir, "segment_centres"))
 
 
+def contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "campaign_contacts")
+
+
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lookup_requests")
 

@@ -21,7 +21,8 @@ def latest_orders_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `feed_position` 1 is the last to arrive. Every micro-batch replaces the stored feed.
     """
-    workspace, segments = Workspace(spark, "feed"), inputs.segments(spark, data_dir)
+    workspace = Workspace(spark, "feed")
+    segments = inputs.served_segments(spark, data_dir, workspace)
     job = LatestOrders(spark, workspace.folder, segments)
     job.serve_as(workspace.table("feed"))
     return job.catch_up(inputs.message_stream(spark, data_dir)).result()
@@ -63,7 +64,8 @@ def stream_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     Orders that arrive over an hour after they were placed do not change the revenue. They are
     counted in `late_orders` and appended to a side table.
     """
-    workspace, segments = Workspace(spark, "segment_revenue"), inputs.segments(spark, data_dir)
+    workspace = Workspace(spark, "segment_revenue")
+    segments = inputs.served_segments(spark, data_dir, workspace)
     job = SegmentRevenue(spark, workspace.folder, segments)
     job.serve_as(workspace.table("hourly_revenue"))
     return job.catch_up(inputs.message_stream(spark, data_dir)).result()
@@ -74,8 +76,9 @@ def stream_approx_segment_buyers(spark: SparkSession, data_dir: str) -> DataFram
 
     Buyers are kept as one small sketch per day and segment, with a standard error below 1%.
     """
-    folder = Workspace(spark, "segment_buyers").folder
-    job = SegmentBuyers(spark, folder, inputs.segments(spark, data_dir))
+    workspace = Workspace(spark, "segment_buyers")
+    segments = inputs.served_segments(spark, data_dir, workspace)
+    job = SegmentBuyers(spark, workspace.folder, segments)
     return job.catch_up(inputs.message_stream(spark, data_dir)).result()
 
 
@@ -85,8 +88,9 @@ def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     A pause of over 30 minutes ends a session. A late order is put where it was placed, and may
     unite two sessions.
     """
-    folder = Workspace(spark, "sessions").folder
-    job = OrderSessions(spark, folder, inputs.segments(spark, data_dir))
+    workspace = Workspace(spark, "sessions")
+    segments = inputs.served_segments(spark, data_dir, workspace)
+    job = OrderSessions(spark, workspace.folder, segments)
     return job.catch_up(inputs.message_stream(spark, data_dir)).result()
 
 
@@ -120,8 +124,9 @@ def stream_churn_return_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     The alert names the first purchase to arrive and the `days_away` since the last invoice. Further
     purchases and restarts raise no second one.
     """
-    segments, history = inputs.segments(spark, data_dir), inputs.history(spark, data_dir)
-    job = ChurnReturnAlerts(spark, Workspace(spark, "churn_returns").folder, segments, history)
+    workspace = Workspace(spark, "churn_returns")
+    segments = inputs.served_segments(spark, data_dir, workspace)
+    job = ChurnReturnAlerts(spark, workspace.folder, segments, inputs.history(spark, data_dir))
     return inputs.replay_in_order(job, data_dir)
 
 
@@ -159,13 +164,12 @@ def stream_centre_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.replay_in_order(job, data_dir)
 
 
-def stream_online_kmeans(spark: SparkSession, data_dir: str, updates: int = 4) -> DataFrame:
-    """Every live order tagged by centres that keep learning and forget old behaviour.
+def stream_online_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live order tagged by centres that learn every five seconds and forget old behaviour.
 
-    A live job learns at every trigger. This replay cuts the log into at least `updates`
-    micro-batches. Each order has the customer's values then and the `model_version` that tagged it,
-    which has learned from earlier micro-batches only.
+    Each order has its customer's running totals up to that order, and the time that the model which
+    tagged it had `learned_until`. Nothing that arrives later changes a row.
     """
     history, centres = inputs.history(spark, data_dir), inputs.centres(spark, data_dir)
     job = OnlineCentres(spark, Workspace(spark, "online_centres").folder, history, centres)
-    return inputs.replay_in_order(job, data_dir, min_slices=updates)
+    return inputs.replay_in_order(job, data_dir)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.operators.orders import decode_messages, encode_orders
+from tillscope.operators.orders import decode_own_messages, encode_orders
 from tillscope.operators.releases import each_release, newest_release
 from tillscope.plans import inputs
 from tillscope.schemas import ORDER_COLUMNS
@@ -23,12 +23,12 @@ def publish_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every clean line as a keyed JSON message, and read the messages back.
 
     This feeds the streaming jobs from invoices. The key is the customer, prices are in cents and
-    dates in ISO form. The order columns come from the streaming job's own decoder.
+    dates in ISO form. The order columns are read back from the JSON.
     """
     log = FolderLog(Workspace(spark, "publish").path("log"))
     log.publish(encode_orders(inputs.history(spark, data_dir)))
     as_text = (F.col(name).cast("string") for name in ("message_key", "message_value"))
-    return decode_messages(log.read(spark)).select(*as_text, *ORDER_COLUMNS)
+    return decode_own_messages(log.read(spark)).select(*as_text, *ORDER_COLUMNS)
 
 
 def decode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def stream_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace(spark, "tagging")
     segments = inputs.served_segments(spark, data_dir, workspace)
-    job = OrderTagging(spark, workspace.folder, segments, inputs.messages(spark, data_dir))
+    job = OrderTagging(spark, workspace.folder, segments)
     return job.catch_up(inputs.message_stream(spark, data_dir)).result().drop("arrived_at")
 
 
@@ -60,7 +60,7 @@ def stream_enrich_keep_unclassified(spark: SparkSession, data_dir: str) -> DataF
     """
     workspace = Workspace(spark, "purchase_tagging")
     segments = inputs.served_segments(spark, data_dir, workspace)
-    job = PurchaseTagging(spark, workspace.folder, segments, inputs.messages(spark, data_dir))
+    job = PurchaseTagging(spark, workspace.folder, segments)
     job.serve_as(workspace.table("tagged_orders"))
     return job.catch_up(inputs.message_stream(spark, data_dir)).result()
 
@@ -68,7 +68,7 @@ def stream_enrich_keep_unclassified(spark: SparkSession, data_dir: str) -> DataF
 def _dead_letters(spark: SparkSession, data_dir: str) -> DeadLetters:
     workspace = Workspace(spark, "dead_letters")
     segments = inputs.served_segments(spark, data_dir, workspace)
-    job = DeadLetters(spark, workspace.folder, segments, inputs.messages(spark, data_dir))
+    job = DeadLetters(spark, workspace.folder, segments)
     return job.catch_up(inputs.message_stream(spark, data_dir))
 
 
@@ -91,7 +91,7 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "replay")
     segments = workspace.table("segments")
     replace_table(newest_release(inputs.releases(spark, data_dir)), segments)
-    job = OrderTagging(spark, workspace.folder, segments, earlier_input=letters.read(spark))
+    job = OrderTagging(spark, workspace.folder, segments)
     return job.catch_up(letters.stream(spark)).result()
 
 
@@ -120,7 +120,7 @@ def stream_start_at_latest(
     messages = inputs.messages(spark, data_dir)
     replay = OrderedReplay(messages, "arrived_at", [first_start, stop], workspace.path("log"))
     segments = inputs.served_segments(spark, data_dir, workspace)
-    job = OrderTagging(spark, workspace.folder, segments, earlier_input=messages)
+    job = OrderTagging(spark, workspace.folder, segments)
     backlog, until_stop, since_stop = replay.slices
     replay.deliver(backlog)
     job.skip_backlog(replay.stream())

@@ -83,3 +83,58 @@ SELECT customer_id, count(*) AS purchase_days, avg(gap) AS mean_gap,
        (DATE '2011-12-10' - max(day))::INT AS recency, recency > longest_gap AS overdue
 FROM gaps GROUP BY customer_id HAVING count(*) >= 2
 """
+
+CAMPAIGN_HOLDOUT_EFFECTS = f"""
+WITH {ORDERS},
+members AS (
+    SELECT * FROM campaign_contacts WHERE COLUMNS(*) IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY campaign_id, customer_id ORDER BY sent_at, contact_id) = 1
+),
+spending AS (
+    SELECT campaign_id, members.customer_id, in_holdout, count(message_id) > 0 AS bought,
+           coalesce(sum(amount), 0)::DOUBLE AS spend
+    FROM members LEFT JOIN purchases ON purchases.customer_id = members.customer_id
+         AND arrived_at >= sent_at AND arrived_at < sent_at + INTERVAL 72 HOURS
+    GROUP BY ALL
+)
+SELECT campaign_id, coalesce(segment_id, -1) AS segment_id,
+       count(*) FILTER (NOT in_holdout) AS treated_customers,
+       count(*) FILTER (NOT in_holdout AND bought) AS treated_buyers,
+       coalesce(sum(spend) FILTER (NOT in_holdout), 0) AS treated_revenue,
+       count(*) FILTER (in_holdout) AS control_customers,
+       count(*) FILTER (in_holdout AND bought) AS control_buyers,
+       coalesce(sum(spend) FILTER (in_holdout), 0) AS control_revenue,
+       avg(bought::INT) FILTER (NOT in_holdout) - avg(bought::INT) FILTER (in_holdout)
+           AS conversion_lift,
+       avg(spend) FILTER (NOT in_holdout) - avg(spend) FILTER (in_holdout) AS spend_lift,
+       sqrt(var_samp(spend) FILTER (NOT in_holdout) / treated_customers
+            + var_samp(spend) FILTER (in_holdout) / control_customers) AS spend_lift_error
+FROM spending LEFT JOIN customer_segments USING (customer_id) GROUP BY 1, 2
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+WITH RECURSIVE {CLEAN_LINES},
+contents AS (
+    SELECT DISTINCT dense_rank() OVER (ORDER BY customer_id, invoice_no) AS basket, stock_code
+    FROM clean WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL
+),
+total AS (SELECT count(DISTINCT basket) AS n FROM contents),
+held AS (
+    SELECT DISTINCT basket, []::VARCHAR[] AS items FROM contents
+    UNION ALL
+    SELECT basket, list_append(items, stock_code) FROM held JOIN contents USING (basket)
+    WHERE items = [] OR stock_code > items[-1]
+    QUALIFY count(*) OVER (PARTITION BY items, stock_code)
+            >= (SELECT greatest(n / 500, 10) FROM total)
+),
+sets AS (SELECT items, count(*) AS baskets FROM held GROUP BY items),
+members AS (SELECT items, baskets, unnest(items) AS then_product FROM sets WHERE len(items) > 1)
+SELECT given.items AS if_products, then_product, members.baskets,
+       members.baskets / given.baskets AS confidence,
+       confidence / (alone.baskets / (SELECT n FROM total)) AS lift
+FROM members
+JOIN sets given ON given.items = [item FOR item IN members.items IF item <> then_product]
+JOIN sets alone ON alone.items = [then_product]
+WHERE 5 * members.baskets >= given.baskets
+"""

@@ -3,9 +3,10 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillscope.defaults import AS_OF
-from tillscope.ml import classifier, forecasts, neighbours, repeat_purchases
+from tillscope.ml import classifier, forecasts, neighbours, recommendations, repeat_purchases
 from tillscope.plans import inputs
 
 # The last day from which a whole horizon can still be checked against the history.
@@ -60,3 +61,17 @@ def vip_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     segments = inputs.segments(spark, data_dir)
     return neighbours.vip_lookalikes(inputs.values(spark, data_dir), segments)
+
+
+def product_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF
+) -> DataFrame:
+    """Ten products to offer each customer, learnt from what everyone bought before the cut-off.
+
+    None is one that the customer had by then. `bought_later` tells whether they did buy it in the
+    90 days that followed, so the result doubles as a back-test.
+    """
+    lines, day = inputs.history(spark, data_dir), F.col("invoiced_at").cast("date")
+    end = cutoff + timedelta(days=forecasts.HORIZON_DAYS)
+    offers = recommendations.product_offers(lines.where(day < cutoff))
+    return recommendations.with_later_purchases(offers, lines.where((day >= cutoff) & (day < end)))

@@ -8,11 +8,13 @@ from tillscope.jobs.all_layers import run_all_layers
 from tillscope.jobs.segmentation import SegmentationSettings, segment_customers
 from tillscope.ml import clusterings, markets, mixture, segmenter, silhouette
 from tillscope.operators.centres import assign_nearest
+from tillscope.operators.releases import replacement_outcomes
 from tillscope.operators.rfm import values_with_market
 from tillscope.plans import inputs
 from tillscope.sinks.catalog import replace_table
 from tillscope.sources.invoice_archive import restore_files
 from tillscope.sources.invoice_files import read_invoice_files
+from tillscope.streaming.nightly import NightlyRefit
 from tillscope.support.workspace import Workspace, materialize
 
 
@@ -35,6 +37,40 @@ def batch_segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.join(segments, "customer_id")
 
 
+def replace_existing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes for each customer when the batch job takes over another program's tables.
+
+    The values and segments in service are saved as ordinary catalog tables, and the batch job then
+    replaces both from the delivered files. The `outcome` is `removed`, `added` or `replaced`.
+    """
+    workspace = Workspace(spark, "take_over")
+    settings = replace(_settings(workspace), take_over=True)
+    inputs.values(spark, data_dir).write.saveAsTable(settings.values_table, "parquet")
+    inputs.segments(spark, data_dir).write.saveAsTable(settings.segments_table, "parquet")
+
+    def in_service() -> DataFrame:
+        values, segments = spark.table(settings.values_table), spark.table(settings.segments_table)
+        return values.join(segments, "customer_id", "full")
+
+    before = materialize(in_service())
+    restore_files(inputs.archive(spark, data_dir), workspace.path("files"))
+    segment_customers(read_invoice_files(spark, workspace.path("files")), settings)
+    return replacement_outcomes(before, in_service())
+
+
+def nightly_refit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live orders tagged by the refit of their own day, which has learnt from all days before.
+
+    Each row has the `refit_date` and that run's values and segment for the customer. Orders of
+    customers who first buy that day get no row, but count in the next night's run.
+    """
+    workspace = Workspace(spark, "nightly_refit")
+    history, centres = inputs.history(spark, data_dir), inputs.centres(spark, data_dir)
+    tables = workspace.table("customer_values"), workspace.table("segments")
+    job = NightlyRefit(spark, workspace.folder, history, centres, *tables)
+    return inputs.replay_in_order(job.serve_as(workspace.table("tagged_orders")), data_dir)
+
+
 def batch_and_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All layers in one run: each customer's values, named segment and live totals.
 
@@ -48,7 +84,6 @@ def batch_and_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
         _settings(workspace),
         workspace.table("tagged_orders"),
         workspace.folder,
-        inputs.messages(spark, data_dir),
     )
 
 
@@ -74,15 +109,18 @@ def assign_nearest_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(assigned, Workspace(spark, "scoring").table("segments"))
 
 
-def kmeans_from_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_from_centres(
+    spark: SparkSession, data_dir: str, segments_table: str | None = None
+) -> DataFrame:
     """The centres after a refit that starts from the stored ones; also stores the new segments.
 
     Nothing is drawn at random, so the fit is repeatable and segments keep their numbers. One row
     per centre, in days, invoices and money, with its customers and the iterations that were needed.
     """
     start = inputs.centres(spark, data_dir)
-    centres, segments = clusterings.refit_from_centres(inputs.stored_values(spark, data_dir), start)
-    replace_table(segments, Workspace(spark, "refit").table("segments"))
+    centres, members = clusterings.refit_from_centres(inputs.stored_values(spark, data_dir), start)
+    segments = members.select("customer_id", "segment_id")
+    replace_table(segments, segments_table or Workspace(spark, "refit").table("segments"))
     return centres
 
 

@@ -47,4 +47,8 @@ TABLE_SCHEMAS = {
     "customer_segments": "customer_id bigint, segment_id bigint",
     "segment_releases": "customer_id bigint, released_at timestamp_ntz, segment_id bigint",
     "segment_centres": CENTRES_SCHEMA,
+    "campaign_contacts": (
+        "contact_id bigint, campaign_id bigint, customer_id bigint, sent_at timestamp_ntz, "
+        "in_holdout boolean"
+    ),
 }

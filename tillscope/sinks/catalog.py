@@ -2,8 +2,13 @@
 
 Every version is written to a folder of its own, and the catalog entry is then pointed at it.
 Earlier versions stay on storage, so queries and streams that are reading one carry on.
+
+A table that another program made is replaced only with `take_over`. It is then not dropped, which
+could delete its files, but stays in the catalog as `<name>_replaced_<suffix>`.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -13,6 +18,7 @@ from pyspark.sql.types import StructType
 from tillscope.support import folders
 
 _BUCKET_COLUMN = "customer_id"
+_OWN_COMMENT = "Served by tillscope"
 
 
 class TableWriteError(RuntimeError):
@@ -23,61 +29,124 @@ class TableWriteError(RuntimeError):
 class StagedTable:
     """The next version of a table: written in full, but seen by nobody until it is served."""
 
+    spark: SparkSession
     table: str
     location: str
-    rows: DataFrame
-    buckets: int | None
+    schema: StructType
+    buckets: int | None = None
+    take_over: bool = False
 
-    def serve(self) -> DataFrame:
-        """Put this version into service, and return the table."""
-        spark = self.rows.sparkSession
-        serve_table(spark, self.table, self.location, self.rows.schema, self.buckets)
-        return spark.table(self.table)
+    @property
+    def rows(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.location)
 
 
-def replace_table(rows: DataFrame, table: str, buckets: int | None = None) -> DataFrame:
+def replace_table(
+    rows: DataFrame, table: str, buckets: int | None = None, take_over: bool = False
+) -> DataFrame:
     """Replace the content of a catalog table and return the rows as stored."""
-    return stage_table(rows, table, buckets).serve()
+    serve_together(stage_table(rows, table, buckets, take_over))
+    return rows.sparkSession.table(table)
 
 
-def stage_table(rows: DataFrame, table: str, buckets: int | None = None) -> StagedTable:
+def stage_table(
+    rows: DataFrame, table: str, buckets: int | None = None, take_over: bool = False
+) -> StagedTable:
     """Write the next version of a table to a new folder of its database.
 
     With `buckets`, the rows are bucketed by customer. Tables with the same number of buckets are
     joined without a shuffle, and looking up one customer reads one file.
     """
     spark = rows.sparkSession
-    _check_replaceable(spark, table, rows.schema, buckets)
     database, _, name = table.rpartition(".")
     version = uuid4().hex
-    try:
+    with _reporting(table):
+        _present_comment(spark, table, take_over)
         home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
         location = f"{home}/{name}.versions/{version}"
         if buckets:
             _write_buckets(rows, location, buckets, temporary_name=f"{table}_{version}")
         else:
             rows.write.parquet(location)
-    except Exception as error:
-        raise TableWriteError(f"could not write table {table}: {error}") from error
-    return StagedTable(table, location, spark.read.schema(rows.schema).parquet(location), buckets)
-
-
-def serve_table(
-    spark: SparkSession, table: str, location: str, schema: StructType, buckets: int | None = None
-) -> None:
-    """Point a catalog table at finished Parquet data, in one catalog operation."""
-    _check_replaceable(spark, table, schema, buckets)
-    names = {"table": table, "folder": folders.qualified(spark, location)}
-    if spark.catalog.tableExists(table):
-        spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :folder", args=names)
+    return StagedTable(spark, table, location, rows.schema, buckets, take_over)
+
+
+def serve_together(*versions: StagedTable) -> None:
+    """Put all versions into service. If one fails, those before it are taken back."""
+    outdated: list[Callable[[], None]] = []
+    with ExitStack() as undo:
+        for version in versions:
+            with _reporting(version.table):
+                _switch(version, undo, outdated)
+        undo.pop_all()
+    for drop in outdated:
+        drop()
+
+
+def serve_table(spark: SparkSession, table: str, location: str, schema: StructType) -> None:
+    """Point a catalog table at finished Parquet data."""
+    serve_together(StagedTable(spark, table, location, schema))
+
+
+def serve_view(spark: SparkSession, table: str, sql: str) -> None:
+    """Let a name in the catalog stand for a query."""
+    with _reporting(table):
+        _present_comment(spark, table, take_over=False)
+        name = ".".join("`" + part.replace("`", "``") + "`" for part in table.split("."))
+        spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{_OWN_COMMENT}' AS {sql}")
+
+
+def table_in_service(spark: SparkSession, table: str) -> DataFrame:
+    """The table as it is now, even if another session has replaced it since this one read it."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def _switch(version: StagedTable, undo: ExitStack, outdated: list[Callable[[], None]]) -> None:
+    """Serve one version, and note how to take each step back and what to drop once all is well."""
+    spark, table, buckets = version.spark, version.table, version.buckets
+
+    def run(statement: str, **args: str) -> None:
+        spark.sql(statement, args={"table": table} | args)
+
+    def point_at(folder: str) -> None:
+        run("ALTER TABLE IDENTIFIER(:table) SET LOCATION :folder", folder=folder)
         spark.catalog.refreshTable(table)
+
+    folder = folders.qualified(spark, version.location)
+    comment = _OWN_COMMENT + (f" in {buckets} buckets" if buckets else "")
+    present = _present_comment(spark, table, version.take_over)
+    columns = version.schema.simpleString()
+    if present == comment and spark.table(table).schema.simpleString() == columns:
+        earlier = _location(spark, table)
+        point_at(folder)
+        undo.callback(point_at, earlier)
         return
+    if present is not None:
+        aside = f"{table}_replaced_{uuid4().hex[:8]}"
+        _rename(spark, table, aside)
+        undo.callback(_rename, spark, aside, table)
+        if present.startswith(_OWN_COMMENT):
+            outdated.append(lambda: run("DROP TABLE IDENTIFIER(:table)", table=aside))
     layout = f"CLUSTERED BY ({_BUCKET_COLUMN}) INTO {buckets:d} BUCKETS" if buckets else ""
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(:table) ({schema.toNullable().toDDL()}) USING parquet {layout} "
-        "LOCATION :folder COMMENT :comment",
-        args={**names, "comment": _comment(buckets)},
+    run(
+        f"CREATE TABLE IDENTIFIER(:table) ({version.schema.toNullable().toDDL()}) USING parquet "
+        f"OPTIONS (recursiveFileLookup 'true') {layout} LOCATION :folder COMMENT :comment",
+        folder=folder,
+        comment=comment,
     )
+    undo.callback(run, "DROP TABLE IDENTIFIER(:table)")
+
+
+def _rename(spark: SparkSession, table: str, new_name: str) -> None:
+    """A managed table takes its folder along, which must exist, and finds its partitions anew."""
+    is_managed = spark.catalog.getTable(table).tableType == "MANAGED"
+    if is_managed:
+        folders.create_folder(spark, _location(spark, table))
+    names = {"old": table, "new": new_name}
+    spark.sql("ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", args=names)
+    if is_managed and any(column.isPartition for column in spark.catalog.listColumns(new_name)):
+        spark.sql("REPAIR TABLE IDENTIFIER(:new) SYNC PARTITIONS", args=names)
 
 
 def _write_buckets(rows: DataFrame, location: str, buckets: int, temporary_name: str) -> None:
@@ -88,18 +157,24 @@ def _write_buckets(rows: DataFrame, location: str, buckets: int, temporary_name:
     rows.sparkSession.sql("DROP TABLE IDENTIFIER(:table)", args={"table": temporary_name})
 
 
-def _comment(buckets: int | None) -> str:
-    """The table comment by which a later run knows the table and its layout."""
-    return "Served by tillscope" + (f" in {buckets} buckets" if buckets else "")
+def _present_comment(spark: SparkSession, table: str, take_over: bool) -> str | None:
+    """The comment that tells a table's owner and layout, or None if there is no such table."""
+    if not spark.catalog.tableExists(table):
+        return None
+    comment = spark.catalog.getTable(table).description or ""
+    if not take_over and not comment.startswith(_OWN_COMMENT):
+        raise PermissionError("another program made it; take it over or choose another name")
+    return comment
+
+
+def _location(spark: SparkSession, table: str) -> str:
+    facts = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", args={"table": table}).collect()
+    return [value for name, value, _ in facts if name == "Location"][-1]
 
 
-def _check_replaceable(
-    spark: SparkSession, table: str, schema: StructType, buckets: int | None
-) -> None:
-    if spark.catalog.tableExists(table) and (
-        spark.catalog.getTable(table).description != _comment(buckets)
-        or spark.table(table).schema.simpleString() != schema.simpleString()
-    ):
-        raise TableWriteError(
-            f"table {table} has another owner, schema or bucketing; drop it or choose another name"
-        )
+@contextmanager
+def _reporting(table: str) -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        raise TableWriteError(f"could not replace table {table}: {error}") from error

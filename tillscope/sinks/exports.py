@@ -2,15 +2,19 @@
 
 New content is written beside its folder, in `<folder>.versions`, and then moved into place. What
 it replaces is kept there too, so a failed write changes nothing and a bad run can be rolled back.
+File systems cannot exchange two folders at once. If the process dies between the two moves, the
+folder is missing until the next run, which begins by putting the old content back.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.support import folders
 
+_WHOLE = "whole"
+
 
 def export_json(rows: DataFrame, folder: str, divide_by: str | None = None) -> DataFrame:
     """Write the rows as JSON lines in place of the previous export, and return them as read back.
@@ -18,39 +22,81 @@ def export_json(rows: DataFrame, folder: str, divide_by: str | None = None) -> D
     `divide_by` gives each value of that column its own subfolder. A folder that holds anything
     other than an export is refused, so that a mistyped path does no harm.
     """
-    spark, version = rows.sparkSession, _new_version(rows.sparkSession, folder)
+    spark, version = rows.sparkSession, _Version(rows.sparkSession, folder)
     foreign = [name for name in folders.entries(spark, folder) if not _is_exported(name, divide_by)]
     if foreign:
         raise FileExistsError(f"{folder} is not a JSON export: it holds {foreign[0]}")
     writer = rows.write.partitionBy(divide_by) if divide_by else rows.write
-    writer.json(f"{version}/new", ignoreNullFields=False)
-    _swap(spark, f"{version}/new", folder, f"{version}/replaced")
+    writer.json(version.new, ignoreNullFields=False)
+    version.swap_in()
     return spark.read.schema(rows.schema).json(folder).select(*rows.columns)
 
 
+def export_documents(
+    spark: SparkSession, documents: Mapping[str, DataFrame], folder: str
+) -> dict[str, DataFrame]:
+    """Replace several JSON exports, a subfolder each, all at once; return them as read back."""
+    version = _Version(spark, folder)
+    if foreign := set(folders.entries(spark, folder)) - documents.keys():
+        raise FileExistsError(f"{folder} is not an export of these documents: it holds {foreign}")
+    for name, rows in documents.items():
+        rows.write.json(f"{version.new}/{name}", ignoreNullFields=False)
+    version.swap_in()
+    return {n: spark.read.json(f"{folder}/{n}", rows.schema) for n, rows in documents.items()}
+
+
 def replace_partitions(rows: DataFrame, folder: str, column: str, values: Iterable) -> DataFrame:
     """Make the rows the given partitions of a Parquet table, and return the whole table.
 
     `values` are dates or numbers. Unlike with dynamic overwriting, one that has no rows now loses
     those it had before. All other partitions are left alone.
     """
-    spark, version = rows.sparkSession, _new_version(rows.sparkSession, folder)
-    rows.write.partitionBy(column).parquet(f"{version}/new")
+    spark, version = rows.sparkSession, _Version(rows.sparkSession, folder)
+    rows.write.partitionBy(column).parquet(version.new)
     folders.create_folder(spark, folder)
     for name in sorted({f"{column}={value}" for value in values}):
-        _swap(spark, f"{version}/new/{name}", f"{folder}/{name}", f"{version}/replaced_{name}")
+        version.swap_in(name)
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
-def _new_version(spark: SparkSession, folder: str) -> str:
-    return f"{folders.qualified(spark, folder)}.versions/{uuid4().hex}"
-
-
-def _swap(spark: SparkSession, new: str, target: str, replaced: str) -> None:
-    if folders.exists(spark, target):
-        folders.move(spark, target, replaced)
-    if folders.exists(spark, new):
-        folders.move(spark, new, target)
+class _Version:
+    """The next content of a folder, or of some of its partitions, to be written to `new`."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folders.qualified(spark, folder)
+        self._home = f"{self._folder}.versions/{uuid4().hex}"
+        self._outgoing = f"{self._folder}.versions/outgoing"
+        self.new = f"{self._home}/new"
+        for own_folder in (self._home, self._outgoing):
+            folders.create_folder(spark, own_folder)
+        for name in folders.entries(spark, self._outgoing):
+            self._settle(name, finished=False)
+
+    def swap_in(self, name: str = _WHOLE) -> None:
+        """Put the new content, or its partition `name`, in place of the old."""
+        new, target = self._part(self.new, name), self._part(self._folder, name)
+        finished = False
+        try:
+            if folders.exists(self._spark, target):
+                folders.move(self._spark, target, f"{self._outgoing}/{name}")
+            if folders.exists(self._spark, new):
+                folders.move(self._spark, new, target)
+            finished = True
+        finally:
+            self._settle(name, finished)
+
+    def _settle(self, name: str, finished: bool) -> None:
+        """File outgoing content away, or put it back if a swap has broken off and left a gap."""
+        outgoing, target = f"{self._outgoing}/{name}", self._part(self._folder, name)
+        if folders.exists(self._spark, outgoing):
+            if finished or folders.exists(self._spark, target):
+                target = f"{self._home}/{'replaced' if finished else 'left_over'}_{name}"
+            folders.move(self._spark, outgoing, target)
+
+    @staticmethod
+    def _part(folder: str, name: str) -> str:
+        return folder if name == _WHOLE else f"{folder}/{name}"
 
 
 def _is_exported(name: str, divide_by: str | None) -> bool:

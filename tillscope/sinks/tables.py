@@ -4,18 +4,15 @@ Repeating a step changes nothing. A job that reads its own tables asks for them
 `before` the step, so a step that was stopped between two tables works out the same rows again.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillscope.sinks.catalog import serve_table
+from tillscope.sinks.catalog import serve_table, serve_view
 from tillscope.sinks.commits import CommitFolder
 from tillscope.support import folders
 
-# The step in which a job stores its starting state. Micro-batches count from 0.
+# The step in which a job stores its starting rows. Micro-batches count from 0.
 OPENING_STEP = -1
 
 _STEP = "step"
@@ -28,7 +25,7 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark = spark
-        self._folder = folder
+        self.folder = folders.qualified(spark, folder)
         self._schema = schema
         self._commits = CommitFolder(spark, folder, schema)
         folders.create_folder(spark, folder)
@@ -36,11 +33,29 @@ class AppendTable:
     def append(self, rows: DataFrame, step: int) -> None:
         self._commits.write(f"{_STEP}={step}", rows)
 
-    def added_in(self, step: int) -> DataFrame:
-        return self._commits.read([f"{_STEP}={step}"])
+    def added_in(self, *steps: int) -> DataFrame:
+        return self._commits.read(f"{_STEP}={step}" for step in steps)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        rows = self._spark.read.schema(f"{self._schema}, {_STEP} bigint").parquet(self.folder)
+        return (rows if before is None else rows.where(F.col(_STEP) < before)).drop(_STEP)
+
+    def stream(self) -> DataFrame:
+        """The rows as a stream, whose first micro-batch has all that are there by then."""
+        reader = self._spark.readStream.schema(self._schema)
+        return reader.option("recursiveFileLookup", "true").parquet(self.folder)
 
-    def read(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._folder).drop(_STEP)
+    def query(self, sql: str) -> DataFrame:
+        """The result of SQL in which `{rows}` stands for this table."""
+        return self._spark.sql(sql, rows=self.read())
+
+    def serve(self, table: str, sql: str | None = None) -> None:
+        """Enter the rows into the catalog where they lie, or with `sql` a view of that `query`."""
+        if sql:
+            location = self.folder.replace("`", "``")
+            serve_view(self._spark, table, sql.format(rows=f"parquet.`{location}`"))
+        else:
+            serve_table(self._spark, table, self.folder, StructType.fromDDL(self._schema))
 
 
 class SnapshotTable:
@@ -68,7 +83,9 @@ class SnapshotTable:
         """Put the rows in place of all stored rows with the same `key`, and keep the others."""
         stored = self.read(before=step).withColumn(_STEP, F.lit(step - 1))
         both = stored.unionByName(rows.withColumn(_STEP, F.lit(step)))
-        self.replace(_newest(both, key).drop(_STEP), step)
+        is_newest = F.col(_STEP) == F.max(_STEP).over(Window.partitionBy(key))
+        newest = both.withColumn("is_newest", is_newest).where("is_newest")
+        self.replace(newest.drop("is_newest", _STEP), step)
 
     def serve(self, table: str) -> None:
         """Point a catalog table at the newest version."""
@@ -77,108 +94,3 @@ class SnapshotTable:
 
     def _steps(self) -> list[int]:
         return sorted(map(int, self._commits.names()))
-
-
-class _Span(NamedTuple):
-    """A commit that holds the steps `first` to `last`, after being compacted `level` times."""
-
-    first: int
-    last: int
-    level: int
-
-    @property
-    def name(self) -> str:
-        return f"{self.first}_{self.last}_{self.level}"
-
-
-class StateTable:
-    """A large table, such as one row per customer, of which a step writes only what it changes.
-
-    With a `key`, a step's rows take the place of all earlier rows with the same key; without one
-    they are added. Every `compact_every` commits of one size are written as one, so that a job
-    that has run for months reads a few dozen commits rather than millions. The opening step,
-    which may stand for years of history, is never written again.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        key: str | None = None,
-        compact_every: int = _GRACE_STEPS,
-    ):
-        self._commits = CommitFolder(spark, folder, f"{schema}, {_STEP} bigint")
-        self._key = key
-        self._compact_every = compact_every
-
-    def has(self, step: int) -> bool:
-        return any(span.last >= step for span in self._spans())
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was `before` a step.
-
-        `matching` keeps the rows that agree with one of its rows in all its columns. If Spark
-        knows it to be small, the table is filtered as it is scanned and never shuffled.
-        """
-        spans = self._current(before)
-        rows = self._rows_of(spans)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        if self._key and len(spans) > 1:
-            rows = _newest(rows, self._key)
-        return rows.drop(_STEP)
-
-    def added_in(self, step: int) -> DataFrame:
-        """The rows that a recent step wrote."""
-        rows = self._rows_of([span for span in self._spans() if span.last == step])
-        return rows.where(F.col(_STEP) == step).drop(_STEP)
-
-    def add(self, rows: DataFrame, step: int) -> None:
-        """Add the rows, or update and insert them if the table has a key."""
-        if self.has(step):
-            return
-        rows = rows.withColumn(_STEP, F.lit(step).cast("bigint"))
-        absorbed, level = self._due_for_compaction()
-        if absorbed:
-            rows = rows.unionByName(self._rows_of(absorbed))
-            rows = _newest(rows, self._key) if self._key else rows
-        first = min((span.first for span in absorbed), default=step)
-        self._commits.write(_Span(first, step, level).name, rows)
-        self._discard_outdated(before=step - self._compact_every)
-
-    def _rows_of(self, spans: Sequence[_Span]) -> DataFrame:
-        return self._commits.read(span.name for span in spans)
-
-    def _spans(self) -> list[_Span]:
-        return [_Span(*map(int, name.split("_"))) for name in self._commits.names()]
-
-    def _current(self, before: int | None = None) -> list[_Span]:
-        """The commits that together hold every step before the given one exactly once."""
-        current = []
-        for span in sorted(self._spans(), key=lambda span: span.last, reverse=True):
-            if before is None or span.last < before:
-                current.append(span)
-                before = span.first
-        return current
-
-    def _due_for_compaction(self) -> tuple[list[_Span], int]:
-        """The commits that the next one takes in, and the level that this gives it."""
-        current = [span for span in self._current() if span.last != OPENING_STEP]
-        absorbed, level = [], 0
-        while len(peers := [s for s in current if s.level == level]) >= self._compact_every - 1:
-            absorbed += peers
-            level += 1
-        return absorbed, level
-
-    def _discard_outdated(self, before: int) -> None:
-        needed = self._current(before)
-        for span in self._spans():
-            if span.last < before and span not in needed:
-                self._commits.discard(span.name)
-
-
-def _newest(rows: DataFrame, key: str) -> DataFrame:
-    """For every key, the rows of the last step that wrote it."""
-    age = F.rank().over(Window.partitionBy(key).orderBy(F.desc(_STEP)))
-    return rows.withColumn("step_age", age).where("step_age = 1").drop("step_age")

@@ -9,7 +9,7 @@ from tillscope.functions.text import parse_double, parse_integer
 from tillscope.schemas import INVOICE_COLUMNS
 from tillscope.support.frames import with_parsed
 
-# A large export may come in parts, each with a header, in folders named `parts_of=<label>`, where
+# A large export may come in parts, each with a header, in `part=<number>/parts_of=<label>`, where
 # the label is the `folder_label` of the export's own name.
 PARTS_FOLDER = "parts_of"
 
@@ -28,11 +28,11 @@ _NO_SEPARATOR = chr(0x100)
 
 def read_invoice_files(spark: SparkSession, folder: str) -> DataFrame:
     """All data lines below a folder, typed, with their `file_name`. Unreadable cells are null."""
-    return _typed_lines(spark.read, folder)
+    return _typed_lines(spark.read, folder).drop("file_path", "file_size")
 
 
 def stream_invoice_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """`read_invoice_files` as a stream that picks up each new file once."""
+    """`read_invoice_files` as a stream of every new path, with `file_path` and `file_size`."""
     return _typed_lines(spark.readStream.options(**_STREAM_OPTIONS | options), folder)
 
 
@@ -40,14 +40,14 @@ def _typed_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
     cells = reader.schema(_CELL_SCHEMA).options(**_FILE_OPTIONS, **_DIALECT).csv(folder)
     numbers = F.struct(*(_typed_cell(name, F.col(name)).alias(name) for name in _NUMBER_COLUMNS))
     return (
-        with_parsed(cells.withColumn("file_name", _file_name()), "numbers", numbers)
+        with_parsed(cells.select("*", *_origin()), "numbers", numbers)
         .withColumns({name: F.col("numbers")[name] for name in _NUMBER_COLUMNS})
-        .select("file_name", *INVOICE_COLUMNS)
+        .select("file_name", *INVOICE_COLUMNS, "file_path", "file_size")
     )
 
 
 def stream_raw_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """A stream of `file_name` and the original `text` of every data line of every new file.
+    """A stream of every data line's original `text`, `file_name`, `file_path` and `file_size`.
 
     Each file is also announced by one row with a null text, so that files without data lines show.
     """
@@ -56,14 +56,14 @@ def stream_raw_lines(spark: SparkSession, folder: str, **options: str) -> DataFr
         spark.readStream.schema("text string")
         .options(**options, **_FILE_OPTIONS, sep=_NO_SEPARATOR, quote="")
         .csv(folder)
-        .select(_file_name().alias("file_name"), "text")
+        .select(*_origin(), "text")
     )
     announcements = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .options(**options, recursiveFileLookup="true")
         .load(folder)
-        .select(_file_name().alias("file_name"))
+        .select(*_origin())
     )
     return lines.unionByName(announcements, allowMissingColumns=True)
 
@@ -96,6 +96,16 @@ def folder_label(file_name: Column) -> Column:
     return F.concat(F.replace(encoded, F.lit("%"), F.lit("~")), F.lit(".d"))
 
 
+def part_number(path: Column) -> Column:
+    """Which part of its export the file at `path` is, as text; empty if the export came whole."""
+    return F.regexp_extract(path, f"/part=([^/]*)/{PARTS_FOLDER}=", 1)
+
+
+def _origin() -> list[Column]:
+    facts = (F.col("_metadata")[name].alias(name) for name in ("file_path", "file_size"))
+    return [_file_name().alias("file_name"), *facts]
+
+
 def _file_name() -> Column:
     """The name of the export that a row is read from, whether it came whole or in parts."""
     path, prefix = F.col("_metadata.file_path"), f"/{PARTS_FOLDER}="

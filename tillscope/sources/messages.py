@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from tillscope.support import folders
 
 # A message id holds the Kafka offset in this many low bits, and the partition above them.
 _OFFSET_BITS = 47
+# `monotonically_increasing_id` gives each task a block of this many bits.
+_ID_BLOCK_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,11 @@ class KafkaLog:
         reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
         return from_kafka_records(reader.options(**self.source_options()).load())
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All that the topic still holds."""
+        options = self.source_options() | {"startingOffsets": "earliest"}
+        return from_kafka_records(spark.read.format("kafka").options(**options).load())
+
     def publish(self, messages: DataFrame) -> None:
         """Send `message_key` and `message_value`. Kafka delivers at least once."""
         records = messages.selectExpr("message_key AS key", "message_value AS value")
@@ -59,23 +67,48 @@ class FolderLog:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options).parquet(self.folder)
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
+        return reader.options(**self.options).parquet(self.folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGE_SCHEMA).options(**self.options).parquet(self.folder)
+        reader = spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
+        return reader.options(**self.options).parquet(self.folder)
 
     def publish(self, messages: DataFrame) -> None:
-        """Add `message_key` and `message_value` to the log, with new ids and the present time."""
-        spark = messages.sparkSession
-        next_id = 0
-        if folders.entries(spark, self.folder):
-            next_id = self.read(spark).agg(F.max("message_id") + 1).first()[0] or 0
-        messages.select(
-            (F.monotonically_increasing_id() + next_id).alias("message_id"),
+        """Add `message_key` and `message_value` to the log, with new ids and the present time.
+
+        Publishers may run side by side: each reserves its ids and writes a subfolder of its own.
+        """
+        tasks = max(1, messages.rdd.getNumPartitions())
+        first_block = self._reserve_id_blocks(messages.sparkSession, tasks)
+        messages.coalesce(tasks).select(
+            (F.monotonically_increasing_id() + (first_block << _ID_BLOCK_BITS)).alias("message_id"),
             in_utc(F.current_timestamp()).alias("arrived_at"),
             "message_key",
             "message_value",
-        ).write.mode("append").parquet(self.folder)
+        ).write.parquet(f"{self.folder}/published_{first_block}")
+
+    def _reserve_id_blocks(self, spark: SparkSession, count: int) -> int:
+        """Claim a run of blocks by a marker, and again further on if another claim overlaps it."""
+        markers = f"{self.folder}/_id_blocks"
+
+        def claims() -> list[range]:
+            return [range(*map(int, n.split("_")[:2])) for n in folders.entries(spark, markers)]
+
+        while True:
+            first = max((claim.stop for claim in claims()), default=None)
+            if first is None:
+                first = self._first_free_block(spark)
+            folders.create_marker(spark, f"{markers}/{first}_{first + count}_{uuid4().hex}")
+            if sum(claim.start < first + count and first < claim.stop for claim in claims()) == 1:
+                return first
+
+    def _first_free_block(self, spark: SparkSession) -> int:
+        """Only the first publisher reads the log, for the ids that others have put there."""
+        if not folders.entries(spark, self.folder):
+            return 0
+        highest = self.read(spark).agg(F.max("message_id")).first()[0]
+        return 0 if highest is None else max(0, (highest >> _ID_BLOCK_BITS) + 1)
 
 
 MessageLog = KafkaLog | FolderLog

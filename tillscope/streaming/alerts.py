@@ -2,68 +2,76 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.defaults import AS_OF
 from tillscope.functions.dates import days_until
-from tillscope.functions.labels import CHURN_RISK, or_unclassified
-from tillscope.functions.money import from_ticks, line_ticks
+from tillscope.functions.labels import CHURN_RISK, UNCLASSIFIED
+from tillscope.functions.money import from_ticks
 from tillscope.operators.centres import Centres
-from tillscope.operators.ordered import SortedBlocks, running_max, running_sum
 from tillscope.operators.orders import decode_orders, is_purchase
-from tillscope.operators.rfm import customer_totals, values_on
-from tillscope.sinks.tables import OPENING_STEP
-from tillscope.streaming.job import MergeJob
+from tillscope.sinks.catalog import table_in_service
+from tillscope.streaming.job import StatefulJob
+from tillscope.streaming.running_totals import RunningTotalsJob
+from tillscope.support.frames import union_by_name
 from tillscope.support.workspace import Scratch
 
-_INVOICE = ["customer_id", "invoice_no"]
 
+class ChurnReturnAlerts(StatefulJob):
+    """Appends one alert for each Churn Risk customer who buys again, with their `days_away`.
 
-class ChurnReturnAlerts(MergeJob):
-    """Appends one alert for each Churn Risk customer who buys again, with their `days_away`."""
+    Every micro-batch goes by the catalog table `segments` as it is then. Nobody gets a second
+    alert, whatever later refits say.
+    """
+
+    schema = (
+        "customer_id bigint, message_id bigint, arrived_at timestamp_ntz, total_price double, "
+        "days_away int"
+    )
 
-    def __init__(self, spark: SparkSession, folder: str, segments: DataFrame, history: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, segments: str, history: DataFrame):
         super().__init__(spark, folder)
-        self._alerts = self._output(
-            "alerts",
-            "customer_id bigint, message_id bigint, arrived_at timestamp_ntz, total_price double, "
-            "days_away int",
-        )
-        self._alerted = self._state("alerted", "customer_id bigint")
-        self._watched = self._state("watched", "customer_id bigint, last_purchase timestamp_ntz")
+        self._segments_table = segments
         last = history.groupBy("customer_id").agg(F.max("invoiced_at").alias("last_purchase"))
-        at_risk = segments.where(F.col("segment_id") == CHURN_RISK).select("customer_id")
-        self._watched.add(at_risk.join(last, "customer_id", "left"), OPENING_STEP)
+        self._history = self._opening(last)
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
+    def _streams(self, stream: DataFrame) -> dict[str, DataFrame]:
         order = F.struct("arrived_at", "message_id", "total_price").alias("order")
-        return decode_orders(stream).where(is_purchase()).select("customer_id", order)
+        purchases = decode_orders(stream).where(is_purchase()).select("customer_id", order)
+        customers = (
+            union_by_name(self._history.stream(), purchases)
+            .groupBy("customer_id")
+            .agg(F.max("last_purchase").alias("last_purchase"), F.count("order").alias("orders"))
+        )
+        return {"purchases": purchases, "buyers": customers.where("orders > 0")}
 
-    def merge(self, batch: DataFrame, step: int) -> None:
+    def _merge_streams(self, step: int, purchases: DataFrame, buyers: DataFrame) -> None:
+        segments = table_in_service(purchases.sparkSession, self._segments_table)
         days_away = days_until(F.col("order.arrived_at").cast("date"), F.col("last_purchase"))
         alerts = (
-            batch.groupBy("customer_id")
+            purchases.groupBy("customer_id")
             .agg(F.min("order").alias("order"))
-            .join(self._watched.read(), "customer_id")
-            .join(self._alerted.read(before=step), "customer_id", "left_anti")
+            .join(segments.where(F.col("segment_id") == CHURN_RISK), "customer_id", "left_semi")
+            .join(self._rows.read(before=step), "customer_id", "left_anti")
+            .join(buyers, "customer_id")
             .select("customer_id", "order.*", days_away.alias("days_away"))
         )
-        self._alerts.append(alerts, step)
-        self._alerted.add(self._alerts.added_in(step).select("customer_id"), step)
+        self._rows.append(alerts, step)
 
-    def result(self) -> DataFrame:
-        return self._alerts.read()
 
-
-class SegmentMoves(MergeJob):
+class SegmentMoves(RunningTotalsJob):
     """Rescores a customer with every purchase and appends each move into another segment.
 
     After an order, recency is 0 and the other two values are running totals. Taking the order away
-    again gives the values before it, so no order has to wait for the verdict on the one before, and
-    a reseller's orders are scored by many tasks at once.
+    again gives the values before it, so no order has to wait for the verdict on the one before.
     """
 
+    schema = (
+        "message_id bigint, customer_id bigint, from_segment bigint, to_segment bigint, "
+        "frequency bigint, monetary double"
+    )
+
     def __init__(
         self,
         spark: SparkSession,
@@ -72,86 +80,27 @@ class SegmentMoves(MergeJob):
         centres: Centres,
         as_of: date = AS_OF,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, history)
         self._centres = centres
-        self._moves = self._output(
-            "moves",
-            "message_id bigint, customer_id bigint, from_segment bigint, to_segment bigint, "
-            "frequency bigint, monetary double",
-        )
-        self._invoices = self._state(
-            "invoices", "customer_id bigint, invoice_no string, message_id bigint"
-        )
-        self._customers = self._state(
-            "customers",
-            "customer_id bigint, invoices bigint, ticks double, segment_id bigint",
-            key="customer_id",
-        )
-        values = customer_totals(history).select("customer_id", "ticks", *values_on(as_of))
-        self._customers.add(self._standing(values), OPENING_STEP)
-
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        purchases = decode_orders(stream).where(is_purchase())
-        return purchases.select("message_id", "arrived_at", *_INVOICE, line_ticks().alias("ticks"))
-
-    def merge(self, batch: DataFrame, step: int) -> None:
-        with Scratch() as scratch:
-            orders = scratch.keep(batch)
-            standing = self._customers.read(step, matching=orders.select("customer_id"))
-            # A customer's standing has no arrival time, and so comes before all their orders.
-            counted = self._with_new_invoices(orders, step)
-            events = counted.unionByName(standing, allowMissingColumns=True)
-            blocks = SortedBlocks(events, ["customer_id"], ["arrived_at", "message_id"], scratch)
-            self._moves.append(self._moves_in(blocks), step)
-            values = blocks.rows.groupBy("customer_id").agg(
-                F.lit(0).alias("recency"),
-                F.sum("invoices").alias("frequency"),
-                F.sum("ticks").alias("ticks"),
-                from_ticks(F.sum("ticks")).alias("monetary"),
-            )
-            self._customers.add(self._standing(values), step)
-
-    def result(self) -> DataFrame:
-        return self._moves.read()
-
-    def _standing(self, values: DataFrame) -> DataFrame:
-        invoices = F.col("frequency").alias("invoices")
-        return values.select("customer_id", invoices, "ticks", self._segment().alias("segment_id"))
-
-    def _segment(self, *point: str) -> Column:
-        return self._centres.nearest(*point)["segment_id"]
-
-    def _with_new_invoices(self, orders: DataFrame, step: int) -> DataFrame:
-        """Record the step's new invoices, and add `invoices`: 1 for the order that opens one."""
-        numbered = orders.where(F.col("invoice_no").isNotNull())
-        known = self._invoices.read(step, matching=numbered.select(*_INVOICE))
-        first = F.min_by("message_id", F.struct("arrived_at", "message_id")).alias("message_id")
-        opened = numbered.groupBy(*_INVOICE).agg(first).join(known, _INVOICE, "left_anti")
-        self._invoices.add(opened, step)
-        openers = self._invoices.added_in(step).select("message_id", F.lit(1).alias("invoices"))
-        return orders.drop("invoice_no").join(openers, "message_id", "left").fillna({"invoices": 0})
-
-    def _moves_in(self, blocks: SortedBlocks) -> DataFrame:
-        is_order = F.col("message_id").isNotNull()
-        scanned = blocks.scan(
-            frequency=running_sum("invoices"),
-            all_ticks=running_sum("ticks"),
-            nth_order=running_sum(is_order.cast("int")),
-            stored_segment=running_max("segment_id"),
-        ).withColumns(
+        self._as_of = as_of
+
+    def _merge_orders(self, orders: DataFrame, step: int, scratch: Scratch) -> None:
+        in_history = days_until(self._as_of, F.col("last_purchase"))
+        purchases = orders.where("ticks IS NOT NULL").withColumns(
             {
-                "monetary": from_ticks(F.col("all_ticks")),
+                "recency_before": F.when(F.col("live_purchases") == 1, in_history).otherwise(0),
                 "monetary_before": from_ticks(F.col("all_ticks") - F.col("ticks")),
+                "monetary": from_ticks(F.col("all_ticks")),
             }
         )
-        stored = or_unclassified(F.col("stored_segment"))
-        rescored = self._segment("0", "frequency - invoices", "monetary_before")
-        before = F.when(F.col("nth_order") == 1, stored).otherwise(rescored)
-        return scanned.select(
+        before = self._centres.nearest("recency_before", "frequency - invoices", "monetary_before")
+        is_new = F.col("recency_before").isNull()
+        moves = purchases.select(
             "message_id",
             "customer_id",
-            before.alias("from_segment"),
-            self._segment("0", "frequency", "monetary").alias("to_segment"),
+            F.when(is_new, UNCLASSIFIED).otherwise(before["segment_id"]).alias("from_segment"),
+            self._centres.nearest("0", "frequency", "monetary")["segment_id"].alias("to_segment"),
             "frequency",
             "monetary",
-        ).where(is_order & (F.col("from_segment") != F.col("to_segment")))
+        )
+        self._rows.append(moves.where("from_segment != to_segment"), step)

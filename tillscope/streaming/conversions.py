@@ -1,6 +1,6 @@
 """Which dashboard lookups are followed by a purchase of that customer."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,9 @@ from tillscope.functions.dates import local_time
 from tillscope.operators.lookups import parse_requests
 from tillscope.operators.ordered import SortedBlocks, running_min
 from tillscope.operators.orders import decode_orders, is_purchase
-from tillscope.streaming.job import MergeJob
-from tillscope.support.workspace import Scratch, cached
+from tillscope.streaming.job import OutputJob
+from tillscope.support.frames import distinct_values
+from tillscope.support.workspace import Scratch
 
 
 def lookups_and_purchases(requests: DataFrame, messages: DataFrame) -> DataFrame:
@@ -23,59 +24,79 @@ def lookups_and_purchases(requests: DataFrame, messages: DataFrame) -> DataFrame
     )
 
 
-class LookupConversions(MergeJob):
+class LookupConversions(OutputJob):
     """Takes `lookups_and_purchases` and keeps, per lookup, the first purchase within `wait`.
 
-    Each of the two streams must come in time order, but either may run ahead of the other. A lookup
-    is answered at once and corrected while it is open. A join of the streams would pair all lookups
-    and orders of a busy half hour; reading each customer's events backwards finds the one order
-    that counts.
+    Each of the two streams must come in time order, but either may run ahead or pause. A lookup is
+    answered at once, and again if a later micro-batch brings a match. Events are stored once, and a
+    micro-batch reads back only the stretch of the other stream that its own events can match.
+
+    A join of the streams would pair all lookups and orders of a busy half hour; reading each
+    customer's events backwards finds the one order that counts.
     """
 
+    schema = (
+        "request_id bigint, customer_id bigint, "
+        "found struct<arrived_at timestamp_ntz, message_id bigint, total_price double>"
+    )
+    _result_sql = """
+        SELECT request_id, customer_id, found IS NOT NULL AS converted,
+               found.message_id, found.arrived_at, found.total_price
+        FROM (SELECT request_id, customer_id, min(found) AS found FROM {rows} GROUP BY ALL)"""
+
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
         self._wait = wait
-        self._answers = self._state(
-            "answers",
-            "request_id bigint, customer_id bigint, converted boolean, message_id bigint, "
-            "arrived_at timestamp_ntz, total_price double",
-            key="request_id",
-        )
-        self._open_events = self._snapshot(
-            "open_events",
+        self._events = self._output(
+            "events",
             "customer_id bigint, at timestamp_ntz, request_id bigint, message_id bigint, "
-            "total_price double",
+            "total_price double, is_lookup boolean",
+        )
+        # For each micro-batch that may yet be matched, the times that it spans in either stream.
+        self._spans = self._snapshot(
+            "spans", "is_lookup boolean, first timestamp_ntz, last timestamp_ntz, stored_in bigint"
         )
 
     def merge(self, batch: DataFrame, step: int) -> None:
-        with cached(batch), Scratch() as scratch:
-            events = self._open_events.read(before=step).unionByName(batch)
-            # Nulls sort first, so a lookup also sees the purchases of its own moment.
-            order = [F.desc("at"), "request_id", "message_id"]
-            backwards = SortedBlocks(events, ["customer_id"], order, scratch)
-            self._answers.add(self._answered(backwards), step)
-            self._open_events.replace(self._still_open(backwards.rows), step)
+        self._events.append(batch.withColumn("is_lookup", F.isnotnull("request_id")), step)
+        new = self._events.added_in(step)
+        new_spans = new.groupBy("is_lookup").agg(F.min("at"), F.max("at"), F.lit(step))
+        events = new.withColumn("is_new", F.lit(True))
+        for is_lookup, first, last, _ in new_spans.collect():
+            reach = (first, last + self._wait) if is_lookup else (first - self._wait, last)
+            stored = self.stored_events(not is_lookup, *reach, before=step)
+            events = events.union(stored.withColumn("is_new", F.lit(False)))
+        with Scratch() as scratch:
+            self._rows.append(self._answered(events, scratch), step)
+        self._spans.replace(self._still_open(self._spans.read(before=step).union(new_spans)), step)
 
-    def result(self) -> DataFrame:
-        return self._answers.read()
+    def stored_events(
+        self, lookups: bool, start: datetime, end: datetime, before: int | None = None
+    ) -> DataFrame:
+        """The open lookups or purchases between two times. Files of other times are not opened."""
+        start, end, is_wanted = local_time(start), local_time(end), F.col("is_lookup") == lookups
+        overlaps = is_wanted & (F.col("first") <= end) & (F.col("last") >= start)
+        spans = self._spans.read(before).where(overlaps)
+        steps = distinct_values(spans, "stored_in", "micro-batches to match at once")
+        return self._events.added_in(*steps).where(is_wanted & F.col("at").between(start, end))
 
-    def _answered(self, backwards: SortedBlocks) -> DataFrame:
-        is_lookup = F.col("request_id").isNotNull()
-        purchase = F.struct(F.col("at").alias("arrived_at"), "message_id", "total_price")
+    def _answered(self, events: DataFrame, scratch: Scratch) -> DataFrame:
+        # Nulls sort first, so a lookup also sees the purchases of its own moment.
+        backwards = [F.desc("at"), "request_id", "message_id"]
+        purchase = F.struct(F.col("at").alias("arrived_at"), "message_id", "total_price", "is_new")
         is_in_time = F.col("next.arrived_at") - F.col("at") <= F.lit(self._wait)
         return (
-            backwards.scan(next=running_min(F.when(~is_lookup, purchase)))
-            .where(is_lookup)
-            .withColumn("match", F.when(is_in_time, F.col("next")))
-            .select("request_id", "customer_id", F.isnotnull("match").alias("converted"), "match.*")
+            SortedBlocks(events, ["customer_id"], backwards, scratch)
+            .scan(next=running_min(F.when(~F.col("is_lookup"), purchase)))
+            .withColumn("found", F.when(is_in_time, F.col("next")))
+            .where("is_lookup AND (is_new OR found.is_new)")
+            .select("request_id", "customer_id", F.col("found").dropFields("is_new").alias("found"))
         )
 
-    def _still_open(self, events: DataFrame) -> DataFrame:
-        """Lookups that a purchase may yet follow, and purchases that a lookup may yet precede."""
-        is_lookup, at = F.col("request_id").isNotNull(), F.col("at")
-        last_lookup, last_purchase = events.agg(
-            F.max(F.when(is_lookup, at)), F.max(F.when(~is_lookup, at))
-        ).first()
-        if last_lookup is None or last_purchase is None:
-            return events
-        return events.where(at >= local_time(min(last_lookup, last_purchase - self._wait)))
+    def _still_open(self, spans: DataFrame) -> DataFrame:
+        """Spans of lookups that a purchase may yet follow, or of purchases that one may precede."""
+        reached = dict(spans.groupBy("is_lookup").agg(F.max("last")).collect())
+        if len(reached) < 2:
+            return spans
+        horizon = min(reached[True], reached[False] - self._wait)
+        return spans.where(F.col("last") >= local_time(horizon))

@@ -5,15 +5,28 @@ from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillscope.defaults import TRIGGER_INTERVAL
 from tillscope.session import temporary_settings
-from tillscope.sinks.tables import AppendTable, SnapshotTable, StateTable
+from tillscope.sinks.tables import OPENING_STEP, AppendTable, SnapshotTable
 from tillscope.support import folders
-from tillscope.support.workspace import Workspace
+from tillscope.support.frames import union_by_name
+from tillscope.support.workspace import Scratch
 
 _CALENDAR_STATE_PARTITIONS = 8
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def large_state_settings(spark: SparkSession) -> dict[str, str]:
+    """RocksDB that uploads only its changes, as far as the session does not say otherwise."""
+    return {key: spark.conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
 
 
 class StreamJob(ABC):
@@ -79,12 +92,6 @@ class AppendJob(StreamJob):
     def result(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.output)
 
-    def watch(self, stream: DataFrame, interval: str = TRIGGER_INTERVAL) -> StreamingQuery:
-        """Print the rows in full as they come, leaving the output and its checkpoint untouched."""
-        console = self.transform(stream).writeStream.format("console").option("truncate", False)
-        console = console.option("checkpointLocation", Workspace(self.spark, "watch").folder)
-        return console.trigger(processingTime=interval).start()
-
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.transform(stream).writeStream.outputMode("append").format("parquet")
 
@@ -97,10 +104,9 @@ class AppendJob(StreamJob):
 class MergeJob(StreamJob):
     """A job that merges each micro-batch into tables.
 
-    Spark's state store would hand all of a customer's rows to one task. A micro-batch as a plain
-    DataFrame can be pre-aggregated and split like any other, however busy one customer is.
-
-    With `serve_as`, every micro-batch also writes the whole result out for the catalog.
+    A micro-batch as a plain DataFrame can be pre-aggregated and split like any other, however busy
+    one customer is. With `serve_as`, every micro-batch writes the result out for the catalog, which
+    suits a small one; jobs with a large result are an `OutputJob`.
     """
 
     @abstractmethod
@@ -117,8 +123,11 @@ class MergeJob(StreamJob):
     def _take_step(self, batch: DataFrame, step: int) -> None:
         self.merge(batch, step)
         if self._table:
-            self._served.replace(self.result(), step)
-            self._served.serve(self._table)
+            self._serve(self._table, step)
+
+    def _serve(self, table: str, step: int) -> None:
+        self._served.replace(self.result(), step)
+        self._served.serve(table)
 
     @cached_property
     def _served(self) -> SnapshotTable:
@@ -130,8 +139,68 @@ class MergeJob(StreamJob):
     def _snapshot(self, name: str, schema: str) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.folder}/{name}", schema)
 
-    def _state(self, name: str, schema: str, key: str | None = None) -> StateTable:
-        return StateTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def _opening(self, history: DataFrame) -> AppendTable:
+        """What the job needs of the history, stored at its first start and not worked out again."""
+        table = self._output("history", history.schema.toNullable().toDDL())
+        table.append(history, OPENING_STEP)
+        return table
+
+
+class OutputJob(MergeJob):
+    """A job whose micro-batches only append, to the Parquet table at `output`.
+
+    The result is that table, or `_result_sql` over it where later rows add to earlier ones. The
+    catalog gets the table or a view, so nothing is written twice.
+    """
+
+    schema: str
+    _result_sql: str | None = None
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._rows = self._output("output", self.schema)
+        self.output = self._rows.folder
+
+    def result(self) -> DataFrame:
+        return self._rows.query(self._result_sql) if self._result_sql else self._rows.read()
+
+    def _serve(self, table: str, step: int) -> None:
+        self._rows.serve(table, self._result_sql)
+
+
+class StatefulJob(OutputJob):
+    """A job that sees each micro-batch beside what Spark's state store holds for its keys.
+
+    The job is several streams over one input: plain ones, and aggregations, which combine a busy
+    customer's rows before the shuffle and emit just the keys that the micro-batch has touched. The
+    history enters the state once, as a further input of the first micro-batch. After that, a
+    micro-batch costs what it holds, however long the history is.
+    """
+
+    @abstractmethod
+    def _streams(self, stream: DataFrame) -> dict[str, DataFrame]:
+        """The job's streams by name."""
+
+    @abstractmethod
+    def _merge_streams(self, step: int, **batches: DataFrame) -> None:
+        """Take in one micro-batch of each of the `_streams`."""
+
+    def merge(self, batch: DataFrame, step: int) -> None:
+        # Read exactly once, since reading it is what updates the state.
+        with Scratch() as scratch:
+            stored = scratch.keep(batch, read_by=self.spark)
+            batches = {n: stored.where(F.isnotnull(n)).select(f"{n}.*") for n in stored.columns}
+            self._merge_streams(step, **batches)
+
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        streams = self._streams(stream).items()
+        return union_by_name(*(rows.select(F.struct("*").alias(name)) for name, rows in streams))
+
+    def _settings(self) -> dict[str, str]:
+        return large_state_settings(self.spark)
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return super()._writer(stream).outputMode("update")
 
 
 class AggregateJob(MergeJob):

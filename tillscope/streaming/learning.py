@@ -3,84 +3,121 @@
 Both jobs need the messages in order of arrival.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
+from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.defaults import FEATURES
-from tillscope.functions.labels import or_unclassified, segment_name
+from tillscope.functions.dates import epoch_micros, in_utc
+from tillscope.functions.labels import UNCLASSIFIED, segment_name
+from tillscope.functions.money import from_ticks
+from tillscope.ml import online
 from tillscope.operators.centres import Centres, with_segment
 from tillscope.operators.joins import lookup_join
 from tillscope.operators.orders import decode_orders, orders_as_lines
-from tillscope.operators.rfm import values_on
-from tillscope.streaming.job import MergeJob
-from tillscope.streaming.ledger import CustomerLedger
+from tillscope.operators.rfm import combined_totals, values_on
+from tillscope.sinks.catalog import replace_table
+from tillscope.streaming.ledger import LedgerJob
+from tillscope.streaming.running_totals import RunningTotalsJob
 from tillscope.support.frames import distinct_values, small_frame
-from tillscope.support.workspace import Scratch, cached
+from tillscope.support.workspace import Scratch
 
-_PLACE = ", ".join(f"{feature} double" for feature in FEATURES)
 
-
-def _places(rows: list[Row]) -> np.ndarray:
-    return np.array([[row[feature] for feature in FEATURES] for row in rows])
-
-
-class DailyCentres(MergeJob):
+class DailyCentres(LedgerJob):
     """Moves every centre once a day to the mean of its members, over all customers' current values.
 
-    A day that is not over gets provisional centres, which each further micro-batch works out anew.
+    That pass is made when a later day's message closes the day, and the centres are stored. The
+    day that is still open is worked out only when the result is asked for.
     """
 
-    schema = f"refresh_date date, segment_id bigint, customers bigint, {_PLACE}"
+    centres_schema = "refresh_date date, segment_id bigint, customers bigint, " + ", ".join(
+        f"{feature} double" for feature in FEATURES
+    )
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame, start: Centres):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, history)
         self._start = start
-        self._ledger = CustomerLedger(spark, folder, history)
-        self._days = self._snapshot("centres", self.schema)
-
-    def merge(self, batch: DataFrame, step: int) -> None:
-        arrival_date = F.col("arrived_at").cast("date")
-        days = distinct_values(batch, arrival_date, "days in a micro-batch")
-        if not days or self._days.has(step):
+        self._closed_days = self._output("centres", self.centres_schema)
+        # The open day with the centres that it starts from.
+        self._open_day = self._snapshot("open_day", self.centres_schema)
+
+    def _streams(self, stream: DataFrame) -> dict[str, DataFrame]:
+        day = F.col("arrived_at").cast("date").alias("day")
+        lines = orders_as_lines(decode_orders(stream)).select(
+            "customer_id", "invoice_no", "invoiced_at", "quantity", "unit_price", day
+        )
+        return {"lines": lines, "invoices": self._live_invoices(lines), "days": stream.select(day)}
+
+    def _merge_streams(
+        self, step: int, lines: DataFrame, invoices: DataFrame, days: DataFrame
+    ) -> None:
+        self._rows.append(self._changes(lines, invoices, part=F.unix_date("day")), step)
+        open_day, centres = self._read_open_day(before=step)
+        days = distinct_values(days, "day", "days in a micro-batch")
+        later_days = [day for day in days if open_day is None or day > open_day]
+        if not later_days:
             return
-        self._ledger.merge(orders_as_lines(decode_orders(batch)), step, F.unix_date(arrival_date))
-        centres, rows = self._centres_before(days[0]), []
-        with Scratch() as scratch:
-            timeline = scratch.keep(self._ledger.timeline(step))
-            for day in days:
-                number = F.unix_date(F.lit(day))
-                is_later = F.coalesce(F.col("next_part") > number, F.lit(True))
-                values = timeline.where((F.col("part") <= number) & is_later).select(values_on(day))
-                sizes, means = centres.member_means(with_segment(values, centres))
-                centres = centres.moved_to(means)
-                rows += [(day, *row) for row in zip(centres.ids, sizes, *means.T)]
-        self._days.upsert(small_frame(self.spark, rows, self.schema), step, key="refresh_date")
+        rows = []
+        for day in filter(None, [open_day, *later_days[:-1]]):
+            centres, refreshed = self._refreshed(centres, day)
+            rows += refreshed
+        self._closed_days.append(self._frame(rows), step)
+        opened = [(later_days[-1], n, 0, *place) for n, place in zip(centres.ids, centres.places)]
+        self._open_day.replace(self._frame(opened), step)
+
+    def catch_up(self, stream: DataFrame) -> Self:
+        super().catch_up(stream)
+        if self._table:
+            replace_table(self.result(), self._table)
+        return self
 
     def result(self) -> DataFrame:
-        return self._days.read()
+        open_day, centres = self._read_open_day()
+        provisional = self._refreshed(centres, open_day)[1] if open_day else []
+        return self._closed_days.read().union(self._frame(provisional))
 
-    def _centres_before(self, day: date) -> Centres:
-        earlier = self._days.read().where(F.col("refresh_date") < day)
-        rows = earlier.orderBy(F.desc("refresh_date"), "segment_id").take(len(self._start.ids))
-        return self._start.moved_to(_places(rows)) if rows else self._start
+    def _serve(self, table: str, step: int) -> None:
+        self._closed_days.serve(table)
 
+    def _frame(self, rows: list[tuple]) -> DataFrame:
+        return small_frame(self.spark, rows, self.centres_schema)
 
-class OnlineCentres(MergeJob):
-    """Mini-batch k-means that tags the orders of each micro-batch and then learns from them.
-
-    An order gets the centre nearest to its customer's values, this micro-batch included. Each
-    centre then moves to the weighted mean of its old place and its new members. Old weight halves
-    with every `half_life` of arrival time, whatever the trigger. A customer counts once per
-    micro-batch, so a reseller cannot outvote the rest; a starting centre counts like `start_weight`
-    customers.
+    def _read_open_day(self, before: int | None = None) -> tuple[date | None, Centres]:
+        rows = sorted(self._open_day.read(before).collect())
+        if not rows:
+            return None, self._start
+        places = np.array([[row[feature] for feature in FEATURES] for row in rows])
+        return rows[0].refresh_date, self._start.moved_to(places)
+
+    def _refreshed(self, centres: Centres, day: date) -> tuple[Centres, list[tuple]]:
+        """The centres after the day's move, also as rows of the result."""
+        changes = self._rows.read().where(F.col("part") <= F.unix_date(F.lit(day)))
+        values = changes.groupBy("customer_id").agg(*combined_totals()).select(values_on(day))
+        sizes, means = centres.member_means(with_segment(values, centres))
+        return centres.moved_to(means), [(day, *row) for row in zip(centres.ids, sizes, *means.T)]
+
+
+class OnlineCentres(RunningTotalsJob):
+    """Tags each order by k-means centres that learn from the purchases of every few seconds.
+
+    The model changes after every `interval` of arrival time, whatever the trigger, so micro-batch
+    borders and later messages never change a row. An order is judged by its customer's frequency
+    and monetary value up to and including it, and by the recency that the customer began its day
+    with. It gets the nearest centre of the model that has `learned_until` its interval's start,
+    or is Unclassified if the customer has never bought anything.
+
+    Each purchase is one point, and a starting centre counts like `start_weight` of them. Weight
+    halves with every `half_life`. Points over `reach` units from all centres are tagged but not
+    learnt, so that a reseller cannot carry a centre off.
     """
 
-    model_schema = (
-        "model_version bigint, learned_until timestamp_ntz, segment_id bigint, weight double, "
-        + _PLACE
+    schema = (
+        "message_id bigint, arrived_at timestamp_ntz, customer_id bigint, total_price double, "
+        "recency int, frequency bigint, monetary double, learned_until timestamp_ntz, "
+        "segment_id bigint, description string"
     )
 
     def __init__(
@@ -89,70 +126,79 @@ class OnlineCentres(MergeJob):
         folder: str,
         history: DataFrame,
         start: Centres,
+        interval: timedelta = timedelta(seconds=5),
         half_life: timedelta = timedelta(days=1),
         start_weight: float = 100.0,
+        reach: float = 10.0,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, history)
         self._start = start
-        self._half_life = half_life
-        self._start_weight = start_weight
-        self._ledger = CustomerLedger(spark, folder, history)
-        self._models = self._state("models", self.model_schema)
-        self._tagged = self._output(
-            "tagged",
-            "message_id bigint, arrived_at timestamp_ntz, customer_id bigint, total_price double, "
-            "recency int, frequency bigint, monetary double, model_version bigint, "
-            "segment_id bigint, description string",
-        )
-
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        return decode_orders(stream).drop("country", "invoice_date")
-
-    def merge(self, batch: DataFrame, step: int) -> None:
-        with cached(batch), Scratch() as scratch:
-            now = batch.agg(F.max("arrived_at")).first()[0]
-            if now is None or self._models.has(step):
-                return
-            self._ledger.merge(orders_as_lines(batch), step)
-            version, centres, weights = self._model_at(now)
-            members = scratch.keep(with_segment(self._buyers(batch), centres))
-            self._tagged.append(self._tags(batch, members, version), step)
-            sizes, means = centres.member_means(members)
-        weights = weights + sizes
-        pull = sizes / np.maximum(weights, 1)
-        places = centres.places + pull[:, None] * (means - centres.places)
-        rows = [(version + 1, now, *row) for row in zip(centres.ids, weights, *places.T)]
-        self._models.add(small_frame(self.spark, rows, self.model_schema), step)
+        self._micros = interval // timedelta(microseconds=1)
+        self._half_life = half_life / interval
+        self._reach = reach
+        weights = [float(start_weight)] * len(start.ids)
+        self._first_model = online.Model(None, weights, start.places.tolist())
+        self._models = self._output("models", online.MODEL_SCHEMA)
+        # The last interval may go on in the next micro-batch, so its cells wait with its model.
+        open_schema = f"{online.CELL_SCHEMA}, model struct<{online.MODEL_SCHEMA}>"
+        self._open_interval = self._snapshot("open_interval", open_schema)
 
     def models(self) -> DataFrame:
-        """The centres of every version that has been learned. Version 0 is the starting model."""
-        return self._models.read()
+        """Every model that has tagged an order: `learned_until`, `weights` and `places` by id."""
+        return self._with_times(self._models.read().distinct())
+
+    def _merge_orders(self, orders: DataFrame, step: int, scratch: Scratch) -> None:
+        orders = scratch.keep(self._with_values(orders))
+        waiting = self._open_interval.read(before=step)
+        cells = scratch.keep(self._cells(orders, waiting.drop("model")))
+        first = online.Model(*row.model) if (row := waiting.first()) else self._first_model
+        learnt = online.learn_in_order(cells, first, self._start, self._half_life, self._reach)
+        self._models.append(learnt, step)
+        models = self._models.added_in(step)
+        self._rows.append(self._tagged(orders, models), step)
+        last = models.orderBy(F.desc("interval")).limit(1)
+        last = last.select("interval", F.struct("*").alias("model"))
+        self._open_interval.replace(cells.join(F.broadcast(last), "interval"), step)
+
+    def _with_values(self, orders: DataFrame) -> DataFrame:
+        day = F.col("arrived_at").cast("date")
+        last_live_day = F.array_max(F.filter("live_days", lambda other: other < day))
+        days_away = F.datediff(day, F.greatest(last_live_day, "last_purchase"))
+        micros, length = epoch_micros(F.col("arrived_at")), F.lit(self._micros)
+        return orders.select(
+            "message_id",
+            "arrived_at",
+            "customer_id",
+            "total_price",
+            F.greatest(days_away, F.lit(0)).alias("recency"),
+            "frequency",
+            from_ticks(F.col("all_ticks")).alias("monetary"),
+            F.call_function("div", micros - F.pmod(micros, length), length).alias("interval"),
+            F.when(F.col("ticks").isNotNull(), F.col("all_ticks")).alias("ticks"),
+        )
 
-    def result(self) -> DataFrame:
-        return self._tagged.read()
+    def _cells(self, orders: DataFrame, waiting: DataFrame) -> DataFrame:
+        """Sums per interval and cell. An order that is no purchase only shows its interval."""
+        is_point = F.col("ticks").isNotNull()
+        points = orders.withColumns(
+            {
+                "cell": F.when(is_point, online.grid_cell(self._start)),
+                "points": is_point.cast("int"),
+            }
+        )
+        both = waiting.unionByName(points.select(*waiting.columns))
+        return both.groupBy("interval", "cell").agg(*(F.sum(n).alias(n) for n in online.SUMS))
 
-    def _model_at(self, now: datetime) -> tuple[int, Centres, np.ndarray]:
-        """The newest version, its centres, and what is left of their weights by `now`."""
-        count = len(self._start.ids)
-        rows = self.models().orderBy(F.desc("model_version"), "segment_id").take(count)
-        if not rows:
-            return 0, self._start, np.full(count, self._start_weight)
-        remembered = 0.5 ** max((now - rows[0].learned_until) / self._half_life, 0)
-        weights = np.array([row.weight * remembered for row in rows])
-        return rows[0].model_version, self._start.moved_to(_places(rows)), weights
-
-    def _buyers(self, orders: DataFrame) -> DataFrame:
-        """The values of the customers behind the orders, on the day of each one's last arrival."""
-        days = orders.groupBy("customer_id").agg(F.max("arrived_at").cast("date").alias("day"))
-        totals = self._ledger.totals(orders.select("customer_id"))
-        return totals.join(days, "customer_id").select("customer_id", *values_on(F.col("day")))
-
-    @staticmethod
-    def _tags(orders: DataFrame, members: DataFrame, version: int) -> DataFrame:
-        orders = orders.select("message_id", "arrived_at", "customer_id", "total_price")
+    def _tagged(self, orders: DataFrame, models: DataFrame) -> DataFrame:
+        nearest = self._start.nearest(places="places")["segment_id"]
+        has_bought = F.col("monetary") > 0
         return (
-            lookup_join(orders, members, "customer_id", "left")
-            .withColumn("model_version", F.lit(version).cast("bigint"))
-            .withColumn("segment_id", or_unclassified(F.col("segment_id")))
+            self._with_times(lookup_join(orders, models.drop("weights"), "interval", "inner"))
+            .withColumn("segment_id", F.when(has_bought, nearest).otherwise(UNCLASSIFIED))
             .withColumn("description", segment_name(F.col("segment_id")))
+            .drop("ticks", "places")
         )
+
+    def _with_times(self, rows: DataFrame) -> DataFrame:
+        start = in_utc(F.timestamp_micros(F.col("interval") * self._micros))
+        return rows.withColumn("learned_until", start).drop("interval")

@@ -2,85 +2,79 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscope.defaults import AS_OF, INVOICE_DATE_PATTERN
+from tillscope.functions.money import TICKS_PER_UNIT
 from tillscope.operators import rfm
 from tillscope.operators.cleaning import clean_lines
 from tillscope.operators.orders import decode_orders, orders_as_lines
-from tillscope.sinks.tables import OPENING_STEP, StateTable
-from tillscope.streaming.job import MergeJob
+from tillscope.sinks.tables import OPENING_STEP
+from tillscope.streaming.deliveries import DeliveredFiles
+from tillscope.streaming.job import StatefulJob
 
 _INVOICE = ["customer_id", "invoice_no"]
-_LINE_TOTALS = "last_purchase date, ticks double, line_count bigint"
+_LINE = [*_INVOICE, "invoiced_at", "quantity", "unit_price"]
 _BEFORE_ALL_PARTS = -(2**31)
 
 
-class CustomerLedger:
-    """Stored customer totals, opened from the clean lines of `history` unless already there.
+class LedgerJob(StatefulJob):
+    """Opens with the customer totals of the clean lines in `history`, and appends their changes.
 
-    Frequency cannot be added up from totals, since an invoice may go on in a later step. The ledger
-    therefore keeps one row per invoice and step as well. `line_count` counts lines since opening.
+    Frequency cannot be added up from totals, since an invoice may go on in a later micro-batch.
+    The state store therefore counts the lines of every invoice, those of the history included.
+    `line_count` in the output counts the lines since the opening.
     """
 
+    schema = (
+        "customer_id bigint, part int, last_purchase date, frequency bigint, ticks double, "
+        "line_count bigint"
+    )
+
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
-        self._invoices = StateTable(
-            spark,
-            f"{folder}/invoices",
-            f"customer_id bigint, invoice_no string, part int, {_LINE_TOTALS}",
-        )
-        self._customers = StateTable(
-            spark,
-            f"{folder}/customers",
-            f"customer_id bigint, frequency bigint, {_LINE_TOTALS}",
-            key="customer_id",
-        )
-        self.merge(history, OPENING_STEP)
-
-    def merge(self, lines: DataFrame, step: int, part: Column | None = None) -> None:
-        """Update the customers who have clean lines in this step, and insert the new ones.
-
-        `part` numbers periods within the step, for those who want its `timeline`.
-        """
-        if self._customers.has(step):
-            return
-        self._invoices.add(rfm.invoice_parts(lines, F.lit(0) if part is None else part), step)
-        invoices = self._with_known_numbers_hidden(step)
-        if part is None:
-            changes = invoices.withColumn("frequency", F.isnotnull("invoice_no").cast("bigint"))
-        else:
-            changes = rfm.customer_parts(invoices)
-        if step == OPENING_STEP:
-            changes = changes.withColumn("line_count", F.lit(0))
-        stored = self._customers.read(step, self._invoices.added_in(step).select("customer_id"))
-        both = stored.unionByName(changes.select(*stored.columns))
-        self._customers.add(both.groupBy("customer_id").agg(*rfm.combined_totals()), step)
-
-    def totals(self, customers: DataFrame | None = None) -> DataFrame:
-        """The present totals of all customers, or of those whose ids are given."""
-        return self._customers.read(matching=customers)
-
-    def timeline(self, step: int) -> DataFrame:
-        """All customers' totals as they grew in a step; each holds from `part` to `next_part`."""
-        opening = self._customers.read(before=step).withColumn("part", F.lit(_BEFORE_ALL_PARTS))
-        changes = rfm.customer_parts(self._with_known_numbers_hidden(step))
-        return rfm.accumulate(opening.unionByName(changes))
-
-    def _with_known_numbers_hidden(self, step: int) -> DataFrame:
-        """The step's invoices. Those met before lose their number, and so add no frequency."""
-        invoices = self._invoices.added_in(step)
-        known = (
-            self._invoices.read(step, matching=invoices.select(*_INVOICE))
+        super().__init__(spark, folder)
+        self._history = self._opening(rfm.invoice_parts(history, F.lit(_BEFORE_ALL_PARTS)))
+        frequency = F.isnotnull("invoice_no").cast("bigint")
+        invoices = self._history.read().withColumn("frequency", frequency)
+        totals = invoices.groupBy("customer_id", "part").agg(*rfm.combined_totals())
+        self._rows.append(totals.withColumn("line_count", F.lit(0).cast("bigint")), OPENING_STEP)
+
+    def _live_invoices(self, lines: DataFrame) -> DataFrame:
+        """A stream of the lines' invoices that the history lacks, with their `lines_so_far`."""
+        old = self._history.stream().select(*_INVOICE, F.lit(True).alias("in_history"))
+        return (
+            old.union(lines.select(*_INVOICE, F.lit(False)))
+            .where(F.col("invoice_no").isNotNull())
             .groupBy(*_INVOICE)
-            .agg(F.lit(True).alias("is_known"))
+            .agg(F.count("*").alias("lines_so_far"), F.bool_or("in_history").alias("in_history"))
+            .where("NOT in_history")
         )
-        number = F.when(F.col("is_known").isNull(), F.col("invoice_no"))
-        return invoices.join(known, _INVOICE, "left").withColumn("invoice_no", number)
+
+    @staticmethod
+    def _changes(lines: DataFrame, live_invoices: DataFrame, part: Column) -> DataFrame:
+        """Totals per customer and `part`. An invoice is new if all its lines so far are here."""
+        lines_here = F.sum("line_count").over(Window.partitionBy(*_INVOICE))
+        invoices = rfm.invoice_parts(lines, part).join(live_invoices, _INVOICE, "left")
+        return rfm.customer_parts(invoices, F.col("lines_so_far").eqNullSafe(lines_here))
+
+
+def _values_sql(as_of: date | None, *more_columns: str) -> str:
+    day = f"DATE '{as_of}'" if as_of else "current_date()"
+    columns = (
+        f"datediff({day}, max(last_purchase)) AS recency",
+        "sum(frequency) AS frequency",
+        f"sum(ticks) / {TICKS_PER_UNIT} AS monetary",
+        *more_columns,
+    )
+    return f"SELECT customer_id, {', '.join(columns)} FROM {{rows}} GROUP BY customer_id"
 
 
-class DeliveryMerge(MergeJob):
-    """Merges each delivery in a stream of typed invoice lines into the customer values."""
+class DeliveryMerge(LedgerJob):
+    """Merges each new file of `stream_invoice_files` into the customer values.
+
+    A file that is delivered a second time changes nothing; see `DeliveredFiles`.
+    """
 
     def __init__(
         self,
@@ -90,23 +84,23 @@ class DeliveryMerge(MergeJob):
         as_of: date = AS_OF,
         date_pattern: str = INVOICE_DATE_PATTERN,
     ):
-        super().__init__(spark, folder)
-        self._as_of = as_of
+        super().__init__(spark, folder, history)
+        self._result_sql = _values_sql(as_of)
         self._date_pattern = date_pattern
-        self._ledger = CustomerLedger(spark, folder, history)
+        self._files = DeliveredFiles(spark, f"{folder}/files")
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
+    def _streams(self, stream: DataFrame) -> dict[str, DataFrame]:
         clean = clean_lines(stream, self._date_pattern)
-        return clean.select(*_INVOICE, "invoiced_at", "quantity", "unit_price")
+        lines = clean.select(*_LINE, "file_name", "file_path", "file_size")
+        return {"lines": lines, "invoices": self._live_invoices(lines)}
 
-    def merge(self, batch: DataFrame, step: int) -> None:
-        self._ledger.merge(batch, step)
+    def _merge_streams(self, step: int, lines: DataFrame, invoices: DataFrame) -> None:
+        marked = self._files.mark_repeats(lines, step)
+        changes = self._changes(marked, invoices, part=F.col("is_repeat").cast("int"))
+        self._rows.append(changes.where("part = 0"), step)
 
-    def result(self) -> DataFrame:
-        return self._ledger.totals().select("customer_id", *rfm.values_on(self._as_of))
 
-
-class LiveValues(MergeJob):
+class LiveValues(LedgerJob):
     """Merges live purchases into the customer values, and counts them as `live_orders`.
 
     Recency is counted to `as_of`, or without one to the day on which the result is read.
@@ -115,18 +109,12 @@ class LiveValues(MergeJob):
     def __init__(
         self, spark: SparkSession, folder: str, history: DataFrame, as_of: date | None = None
     ):
-        super().__init__(spark, folder)
-        self._as_of = as_of
-        self._ledger = CustomerLedger(spark, folder, history)
-
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        lines = orders_as_lines(decode_orders(stream))
-        return lines.select(*_INVOICE, "invoiced_at", "quantity", "unit_price")
+        super().__init__(spark, folder, history)
+        self._result_sql = _values_sql(as_of, "sum(line_count) AS live_orders")
 
-    def merge(self, batch: DataFrame, step: int) -> None:
-        self._ledger.merge(batch, step)
+    def _streams(self, stream: DataFrame) -> dict[str, DataFrame]:
+        lines = orders_as_lines(decode_orders(stream)).select(*_LINE)
+        return {"lines": lines, "invoices": self._live_invoices(lines)}
 
-    def result(self) -> DataFrame:
-        values = rfm.values_on(self._as_of or F.current_date())
-        live_orders = F.col("line_count").alias("live_orders")
-        return self._ledger.totals().select("customer_id", *values, live_orders)
+    def _merge_streams(self, step: int, lines: DataFrame, invoices: DataFrame) -> None:
+        self._rows.append(self._changes(lines, invoices, part=F.lit(0)), step)

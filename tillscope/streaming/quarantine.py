@@ -7,6 +7,7 @@ from tillscope.defaults import INVOICE_DATE_PATTERN
 from tillscope.operators.cleaning import is_clean
 from tillscope.schemas import INVOICE_COLUMNS, INVOICE_LINE_SCHEMA
 from tillscope.sources.invoice_files import split_lines
+from tillscope.streaming.deliveries import DeliveredFiles
 from tillscope.streaming.job import MergeJob
 from tillscope.support.workspace import cached
 
@@ -14,11 +15,15 @@ OUTCOMES = ("wrong_width", "bad_number", "not_clean", "accepted")
 
 
 class InvoiceLoader(MergeJob):
-    """Takes `stream_raw_lines`; appends clean lines to `accepted` and the rest to `quarantine`."""
+    """Takes `stream_raw_lines`; appends clean lines to `accepted` and the rest to `quarantine`.
+
+    A file that is delivered a second time is passed over; see `DeliveredFiles`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, date_pattern: str = INVOICE_DATE_PATTERN):
         super().__init__(spark, folder)
         self._date_pattern = date_pattern
+        self._files = DeliveredFiles(spark, f"{folder}/files")
         self._accepted = self._output("accepted", f"file_name string, {INVOICE_LINE_SCHEMA}")
         self._refused = self._output("quarantine", "file_name string, text string, outcome string")
         self._counts = self._output("counts", "file_name string, outcome string, count bigint")
@@ -33,17 +38,18 @@ class InvoiceLoader(MergeJob):
         )
         return (
             split_lines(stream)
-            .select("file_name", *INVOICE_COLUMNS, "text", outcome.alias("outcome"))
+            .select(*stream.columns, *INVOICE_COLUMNS, outcome.alias("outcome"))
             .withColumn("text", F.when(F.col("outcome") != "accepted", F.col("text")))
         )
 
     def merge(self, batch: DataFrame, step: int) -> None:
         is_accepted = F.col("outcome") == "accepted"
         with cached(batch):
-            accepted, refused = batch.where(is_accepted), batch.where(~is_accepted)
+            lines = self._files.mark_repeats(batch, step).where("NOT is_repeat")
+            accepted, refused = lines.where(is_accepted), lines.where(~is_accepted)
             self._accepted.append(accepted.select("file_name", *INVOICE_COLUMNS), step)
             self._refused.append(refused.select("file_name", "text", "outcome"), step)
-            self._counts.append(batch.groupBy("file_name", "outcome").count(), step)
+            self._counts.append(lines.groupBy("file_name", "outcome").count(), step)
 
     def accepted(self) -> DataFrame:
         return self._accepted.read()

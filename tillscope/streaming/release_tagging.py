@@ -9,25 +9,25 @@ from tillscope.functions.dates import boundaries_reached, local_time
 from tillscope.operators.joins import lookup_join
 from tillscope.operators.orders import decode_orders
 from tillscope.sinks.releases import ReleaseStore
-from tillscope.streaming.job import MergeJob
+from tillscope.streaming.job import OutputJob
 from tillscope.support.workspace import cached
 
 
-class ReleaseTagging(MergeJob):
+class ReleaseTagging(OutputJob):
     """Appends each order with its segment in the release that was in force when it arrived.
 
     Every micro-batch looks the releases up afresh, so new ones apply without a restart. Going by
     the time of arrival makes the tags the same whether the job keeps up, lags or repeats a step.
     """
 
+    schema = (
+        "message_id bigint, customer_id bigint, total_price double, released_at timestamp_ntz, "
+        "segment_id bigint"
+    )
+
     def __init__(self, spark: SparkSession, folder: str, releases: ReleaseStore):
         super().__init__(spark, folder)
         self._releases = releases
-        self._tagged = self._output(
-            "tagged",
-            "message_id bigint, customer_id bigint, total_price double, "
-            "released_at timestamp_ntz, segment_id bigint",
-        )
 
     def merge(self, batch: DataFrame, step: int) -> None:
         first, last = batch.agg(F.min("arrived_at"), F.max("arrived_at")).first()
@@ -43,7 +43,4 @@ class ReleaseTagging(MergeJob):
         releases = self._releases.read(in_force)
         with cached(orders):
             tagged = lookup_join(orders, releases, "customer_id", "inner", ["released_at"])
-            self._tagged.append(tagged, step)
-
-    def result(self) -> DataFrame:
-        return self._tagged.read()
+            self._rows.append(tagged, step)

@@ -10,10 +10,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.dates import as_instant
 from tillscope.operators.orders import decode_orders
 from tillscope.schemas import ORDER_COLUMNS, ORDER_SCHEMA
-from tillscope.streaming.job import AppendJob
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from tillscope.streaming.job import AppendJob, large_state_settings
 
 
 class ResendFilter(AppendJob):
@@ -42,7 +39,7 @@ class ResendFilter(AppendJob):
         return distinct.select(*ORDER_COLUMNS, "total_price")
 
     def _settings(self) -> dict[str, str]:
-        return {_STATE_STORE: self.spark.conf.get(_STATE_STORE, None) or _ROCKSDB}
+        return large_state_settings(self.spark)
 
 
 def _without_nearby_copies(messages: DataFrame) -> DataFrame:

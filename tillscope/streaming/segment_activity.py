@@ -10,8 +10,10 @@ from tillscope.operators.ordered import numbered_top
 from tillscope.operators.orders import decode_orders, is_dated
 from tillscope.operators.reports import SKETCH_BITS
 from tillscope.operators.tagging import tag_customers, tag_events
+from tillscope.sinks.catalog import table_in_service
 from tillscope.sinks.tables import SnapshotTable
 from tillscope.streaming.job import MergeJob
+from tillscope.streaming.tagging import with_present_segments
 from tillscope.support.workspace import cached
 
 
@@ -24,38 +26,24 @@ def _add_to_totals(
 
 
 class LatestOrders(MergeJob):
-    """The dashboard's feed: the newest orders of segmented customers, newest first.
+    """The dashboard's feed: the newest orders of segmented customers, newest first."""
 
-    The newest `first_look` messages of a micro-batch nearly always fill the feed, and then no older
-    one can get into it. Only if they do not is the whole micro-batch decoded.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        segments: DataFrame,
-        length: int = 5,
-        first_look: int = 100,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, segments: str, length: int = 5):
         super().__init__(spark, folder)
-        self._segments = segments
+        self._segments_table = segments
         self._length = length
-        self._first_look = first_look
         self._feed = self._snapshot(
             "feed",
             "feed_position int, message_id bigint, arrived_at timestamp_ntz, customer_id bigint, "
             "total_price double, segment_id bigint",
         )
 
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return decode_orders(stream)[["message_id", "arrived_at", "customer_id", "total_price"]]
+
     def merge(self, batch: DataFrame, step: int) -> None:
         newest_first = [F.desc("arrived_at"), F.desc("message_id")]
-        # The cache also keeps the optimiser from putting the decoding between limit and sort, which
-        # would turn a top-k into a sort of all messages.
-        with cached(batch.orderBy(*newest_first).limit(self._first_look)) as newest:
-            tagged = self._tagged(newest)
-            if tagged.count() < self._length:
-                tagged = self._tagged(batch)
+        with with_present_segments(batch, self._segments_table, "inner") as tagged:
             contenders = self._feed.read(before=step).drop("feed_position").unionByName(tagged)
             feed = numbered_top(contenders, newest_first, self._length, "feed_position")
             self._feed.replace(feed, step)
@@ -63,10 +51,6 @@ class LatestOrders(MergeJob):
     def result(self) -> DataFrame:
         return self._feed.read()
 
-    def _tagged(self, messages: DataFrame) -> DataFrame:
-        kept = ["message_id", "arrived_at", "customer_id", "total_price"]
-        return tag_events(decode_orders(messages).select(*kept), self._segments)
-
 
 class SegmentRevenue(MergeJob):
     """Orders and revenue per segment and hour of ordering. Late orders are counted and set aside.
@@ -74,11 +58,9 @@ class SegmentRevenue(MergeJob):
     An order is late by its own two times, not by a watermark, so a replay gives the same totals.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, segments: DataFrame, grace_minutes: int = 60
-    ):
+    def __init__(self, spark: SparkSession, folder: str, segments: str, grace_minutes: int = 60):
         super().__init__(spark, folder)
-        self._segments = segments
+        self._segments_table = segments
         self._grace_minutes = grace_minutes
         self._late = self._output(
             "late_orders",
@@ -99,7 +81,7 @@ class SegmentRevenue(MergeJob):
         grace = F.make_dt_interval(mins=F.lit(self._grace_minutes))
         is_late = F.col("arrived_at") - F.col("ordered_at") > grace
         with cached(batch):
-            tagged = tag_events(batch, self._segments)
+            tagged = tag_events(batch, table_in_service(batch.sparkSession, self._segments_table))
             self._late.append(tagged.where(is_late).drop("ticks"), step)
             hour_start = F.window("ordered_at", "1 hour")["start"].alias("hour_start")
             additions = tagged.groupBy(hour_start, "segment_id").agg(
@@ -123,9 +105,9 @@ class SegmentRevenue(MergeJob):
 class SegmentBuyers(MergeJob):
     """Per day of arrival and segment: the orders, and a HyperLogLog estimate of distinct buyers."""
 
-    def __init__(self, spark: SparkSession, folder: str, segments: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, segments: str):
         super().__init__(spark, folder)
-        self._segments = segments
+        self._segments_table = segments
         self._totals = self._snapshot(
             "totals", "arrival_date date, segment_id bigint, order_count bigint, buyers binary"
         )
@@ -138,7 +120,7 @@ class SegmentBuyers(MergeJob):
         keys, orders = ["arrival_date", "segment_id"], F.sum("order_count").alias("order_count")
         buyers = batch.groupBy("arrival_date", "customer_id").agg(F.count("*").alias("order_count"))
         additions = (
-            tag_customers(buyers, self._segments)
+            tag_customers(buyers, table_in_service(batch.sparkSession, self._segments_table))
             .groupBy(*keys)
             .agg(orders, F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"))
         )

@@ -1,74 +1,65 @@
 """Shopping sessions: runs of one customer's orders without a long pause."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.functions.money import line_ticks, reported_revenue
+from tillscope.functions.money import TICKS_PER_UNIT, line_ticks
 from tillscope.operators.orders import decode_orders, is_dated
 from tillscope.operators.tagging import tag_customers
-from tillscope.streaming.job import MergeJob
-from tillscope.support.workspace import Scratch
+from tillscope.sinks.catalog import table_in_service
+from tillscope.streaming.job import OutputJob
 
+_UNITED = """min(session_start) AS session_start, max(session_end) AS session_end,
+    sum(order_count) AS order_count, sum(ticks) AS ticks,
+    max_by(segment_id, session_end) AS segment_id"""
 
-class OrderSessions(MergeJob):
-    """Keeps a table of all sessions current. An order, however late, may extend or unite sessions.
+
+class OrderSessions(OutputJob):
+    """Keeps all sessions current. An order, however late, may extend or unite sessions.
 
     Spark's `session_window` would have to drop late orders or emit all sessions at every trigger.
-    Here orders are first added up in slots as long as the pause, inside which no session can end.
-    That leaves even a reseller two rows per hour to be joined up with their stored sessions.
+    Here a micro-batch adds its orders up in slots as long as the pause, inside which no session can
+    end, and appends those without reading anything. The result joins neighbouring slots up, of
+    which even a reseller has two per hour. A session has the segment of its last order.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, segments: DataFrame, pause_minutes: int = 30
-    ):
+    schema = (
+        "customer_id bigint, slot timestamp_ntz, session_start timestamp_ntz, "
+        "session_end timestamp_ntz, order_count bigint, ticks double, segment_id bigint"
+    )
+
+    def __init__(self, spark: SparkSession, folder: str, segments: str, pause_minutes: int = 30):
         super().__init__(spark, folder)
-        self._segments = segments
-        self._pause_minutes = pause_minutes
-        self._sessions = self._state(
-            "sessions",
-            "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
-            "order_count bigint, ticks double, segment_id bigint",
-            key="customer_id",
-        )
+        self._segments_table = segments
+        self._pause = f"{pause_minutes:d} minutes"
+        self._result_sql = f"""
+            WITH slots AS (SELECT customer_id, {_UNITED} FROM {{rows}} GROUP BY customer_id, slot),
+            pauses AS (
+                SELECT *, session_start - lag(session_end) OVER (
+                    PARTITION BY customer_id ORDER BY session_start) AS pause
+                FROM slots
+            ),
+            numbered AS (
+                SELECT *, count_if(pause > INTERVAL {self._pause}) OVER (
+                    PARTITION BY customer_id ORDER BY session_start) AS number
+                FROM pauses
+            ),
+            sessions AS (SELECT customer_id, {_UNITED} FROM numbered GROUP BY customer_id, number)
+            SELECT customer_id, session_start, session_end, order_count,
+                   round(coalesce(ticks, 0) / {TICKS_PER_UNIT}, 4) AS revenue, segment_id
+            FROM sessions"""
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         orders = decode_orders(stream).where(is_dated())
         return orders.select("customer_id", "ordered_at", line_ticks().alias("ticks"))
 
     def merge(self, batch: DataFrame, step: int) -> None:
-        slot = F.window("ordered_at", f"{self._pause_minutes} minutes")
+        slot = F.window("ordered_at", self._pause)["start"].alias("slot")
         slots = batch.groupBy("customer_id", slot).agg(
             F.min("ordered_at").alias("session_start"),
             F.max("ordered_at").alias("session_end"),
             F.count("*").alias("order_count"),
             F.sum("ticks").alias("ticks"),
         )
-        with Scratch() as scratch:
-            pieces = scratch.keep(slots.drop("window"))
-            stored = self._sessions.read(step, matching=pieces.select("customer_id"))
-            sessions = self._joined_up(pieces.unionByName(stored.drop("segment_id")))
-            self._sessions.add(tag_customers(sessions, self._segments), step)
-
-    def result(self) -> DataFrame:
-        revenue = reported_revenue(F.col("ticks")).alias("revenue")
-        return self._sessions.read().select(
-            "customer_id", "session_start", "session_end", "order_count", revenue, "segment_id"
-        )
-
-    def _joined_up(self, pieces: DataFrame) -> DataFrame:
-        """Unite stretches of orders that overlap or lie at most the pause apart."""
-        in_order = Window.partitionBy("customer_id").orderBy("session_start")
-        busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        pause = F.make_dt_interval(mins=F.lit(self._pause_minutes))
-        return (
-            pieces.withColumn("follows_pause", F.col("session_start") - busy_until > pause)
-            .withColumn("session", F.count_if("follows_pause").over(in_order))
-            .groupBy("customer_id", "session")
-            .agg(
-                F.min("session_start").alias("session_start"),
-                F.max("session_end").alias("session_end"),
-                F.sum("order_count").alias("order_count"),
-                F.sum("ticks").alias("ticks"),
-            )
-            .drop("session")
-        )
+        segments = table_in_service(batch.sparkSession, self._segments_table)
+        self._rows.append(tag_customers(slots, segments), step)

@@ -1,45 +1,64 @@
 """Tagging live orders and lookups with their customer's segment, and keeping what gets no tag."""
 
-from collections.abc import Callable
+from abc import abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tillscope.defaults import TRIGGER_INTERVAL
 from tillscope.functions.labels import or_unclassified, segment_name
-from tillscope.operators.joins import lookup_join
+from tillscope.operators.joins import fits_broadcast, lookup_join
 from tillscope.operators.lookups import as_answers, parse_requests
 from tillscope.operators.orders import decode_messages, decode_orders, is_dated, is_purchase
 from tillscope.schemas import ORDER_COLUMNS, ORDER_SCHEMA
-from tillscope.streaming.job import AppendJob
+from tillscope.sinks.catalog import table_in_service
+from tillscope.streaming.job import OutputJob
 from tillscope.support import folders
+from tillscope.support.workspace import Workspace, cached
 
 
-class _SegmentTableJob(AppendJob):
-    """Joins a stream to the version of the catalog table `segments` that is in service at start.
+@contextmanager
+def with_present_segments(batch: DataFrame, segments_table: str, how: str) -> Iterator[DataFrame]:
+    """A micro-batch joined to the segment table that is in service now.
 
-    `earlier_input` is a batch of rows like those of the stream, such as yesterday's. If the table
-    is too large to broadcast, the customers who are busiest there are spread over many tasks.
+    If the table is too large to broadcast, the batch is held for the block, since it is then also
+    read to find its busiest customers.
     """
+    segments = table_in_service(batch.sparkSession, segments_table)[["customer_id", "segment_id"]]
+    with nullcontext() if fits_broadcast(segments) else cached(batch):
+        yield lookup_join(batch, segments, "customer_id", how)
 
-    _row_id = "message_id"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        segments: str,
-        earlier_input: DataFrame | None = None,
-    ):
+class _SegmentTableJob(OutputJob):
+    """Joins each micro-batch to the catalog table `segments`, so a refit needs no restart."""
+
+    _how = "left"
+
+    def __init__(self, spark: SparkSession, folder: str, segments: str):
         super().__init__(spark, folder)
         self._segments_table = segments
-        self._earlier_input = earlier_input
 
-    def _tagged(
-        self, stream: DataFrame, read: Callable[[DataFrame], DataFrame], how: str
-    ) -> DataFrame:
-        """The stream as `read` gives it, with the `segment_id` of each row's customer."""
-        segments = self.spark.table(self._segments_table).select("customer_id", "segment_id")
-        return lookup_join(read(stream), segments, "customer_id", how)
+    @abstractmethod
+    def _finish(self, tagged: DataFrame) -> DataFrame:
+        """The output for the prepared rows with their `segment_id`."""
+
+    def merge(self, batch: DataFrame, step: int) -> None:
+        with with_present_segments(batch, self._segments_table, self._how) as tagged:
+            self._rows.append(self._finish(tagged), step)
+
+    def watch(self, stream: DataFrame, interval: str = TRIGGER_INTERVAL) -> StreamingQuery:
+        """Print the rows in full as they come, leaving the output and its checkpoint untouched."""
+
+        def show(batch: DataFrame, _: int) -> None:
+            with with_present_segments(batch, self._segments_table, self._how) as tagged:
+                self._finish(tagged).show(truncate=False)
+
+        console = self._prepare(stream).writeStream.foreachBatch(show)
+        console = console.option("checkpointLocation", Workspace(self.spark, "watch").folder)
+        return console.trigger(processingTime=interval).start()
 
     def skip_backlog(self, stream: DataFrame) -> None:
         """On the very first start, record the log's present end as the position to go on from.
@@ -63,11 +82,14 @@ class OrderTagging(_SegmentTableJob):
         f"message_id bigint, arrived_at timestamp_ntz, {ORDER_SCHEMA}, "
         "total_price double, segment_id bigint"
     )
+    _how = "inner"
+    _kept = "message_id", "arrived_at", *ORDER_COLUMNS, "total_price"
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return self._tagged(stream, decode_orders, "inner").select(
-            "message_id", "arrived_at", *ORDER_COLUMNS, "total_price", "segment_id"
-        )
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return decode_orders(stream).select(*self._kept)
+
+    def _finish(self, tagged: DataFrame) -> DataFrame:
+        return tagged.select(*self._kept, "segment_id")
 
 
 class PurchaseTagging(_SegmentTableJob):
@@ -77,19 +99,15 @@ class PurchaseTagging(_SegmentTableJob):
         "message_id bigint, customer_id bigint, invoice_no string, ordered_at timestamp_ntz, "
         "total_price double, segment_id bigint, description string"
     )
+    _kept = "message_id", "customer_id", "invoice_no", "ordered_at", "total_price"
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        purchases = self._tagged(stream, decode_orders, "left").where(is_purchase() & is_dated())
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return decode_orders(stream).where(is_purchase() & is_dated()).select(*self._kept)
+
+    def _finish(self, tagged: DataFrame) -> DataFrame:
         segment_id = or_unclassified(F.col("segment_id"))
-        return purchases.select(
-            "message_id",
-            "customer_id",
-            "invoice_no",
-            "ordered_at",
-            "total_price",
-            segment_id.alias("segment_id"),
-            segment_name(segment_id).alias("description"),
-        )
+        description = segment_name(segment_id).alias("description")
+        return tagged.select(*self._kept, segment_id.alias("segment_id"), description)
 
 
 class DeadLetters(_SegmentTableJob):
@@ -103,7 +121,10 @@ class DeadLetters(_SegmentTableJob):
         "value_bytes bigint, message_key binary, message_value binary"
     )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return decode_messages(stream).select(*stream.columns, "is_object", "customer_id")
+
+    def _finish(self, tagged: DataFrame) -> DataFrame:
         value_bytes = F.zeroifnull(F.octet_length("message_value")).cast("bigint")
         reason = (
             F.when(value_bytes == 0, "empty")
@@ -111,18 +132,14 @@ class DeadLetters(_SegmentTableJob):
             .when(F.col("customer_id").isNull(), "no_customer")
             .otherwise("unsegmented")
         )
-        return (
-            self._tagged(stream, decode_messages, "left")
-            .where(F.col("segment_id").isNull())
-            .select(
-                "message_id",
-                "arrived_at",
-                reason.alias("reason"),
-                "customer_id",
-                value_bytes.alias("value_bytes"),
-                "message_key",
-                "message_value",
-            )
+        return tagged.where(F.col("segment_id").isNull()).select(
+            "message_id",
+            "arrived_at",
+            reason.alias("reason"),
+            "customer_id",
+            value_bytes.alias("value_bytes"),
+            "message_key",
+            "message_value",
         )
 
 
@@ -133,7 +150,9 @@ class LookupAnswers(_SegmentTableJob):
         "request_id bigint, customer_id bigint, new_order_value double, segment_id bigint, "
         "segment_description string"
     )
-    _row_id = "request_id"
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return as_answers(self._tagged(stream, parse_requests, "left"))
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return parse_requests(stream)
+
+    def _finish(self, tagged: DataFrame) -> DataFrame:
+        return as_answers(tagged)

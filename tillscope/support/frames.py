@@ -1,6 +1,7 @@
 """Small helpers for shaping plans."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -17,6 +18,11 @@ def with_parsed(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(expression)))
 
 
+def union_by_name(*frames: DataFrame) -> DataFrame:
+    """All rows under all columns, which are null where a row's own frame lacks them."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
 def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch rows that are few by nature, such as model parameters; fail rather than fetch many."""
     fetched = rows.limit(limit + 1).collect()

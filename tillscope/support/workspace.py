@@ -53,10 +53,13 @@ class Scratch:
     def __init__(self) -> None:
         self._folder: folders.OwnPath | None = None
 
-    def keep(self, rows: DataFrame, divide_by: str | None = None) -> DataFrame:
+    def keep(
+        self, rows: DataFrame, divide_by: str | None = None, read_by: SparkSession | None = None
+    ) -> DataFrame:
         """Compute the rows once and return them as a table, whose size the planner then knows.
 
-        With `divide_by`, a filter on that column reads only the rows that it keeps.
+        With `divide_by`, a filter on that column reads only the rows that it keeps. `read_by` moves
+        the rows to another session, as from a stream's own, in which adaptive execution is off.
         """
         spark = rows.sparkSession
         if self._folder is None:
@@ -65,7 +68,7 @@ class Scratch:
             self._folder.create_temporary_folder()
         table = f"{self._folder.path}/{uuid4().hex}"
         rows.write.parquet(table, partitionBy=divide_by)
-        return spark.read.schema(rows.schema).parquet(table)
+        return (read_by or spark).read.schema(rows.schema).parquet(table)
 
     def __enter__(self) -> "Scratch":
         return self
