@@ -11,11 +11,15 @@ from xxhash import xxh64_intdigest
 from tillscope.llm.components import Forest, with_component_ids
 from tillscope.llm.texts import unused_name
 from tillscope.operators.joins import lookup_join
+from tillscope.support.frames import distinct_values, small_frame, union_by_name
 from tillscope.support.workspace import Scratch, materialize
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _SAMPLED_PER_FULL_BUCKET = 32
+# A bucket holds the fingerprints whose bits under `mask` equal `key`. The top bit is the sign.
+_BUCKET = ["mask", "key"]
+_BITS = [*(1 << place for place in range(63)), -(1 << 63)]
 
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
@@ -57,49 +61,42 @@ def close_links(
     members is split again in this way. Work per fingerprint thus stays bounded, both in a huge
     corpus and in a huge group of near copies, and no pair is lost.
     """
-    every = max(1, bucket_size // _SAMPLED_PER_FULL_BUCKET)
-    rows, ready = fingerprints.select("node", F.lit(0).cast("long").alias("mask")), None
-    open_bits = 64
-    while True:
-        masks = F.explode(_with_one_more_block("mask", max_distance + 1))
-        rows = rows.select("node", masks.alias("mask")).withColumn("key", F.expr("node & mask"))
-        open_bits -= open_bits // (max_distance + 1)
+    blocks, every = max_distance + 1, max(1, bucket_size // _SAMPLED_PER_FULL_BUCKET)
+    rows = fingerprints.select("node", F.lit(0).cast("long").alias("mask"))
+    masks, ready = [0], []
+    while masks:
+        rows = _split_buckets(rows, masks, blocks)
+        open_bits = 64 - F.bit_count("mask")
         # The sample only decides which buckets are split, and so never changes the result.
         crowded = scratch.keep(
-            rows.where(F.xxhash64("node") % every == 0)
-            .groupBy("mask", "key")
+            rows.where((F.xxhash64("node") % every == 0) & (open_bits >= blocks))
+            .groupBy(_BUCKET)
             .count()
-            .where(F.col("count") * every > bucket_size)
+            .where(F.least(F.col("count") * every, F.pow(2, open_bits)) > bucket_size)
         )
-        last = 2**open_bits <= bucket_size or open_bits <= max_distance or crowded.isEmpty()
-        small = rows if last else rows.join(crowded, ["mask", "key"], "left_anti")
-        ready = ready.unionByName(small) if ready else small
-        if last:
-            break
-        rows = scratch.keep(rows.join(crowded, ["mask", "key"], "left_semi").drop("key").distinct())
+        masks = distinct_values(crowded, "mask", "combinations of blocks")
+        ready.append(rows.join(crowded, _BUCKET, "left_anti") if masks else rows)
+        if masks:
+            rows = scratch.keep(rows.join(crowded, _BUCKET, "left_semi").distinct())
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for buckets, nodes in _whole_buckets(batches):
             yield _spanning_links(buckets, nodes, max_distance)
 
-    in_buckets = ready.repartition("mask", "key").sortWithinPartitions("mask", "key")
-    return in_buckets.select("mask", "key", "node").mapInArrow(verify, "node long, root long")
-
-
-def _with_one_more_block(mask: str, blocks: int) -> Column:
-    """One mask for each block. The bits that `mask` leaves open are dealt to the blocks in turn."""
-    deal = f"""transform(
-        sequence(0, {blocks - 1}),
-        block -> aggregate(
-            filter(
-                filter(sequence(0, 63), bit -> bit_get({{0}}, bit) = 0),
-                (bit, turn) -> turn % {blocks} = block),
-            {{0}},
-            (bits, bit) -> bits | shiftleft(1L, bit)))"""
-    # Every fingerprint starts from the empty mask, so that case is worked out once.
-    first = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
-    signed = [F.lit(bits - (bits >> 63 << 64)).cast("long") for bits in first]
-    return F.when(F.col(mask) == 0, F.array(*signed)).otherwise(F.expr(deal.format(mask)))
+    in_buckets = union_by_name(*ready).repartition(*_BUCKET).sortWithinPartitions(_BUCKET)
+    return in_buckets.select(*_BUCKET, "node").mapInArrow(verify, "node long, root long")
+
+
+def _split_buckets(rows: DataFrame, masks: list[int], blocks: int) -> DataFrame:
+    """Each row once per block, with that block's bits added to its `mask` and its `key`."""
+
+    def with_each_block(mask: int) -> list[int]:
+        open_bits = [bit for bit in _BITS if not mask & bit]
+        return [mask + sum(open_bits[block::blocks]) for block in range(blocks)]
+
+    pairs = [(mask, longer) for mask in masks for longer in with_each_block(mask)]
+    longer_masks = F.broadcast(small_frame(rows.sparkSession, pairs, "mask long, longer long"))
+    return rows.join(longer_masks, "mask").selectExpr("node", "longer mask", "node & longer key")
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
