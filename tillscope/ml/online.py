@@ -81,6 +81,7 @@ def learn_in_order(
     return (
         cells.repartition(1)
         .sortWithinPartitions("interval", "cell")
-        .select("interval", "points", "recency", "frequency", from_ticks(F.col("ticks")))
+        .withColumn("monetary", from_ticks(F.col("ticks")))
+        .select("interval", "points", *FEATURES)
         .mapInArrow(learn, MODEL_SCHEMA)
     )

@@ -155,17 +155,28 @@ class OutputJob(MergeJob):
 
     schema: str
     _result_sql: str | None = None
+    _in_catalog_as: str | None = None
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._rows = self._output("output", self.schema)
-        self.output = self._rows.folder
+    @cached_property
+    def _rows(self) -> AppendTable:
+        return self._output("output", self.schema)
+
+    @property
+    def output(self) -> str:
+        return self._rows.folder
 
     def result(self) -> DataFrame:
         return self._rows.query(self._result_sql) if self._result_sql else self._rows.read()
 
     def _serve(self, table: str, step: int) -> None:
-        self._rows.serve(table, self._result_sql)
+        # Once per start, since entering the table lists all its files.
+        if table != self._in_catalog_as:
+            self._rows.serve(table, self._result_sql)
+            self._in_catalog_as = table
+
+    def _open(self, writer: DataStreamWriter) -> StreamingQuery:
+        self._in_catalog_as = None
+        return super()._open(writer)
 
 
 class StatefulJob(OutputJob):
