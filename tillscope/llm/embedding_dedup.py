@@ -30,6 +30,11 @@ _HOSTS_COMPARED_AT_ONCE = 256
 _GUESTS_COMPARED_AT_ONCE = 1024
 _VECTORS_ROUTED_AT_ONCE = 1024
 
+_TILE = "dimensions", "block", "cell", "guests"
+# Vectors travel as bytes, which Spark copies whole instead of element by element.
+_ROUTED = """node long, copies long, vector binary, points binary,
+    dimensions int, block int, cell long, guests long, home long"""
+
 
 class _Subspaces:
     """The rotation, blocks and budget for vectors of one length."""
@@ -40,6 +45,7 @@ class _Subspaces:
         # Rounding moves each coordinate of each vector by half a step at most.
         self.slack = math.sqrt(block_dimensions) + 0.01
         self.radius = _STEPS * math.sqrt((2 - 2 * threshold) / self.blocks) + self.slack
+        self.budget = math.floor(self.radius**2)
 
     def rotation(self) -> np.ndarray:
         """A seeded orthonormal map, which spreads the vectors' variance evenly over the blocks."""
@@ -72,6 +78,8 @@ def embedding_groups(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine threshold lies between -1 and 1")
+    if dict(embeddings.dtypes)["embedding"] != "array<float>":
+        embeddings = embeddings.withColumn("embedding", F.col("embedding").cast("array<double>"))
     finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
     usable = F.expr(f"{finite} AND exists(embedding, x -> x != 0)")
     digest = F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(half), "embedding")) for half in (0, 1)))
@@ -121,7 +129,7 @@ class _SubspaceJoin:
         self._block_dimensions = block_dimensions
 
     def links(self, vectors: DataFrame, cell_size: int, sample_size: int) -> DataFrame:
-        """Per tile and linked `node`: its `partners` there, copies counted, and its tree's `root`."""
+        """Per tile and linked `node`: its `partners` there, copies counted, and its `root`."""
         trees = self._fit_trees(vectors, cell_size, sample_size)
         shared = vectors.sparkSession.sparkContext.broadcast(trees)
 
@@ -133,10 +141,9 @@ class _SubspaceJoin:
         def join(tile: pa.Table) -> pa.Table:
             return self._join_tile(tile)
 
-        added = "points binary, dimensions int, block int, cell long, guests long, home long"
         return (
-            vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, {added}")
-            .groupBy("dimensions", "block", "cell", "guests")
+            vectors.mapInArrow(route, _ROUTED)
+            .groupBy(*_TILE)
             .applyInArrow(join, "node long, partners long, root long")
         )
 
@@ -152,7 +159,7 @@ class _SubspaceJoin:
             spaces = self._subspaces(dimensions)
             points = _shaken(spaces.points(_matrix(rows), spaces.rotation()), rows)
             cells = count * len(rows) / len(sample) / cell_size
-            trees[dimensions] = [CellTree.fit(block, cells).splits for block in points.swapaxes(0, 1)]
+            trees[dimensions] = [CellTree.fit(one, cells).splits for one in points.swapaxes(0, 1)]
         return trees
 
     def _route(
@@ -164,8 +171,8 @@ class _SubspaceJoin:
             rows = batch.slice(first, _VECTORS_ROUTED_AT_ONCE)
             points = spaces.points(_matrix(rows), rotation)
             shaken = _shaken(points, rows)
-            offsets = np.arange(len(rows) + 1) * points[0].nbytes
-            rows = rows.append_column("points", binary_array(offsets, points))
+            rows = rows.append_column("vector", _packed(_matrix(rows))).drop_columns("embedding")
+            rows = rows.append_column("points", _packed(points))
             for block in range(spaces.blocks):
                 tree = CellTree(splits[block] if splits else np.zeros(1))
                 homes = tree.home(shaken[:, block])
@@ -187,23 +194,24 @@ class _SubspaceJoin:
 
     def _join_tile(self, tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node").combine_chunks()
-        dimensions, block, cell, guests = (
-            tile[name][0].as_py() for name in ("dimensions", "block", "cell", "guests")
-        )
+        dimensions, block, cell, guests = (tile[name][0].as_py() for name in _TILE)
         spaces = self._subspaces(dimensions)
-        points = offsets_and_bytes(tile["points"].chunk(0))[1].view(np.int16)
-        points = points.reshape(len(tile), spaces.blocks, -1).swapaxes(0, 1)
-        points = points[: block + 1].astype(np.float32, order="C")
-        squares = np.square(points).sum(axis=2)
+        vectors, points = (offsets_and_bytes(tile[n].chunk(0))[1] for n in ("vector", "points"))
+        precision = f"f{len(vectors) // len(tile) // dimensions}"
+        units = _unit(vectors.view(precision).reshape(len(tile), -1))
+        points = points.view(np.int16).reshape(len(tile), spaces.blocks, -1).swapaxes(0, 1)
+        blocks = [_Distances(one) for one in points[: block + 1]]
+        # Two other blocks together already exceed the whole budget for most chance candidates.
+        others = _Distances(np.hstack(np.roll(points, -block - 1, axis=0)[:2]))
         nodes, copies, homes = (tile[name].to_numpy() for name in ("node", "copies", "home"))
         is_host, is_guest = homes == cell, homes // _GUEST_CELLS_PER_TILE == guests
 
-        units, partners, forest = _unit(_matrix(tile)), np.zeros_like(copies), Forest(len(tile))
-        for pairs in _range_join(points[block], is_host, is_guest, spaces.radius):
-            for earlier, square in zip(points[:block], squares):
-                distances = square[pairs.left] + square[pairs.right] - 2 * pairs.products(earlier)
-                pairs.keep(distances > math.floor(spaces.radius**2))
-            pairs.keep(pairs.products(units) >= self._threshold)
+        budget, partners, forest = spaces.budget, np.zeros_like(copies), Forest(len(tile))
+        for pairs in _range_join(blocks[-1], is_host, is_guest, budget):
+            pairs.keep(pairs.products(others.left, others.right) <= (budget + 1) * spaces.blocks)
+            for earlier in blocks[:-1]:
+                pairs.keep(pairs.products(earlier.left, earlier.right) > budget)
+            pairs.keep(pairs.products(units, units) >= self._threshold)
             np.add.at(partners, pairs.left, copies[pairs.right])
             np.add.at(partners, pairs.right, copies[pairs.left])
             forest.link(pairs.left, pairs.right)
@@ -211,6 +219,16 @@ class _SubspaceJoin:
         return found.filter(partners > 0)
 
 
+class _Distances:
+    """Points in two forms, such that a row of `left` times one of `right` is a squared distance."""
+
+    def __init__(self, points: np.ndarray):
+        self.points = points.astype(np.float32)
+        squares = np.square(self.points).sum(axis=1, keepdims=True)
+        self.left = np.hstack([-2 * self.points, squares, np.ones_like(squares)])
+        self.right = np.hstack([self.points, np.ones_like(squares), squares])
+
+
 class _Pairs:
     """Some of the pairs between two lists of rows, as places in the matrix of all of them."""
 
@@ -223,33 +241,32 @@ class _Pairs:
         self._places = self._places[wanted]
         self.left, self.right = self.left[wanted], self.right[wanted]
 
-    def products(self, rows: np.ndarray) -> np.ndarray:
-        """The pairs' dot products. Where the pairs lie densely, one matrix product is faster."""
+    def products(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The pairs' dot products. Where they lie densely, one matrix product is faster."""
         if 16 * len(self._places) > len(self._lefts) * len(self._rights):
-            return (rows[self._lefts] @ rows[self._rights].T).take(self._places)
-        return np.einsum("ij,ij->i", rows.take(self.left, axis=0), rows.take(self.right, axis=0))
+            return (left[self._lefts] @ right[self._rights].T).take(self._places)
+        return np.einsum("ij,ij->i", left.take(self.left, axis=0), right.take(self.right, axis=0))
 
 
 def _range_join(
-    points: np.ndarray, is_host: np.ndarray, is_guest: np.ndarray, radius: float
+    block: _Distances, is_host: np.ndarray, is_guest: np.ndarray, budget: int
 ) -> Iterator[_Pairs]:
-    """Every pair of a guest and a host within the radius, once. A finer tree prunes the search."""
+    """Every pair of a guest and a host within the budget, once. A finer tree prunes the search."""
     hosts, guests = np.flatnonzero(is_host), np.flatnonzero(is_guest)
-    tree = CellTree.fit(points[hosts], len(hosts) / _HOSTS_COMPARED_AT_ONCE)
-    homes = tree.home(points[hosts])
-    visitors, cells = tree.in_reach(points[guests], radius)
-    squares = np.square(points).sum(axis=1, keepdims=True)
-    # The product of a row of each is the squared distance between their points.
-    as_left = np.hstack([-2 * points, squares, np.ones_like(squares)])
-    as_right = np.hstack([points, np.ones_like(squares), squares])
-    for cell in np.unique(homes):
-        rights, in_reach = hosts[homes == cell], guests[visitors[cells == cell]]
-        for first in range(0, len(in_reach), _GUESTS_COMPARED_AT_ONCE):
+    tree = CellTree.fit(block.points[hosts], len(hosts) / _HOSTS_COMPARED_AT_ONCE)
+    homes = np.where(is_host, tree.home(block.points), -1)
+    visitors, cells = tree.in_reach(block.points[guests], math.sqrt(budget + 1))
+    by_cell = np.sort(cells * len(homes) + guests[visitors]) % len(homes)
+    for cell, in_reach in enumerate(np.split(by_cell, np.cumsum(np.bincount(cells)))):
+        # Two hosts meet in the later of their cells or, if they share one, in the order of rows.
+        rights, in_reach = np.flatnonzero(homes == cell), in_reach[homes[in_reach] <= cell]
+        residents = block.right[rights].T.copy()
+        for first in range(0, len(in_reach) if len(rights) else 0, _GUESTS_COMPARED_AT_ONCE):
             lefts = in_reach[first : first + _GUESTS_COMPARED_AT_ONCE]
-            near = as_left[lefts] @ as_right[rights].T <= math.floor(radius**2)
-            pairs = _Pairs(lefts, rights, np.flatnonzero(near))
-            pairs.keep(~is_host[pairs.left] | (pairs.left < pairs.right))
-            yield pairs
+            near = block.left.take(lefts, axis=0) @ residents <= budget
+            at_home = homes[lefts] == cell
+            near[at_home] &= lefts[at_home, None] < rights
+            yield _Pairs(lefts, rights, np.flatnonzero(near))
 
 
 def _by_length(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.RecordBatch | pa.Table]]:
@@ -259,12 +276,16 @@ def _by_length(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.Record
 
 
 def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return pc.list_flatten(rows["embedding"]).to_numpy().astype(float).reshape(len(rows), -1)
+    return pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1)
+
+
+def _packed(rows: np.ndarray) -> pa.Array:
+    return binary_array(np.arange(len(rows) + 1) * rows[0].nbytes, rows)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     """Scaled to length 1; first by the largest component, so that no square overflows."""
-    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True).astype(float)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
