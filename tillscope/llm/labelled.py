@@ -36,16 +36,17 @@ def labelled_sample(
     )
     counts = usable.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
     stands_for = [max(1.0, count / per_class) for count in counts]
-    negative, positive = (
-        usable.where(F.col("label") == label)
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(per_class)
-        .withColumn("weight", F.lit(stands_for[label] / max(stands_for)))
-        for label in (0, 1)
-    )
+
+    def chosen(label: int) -> DataFrame:
+        # Thinned out to about twice the sample first, so that no task gathers much more than that.
+        is_eligible = F.xxhash64("doc_id", "label") % max(1, int(stands_for[label] / 2)) == 0
+        eligible = usable.where((F.col("label") == label) & is_eligible)
+        first = eligible.orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+        return first.withColumn("weight", F.lit(stands_for[label] / max(stands_for)))
+
     return scratch.keep(
         docs.select("doc_id", "text")
-        .join(F.broadcast(negative.union(positive)), "doc_id")
+        .join(F.broadcast(chosen(0).union(chosen(1))), "doc_id")
         .select(whole_text("text").alias("text"), "label", "weight")
         .withColumn("draw", F.xxhash64("text"))
         .dropDuplicates(["draw", "label"])
