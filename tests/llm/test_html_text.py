@@ -47,6 +47,15 @@ def test_a_marked_article_keeps_its_short_and_foreign_blocks_and_nothing_else():
     assert extract(page).split("\n\n") == ["Oui.", FIRST, ("x = 1; " * 20).strip(), "Fin"]
 
 
+def test_among_an_articles_link_lists_only_blocks_with_stop_words_stay():
+    page = f"<article><h1>Title</h1>{LINKS}<p>{FIRST}{LINKS}{KEYWORDS}<h2>More</h2>{LINKS}<p>Print"
+    assert extract(page) == f"Title\n\n{FIRST}"
+
+
+def test_a_brief_article_needs_no_long_block():
+    assert extract(f"{LINKS}<p>{FIRST[:121]}{KEYWORDS}") == FIRST[:121]
+
+
 @pytest.mark.parametrize(
     "labels, expected",
     [
@@ -57,7 +66,7 @@ def test_a_marked_article_keeps_its_short_and_foreign_blocks_and_nothing_else():
     ],
 )
 def test_undecided_blocks_follow_their_nearest_decided_neighbours(labels, expected):
-    assert inherit(labels, edge=BAD) == expected
+    assert inherit(labels) == expected
 
 
 @pytest.mark.parametrize(

@@ -44,7 +44,7 @@ class Place(NamedTuple):
     unseen: bool = False
     furniture: bool = False
     article: int = 0
-    heading: bool = False
+    heading: str = ""
     link: bool = False
 
 
@@ -152,6 +152,6 @@ class _BlockParser(HTMLParser):
             # Some sites wrap a whole page into a form or the like, but never its main element.
             furniture=furniture or (outer.furniture and tag != "main"),
             article=article,
-            heading=outer.heading or tag in _HEADINGS,
+            heading=tag if tag in _HEADINGS else outer.heading,
             link=outer.link or (tag == "a" and "href" in attributes),
         )

@@ -6,7 +6,7 @@ The approach is that of Pomikálek, "Removing Boilerplate and Duplicate Content
 
 import string
 from collections.abc import Sequence
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -50,55 +50,60 @@ def main_text(html: Column | str, rules: BlockRules = BlockRules()) -> Column:
 
 def extract(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = text_blocks(html)
-    labels = [classify(block, rules) for block in blocks]
-    # Where the marked article holds good text, the markup is believed and the rest is left out.
-    is_marked = any(block.place.article and label == GOOD for block, label in zip(blocks, labels))
+    # What the page itself marks as furniture, such as an advert, interrupts a text but ends none.
+    blocks = [block for block in text_blocks(html) if not block.place.furniture]
+    labelled = [(block, classify(block, rules)) for block in blocks]
+    if all(label != GOOD and not block.place.article for block, label in labelled):
+        # A brief article has no long block.
+        brief = rules._replace(long_length=rules.short_length)
+        labelled = [(block, classify(block, brief)) for block in blocks]
+    # Where a marked article holds good text, the markup is believed and the rest is left out.
+    is_marked = any(block.place.article and label == GOOD for block, label in labelled)
     kept = []
-    for article, run in groupby(zip(blocks, labels), key=lambda pair: pair[0].place.article):
-        if article:
-            # An advert or a list of links interrupts an article, but does not end it.
-            run = [(block, label) for block, label in run if label != BAD]
-        elif is_marked:
-            continue
-        run = list(run)
-        decided = inherit([label for _, label in run], edge=GOOD if article else BAD)
-        kept += [block.text for (block, _), label in zip(run, decided) if label == GOOD]
+    for article, run in groupby(labelled, key=lambda pair: pair[0].place.article):
+        if article or not is_marked:
+            blocks, labels = zip(*run)
+            decided = inherit(labels, in_article=bool(article))
+            kept += [block.text for block, label in zip(blocks, decided) if label == GOOD]
     return "\n\n".join(kept)
 
 
 def classify(block: Block, rules: BlockRules) -> str:
     """The first pass: a label from the block's link density, length and stop-word density."""
-    place = block.place
-    most_links = rules.max_link_density_in_article if place.article else rules.max_link_density
-    if place.furniture or block.link_density > most_links:
+    in_article = block.place.article
+    most_links = rules.max_link_density_in_article if in_article else rules.max_link_density
+    if block.link_density > most_links:
         return BAD
-    if place.heading:
-        return NEAR_GOOD
+    if block.place.heading:
+        return GOOD if in_article and block.place.heading == "h1" else NEAR_GOOD
     if len(block.text) < rules.short_length:
-        return BAD if block.link_density and not place.article else SHORT
+        return BAD if block.link_density and not in_article else SHORT
     words = block.text.lower().split()
     density = sum(word.strip(string.punctuation) in rules.stop_words for word in words) / len(words)
-    if density >= rules.many_stop_words and len(block.text) >= rules.long_length:
+    if density >= rules.many_stop_words and (in_article or len(block.text) >= rules.long_length):
         return GOOD
-    # Tables, code and other languages lack stop words, so within an article that condemns nothing.
-    return NEAR_GOOD if density >= rules.few_stop_words or place.article else BAD
+    # Tables, code and other languages lack stop words, so in an article their neighbours decide.
+    return NEAR_GOOD if density >= rules.few_stop_words or in_article else BAD
 
 
-def inherit(labels: Sequence[str], edge: str) -> list[str]:
+def inherit(labels: Sequence[str], in_article: bool = False) -> list[str]:
     """The second pass: undecided blocks take their label from the nearest decided ones.
 
     A nearly good block needs a good neighbour on one side. Once those are settled, a short block
-    needs one on both sides. `edge` stands for what lies beyond the first and the last block.
+    needs one on both sides, or within a marked article on one. Such an article is kept whole if
+    none of its blocks is decided.
     """
-    for undecided, needs in ((NEAR_GOOD, any), (SHORT, all)):
-        before, after = _last_decided(labels, edge), _last_decided(labels[::-1], edge)[::-1]
+    if in_article and GOOD not in labels and BAD not in labels:
+        return [GOOD] * len(labels)
+    for undecided, needed in ((NEAR_GOOD, 1), (SHORT, 1 if in_article else 2)):
+        before, after = _last_decided(labels), _last_decided(labels[::-1])[::-1]
         labels = [
-            label if label != undecided else GOOD if needs(s == GOOD for s in sides) else BAD
+            (GOOD if sides.count(GOOD) >= needed else BAD) if label == undecided else label
             for label, *sides in zip(labels, before, after)
         ]
     return labels
 
 
-def _last_decided(labels: Sequence[str], edge: str) -> list[str]:
-    return [edge := label if label in (GOOD, BAD) else edge for label in labels]
+def _last_decided(labels: Sequence[str]) -> list[str]:
+    """For each block, the label of the last decided one up to it, if there is one."""
+    return list(accumulate(labels, lambda last, label: label if label in (GOOD, BAD) else last))
