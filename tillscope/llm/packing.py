@@ -29,7 +29,7 @@ _SEQUENCES = pa.schema(
 )
 # A sequence id is its partition's number followed by this many bits of a serial number.
 _SERIAL_BITS = 33
-_PARTITIONS_MERGED_TOGETHER = 32
+_PARTITIONS_MERGED_TOGETHER = 4
 _SEQUENCES_PER_BATCH = 1024
 
 
