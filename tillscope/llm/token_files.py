@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillscope.llm.range_coder import CorruptBlockError, decode_block, encode_block
 from tillscope.llm.texts import binary_array
-from tillscope.llm.tokenizing import ID_TYPE, PORTION_BYTES, DocumentTokenizer
+from tillscope.llm.tokenizing import ID_TYPE, DocumentTokenizer
 
 _BLOCKS = pa.schema(
     {
@@ -39,7 +39,7 @@ _WRITE_OPTIONS = {
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_bytes: int = PORTION_BYTES
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_bytes: int = 8 << 20
 ) -> None:
     """Tokenize `text`, append `end_id` to every document and write the ids to a new folder.
 

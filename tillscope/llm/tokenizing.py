@@ -19,7 +19,6 @@ from tokenizers.pre_tokenizers import WhitespaceSplit
 from tillscope.llm.texts import binary_array, offsets_and_bytes, portions, whole_text
 
 ID_TYPE = np.dtype("<u4")
-PORTION_BYTES = 8 << 20
 
 # The settings of a tokenizer that lower-cases, drops white space and cuts around runs of letters.
 _WORDWISE_NORMALIZERS = [
@@ -185,7 +184,7 @@ class DocumentTokenizer:
         return docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
 
     def encode(
-        self, batches: Iterable[pa.RecordBatch], portion_bytes: int = PORTION_BYTES
+        self, batches: Iterable[pa.RecordBatch], portion_bytes: int = 4 << 20
     ) -> Iterator[TokenizedDocuments]:
         """The documents in their order, in portions of about `portion_bytes` of text at most."""
         worker = self._per_worker.value
@@ -197,4 +196,6 @@ class DocumentTokenizer:
             for portion in portions(batch["text"], portion_bytes):
                 lengths, ids = worker["encoder"].encode(batch["text"][portion])
                 ids = np.insert(ids, np.cumsum(lengths), self._end_id)
+                # Arrow would else hold on to its largest working memory, also in an idle worker.
+                pa.default_memory_pool().release_unused()
                 yield TokenizedDocuments(batch["doc_id"][portion], lengths + 1, ids)
