@@ -86,7 +86,7 @@ def test_each_order_of_context_is_learnt():
 
 def test_the_format_stays_readable():
     block = encode_block(np.arange(3000) ** 2 % 997, 1000)
-    assert (len(block), zlib.crc32(block)) == (1744, 3217640412)
+    assert (len(block), zlib.crc32(block)) == (3544, 583021153)
 
 
 def test_damage_to_any_byte_of_a_block_is_noticed():

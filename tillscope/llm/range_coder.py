@@ -43,6 +43,8 @@ _TRUST_PER_HIT = 4
 _ORDER_2_CELLS = 1 << 18
 _SITUATIONS = 2 << (2 * _TRUST_BITS)
 _SLOTS_SHARED_AFTER_STEPS = frozenset((1, 4, 16, 48, 128, 288))
+# After so many steps the model learns from every second one, after as many more from every third.
+_STEPS_AT_FULL_RATE = 64
 
 
 class CorruptBlockError(ValueError):
@@ -66,6 +68,7 @@ class _Mixture:
         self._outcomes = np.tile([4, 0, 0, 0], _SITUATIONS)
         self._steps = 0
         self._share_slots()
+        self._weigh_guesses()
         self._predict()
 
     def _share_slots(self) -> None:
@@ -76,12 +79,12 @@ class _Mixture:
         self._below = np.append(0, np.cumsum(shares)).astype(np.int32)
         self._slot_owners = None
 
-    def _guess_weights(self) -> np.ndarray:
-        """By order and situation, the part of the scale that a guess has earned by being right."""
+    def _weigh_guesses(self) -> None:
+        """By situation, the weights that the two guesses have earned by being right, as one int."""
         missed, first, second, both = self._outcomes.reshape(-1, 4).T
         right = np.array([first, second + both])
         weights = right * ((1 << _WEIGHT_BITS) - 1) // (missed + first + second + both)
-        return (weights << _SLOT_BITS).astype(np.int32)
+        self._weights = (weights[0] << _SLOT_BITS | weights[1]).astype(np.int32)
 
     def _predict(self) -> None:
         """Look up each lane's guesses. Their weights go by their trust and whether they agree."""
@@ -89,9 +92,11 @@ class _Mixture:
         self._guesses = cells & ((1 << _GUESS_BITS) - 1)
         self._trust = cells >> _GUESS_BITS & _MOST_TRUST
         agree = self._guesses[0] == self._guesses[1]
-        self._situation = ((self._trust[0] << _TRUST_BITS | self._trust[1]) * 2 + agree).astype(int)
-        self._extra = _gather(self._guess_weights(), self._situation)
-        self._base = (1 << _WEIGHT_BITS) - ((self._extra[0] + self._extra[1]) >> _SLOT_BITS)
+        self._situation = (self._trust[0] << _TRUST_BITS | self._trust[1]) * 2 + agree
+        weights = _gather(self._weights, self._situation)
+        first, second = weights >> _SLOT_BITS, weights & ((1 << _WEIGHT_BITS) - 1)
+        self._extra = np.array([first, second]) << _SLOT_BITS
+        self._base = (1 << _WEIGHT_BITS) - first - second
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each lane's id starts on the scale, and its width."""
@@ -117,7 +122,8 @@ class _Mixture:
 
     def advance(self, ids: np.ndarray) -> None:
         """Take in each lane's actual id, and predict the next."""
-        self._learn(ids)
+        if self._steps % (1 + self._steps // _STEPS_AT_FULL_RATE) == 0:
+            self._learn(ids)
         pair = (self._contexts[0] * 0x9E3779B1 >> 11) + ids
         self._contexts[1] = self._id_limit + (pair & (_ORDER_2_CELLS - 1))
         self._contexts[0] = ids
@@ -130,7 +136,9 @@ class _Mixture:
         """A right guess gains trust and a wrong one loses some, until the actual id replaces it."""
         right = self._guesses == ids
         np.add.at(self._id_counts, ids, 1)
-        np.add.at(self._outcomes, (self._situation * 2 + right[1]) * 2 + right[0], 1)
+        outcomes = (self._situation * 2 + right[1]) * 2 + right[0]
+        self._outcomes += np.bincount(outcomes, minlength=len(self._outcomes))
+        self._weigh_guesses()
         trust = self._trust + right * np.int32(_TRUST_PER_HIT + 1) - 1
         kept = np.minimum(trust, _MOST_TRUST) << _GUESS_BITS | self._guesses
         cells = kept + (trust < 0) * (ids - kept)
