@@ -68,42 +68,49 @@ class RunningTotalsJob(StatefulJob):
         first = F.min_by("message_id", F.struct("arrived_at", "message_id")).alias("message_id")
         openers = orders.groupBy(*_INVOICE).agg(first).join(opened, _INVOICE, "left_semi")
         openers = openers.select("message_id", F.lit(1).alias("invoices"))
-        counted = orders.join(openers, "message_id", "left").fillna({"invoices": 0})
+        counted = orders.join(openers, "message_id", "left")
         own = union_by_name(orders, opened.withColumn("invoices", F.lit(1)))
         own = own.groupBy("customer_id").agg(_sums().alias("own"))
         before = totals.join(own, "customer_id").selectExpr(
             "customer_id",
             "after.invoices - own.invoices AS invoices",
             "after.purchases - own.purchases AS purchases",
-            "double(after.ticks - own.ticks) + nanvl(after.vast - own.vast, 0) AS ticks",
+            "after.exact - own.exact AS exact",
+            "nanvl(after.vast - own.vast, 0) AS vast",
             "struct(last_purchase, live_days) AS days",
         )
         # The totals before the micro-batch have no arrival time, and so come before its orders.
-        purchases = F.isnotnull("ticks").cast("int")
-        events = union_by_name(counted.withColumn("purchases", purchases), before)
+        events = union_by_name(counted.withColumns(_amounts()), before)
         with Scratch() as scratch:
             blocks = SortedBlocks(events, ["customer_id"], ["arrived_at", "message_id"], scratch)
             scanned = blocks.scan(
                 frequency=running_sum("invoices"),
-                all_ticks=running_sum("ticks"),
+                all_exact=running_sum("exact"),
+                all_vast=running_sum("vast"),
                 live_purchases=running_sum("purchases"),
                 known_days=running_max("days"),
             )
-            with_totals = scanned.where("message_id IS NOT NULL").select("*", "known_days.*")
+            with_totals = scanned.where("message_id IS NOT NULL").selectExpr(
+                "*", "double(all_exact) + all_vast AS all_ticks", "known_days.*"
+            )
             self._merge_orders(with_totals, step, scratch)
 
 
-def _sums() -> Column:
-    """Aggregate: sums that can be taken from one another.
+def _amounts() -> dict[str, Column]:
+    """What a row adds to the totals, in forms that can be added and taken away in any order.
 
-    Ticks are summed as decimals, and the few that are too vast for that apart from them. In one
-    double, a vast order would wipe out the amounts before it.
+    Ticks are decimals, and the few that are too vast for that are kept apart. In one double, a
+    vast order would wipe out the amounts before it.
     """
     exact = F.col("ticks").try_cast("decimal(26,6)")
-    sums = {
-        "invoices": F.sum("invoices"),
-        "purchases": F.count("live_day"),
-        "ticks": F.sum(exact),
-        "vast": F.sum(F.when(exact.isNull(), F.col("ticks"))),
+    amounts = {
+        "invoices": F.col("invoices"),
+        "purchases": F.isnotnull("live_day").cast("int"),
+        "exact": exact,
+        "vast": F.when(exact.isNull(), F.col("ticks")),
     }
-    return F.struct(*(F.zeroifnull(total).alias(name) for name, total in sums.items()))
+    return {name: F.zeroifnull(amount) for name, amount in amounts.items()}
+
+
+def _sums() -> Column:
+    return F.struct(*(F.sum(amount).alias(name) for name, amount in _amounts().items()))
