@@ -24,7 +24,8 @@ def _nearest_scaled(places: np.ndarray, ids: Sequence[int] | None = None) -> Col
     places = places[np.isfinite(places).all(axis=1)]
     if len(places) == 0:
         return F.lit(0).cast("bigint")
-    centres = Centres(tuple(ids or range(len(places))), places, np.ones_like(places))
+    ids = ids[: len(places)] if ids else range(len(places))
+    centres = Centres(tuple(ids), places, np.ones_like(places))
     return centres.nearest(*SCALED_FEATURES)["segment_id"]
 
 
