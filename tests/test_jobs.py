@@ -168,8 +168,8 @@ def test_a_delivery_is_merged_once_and_the_history_is_not_read_again(spark, odd_
 
 
 def test_a_delivery_that_comes_again_changes_nothing_unless_renamed(spark, empty_shop, tmp_path):
-    def deliver(folder, file_name):
-        lines = [b"header", *[b"N1,S,MUG,2,1/12/2011 9:00,1.5,71,X"] * 5]
+    def deliver(folder, file_name, quantity=2):
+        lines = [b"header", *[b"N1,S,MUG,%d,1/12/2011 9:00,1.5,71,X" % quantity] * 5]
         rows = [(file_name, number, shops.LIVE_WEEK, line) for number, line in enumerate(lines)]
         archive = spark.createDataFrame(rows, inputs.archive(spark, empty_shop).schema)
         restore_files(archive, f"{inbox}/{folder}", lines_per_part=2)
@@ -188,3 +188,5 @@ def test_a_delivery_that_comes_again_changes_nothing_unless_renamed(spark, empty
     assert taken_in() == ([(71, 9, 1, 15.0)], 5)
     deliver("renamed", "b.csv")
     assert taken_in() == ([(71, 9, 1, 30.0)], 10)
+    deliver("name_used_again", "a.csv", quantity=4)
+    assert taken_in() == ([(71, 9, 1, 60.0)], 15)

@@ -28,11 +28,11 @@ _NO_SEPARATOR = chr(0x100)
 
 def read_invoice_files(spark: SparkSession, folder: str) -> DataFrame:
     """All data lines below a folder, typed, with their `file_name`. Unreadable cells are null."""
-    return _typed_lines(spark.read, folder).drop("file_path", "file_size")
+    return _typed_lines(spark.read, folder).drop("file_path")
 
 
 def stream_invoice_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """`read_invoice_files` as a stream of every new path, with `file_path` and `file_size`."""
+    """`read_invoice_files` as a stream that reads every new `file_path` once."""
     return _typed_lines(spark.readStream.options(**_STREAM_OPTIONS | options), folder)
 
 
@@ -42,12 +42,12 @@ def _typed_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
     return (
         with_parsed(cells.select("*", *_origin()), "numbers", numbers)
         .withColumns({name: F.col("numbers")[name] for name in _NUMBER_COLUMNS})
-        .select("file_name", *INVOICE_COLUMNS, "file_path", "file_size")
+        .select("file_name", *INVOICE_COLUMNS, "file_path")
     )
 
 
 def stream_raw_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """A stream of every data line's original `text`, `file_name`, `file_path` and `file_size`.
+    """A stream of every data line's original `text`, with its `file_name` and `file_path`.
 
     Each file is also announced by one row with a null text, so that files without data lines show.
     """
@@ -102,8 +102,7 @@ def part_number(path: Column) -> Column:
 
 
 def _origin() -> list[Column]:
-    facts = (F.col("_metadata")[name].alias(name) for name in ("file_path", "file_size"))
-    return [_file_name().alias("file_name"), *facts]
+    return [_file_name().alias("file_name"), F.col("_metadata.file_path").alias("file_path")]
 
 
 def _file_name() -> Column:

@@ -1,30 +1,30 @@
 """Telling an invoice file that is delivered again from one that is new."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.operators.joins import lookup_join
 from tillscope.sinks.tables import AppendTable
 from tillscope.sources.invoice_files import part_number
 
-_FILE = ["file_name", "file_part", "file_size"]
+_FILE = ["file_name", "file_part", "digest"]
 
 
 class DeliveredFiles:
-    """The files that a job has taken in, by name, part and size, under whichever path they came.
+    """The files that a job has taken in, by name, part and content, under whichever path they came.
 
-    A copy under a new name is a new file, and so is a file of another size under an old name.
+    A copy under a new name is a new file, and so is other content under an old name.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = "file_name string, file_part string, file_size bigint, file_path string"
+        schema = "file_name string, file_part string, digest decimal(30,0), file_path string"
         self._files = AppendTable(spark, folder, schema)
 
-    def mark_repeats(self, lines: DataFrame, step: int) -> DataFrame:
+    def mark_repeats(self, lines: DataFrame, line_hash: Column, step: int) -> DataFrame:
         """Record the new files among a step's lines, and add `is_repeat` to every line."""
         arrived = (
-            lines.select("file_name", "file_size", "file_path")
-            .distinct()
+            lines.groupBy("file_name", "file_path")
+            .agg(F.sum(line_hash.cast("decimal(20,0)")).alias("digest"))
             .withColumn("file_part", part_number(F.col("file_path")))
             .groupBy(*_FILE)
             .agg(F.min("file_path").alias("file_path"))

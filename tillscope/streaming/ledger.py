@@ -91,11 +91,11 @@ class DeliveryMerge(LedgerJob):
 
     def _streams(self, stream: DataFrame) -> dict[str, DataFrame]:
         clean = clean_lines(stream, self._date_pattern)
-        lines = clean.select(*_LINE, "file_name", "file_path", "file_size")
+        lines = clean.select(*_LINE, "file_name", "file_path")
         return {"lines": lines, "invoices": self._live_invoices(lines)}
 
     def _merge_streams(self, step: int, lines: DataFrame, invoices: DataFrame) -> None:
-        marked = self._files.mark_repeats(lines, step)
+        marked = self._files.mark_repeats(lines, F.xxhash64(*_LINE), step)
         changes = self._changes(marked, invoices, part=F.col("is_repeat").cast("int"))
         self._rows.append(changes.where("part = 0"), step)
 

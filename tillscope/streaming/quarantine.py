@@ -44,8 +44,10 @@ class InvoiceLoader(MergeJob):
 
     def merge(self, batch: DataFrame, step: int) -> None:
         is_accepted = F.col("outcome") == "accepted"
+        # A file's announcement may come in another micro-batch than its lines, so it adds nothing.
+        line_hash = F.when(F.isnull("outcome"), 0).otherwise(F.xxhash64("text", *INVOICE_COLUMNS))
         with cached(batch):
-            lines = self._files.mark_repeats(batch, step).where("NOT is_repeat")
+            lines = self._files.mark_repeats(batch, line_hash, step).where("NOT is_repeat")
             accepted, refused = lines.where(is_accepted), lines.where(~is_accepted)
             self._accepted.append(accepted.select("file_name", *INVOICE_COLUMNS), step)
             self._refused.append(refused.select("file_name", "text", "outcome"), step)
