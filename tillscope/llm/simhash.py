@@ -148,10 +148,11 @@ def drop_near_duplicates(
     A row without an id stays only if its group has no other.
     """
     name = unused_name(docs, "row_key")
-    key = F.struct(F.isnull("doc_id").alias("last"), "doc_id", F.xxhash64("text").alias("digest"))
-    prints = docs.select(key.alias(name), simhash("text", shingle_words).alias("node"))
-    groups = _groups(prints, F.col(name), max_distance, bucket_size)
-    staying = groups.where("first_id = component_id").select(F.col("first_id").alias(name))
+    key = F.concat_ws(" ", "doc_id", F.xxhash64("text"))
+    rank = F.struct(F.isnull("doc_id").alias("last"), "doc_id", key.alias("key")).alias("rank")
+    prints = docs.select(rank, simhash("text", shingle_words).alias("node"))
+    groups = _groups(prints, F.col("rank"), max_distance, bucket_size)
+    staying = groups.where("first_id = component_id").select(F.col("first_id.key").alias(name))
     once_each = docs.withColumn(name, key).dropDuplicates([name])
     return once_each.join(staying, name, "left_semi").drop(name)
 
