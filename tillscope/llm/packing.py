@@ -145,6 +145,8 @@ def pack_documents(
         )
         yield from _as_batches(finished, leftover=False)
         yield from _as_batches(iter(packer.windows), leftover=True)
+        # Arrow would else hold on to the tokenizer's working memory in an idle worker.
+        pa.default_memory_pool().release_unused()
 
     def merge(leftovers: pa.Table) -> pa.Table:
         windows = (_as_window(row, capacity) for row in leftovers.to_pylist())

@@ -196,6 +196,4 @@ class DocumentTokenizer:
             for portion in portions(batch["text"], portion_bytes):
                 lengths, ids = worker["encoder"].encode(batch["text"][portion])
                 ids = np.insert(ids, np.cumsum(lengths), self._end_id)
-                # Arrow would else hold on to its largest working memory, also in an idle worker.
-                pa.default_memory_pool().release_unused()
                 yield TokenizedDocuments(batch["doc_id"][portion], lengths + 1, ids)
