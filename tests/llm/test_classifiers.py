@@ -99,6 +99,16 @@ def test_quality_goes_by_the_whole_text(spark):
     assert good > 0.9 and mostly_junk < 0.1 and all_junk < 0.1
 
 
+def test_a_few_hundred_labels_are_enough_to_judge_quality(spark, medium_shop, sample_shops):
+    larger = str(sample_shops / "sf0.1")
+    known = read_table(spark, medium_shop, "documents").select("text")
+    unseen = read_table(spark, larger, "documents").join(known, "text", "left_anti")
+    is_kept = queries.quality_classifier(spark, medium_shop).score("text") >= queries.LEAST_QUALITY
+    judged = unseen.join(read_table(spark, larger, "labels"), "doc_id").withColumn("kept", is_kept)
+    kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[0] < 0.1 and kept[1] > 0.99
+
+
 def test_calibration_finds_the_curve_that_the_labels_come_from():
     rng = np.random.default_rng(0)
     inputs = rng.normal(0, 0.05, (2, 20_000))

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,25 +21,32 @@ _PIECE_BYTES = 256
 _LEVEL = 3
 _TRAINING_BYTES_PER_DICTIONARY_BYTE = 20
 _CALIBRATION_STEPS = 2000
+_FOLDS = 4
+_MEASURES = "difference", "size", "shortfall"
 
 
 class CompressionClassifier(NamedTuple):
     """A dictionary for bad text, one for good text, and the calibration of their difference.
 
-    A text that only repeats itself shrinks to nothing under both dictionaries, so its difference
-    is near zero like that of a borderline text. The calibration therefore reads the difference
-    together with the compressed size.
+    A text that only repeats itself shrinks to nothing under both dictionaries, and in a text that
+    is partly junk the good pieces offset the bad. Both have a difference near zero, like a
+    borderline text. The calibration therefore reads the difference together with the compressed
+    size, and with the part of the difference that the bad pieces make up.
     """
 
     bad_dictionary: bytes
     good_dictionary: bytes
     difference_weight: float = 1.0
     size_weight: float = 0.0
+    shortfall_weight: float = 0.0
     intercept: float = 0.0
 
     def sizes(self, text: Column | str) -> Column:
-        """Per byte of text: the `difference` that the good dictionary saves, and its `size`."""
-        return self._per_text(text, "struct<difference: double, size: double>", _as_struct)
+        """Per byte of text: the `difference` that the good dictionary saves, its `size`, and its
+        `shortfall` on the pieces that the bad dictionary compresses better.
+        """
+        fields = ", ".join(f"{name}: double" for name in _MEASURES)
+        return self._per_text(text, f"struct<{fields}>", _as_struct)
 
     def score(self, text: Column | str) -> Column:
         """The probability that the whole text is good. A null or empty text scores 0."""
@@ -59,7 +67,7 @@ class CompressionClassifier(NamedTuple):
             bad, good = map(_compressor, dictionaries)
             for texts in batches:
                 sizes = [_sizes(text.as_py(), bad, good) for text in texts]
-                yield finish(np.reshape(sizes, (-1, 2)))
+                yield finish(np.reshape(sizes, (-1, len(_MEASURES))))
 
         return compress_twice(whole_text(text).cast("binary"))
 
@@ -70,18 +78,24 @@ def fit_quality_classifier(
     """Learn from `docs` (`doc_id`, `text`) and `labels` (`doc_id`, `label`: 1 good, 0 bad).
 
     The fit reads a sample of at most `per_class` documents of each label; see `labelled_sample`
-    for null, repeated and conflicting rows. One half builds the dictionaries, and the other
-    calibrates the score. Without examples of both labels, every text that is not empty gets the
-    smoothed share of good examples: 0.5 for an empty table. Other columns are ignored.
+    for null, repeated and conflicting rows. All of it builds the dictionaries. It calibrates the
+    score too, fold by fold, under dictionaries built from the other folds. Without examples of
+    both labels, every text that is not empty gets the smoothed share of good examples: 0.5 for an
+    empty table. Other columns are ignored.
     """
+    examples = []
     with Scratch() as scratch:
         sample = labelled_sample(docs, labels, per_class, scratch)
-        calibrates = F.col("draw") % 2 == 0
-        model = CompressionClassifier(*_dictionaries(sample.where(~calibrates), dictionary_bytes))
-        examples = sample.where(calibrates).withColumn("sizes", model.sizes("text"))
-        examples = examples.select("sizes.*", "label", "weight").collect()
-    *sizes, labels, weights = np.array(sorted(examples), float).reshape(-1, 4).T
-    return CompressionClassifier(*model[:2], *calibrate(np.array(sizes), labels, weights))
+        sample = sample.withColumn("fold", F.pmod("draw", F.lit(_FOLDS)))
+        pieces = [_training_pieces(sample, label, dictionary_bytes) for label in (0, 1)]
+        for fold in range(_FOLDS):
+            others = [table.filter(pc.field("fold") != fold) for table in pieces]
+            sizes = CompressionClassifier(*_dictionaries(others, dictionary_bytes)).sizes("text")
+            unseen = sample.where(F.col("fold") == fold).withColumn("sizes", sizes)
+            examples += unseen.select("sizes.*", "label", "weight").collect()
+    *sizes, labels, weights = np.array(sorted(examples), float).reshape(-1, len(_MEASURES) + 2).T
+    curve = calibrate(np.array(sizes), labels, weights)
+    return CompressionClassifier(*_dictionaries(pieces, dictionary_bytes), *curve)
 
 
 def calibrate(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list[float]:
@@ -100,24 +114,25 @@ def calibrate(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> li
     return line.tolist()
 
 
-def _dictionaries(sample: DataFrame, dictionary_bytes: int) -> list[bytes]:
-    """The bad and the good dictionary, of one size and from equally many seeded pieces."""
+def _training_pieces(sample: DataFrame, label: int, dictionary_bytes: int) -> pa.Table:
+    """As many seeded pieces of one label's texts as a dictionary needs: `piece` and `fold`."""
 
     @F.arrow_udf("array<binary>")
     def pieces_of(texts: pa.Array) -> pa.Array:
         return pa.array([_pieces(text.as_py()) for text in texts], pa.list_(pa.binary()))
 
-    wanted = 1 + _TRAINING_BYTES_PER_DICTIONARY_BYTE * dictionary_bytes // _PIECE_BYTES
-    by_label = [
+    return (
         sample.where(F.col("label") == label)
-        .select(F.explode(pieces_of(F.col("text").cast("binary"))).alias("piece"))
-        .orderBy(F.xxhash64("piece"))
-        .limit(wanted)
-        .toArrow()["piece"]
-        .unique()
-        .to_pylist()
-        for label in (0, 1)
-    ]
+        .select(F.explode(pieces_of(F.col("text").cast("binary"))).alias("piece"), "fold")
+        .orderBy(F.xxhash64("piece"), "fold")
+        .limit(1 + _TRAINING_BYTES_PER_DICTIONARY_BYTE * dictionary_bytes // _PIECE_BYTES)
+        .toArrow()
+    )
+
+
+def _dictionaries(tables: Sequence[pa.Table], dictionary_bytes: int) -> list[bytes]:
+    """A dictionary from each table's distinct pieces, all of one size."""
+    by_label = [table["piece"].unique().to_pylist() for table in tables]
     size = min(dictionary_bytes, *(sum(map(len, pieces)) for pieces in by_label))
     return [_dictionary(pieces, size) for pieces in by_label]
 
@@ -142,11 +157,13 @@ def _pieces(text: bytes) -> list[bytes]:
     return [text[start:end] for start, end in pairwise([*cuts, len(text)])]
 
 
-def _sizes(text: bytes, *compressors: zstandard.ZstdCompressor) -> tuple[float, float]:
-    pieces, length = _pieces(text), max(1, len(text))
-    bad, good = (sum(map(len, map(each.compress, pieces))) / length for each in compressors)
-    return bad - good, good
+def _sizes(text: bytes, *compressors: zstandard.ZstdCompressor) -> list[float]:
+    pieces = _pieces(text)
+    bad, good = (list(map(len, map(each.compress, pieces))) for each in compressors)
+    size = sum(good)
+    measures = sum(bad) - size, size, size - sum(map(min, bad, good))
+    return [measure / max(1, len(text)) for measure in measures]
 
 
 def _as_struct(sizes: np.ndarray) -> pa.Array:
-    return pa.StructArray.from_arrays(list(sizes.T), ["difference", "size"])
+    return pa.StructArray.from_arrays(list(sizes.T), _MEASURES)
