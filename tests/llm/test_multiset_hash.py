@@ -48,5 +48,24 @@ def test_likeness_estimates_the_shared_paragraphs(spark):
     assert found[4:] == [1, 1, 0]
 
 
+def test_likeness_sees_how_much_of_a_single_paragraph_an_edit_has_left(spark):
+    own, foreign = (corpora.prose(seed, 600).split() for seed in (1, 2))
+    edits = [(" ".join(own), " ".join(own[:kept] + foreign[kept:])) for kept in (570, 400, 200, 0)]
+    rows = small_frame(spark, [*edits, (" ", "\t"), (" ", " ")], "one string, other string")
+    alike = likeness(fingerprint("one"), fingerprint("other"))
+    found = [value for (value,) in rows.select(alike).collect()]
+    assert found[:4] == pytest.approx([0.95, 2 / 3, 1 / 3, 0], abs=0.12)
+    assert found[4:] == [0, 1]
+
+
+def test_a_fingerprint_does_not_depend_on_the_rows_around_it(spark):
+    rows = small_frame(spark, [(text,) for _, text, _ in corpora.odd_rows()], "text string")
+    together, apart = (
+        sorted(dealt.select(fingerprint("text")).collect())
+        for dealt in (rows.coalesce(1), rows.repartition(16))
+    )
+    assert together == apart
+
+
 def test_an_empty_table_has_no_fingerprints(no_docs):
     assert no_docs.select(likeness(fingerprint("text"), fingerprint("source"))).collect() == []

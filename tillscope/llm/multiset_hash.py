@@ -5,24 +5,30 @@ added modulo powers of two. The order of paragraphs therefore does not matter, a
 follows an edit by adding and subtracting the paragraphs concerned, without the rest of the text.
 
 The vector has two parts. 16 lanes of 64 random bits make equal sums of different paragraphs
-practically impossible, short of a deliberate attack. 256 lanes of plus or minus one, modulo 2**16,
-keep inner products and so tell how many paragraphs two documents share.
+practically impossible, short of a deliberate attack. In 256 further lanes, modulo 2**16, each of
+the paragraph's word shingles adds plus or minus one to a few. These keep inner products, and so
+tell how much wording two documents share, even where an edit has touched their only paragraph.
 """
 
 from hashlib import shake_128
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillscope.llm.texts import offsets_and_bytes
+from tillscope.llm.texts import HASH_MULTIPLIER, offsets_and_bytes, portions, word_hashes
 
 _IDENTITY_LANES = 16
 _SIGN_LANES = 256
 _FINGERPRINT = np.dtype([("identity", "<u8", _IDENTITY_LANES), ("signs", "<i2", _SIGN_LANES)])
-_DIGEST = np.dtype([("identity", "<u8", _IDENTITY_LANES), ("sign_bits", "u1", _SIGN_LANES // 8)])
+_SHINGLE_WORDS = 3
+# A shingle has one lane in each band, so a chance meeting in one lane counts for little.
+_BANDS = 4
+_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _PARAGRAPHS_AT_ONCE = 1 << 14
+_PORTION_BYTES = 1 << 18
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -34,7 +40,12 @@ def fingerprint(text: Column | str) -> Column:
 
     @F.arrow_udf("binary")
     def multiset_hash(texts: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(text.as_py() or b"") for text in texts], pa.binary())
+        texts = texts.cast(pa.binary()).fill_null(b"")
+        total = np.zeros(len(texts), _FINGERPRINT)
+        for portion in portions(texts, _PORTION_BYTES):
+            total["identity"][portion] = [_identity(text.as_py()) for text in texts[portion]]
+            total["signs"][portion] = _signs(texts[portion])
+        return _as_binary(total)
 
     return multiset_hash(F.coalesce(text).cast("binary"))
 
@@ -50,38 +61,65 @@ def updated(before: Column | str, inserted: Column | str, deleted: Column | str)
         total, plus, minus = _lanes(start).copy(), _lanes(plus), _lanes(minus)
         for part in _FINGERPRINT.names:
             total[part] += plus[part] - minus[part]
-        return pa.array([row.tobytes() for row in total], pa.binary())
+        return _as_binary(total)
 
     return add_and_subtract(before, fingerprint(inserted), fingerprint(deleted))
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
-    """From 0 to 1, an estimate of the share of paragraphs that two fingerprints have in common.
+    """From 0 to 1, an estimate of the share of wording that two fingerprints have in common.
 
-    It is Dice's coefficient, with a standard error of about 0.06 at most. Equal fingerprints give
-    exactly 1, also those of two empty texts. An empty and another text give 0; null is empty.
+    It is Dice's coefficient of the counts of their shingles, with a standard error of about 0.06
+    at most. Equal fingerprints give exactly 1, also those of two empty texts. A text without words
+    and any other give 0; null is empty.
     """
 
     @F.arrow_udf("double")
-    def shared_paragraphs(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        a, b = (_lanes(side)["signs"] for side in (lefts, rights))
+    def shared_wording(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        lefts, rights = _lanes(lefts), _lanes(rights)
+        a, b = lefts["signs"], rights["signs"]
         ab, aa, bb = (np.einsum("ij,ij->i", *pair, dtype=int) for pair in ((a, b), (a, a), (b, b)))
-        return pa.array(np.where(aa + bb, np.maximum(2 * ab, 0) / np.maximum(aa + bb, 1), 1.0))
+        estimate = np.maximum(2 * ab, 0) / np.maximum(aa + bb, 1)
+        return pa.array(np.where(lefts == rights, 1.0, estimate))
 
-    return shared_paragraphs(left, right)
+    return shared_wording(left, right)
 
 
-def _fingerprint(text: bytes) -> bytes:
+def _identity(text: bytes) -> np.ndarray:
     paragraphs = list(filter(None, text.splitlines()))
-    total = np.zeros((), _FINGERPRINT)
+    total = np.zeros(_IDENTITY_LANES, "<u8")
     for first in range(0, len(paragraphs), _PARAGRAPHS_AT_ONCE):
         some = paragraphs[first : first + _PARAGRAPHS_AT_ONCE]
-        digests = b"".join(shake_128(paragraph).digest(_DIGEST.itemsize) for paragraph in some)
-        vectors = np.frombuffer(digests, _DIGEST)
-        ones = np.unpackbits(vectors["sign_bits"], axis=1).sum(axis=0, dtype=np.int16)
-        total["identity"] += vectors["identity"].sum(axis=0)
-        total["signs"] += ones - (len(some) - ones)
-    return total.tobytes()
+        digests = b"".join(shake_128(paragraph).digest(total.nbytes) for paragraph in some)
+        total += np.frombuffer(digests, total.dtype).reshape(len(some), -1).sum(axis=0)
+    return total
+
+
+def _signs(texts: pa.Array) -> np.ndarray:
+    rows, shingles = _shingles(texts)
+    # Every lane has a counter for plus and one for minus; 16 bits of the hash choose a band's.
+    counters, bands = 2 * _SIGN_LANES // _BANDS, []
+    for bits in shingles.astype("<u8").view("<u2").reshape(-1, _BANDS).T:
+        counts = np.bincount(rows * counters + bits % counters, minlength=len(texts) * counters)
+        bands.append((counts[::2] - counts[1::2]).astype(np.int16).reshape(len(texts), -1))
+    return np.hstack(bands)
+
+
+def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and hash of the shingle that starts at each word. None passes a paragraph's end."""
+    offsets, data = offsets_and_bytes(pc.binary_join_element_wise(texts, b"", b"\n"))
+    starts, words = word_hashes(data, _IN_WORD)
+    line_ends = np.flatnonzero((data == ord("\n")) | (data == ord("\r")))
+    rows, lines = (np.searchsorted(ends, starts, "right") for ends in (offsets[1:], line_ends))
+    shingles = words * np.uint64(HASH_MULTIPLIER)
+    for gap in range(1, _SHINGLE_WORDS):
+        shingles[:-gap] += words[gap:] * (lines[gap:] == lines[:-gap])
+        shingles = (shingles ^ shingles >> 32) * np.uint64(HASH_MULTIPLIER)
+    return rows, shingles ^ shingles >> 32
+
+
+def _as_binary(lanes: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in lanes], pa.binary())
 
 
 def _lanes(fingerprints: pa.Array) -> np.ndarray:

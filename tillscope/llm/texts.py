@@ -8,6 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# 2**64 divided by the golden ratio. It is odd, so multiplying by it loses nothing.
+HASH_MULTIPLIER = 0x9E3779B97F4A7C15
+
 
 def whole_text(text: Column | str) -> Column:
     """The text as valid UTF-8; null counts as empty."""
@@ -38,6 +41,20 @@ def binary_array(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def word_hashes(data: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and a polynomial hash of every word, from running sums over all bytes.
+
+    `in_word` tells for each byte value whether it belongs to words. The last byte must not.
+    """
+    starts, ends = np.flatnonzero(np.diff(in_word.take(data), prepend=False)).reshape(-1, 2).T
+    powers = np.cumprod(np.full(len(data), HASH_MULTIPLIER, np.uint64))
+    sums = np.cumulative_sum(powers * data, include_initial=True)
+    # Raises every word to the power of the end of the data, and divides that power out.
+    undo = np.uint64(pow(HASH_MULTIPLIER, -len(data), 1 << 64))
+    hashes = (sums[ends] - sums[starts]) * powers[::-1][starts] * undo
+    return starts, hashes ^ hashes >> 29
+
+
 def portions(texts: pa.Array, size: int) -> Iterator[slice]:
     """Even runs of whole texts, each with at most `size` bytes plus one text."""
     starts, data = offsets_and_bytes(texts)

@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.llm.labelled import labelled_sample, sigmoid
-from tillscope.llm.texts import offsets_and_bytes, portions, whole_text
+from tillscope.llm.texts import (
+    HASH_MULTIPLIER,
+    offsets_and_bytes,
+    portions,
+    whole_text,
+    word_hashes,
+)
 from tillscope.support.workspace import Scratch
 
 # The places of a feature's words: runs of one to three, and pairs that skip one or two words.
@@ -27,7 +33,6 @@ _LEAST_TOXIC_EXAMPLES = 3
 # Punctuation and spaces beyond ASCII: those of Latin-1, the general ones and those of CJK.
 _WIDE_SEPARATORS = r"[\x{80}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
 _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
-_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 class FtrlSettings(NamedTuple):
@@ -136,23 +141,17 @@ def hashed_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         count = max(0, len(words) - pattern[-1])
         hashes = np.uint64(salt)
         for place in pattern:
-            hashes = (hashes ^ words[place : place + count]) * np.uint64(_MULTIPLIER)
+            hashes = (hashes ^ words[place : place + count]) * np.uint64(HASH_MULTIPLIER)
         within_text = rows[:count] == rows[pattern[-1] :]
         yield rows[:count][within_text], (hashes[within_text] >> (64 - _HASH_BITS)).view(np.int64)
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and a polynomial hash of every word, from running sums over all bytes."""
+    """The row and the hash of every word."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATORS, " ")
     offsets, data = offsets_and_bytes(pc.binary_join_element_wise(plain.cast(pa.string()), "", " "))
-    starts, ends = np.flatnonzero(np.diff(_IN_WORD.take(data), prepend=False)).reshape(-1, 2).T
-    powers = np.cumprod(np.full(len(data), _MULTIPLIER, np.uint64))
-    sums = np.cumulative_sum(powers * data, include_initial=True)
-    # Raises every word to the power of the end of the data, and divides that power out.
-    undo = np.uint64(pow(_MULTIPLIER, -len(data), 1 << 64))
-    hashes = (sums[ends] - sums[starts]) * powers[::-1][starts] * undo
-    rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
-    return rows, hashes ^ hashes >> 29
+    starts, hashes = word_hashes(data, _IN_WORD)
+    return np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets))), hashes
 
 
 class _FeatureIndex:
