@@ -37,6 +37,35 @@ def test_furniture_is_left_out_around_and_within_the_text(furniture, wrapper):
     assert extract(page + furniture) == f"Title\n\n{FIRST}\n\n{SECOND}"
 
 
+LAYOUTS = [
+    "<form><nav>{other}</nav><article>{title}{text}</article><form>{other}</form></form>",
+    "<div class=content-sidebar-wrap><article>{title}{text}</article><aside>{other}</aside></div>",
+    "<article class='post comments-open'>{title}{text}<div class=comments>{other}</div></article>",
+    "<main><article>{title}{text}</article><section><h2>3 voices</h2>{other}</section></main>",
+    "<main><article>{title}{text}</article><article><h2>Read on</h2>{other}</article></main>",
+    "<div id=content>{title}{text}<ol class=commentlist><li>{other}</ol></div>",
+    "<div id=main><header>{other}</header><article>{title}{text}</article></div>",
+    "<article><header>{title}</header>{text}<footer>{other}</footer></article>",
+    "<main>{title}<article>{text}</article></main>",
+    "<div>{title}<div class=post-body>{text}</div></div>",
+    "<h1>The site</h1><article>{title}{text}</article>",
+    "<div>{title}{text}</div><div id=comments><article><h1>First</h1>{other}</article></div>",
+]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_article_is_found_in_common_layouts(layout):
+    page = layout.format(
+        title="<h1>Title</h1>", text=f"<p>{FIRST}</p><p>{SECOND}</p>", other=f"<p>{OTHER}</p>"
+    )
+    assert extract(page) == f"Title\n\n{FIRST}\n\n{SECOND}"
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    teaser = f"<aside><article><h1>Elsewhere</h1><p>{OTHER}</article></aside>"
+    assert extract("".join([*FURNITURE, teaser])) == ""
+
+
 def test_without_telling_markup_the_blocks_speak_for_themselves():
     page = f"{LINKS}<p>Home<p>{FIRST}<p>Short.<p>{SECOND}<p>Share this{KEYWORDS}<p>Imprint"
     assert extract(page) == f"{FIRST}\n\nShort.\n\n{SECOND}"

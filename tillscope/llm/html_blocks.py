@@ -23,12 +23,12 @@ _ENDED_BY |= {"td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements, and words in a class, id or role, by which pages mark their furniture and their article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies reply share sidebar
-    social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment commentlist
+    comments complementary consent contentinfo cookie cookies copyright dialog disqus footer
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
+    replies reply share sidebar social sponsor sponsored subscribe widget""".split()
 )
 _ARTICLE_TAGS = frozenset(("article", "main"))
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
@@ -39,11 +39,18 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Place(NamedTuple):
-    """What the elements around a piece of text say about it. Articles are numbered from 1."""
+    """What the elements around a piece of text say about it.
+
+    Numbers stand for elements, and 0 for none. `furniture` is certain from a tag, and
+    `likely_furniture` is the innermost form or element with a telling name. `article` is the
+    outermost element that is marked as content in any way, and `story` the outermost `<article>`.
+    """
 
     unseen: bool = False
     furniture: bool = False
+    likely_furniture: int = 0
     article: int = 0
+    story: int = 0
     heading: str = ""
     link: bool = False
 
@@ -55,6 +62,10 @@ class Block(NamedTuple):
     link_density: float
     place: Place
 
+    @property
+    def is_headline(self) -> bool:
+        return bool(self.place.article) and self.place.heading == "h1"
+
 
 def text_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with character references decoded."""
@@ -75,7 +86,7 @@ class _BlockParser(HTMLParser):
         self.blocks: list[Block] = []
         self._open: list[tuple[str, Place]] = [("", Place())]
         self._open_counts: Counter[str] = Counter()
-        self._articles = 0
+        self._elements = 0
         self._start_block()
 
     def _start_block(self) -> None:
@@ -141,17 +152,20 @@ class _BlockParser(HTMLParser):
             names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
             words = set(map(str.lower, _NAME_WORD.findall(_DESCRIBES_CONTEXT.sub("", names))))
             hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        page_header = not outer.article and (tag == "header" or "header" in words)
-        furniture = tag in _FURNITURE_TAGS or page_header or not words.isdisjoint(_FURNITURE_WORDS)
-        article = outer.article
-        if not article and (tag in _ARTICLE_TAGS or not words.isdisjoint(_ARTICLE_WORDS)):
-            article = self._articles = self._articles + 1
-        inline_furniture = furniture and tag not in _BLOCK_TAGS
+        number = self._elements = self._elements + 1
+        certain = tag in _FURNITURE_TAGS or (tag == "header" and not outer.article)
+        named = not words.isdisjoint(_FURNITURE_WORDS) or ("header" in words and not outer.article)
+        is_content = tag in _ARTICLE_TAGS or not words.isdisjoint(_ARTICLE_WORDS)
+        inline_furniture = named and tag not in _BLOCK_TAGS
+        if tag == "main":
+            # Whatever wraps the main element is layout, however it is marked.
+            outer = outer._replace(furniture=False, likely_furniture=0)
         return Place(
             unseen=bool(outer.unseen or hidden or inline_furniture or tag in _UNSEEN_TAGS),
-            # Some sites wrap a whole page into a form or the like, but never its main element.
-            furniture=furniture or (outer.furniture and tag != "main"),
-            article=article,
+            furniture=certain or outer.furniture,
+            likely_furniture=number if named or tag == "form" else outer.likely_furniture,
+            article=outer.article or (number if is_content else 0),
+            story=outer.story or (number if tag == "article" else 0),
             heading=tag if tag in _HEADINGS else outer.heading,
             link=outer.link or (tag == "a" and "href" in attributes),
         )

@@ -52,7 +52,31 @@ def extract(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     # What the page itself marks as furniture, such as an advert, interrupts a text but ends none.
     blocks = [block for block in text_blocks(html) if not block.place.furniture]
+    # Some sites wrap a whole page into a form, or into an element named after its sidebar.
+    wrapper = next((block.place.likely_furniture for block in blocks if block.is_headline), 0)
+    for element in sorted({0, wrapper}):
+        within = [block for block in blocks if block.place.likely_furniture == element]
+        if kept := _good_texts(_with_headline(within), rules):
+            return "\n\n".join(kept)
+    return ""
+
+
+def _with_headline(blocks: list[Block]) -> list[Block]:
+    """A marked article that lacks a headline takes in the one right before it."""
+    first = next((index for index, block in enumerate(blocks) if block.place.article), 0)
+    if not first or blocks[first - 1].place.heading != "h1" or any(b.is_headline for b in blocks):
+        return blocks
+    headline = blocks[first - 1]._replace(place=blocks[first].place._replace(heading="h1"))
+    return [*blocks[: first - 1], headline, *blocks[first:]]
+
+
+def _good_texts(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
     labelled = [(block, classify(block, rules)) for block in blocks]
+    # An `<article>` with a headline and good text is complete; teasers and replies lie around it.
+    stories = {block.place.story for block in blocks if block.is_headline} - {0}
+    stories &= {b.place.story for b, label in labelled if label == GOOD and not b.is_headline}
+    if stories:
+        labelled = [(block, label) for block, label in labelled if block.place.story in stories]
     if all(label != GOOD and not block.place.article for block, label in labelled):
         # A brief article has no long block.
         brief = rules._replace(long_length=rules.short_length)
@@ -65,7 +89,7 @@ def extract(html: str, rules: BlockRules = BlockRules()) -> str:
             blocks, labels = zip(*run)
             decided = inherit(labels, in_article=bool(article))
             kept += [block.text for block, label in zip(blocks, decided) if label == GOOD]
-    return "\n\n".join(kept)
+    return kept
 
 
 def classify(block: Block, rules: BlockRules) -> str:
@@ -75,7 +99,7 @@ def classify(block: Block, rules: BlockRules) -> str:
     if block.link_density > most_links:
         return BAD
     if block.place.heading:
-        return GOOD if in_article and block.place.heading == "h1" else NEAR_GOOD
+        return GOOD if block.is_headline else NEAR_GOOD
     if len(block.text) < rules.short_length:
         return BAD if block.link_density and not in_article else SHORT
     words = block.text.lower().split()
