@@ -1,5 +1,7 @@
-"""Personal offers against a back-test, and their rules on a range larger than the model."""
+"""Personal offers against a back-test, the closed form of their model, and their rules."""
 
+import numpy as np
+from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from tests.comparing import run_sql
@@ -35,15 +37,47 @@ def test_personal_offers_are_taken_up_more_often_than_bestsellers(spark, sample_
     assert taken_up > 1.2 * len(run_sql(BESTSELLERS_BOUGHT, shop))
 
 
-def test_products_outside_the_model_fill_the_offers_by_their_buyers(spark):
+def test_customers_with_few_products_left_are_offered_them_all(spark):
     owned = ["abcde", "abcd", "abc", "ab", "a", "ac"]
     rows = [(customer, code) for customer, codes in enumerate(owned) for code in codes]
     purchases = small_frame(spark, [*rows, *rows, (9, None)], "customer_id long, stock_code string")
-    offers = product_offers(purchases, count=3, modelled_products=2)
+    offers = product_offers(purchases, count=3)
     in_order = F.sort_array(F.collect_list(F.struct("product_rank", "stock_code")))["stock_code"]
     found = offers.groupBy("customer_id").agg(F.array_join(in_order, ""))
     assert dict(found.collect()) == {1: "e", 2: "de", 3: "cde", 4: "bcd", 5: "bde"}
 
 
+def offers_for(spark, owned, **options):
+    rows = [(customer, code) for customer, codes in enumerate(owned) for code in codes]
+    purchases = small_frame(spark, rows, "customer_id long, stock_code string")
+    offers = [[] for _ in owned]
+    for customer, _, code in sorted(product_offers(purchases, **options).collect()):
+        offers[customer].append(code)
+    return offers
+
+
+def test_the_rarest_of_thousands_of_products_are_scored_and_ties_go_by_buyers(spark):
+    common = [f"c{number:04}" for number in range(2100)]
+    owned = [common] * 4 + [common[-1:], ["cup", "saucer"], ["cup", "saucer"], ["cup"], ["vase"]]
+    *_, with_cup, with_vase = offers_for(spark, owned, count=3)
+    assert with_cup == ["saucer", "c2099", "c0000"]
+    assert with_vase == ["c2099", "c0000", "c0001"]
+
+
+def test_bands_and_shards_give_the_offers_of_the_whole_matrix(spark):
+    has = np.random.default_rng(0).random((80, 30)) < np.linspace(0.1, 0.6, 30)
+    weighted = has.T * np.minimum(1, 10 / has.sum(axis=1)) ** 0.5
+    inverse = np.linalg.inv(weighted @ has + 5 * np.eye(30))
+    scores = has @ (np.eye(30) - inverse / inverse.diagonal())
+    owned = [list(map(str, np.flatnonzero(own))) for own in has]
+    offers = offers_for(spark, owned, penalty=5, band_cells=8 * 30, shard_purchases=300)
+    for own, score, codes in zip(has, scores, offers):
+        assert_allclose(score[list(map(int, codes))], np.sort(score[~own])[::-1][:10], atol=1e-5)
+
+
+def test_shards_without_customers_do_no_harm(spark):
+    assert offers_for(spark, ["abc", "a"], shard_purchases=1) == [[], ["b", "c"]]
+
+
 def test_an_empty_shop_gets_no_offers(spark, empty_shop):
     assert predictions.product_recommendations(spark, empty_shop).isEmpty()

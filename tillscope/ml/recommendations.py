@@ -2,13 +2,15 @@
 
 The model is that of Steck, "Embarrassingly Shallow Autoencoders for Sparse Data" (2019). All it
 needs of the customers is how many of them have each two products, which tasks add up in a matrix.
+That matrix is never in one place: it is counted, inverted and applied in bands of rows.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillscope.support.frames import collect_small, small_frame
@@ -17,16 +19,23 @@ from tillscope.support.workspace import Scratch, materialize
 _MOST_PRODUCTS = 1_000_000
 # Customers with more products than this count less, so that wholesalers do not drown the rest.
 _TYPICAL_PRODUCTS = 10
-_MATRIX_BANDS = 32
+_BASKETS_PER_STEP = 256
+_BAND_SCHEMA = "band long, cells binary"
 
 
 def product_offers(
-    purchases: DataFrame, count: int = 10, modelled_products: int = 2_000, penalty: float = 400.0
+    purchases: DataFrame,
+    count: int = 10,
+    *,
+    penalty: float = 400.0,
+    band_cells: int = 1 << 21,
+    shard_purchases: int = 2_000_000,
 ) -> DataFrame:
     """For every customer of `purchases`, the `count` best products that they have not bought.
 
     Returns `customer_id`, `product_rank` from 1 and `stock_code`. The model has a weight for each
-    two of the `modelled_products` with the most buyers. All others rank after those, by buyers.
+    two products. Equal scores go by the number of buyers, then by code. A task works on a band of
+    about `band_cells` weights and a shard of customers with about `shard_purchases` purchases.
     """
     spark = purchases.sparkSession
     with Scratch() as scratch:
@@ -39,17 +48,35 @@ def product_offers(
             .groupBy("customer_id")
             .agg(F.sort_array(F.collect_list("product")).alias("products"))
         )
-    products, modelled = len(codes), min(len(codes), modelled_products)
-    weights = spark.sparkContext.broadcast(_fit(_shared_buyers(baskets, modelled), penalty))
+    if not codes:
+        return baskets.crossJoin(catalogue).select(
+            "customer_id", F.col("product").alias("product_rank"), "stock_code"
+        )
+    height = max(1, band_cells // len(codes))
+    bands = [slice(top, min(top + height, len(codes))) for top in range(0, len(codes), height)]
+    shards = -(-sum(row[1] for row in buyers) // shard_purchases)
+
+    def per_task(rows: DataFrame) -> GroupedData:
+        return rows.repartition(len(bands) * shards, "band", "shard").groupBy("band", "shard")
+
+    baskets = baskets.withColumn("shard", F.pmod(F.xxhash64("customer_id"), F.lit(shards)))
+    tasks = per_task(baskets.withColumn("band", _each_below(len(bands))))
+    inverse = _inverse(_shared_buyers(tasks, bands, penalty), bands)
 
-    @F.arrow_udf("array<int>")
-    def best_products(baskets: pa.Array) -> pa.Array:
-        offers = [_best(own.values.to_numpy(), weights.value, products, count) for own in baskets]
-        return pa.array(offers, pa.list_(pa.int32()))
+    def score(baskets: pa.Table, band: pa.Table) -> pa.Table:
+        rows = bands[band["band"][0].as_py()]
+        return _best_in_band(baskets, _matrix(band["cells"][0], rows), rows, count)
 
-    offer = F.posexplode(best_products("products")).alias("place", "product")
+    id_type = baskets.schema["customer_id"].dataType.simpleString()
+    scored = tasks.cogroup(per_task(inverse.withColumn("shard", _each_below(shards)))).applyInArrow(
+        score, f"customer_id {id_type}, cost array<float>, product array<int>"
+    )
+    found = F.flatten(F.collect_list(F.arrays_zip("cost", "product")))
+    best = F.slice(F.sort_array(found), 1, count)["product"]
     return (
-        baskets.select("customer_id", offer)
+        scored.groupBy("customer_id")
+        .agg(best.alias("best"))
+        .select("customer_id", F.posexplode("best").alias("place", "product"))
         .join(F.broadcast(catalogue), "product")
         .select("customer_id", (F.col("place") + 1).alias("product_rank"), "stock_code")
     )
@@ -63,41 +90,100 @@ def with_later_purchases(offers: DataFrame, later: DataFrame) -> DataFrame:
     return found.select(*offers.columns, "bought_later")
 
 
-def _shared_buyers(baskets: DataFrame, size: int) -> np.ndarray:
-    """The weighted number of customers who have both products, for the first `size` products."""
+def _each_below(limit: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(limit - 1)).cast("array<long>"))
+
+
+def _matrix(cells: pa.BinaryScalar, rows: slice) -> np.ndarray:
+    return np.frombuffer(cells.as_buffer(), np.float32).reshape(rows.stop - rows.start, -1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared = np.zeros((size, size))
+
+def _band_row(band: pa.Scalar, matrix: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"band": [band], "cells": [np.asarray(matrix, np.float32).tobytes()]})
+
+
+def _shared_buyers(tasks: GroupedData, bands: list[slice], penalty: float) -> DataFrame:
+    """The weighted number of customers who have both products, plus `penalty` on the diagonal."""
+
+    def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = bands[key[0].as_py()]
+        shared = np.zeros((rows.stop - rows.start, bands[-1].stop))
         for own in (own.values.to_numpy() for batch in batches for own in batch["products"]):
-            modelled = own[own < size]
-            shared[np.ix_(modelled, modelled)] += min(1, _TYPICAL_PRODUCTS / len(own)) ** 0.5
-        for band, rows in enumerate(np.array_split(shared, _MATRIX_BANDS)):
-            yield pa.record_batch({"band": [band], "sums": [rows.tobytes()]})
+            first, end = own.searchsorted((rows.start, rows.stop))
+            if first < end:
+                weight = min(1, _TYPICAL_PRODUCTS / len(own)) ** 0.5
+                shared[own[first:end, None] - rows.start, own] += weight
+        yield _band_row(key[0], shared)
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(sums.as_py()) for batch in batches for sums in batch["sums"])
-        yield pa.record_batch({"band": [key[0]], "sums": [total.tobytes()]})
-
-    schema = "band long, sums binary"
-    per_core = baskets.coalesce(baskets.sparkSession.sparkContext.defaultParallelism)
-    bands = per_core.mapInArrow(count, schema).groupBy("band").applyInArrow(add, schema).collect()
-    return np.frombuffer(b"".join(sums for _, sums in sorted(bands))).reshape(size, size)
-
-
-def _fit(shared: np.ndarray, penalty: float) -> np.ndarray:
-    """Ridge regression of every product on all others, in closed form."""
-    inverse = np.linalg.inv(shared + penalty * np.eye(len(shared)))
-    return (np.eye(len(shared)) - inverse / np.diag(inverse)).astype(np.float32)
-
-
-def _best(own: np.ndarray, weights: np.ndarray, products: int, count: int) -> np.ndarray:
-    modelled = own[own < len(weights)]
-    scores = weights[modelled].sum(axis=0)
-    scores[modelled] = -np.inf
-    wanted = min(count, len(weights) - len(modelled))
-    best = np.argpartition(-scores, wanted - 1)[:wanted]
-    best = best[np.lexsort((best, -scores[best]))]
-    if wanted < count:
-        unmodelled = np.setdiff1d(np.arange(len(weights), products), own)
-        best = np.append(best, unmodelled[: count - wanted])
-    return best.astype(np.int32)
+        rows = bands[key[0].as_py()]
+        total = penalty * np.eye(rows.stop - rows.start, bands[-1].stop, rows.start)
+        for cells in (cells for batch in batches for cells in batch["cells"]):
+            total += _matrix(cells, rows)
+        yield _band_row(key[0], total)
+
+    counted = tasks.applyInArrow(count, _BAND_SCHEMA).repartition(len(bands), "band")
+    return counted.groupBy("band").applyInArrow(add, _BAND_SCHEMA)
+
+
+def _inverse(matrix: DataFrame, bands: list[slice]) -> DataFrame:
+    """Gauss-Jordan elimination, a band per pass. A positive definite matrix needs no row swaps."""
+    with ExitStack() as last_pass:
+        for number in range(len(bands)):
+            scratch = Scratch()
+            matrix = scratch.keep(matrix, "band")
+            last_pass.close()
+            last_pass.enter_context(scratch)
+            matrix = _eliminated(matrix, bands, number)
+        return materialize(matrix, "band")
+
+
+def _eliminated(matrix: DataFrame, bands: list[slice], number: int) -> DataFrame:
+    """Clear the columns of band `number` by its rows. The inverse grows in their place."""
+    at = bands[number]
+
+    def eliminate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for band, cells, pivot in (row for batch in batches for row in zip(*batch.columns)):
+            rows, pivot_rows = bands[band.as_py()], _matrix(pivot, at)
+            own_rows, corner = _matrix(cells, rows), np.linalg.inv(pivot_rows[:, at])
+            factors = corner if rows == at else -own_rows[:, at] @ corner
+            result = factors @ pivot_rows
+            if rows != at:
+                result += own_rows
+            result[:, at] = factors
+            yield _band_row(band, result)
+
+    # Every task reads the pivot band from storage itself, so that no broadcasts pile up.
+    pivot = matrix.where(F.col("band") == number).select(F.col("cells").alias("pivot")).coalesce(1)
+    pairs = matrix.select("band", "cells").crossJoin(pivot.hint("shuffle_replicate_nl"))
+    return pairs.mapInArrow(eliminate, _BAND_SCHEMA)
+
+
+def _best_in_band(baskets: pa.Table, inverse: np.ndarray, rows: slice, count: int) -> pa.Table:
+    """Each customer's `count` best new products among `rows`. A cost is a negated score.
+
+    A row of the inverse over its diagonal entry is that product's negated ridge regression on all
+    others. Products are numbered by falling buyers, so the first of equal costs wins.
+    """
+    weights = (inverse.T / inverse[:, rows].diagonal()).astype(np.float32, order="C")
+    # Having a product rules it out.
+    np.fill_diagonal(weights[rows], np.inf)
+    products = np.empty((len(baskets), count), np.int32)
+    least = np.empty(products.shape, np.float32)
+    for first in range(0, len(baskets), _BASKETS_PER_STEP):
+        step = slice(first, first + _BASKETS_PER_STEP)
+        owned = [own.values.to_numpy() for own in baskets["products"][step]]
+        costs = np.array([weights[own].sum(axis=0) for own in owned])
+        for place in range(count):
+            products[step, place] = best = costs.argmin(axis=1)
+            least[step, place] = costs[np.arange(len(costs)), best]
+            costs[np.arange(len(costs)), best] = np.inf
+    is_new = least < np.inf
+    offsets = np.append(0, is_new.sum(axis=1).cumsum())
+    return pa.table(
+        {
+            "customer_id": baskets["customer_id"],
+            "cost": pa.ListArray.from_arrays(offsets, least[is_new]),
+            "product": pa.ListArray.from_arrays(offsets, products[is_new] + rows.start),
+        }
+    )
