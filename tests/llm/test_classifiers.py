@@ -1,6 +1,7 @@
 """The quality and toxicity classifiers, by held-out accuracy. The junk and insults are made up."""
 
 import zlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -130,6 +131,16 @@ def test_toxic_words_and_skip_grams_are_found_at_the_end_of_a_long_text(spark):
     assert [score >= 0.5 for score in found] == [True, True, False, False]
 
 
+def test_a_small_model_keeps_the_strongest_cue_rather_than_the_commonest(spark):
+    toxic = ["hello"] * 60 + ["grumble"] * 40 + ["snarfwit"] * 30
+    clean = ["hello"] * 120 + ["grumble"] * 10
+    examples = [(f"{word} w{n}", int(n < len(toxic))) for n, word in enumerate(toxic + clean)]
+    for room, cues in [(1, ["snarfwit"]), (3, ["snarfwit", "grumble"])]:
+        model = fitted(spark, partial(fit_toxicity_classifier, max_features=room), examples)
+        _, expected = next(hashed_features(pa.array(cues)))
+        assert list(model.features) == sorted(expected)
+
+
 def test_features_depend_on_their_words_alone():
     def features(*texts):
         found = hashed_features(pa.array(texts))

@@ -117,15 +117,15 @@ def fit_toxicity_classifier(
     """Learn from `docs` (`doc_id`, `text`) and `labels` (`doc_id`, `label`: 1 toxic, 0 not).
 
     The fit reads a sample of at most `per_class` documents of each label; see `labelled_sample`
-    for null, repeated and conflicting rows. Of the `max_features` commonest features of its toxic
-    texts, which bounds the model, the learner admits those that are commoner there than in clean
-    texts by a likelihood-ratio statistic of `min_evidence`. Thousands of chance features would
-    else add up in a long clean text. Without examples every text scores 0.5 or just below, so that
-    none is rejected. Other columns are ignored.
+    for null, repeated and conflicting rows. The learner admits the features that are commoner in
+    its toxic texts than in its clean ones by a likelihood-ratio statistic of `min_evidence`.
+    Thousands of chance features would else add up in a long clean text. If over `max_features`
+    pass, those with the most evidence stay, which bounds the model. Without examples every text
+    scores 0.5 or just below, so that none is rejected. Other columns are ignored.
     """
     with Scratch() as scratch:
         sample = labelled_sample(docs, labels, per_class, scratch)
-        features = _admitted_features(sample, max_features, min_evidence)
+        features = _admitted_features(sample, max_features, min_evidence, scratch)
         weights = _learn(sample, features, settings)
     kept = np.flatnonzero(weights[:-1])
     return ToxicityClassifier(features[kept], weights[kept], float(weights[-1]) or -1e-9)
@@ -184,47 +184,55 @@ def _distinct_features(
     return keys >> _HASH_BITS, keys & ((1 << _HASH_BITS) - 1)
 
 
-def _admitted_features(sample: DataFrame, max_features: int, min_evidence: float) -> np.ndarray:
-    def count_toxic(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for portion in portions(batch["text"], 8 * _PORTION_BYTES):
-                _, hashes = _distinct_features(batch["text"][portion])
-                yield pa.record_batch(list(np.unique_counts(hashes)), names=["feature", "texts"])
-
-    common = (
-        sample.where("label = 1")
-        .mapInArrow(count_toxic, "feature long, texts long")
-        .groupBy("feature")
-        .agg(F.sum("texts").alias("texts"))
-        .where(F.col("texts") >= _LEAST_TOXIC_EXAMPLES)
-        .orderBy(F.desc("texts"), "feature")
-        .limit(max_features)
-        .toArrow()
-        .sort_by("feature")
-    )
-    features, in_toxic = common["feature"].to_numpy(), common["texts"].to_numpy()
-    in_clean = _count_texts(sample.where("label = 0"), features)
+def _admitted_features(
+    sample: DataFrame, max_features: int, min_evidence: float, scratch: Scratch
+) -> np.ndarray:
     clean, toxic = sample.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
-    evidence = 2 * (
-        _log_likelihood(in_toxic, toxic)
-        + _log_likelihood(in_clean, clean)
-        - _log_likelihood(in_toxic + in_clean, toxic + clean)
+    in_toxic, in_clean = F.col("in_toxic"), F.coalesce("in_clean", F.lit(0))
+
+    def evidence(in_clean: Column) -> Column:
+        return 2 * (
+            _log_likelihood(in_toxic, toxic)
+            + _log_likelihood(in_clean, clean)
+            - _log_likelihood(in_toxic + in_clean, toxic + clean)
+        )
+
+    # Clean texts only weaken a cue, so one that fails without any of them cannot pass.
+    candidates = scratch.keep(
+        _count_texts(sample.where("label = 1"), "in_toxic").where(
+            (in_toxic >= _LEAST_TOXIC_EXAMPLES) & (evidence(F.lit(0)) >= min_evidence)
+        )
     )
-    return features[(evidence >= min_evidence) & (in_toxic * clean > in_clean * toxic)]
+    leading_bits = candidates.select(F.shiftright("feature", _HASH_BITS - _FILTER_BITS)).distinct()
+    possible = np.zeros(1 << _FILTER_BITS, bool)
+    possible[leading_bits.toArrow()[0].to_numpy()] = True
+    admitted = (
+        candidates.join(
+            _count_texts(sample.where("label = 0"), "in_clean", possible), "feature", "left"
+        )
+        .withColumn("evidence", evidence(in_clean))
+        .where((F.col("evidence") >= min_evidence) & (in_toxic * clean > in_clean * toxic))
+        .orderBy(F.desc("evidence"), "feature")
+        .limit(max_features)
+    )
+    return np.sort(admitted.select("feature").toArrow()["feature"].to_numpy())
+
+
+def _count_texts(sample: DataFrame, name: str, possible: np.ndarray | None = None) -> DataFrame:
+    """In how many of the texts each `feature` occurs, of those with `possible` leading bits."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for portion in portions(batch["text"], 8 * _PORTION_BYTES):
+                _, hashes = _distinct_features(batch["text"][portion], possible)
+                yield pa.record_batch(list(np.unique_counts(hashes)), names=["feature", "texts"])
 
-def _count_texts(sample: DataFrame, features: np.ndarray) -> np.ndarray:
-    """In how many of the texts each feature occurs."""
-    numbers = F.explode(_feature_numbers(sample, features)).alias("number")
-    found = sample.select(numbers).groupBy("number").count().toArrow()
-    counts = np.zeros(len(features), np.int64)
-    counts[found["number"].to_numpy()] = found["count"].to_numpy()
-    return counts
+    counts = sample.mapInArrow(count, "feature long, texts long")
+    return counts.groupBy("feature").agg(F.sum("texts").alias(name))
 
 
-def _log_likelihood(hits: np.ndarray, tries: int) -> np.ndarray:
-    outcomes = np.array([hits, tries - hits])
-    return (outcomes * np.log(np.maximum(outcomes, 1) / max(tries, 1))).sum(axis=0)
+def _log_likelihood(hits: Column, tries: int) -> Column:
+    return sum(n * F.log(F.greatest(n, F.lit(1)) / max(tries, 1)) for n in (hits, tries - hits))
 
 
 def _feature_numbers(sample: DataFrame, features: np.ndarray) -> Column:
