@@ -86,7 +86,23 @@ def test_each_order_of_context_is_learnt():
 
 def test_the_format_stays_readable():
     block = encode_block(np.arange(3000) ** 2 % 997, 1000)
-    assert (len(block), zlib.crc32(block)) == (3544, 583021153)
+    assert (len(block), zlib.crc32(block)) == (1744, 1054352084)
+
+
+def test_a_block_of_the_older_format_stays_readable():
+    block = bytes.fromhex(
+        "434d5231694f8700c800000007000000a8a6e0e60900a4d9d71f2f0363c7c505d016e4d8fd311bad7a4aaf57"
+        "bfef0f50e179761492c945154f9d"
+    )
+    assert_array_equal(decode_block(block), np.arange(200) ** 2 % 7)
+
+
+def test_a_phrase_that_first_comes_late_in_a_lane_is_learnt():
+    def size(ids):
+        return len(encode_block(np.pad(ids, (512 - len(ids), 0)), 1000))
+
+    phrase = np.arange(1, 41)
+    assert size(np.tile(phrase, 5)) - size(np.tile(phrase, 2)) < len(phrase)
 
 
 def test_damage_to_any_byte_of_a_block_is_noticed():

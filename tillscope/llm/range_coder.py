@@ -10,7 +10,7 @@ the model, and they advance in step, which lets numpy code thousands of ids per
 
 A block's bytes, little-endian:
 
-    magic "CMR1" | crc32 of all that follows | number of ids | id limit | crc32 of the ids
+    magic "CMR2" | crc32 of all that follows | number of ids | id limit | crc32 of the ids
     | number of code words in each lane (16 bits each) | the code words (32 bits each)
 """
 
@@ -23,7 +23,7 @@ from tillscope.llm.tokenizing import ID_TYPE
 
 LARGEST_ID_LIMIT = 1 << 19
 
-_MAGIC = b"CMR1"
+_MAGIC = b"CMR2"
 _FRAME = "<4sI"
 _HEADER = "<III"
 _LANE_LENGTH = 512
@@ -43,7 +43,10 @@ _TRUST_PER_HIT = 4
 _ORDER_2_CELLS = 1 << 18
 _SITUATIONS = 2 << (2 * _TRUST_BITS)
 _SLOTS_SHARED_AFTER_STEPS = frozenset((1, 4, 16, 48, 128, 288))
-# After so many steps the model learns from every second one, after as many more from every third.
+
+# An older format, which is read but not written. After so many steps its model learns from every
+# second one only, after as many more from every third.
+_STRIDED_MAGIC = b"CMR1"
 _STEPS_AT_FULL_RATE = 64
 
 
@@ -58,8 +61,9 @@ class _Mixture:
     the ids guessed by orders 1 and 2 have those orders' whole weights on top.
     """
 
-    def __init__(self, lanes: int, id_limit: int):
+    def __init__(self, lanes: int, id_limit: int, strided: bool = False):
         self._id_limit = id_limit
+        self._strided = strided
         self._cells = np.zeros(id_limit + _ORDER_2_CELLS, np.int64)
         self._contexts = np.repeat([[0], [id_limit]], lanes, axis=1)
         self._stamps = np.arange(lanes, dtype=np.int64) << (_TRUST_BITS + _GUESS_BITS)
@@ -122,7 +126,7 @@ class _Mixture:
 
     def advance(self, ids: np.ndarray) -> None:
         """Take in each lane's actual id, and predict the next."""
-        if self._steps % (1 + self._steps // _STEPS_AT_FULL_RATE) == 0:
+        if not self._strided or self._steps % (1 + self._steps // _STEPS_AT_FULL_RATE) == 0:
             self._learn(ids)
         pair = (self._contexts[0] * 0x9E3779B1 >> 11) + ids
         self._contexts[1] = self._id_limit + (pair & (_ORDER_2_CELLS - 1))
@@ -169,14 +173,15 @@ def decode_block(block: bytes) -> np.ndarray:
     """The ids of a block. Both its bytes and the decoded ids are held against their checksums."""
     frame_size, header_size = struct.calcsize(_FRAME), struct.calcsize(_HEADER)
     body = block[frame_size:]
-    expected_frame = struct.pack(_FRAME, _MAGIC, zlib.crc32(body))
+    strided = block[: len(_MAGIC)] == _STRIDED_MAGIC
+    expected_frame = struct.pack(_FRAME, _STRIDED_MAGIC if strided else _MAGIC, zlib.crc32(body))
     if len(body) < header_size or block[:frame_size] != expected_frame:
         raise CorruptBlockError("the block's bytes do not match their checksum")
     count, id_limit, checksum = struct.unpack_from(_HEADER, body)
     lanes, steps = _shape(count)
     word_counts = np.frombuffer(body, "<u2", lanes, header_size).astype(int)
     words = np.frombuffer(body, "<u4", word_counts.sum(), header_size + 2 * lanes)
-    ids = _decode_lanes(word_counts, words, steps, id_limit).T.ravel()[:count]
+    ids = _decode_lanes(word_counts, words, steps, id_limit, strided).T.ravel()[:count]
     if zlib.crc32(ids) != checksum:
         raise CorruptBlockError("the decoded ids do not match their checksum")
     return ids
@@ -228,10 +233,10 @@ def _encode_lanes(by_step: np.ndarray, id_limit: int) -> tuple[np.ndarray, np.nd
 
 
 def _decode_lanes(
-    word_counts: np.ndarray, words: np.ndarray, steps: int, id_limit: int
+    word_counts: np.ndarray, words: np.ndarray, steps: int, id_limit: int, strided: bool
 ) -> np.ndarray:
     lanes = len(word_counts)
-    model = _Mixture(lanes, id_limit)
+    model = _Mixture(lanes, id_limit, strided)
     first_word = np.cumsum(word_counts) - word_counts
     above_low = words[first_word].astype(np.uint64) << _WORD_BITS | words[first_word + 1]
     next_word = first_word + 2
