@@ -1,5 +1,5 @@
 import os
-from contextlib import ExitStack
+from contextlib import ExitStack, suppress
 from pathlib import Path
 
 import pytest
@@ -61,6 +61,26 @@ def plan_of(capsys, configure):
     return explained
 
 
+@pytest.fixture
+def shuffled_by(spark):
+    """The result of an action, and the size in bytes of the shuffle files that it leaves."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = list(disks.localDirsString())
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    def measured(action):
+        before, result = sizes(), action()
+        return result, sum(size for path, size in sizes().items() if path not in before)
+
+    return measured
+
+
 @pytest.fixture
 def workspace(spark):
     return Workspace(spark, "test")

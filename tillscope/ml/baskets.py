@@ -1,15 +1,20 @@
 """Rules about products that sell together on one invoice."""
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.support.frames import empty_frame
+from tillscope.support.frames import empty_frame, small_frame, union_by_name
 from tillscope.support.workspace import Scratch, materialize
 
+# With more frequent sets of one size than this, they are joined by a shuffle.
+_BROADCAST_SETS = 1_000_000
+
 
 def association_rules(
     clean: DataFrame,
@@ -20,8 +25,8 @@ def association_rules(
     """`if_products`, `then_product`, `baskets`, `confidence` and `lift` for all frequent sets.
 
     A basket is the distinct products of one customer's invoice, so none is larger than the range.
-    A set is frequent in `min_share` of the baskets and at least `min_baskets`. FP-growth finds the
-    sets of every size without listing the pairs of any basket.
+    A set is frequent in `min_share` of the baskets and at least `min_baskets`. Sets of every
+    size are found, by growing the frequent ones a product at a time until none is left.
     """
     invoice = ["customer_id", "invoice_no"]
     lines = clean.select(*invoice, "stock_code").dropna()
@@ -29,7 +34,7 @@ def association_rules(
         products = F.collect_set("stock_code").alias("items")
         baskets = scratch.keep(lines.groupBy(invoice).agg(products).select("items"))
         total = baskets.count()
-        sets = _frequent_sets(baskets, total, max(min_baskets, math.ceil(min_share * total)))
+        sets = _frequent_sets(baskets, max(min_baskets, math.ceil(min_share * total)), scratch)
     conditions = sets.toDF("if_products", "if_baskets")
     singles = sets.where("size(items) = 1").selectExpr("items[0] then_product", "baskets alone")
     baskets, if_baskets = F.col("baskets"), F.col("if_baskets")
@@ -45,9 +50,79 @@ def association_rules(
     )
 
 
-def _frequent_sets(baskets: DataFrame, total: int, least: int) -> DataFrame:
-    if total < least:
-        return empty_frame(baskets.sparkSession, "items array<string>, baskets bigint")
-    # Spark rounds the share up to a count; half a basket less makes that exactly `least`.
-    found = FPGrowth(minSupport=(least - 0.5) / total).fit(baskets).freqItemsets
-    return materialize(found.selectExpr("sort_array(items) AS items", "freq AS baskets"))
+def _frequent_sets(baskets: DataFrame, least: int, scratch: Scratch) -> DataFrame:
+    """The sorted `items` of every set that is in at least `least` baskets, and their number.
+
+    A set grows only by products that sell better than its own, so it is reached once, and little
+    of a basket is left to try. Equal rests of a set's baskets are merged into one row. Every count
+    is a plain sum, so that no task has to hold the baskets of a product.
+    """
+    spark = baskets.sparkSession
+    alone = baskets.select(F.explode("items").alias("code")).groupBy("code").count()
+    # No more than the mean size of a basket over the share that makes a product frequent.
+    ranked = alone.where(F.col("count") >= least).collect()
+    if not ranked:
+        return empty_frame(spark, "items array<string>, baskets bigint")
+    ranked.sort(key=lambda row: (-row["count"], row.code))
+    catalogue = small_frame(
+        spark,
+        [(product, *row) for product, row in enumerate(ranked)],
+        f"product int, code {alone.schema['code'].dataType.simpleString()}, alone bigint",
+    )
+    levels = [catalogue.selectExpr("bigint(product) set_id", "array(code) items", "alone baskets")]
+    whole = scratch.keep(_numbered(baskets, [row.code for row in ranked]))
+    rests = _each_product(whole).selectExpr("bigint(product) AS set_id", "rest", "baskets")
+    while True:
+        tried = _each_product(rests)
+        grown = scratch.keep(_grown_sets(tried, levels[-1], catalogue, least))
+        if not (found := grown.count()):
+            return materialize(union_by_name(*levels).drop("set_id"))
+        levels.append(grown.selectExpr("grown_id AS set_id", "items", "baskets"))
+        steps = grown.select("set_id", "product", "grown_id")
+        rests = scratch.keep(
+            tried.where("place > 0")
+            .join(F.broadcast(steps) if found <= _BROADCAST_SETS else steps, ["set_id", "product"])
+            .groupBy(F.col("grown_id").alias("set_id"), "rest")
+            .agg(F.sum("baskets").alias("baskets"))
+        )
+
+
+def _numbered(baskets: DataFrame, codes: list[str]) -> DataFrame:
+    """How many `baskets` have each `rest`: two or more products, by ascending place in `codes`."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for items in (batch["items"] for batch in batches):
+            places = pc.index_in(items.values, pa.array(codes, items.type.value_type))
+            yield pa.record_batch({"places": pa.ListArray.from_arrays(items.offsets, places)})
+
+    return (
+        baskets.mapInArrow(number, "places array<int>")
+        .select(F.sort_array(F.array_compact("places")).alias("rest"))
+        .where("size(rest) > 1")
+        .groupBy("rest")
+        .agg(F.count("*").alias("baskets"))
+    )
+
+
+def _each_product(rests: DataFrame) -> DataFrame:
+    """A row for each `product` of a `rest`, with its `place`. Those before it are the new rest."""
+    each = rests.select("*", F.posexplode("rest").alias("place", "product"))
+    return each.withColumn("rest", F.slice("rest", 1, F.col("place")))
+
+
+def _grown_sets(tried: DataFrame, sets: DataFrame, catalogue: DataFrame, least: int) -> DataFrame:
+    """The `sets` that are still frequent with one more product, each under a new `grown_id`."""
+    return (
+        tried.groupBy("set_id", "product")
+        .agg(F.sum("baskets").alias("baskets"))
+        .where(F.col("baskets") >= least)
+        .join(sets.drop("baskets"), "set_id")
+        .join(F.broadcast(catalogue), "product")
+        .select(
+            "set_id",
+            "product",
+            F.monotonically_increasing_id().alias("grown_id"),
+            F.sort_array(F.array_append("items", F.col("code"))).alias("items"),
+            "baskets",
+        )
+    )
