@@ -75,6 +75,14 @@ def test_bands_and_shards_give_the_offers_of_the_whole_matrix(spark):
         assert_allclose(score[list(map(int, codes))], np.sort(score[~own])[::-1][:10], atol=1e-5)
 
 
+def test_customers_are_not_shuffled_once_for_each_band(spark, shuffled_by):
+    has = np.random.default_rng(1).random((3000, 36)) < np.linspace(0.1, 0.3, 36)
+    owned = [list(map(str, np.flatnonzero(own))) for own in has]
+    offers, shuffled = shuffled_by(lambda: offers_for(spark, owned, band_cells=4 * 36))
+    assert all(len(set(codes) - set(own)) == 10 for own, codes in zip(owned, offers) if own)
+    assert shuffled < 40 * has.sum()
+
+
 def test_shards_without_customers_do_no_harm(spark):
     assert offers_for(spark, ["abc", "a"], shard_purchases=1) == [[], ["b", "c"]]
 

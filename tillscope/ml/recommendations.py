@@ -2,15 +2,19 @@
 
 The model is that of Steck, "Embarrassingly Shallow Autoencoders for Sparse Data" (2019). All it
 needs of the customers is how many of them have each two products, which tasks add up in a matrix.
-That matrix is never in one place: it is counted, inverted and applied in bands of rows.
+That matrix is never in one place: it is counted, inverted and applied in bands of rows. The
+customers are stored once, in shards. A task keeps either a band or its shards and reads the others
+from storage one by one, so that neither is shuffled once for each of the other.
 """
 
 from collections.abc import Iterator
 from contextlib import ExitStack
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.support.frames import collect_small, small_frame
@@ -19,7 +23,9 @@ from tillscope.support.workspace import Scratch, materialize
 _MOST_PRODUCTS = 1_000_000
 # Customers with more products than this count less, so that wholesalers do not drown the rest.
 _TYPICAL_PRODUCTS = 10
-_BASKETS_PER_STEP = 256
+_BASKETS_PER_STEP = 512
+_PIVOTS_PER_PASS = 3
+_COUNTING_TASKS_PER_CORE = 4
 _BAND_SCHEMA = "band long, cells binary"
 
 
@@ -43,42 +49,22 @@ def product_offers(
         buyers = collect_small(owned.groupBy("stock_code").count(), _MOST_PRODUCTS, "products")
         codes = [code for code, _ in sorted(buyers, key=lambda row: (-row[1], row[0]))]
         catalogue = small_frame(spark, list(enumerate(codes)), "product int, stock_code string")
-        baskets = materialize(
-            owned.join(F.broadcast(catalogue), "stock_code")
-            .groupBy("customer_id")
-            .agg(F.sort_array(F.collect_list("product")).alias("products"))
-        )
-    if not codes:
-        return baskets.crossJoin(catalogue).select(
-            "customer_id", F.col("product").alias("product_rank"), "stock_code"
-        )
-    height = max(1, band_cells // len(codes))
-    bands = [slice(top, min(top + height, len(codes))) for top in range(0, len(codes), height)]
-    shards = -(-sum(row[1] for row in buyers) // shard_purchases)
-
-    def per_task(rows: DataFrame) -> GroupedData:
-        return rows.repartition(len(bands) * shards, "band", "shard").groupBy("band", "shard")
-
-    baskets = baskets.withColumn("shard", F.pmod(F.xxhash64("customer_id"), F.lit(shards)))
-    tasks = per_task(baskets.withColumn("band", _each_below(len(bands))))
-    inverse = _inverse(_shared_buyers(tasks, bands, penalty), bands)
-
-    def score(baskets: pa.Table, band: pa.Table) -> pa.Table:
-        rows = bands[band["band"][0].as_py()]
-        return _best_in_band(baskets, _matrix(band["cells"][0], rows), rows, count)
-
-    id_type = baskets.schema["customer_id"].dataType.simpleString()
-    scored = tasks.cogroup(per_task(inverse.withColumn("shard", _each_below(shards)))).applyInArrow(
-        score, f"customer_id {id_type}, cost array<float>, product array<int>"
-    )
-    found = F.flatten(F.collect_list(F.arrays_zip("cost", "product")))
-    best = F.slice(F.sort_array(found), 1, count)["product"]
+        if not codes:
+            rank = F.lit(1).alias("product_rank")
+            return materialize(owned.select("customer_id", rank, "stock_code"))
+        height = max(1, band_cells // len(codes))
+        bands = [slice(top, min(top + height, len(codes))) for top in range(0, len(codes), height)]
+        cores = spark.sparkContext.defaultParallelism
+        needed = -(-sum(row[1] for row in buyers) // shard_purchases)
+        at_once = min(cores, max(needed, len(bands)))
+        numbered = owned.join(F.broadcast(catalogue), "stock_code").drop("stock_code")
+        shards = materialize(_shards(numbered, -(-needed // at_once) * at_once), "shard")
+    parts = min(needed, -(-_COUNTING_TASKS_PER_CORE * cores // len(bands)))
+    inverse = _inverse(_shared_buyers(shards.coalesce(parts), bands, penalty), bands)
     return (
-        scored.groupBy("customer_id")
-        .agg(best.alias("best"))
-        .select("customer_id", F.posexplode("best").alias("place", "product"))
+        _best_products(shards, inverse, bands, count)
         .join(F.broadcast(catalogue), "product")
-        .select("customer_id", (F.col("place") + 1).alias("product_rank"), "stock_code")
+        .select("customer_id", "product_rank", "stock_code")
     )
 
 
@@ -90,8 +76,44 @@ def with_later_purchases(offers: DataFrame, later: DataFrame) -> DataFrame:
     return found.select(*offers.columns, "bought_later")
 
 
-def _each_below(limit: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(limit - 1)).cast("array<long>"))
+def _shards(owned: DataFrame, shards: int) -> DataFrame:
+    """A row per shard: `customers`, the `sizes` of their baskets and all their `products` in a row.
+
+    The largest baskets come first, and the products of each one ascend.
+    """
+
+    def pack(key: tuple, rows: pa.Table) -> pa.Table:
+        owners = pc.dictionary_encode(rows["customer_id"].combine_chunks())
+        owner, products = owners.indices.to_numpy(), rows["product"].to_numpy()
+        sizes = np.bincount(owner).astype(np.int32)
+        order = np.argsort(-sizes, kind="stable")
+        customers = owners.dictionary.take(order)
+        return pa.table(
+            {
+                "shard": [key[0]],
+                "customers": pa.ListArray.from_arrays([0, len(customers)], customers),
+                "sizes": [sizes[order].tobytes()],
+                "products": [products[np.lexsort((products, order.argsort()[owner]))].tobytes()],
+            }
+        )
+
+    id_type = owned.schema["customer_id"].dataType.simpleString()
+    schema = f"shard long, customers array<{id_type}>, sizes binary, products binary"
+    dealt = owned.withColumn("shard", F.pmod(F.xxhash64("customer_id"), F.lit(shards)))
+    return dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(pack, schema)
+
+
+def _read_past(passing: DataFrame, held: DataFrame) -> DataFrame:
+    """All pairs of rows. A task holds a partition of `held` and reads one of `passing` itself."""
+    return passing.crossJoin(held.hint("shuffle_replicate_nl"))
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, ...]]:
+    return (row for batch in batches for row in zip(*batch.columns))
+
+
+def _integers(packed: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), np.int32)
 
 
 def _matrix(cells: pa.BinaryScalar, rows: slice) -> np.ndarray:
@@ -102,18 +124,16 @@ def _band_row(band: pa.Scalar, matrix: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"band": [band], "cells": [np.asarray(matrix, np.float32).tobytes()]})
 
 
-def _shared_buyers(tasks: GroupedData, bands: list[slice], penalty: float) -> DataFrame:
+def _shared_buyers(shards: DataFrame, bands: list[slice], penalty: float) -> DataFrame:
     """The weighted number of customers who have both products, plus `penalty` on the diagonal."""
 
-    def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = bands[key[0].as_py()]
-        shared = np.zeros((rows.stop - rows.start, bands[-1].stop))
-        for own in (own.values.to_numpy() for batch in batches for own in batch["products"]):
-            first, end = own.searchsorted((rows.start, rows.stop))
-            if first < end:
-                weight = min(1, _TYPICAL_PRODUCTS / len(own)) ** 0.5
-                shared[own[first:end, None] - rows.start, own] += weight
-        yield _band_row(key[0], shared)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for band, passing in groupby(_rows(batches), key=lambda row: row[-1]):
+            rows = bands[band.as_py()]
+            shared = np.zeros((rows.stop - rows.start, bands[-1].stop))
+            for sizes, products, _ in passing:
+                _add_buyers(shared, rows, _integers(sizes), _integers(products))
+            yield _band_row(band, shared)
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = bands[key[0].as_py()]
@@ -122,68 +142,150 @@ def _shared_buyers(tasks: GroupedData, bands: list[slice], penalty: float) -> Da
             total += _matrix(cells, rows)
         yield _band_row(key[0], total)
 
-    counted = tasks.applyInArrow(count, _BAND_SCHEMA).repartition(len(bands), "band")
+    numbers = shards.sparkSession.range(len(bands), numPartitions=len(bands))
+    pairs = _read_past(shards.select("sizes", "products"), numbers)
+    counted = pairs.mapInArrow(count, _BAND_SCHEMA).repartition(len(bands), "band")
     return counted.groupBy("band").applyInArrow(add, _BAND_SCHEMA)
 
 
+def _add_buyers(shared: np.ndarray, rows: slice, sizes: np.ndarray, products: np.ndarray) -> None:
+    """Add to the row of each product in `rows` the weighted baskets that have it."""
+    ends = sizes.cumsum()
+    weights = np.minimum(1, _TYPICAL_PRODUCTS / sizes) ** 0.5
+    places = np.flatnonzero((products >= rows.start) & (products < rows.stop))
+    places = places[products[places].argsort(kind="stable")]
+    bought, firsts = np.unique(products[places], return_index=True)
+    for product, buyers in zip(bought, np.split(ends.searchsorted(places, "right"), firsts[1:])):
+        lengths = sizes[buyers]
+        theirs = np.repeat(ends[buyers] - lengths.cumsum(), lengths) + np.arange(lengths.sum())
+        shared[product - rows.start] += np.bincount(
+            products[theirs], np.repeat(weights[buyers], lengths), shared.shape[1]
+        )
+
+
 def _inverse(matrix: DataFrame, bands: list[slice]) -> DataFrame:
-    """Gauss-Jordan elimination, a band per pass. A positive definite matrix needs no row swaps."""
+    """Gauss-Jordan elimination, a few bands per pass. A positive definite matrix needs no swaps."""
     with ExitStack() as last_pass:
-        for number in range(len(bands)):
+        for first in range(0, len(bands), _PIVOTS_PER_PASS):
             scratch = Scratch()
             matrix = scratch.keep(matrix, "band")
             last_pass.close()
             last_pass.enter_context(scratch)
-            matrix = _eliminated(matrix, bands, number)
+            matrix = _eliminated(matrix, bands, first)
         return materialize(matrix, "band")
 
 
-def _eliminated(matrix: DataFrame, bands: list[slice], number: int) -> DataFrame:
-    """Clear the columns of band `number` by its rows. The inverse grows in their place."""
-    at = bands[number]
+def _eliminated(matrix: DataFrame, bands: list[slice], first: int) -> DataFrame:
+    """Clear the columns of one pass's bands, from number `first` on, each by its own rows."""
 
     def eliminate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for band, cells, pivot in (row for batch in batches for row in zip(*batch.columns)):
-            rows, pivot_rows = bands[band.as_py()], _matrix(pivot, at)
-            own_rows, corner = _matrix(cells, rows), np.linalg.inv(pivot_rows[:, at])
-            factors = corner if rows == at else -own_rows[:, at] @ corner
-            result = factors @ pivot_rows
-            if rows != at:
-                result += own_rows
-            result[:, at] = factors
-            yield _band_row(band, result)
-
-    # Every task reads the pivot band from storage itself, so that no broadcasts pile up.
-    pivot = matrix.where(F.col("band") == number).select(F.col("cells").alias("pivot")).coalesce(1)
-    pairs = matrix.select("band", "cells").crossJoin(pivot.hint("shuffle_replicate_nl"))
+        for band, pairs in groupby(_rows(batches), key=lambda row: row[0]):
+            rows, pivots = bands[band.as_py()], {}
+            for _, cells, number, pivot in pairs:
+                own_rows = _matrix(cells, rows)
+                pivots[number.as_py()] = _matrix(pivot, bands[number.as_py()])
+            for number in sorted(pivots):
+                at, pivot_rows = bands[number], pivots.pop(number)
+                corner = np.linalg.inv(pivot_rows[:, at])
+                own_rows = _cleared(None if rows == at else own_rows, pivot_rows, corner, at)
+                pivots = {n: _cleared(later, pivot_rows, corner, at) for n, later in pivots.items()}
+            yield _band_row(band, own_rows)
+
+    # Every task reads the pivot bands from storage itself, so that no broadcasts pile up.
+    matrix = matrix.select("band", "cells")
+    pivots = matrix.where(F.col("band").between(first, first + _PIVOTS_PER_PASS - 1))
+    pairs = _read_past(matrix, pivots.toDF("number", "pivot").coalesce(1))
     return pairs.mapInArrow(eliminate, _BAND_SCHEMA)
 
 
-def _best_in_band(baskets: pa.Table, inverse: np.ndarray, rows: slice, count: int) -> pa.Table:
-    """Each customer's `count` best new products among `rows`. A cost is a negated score.
+def _cleared(
+    other_rows: np.ndarray | None, pivot_rows: np.ndarray, corner: np.ndarray, at: slice
+) -> np.ndarray:
+    """Other rows, or else the pivot's own, once the inverse has grown into the columns `at`."""
+    factors = corner if other_rows is None else -other_rows[:, at] @ corner
+    result = factors @ pivot_rows
+    if other_rows is not None:
+        result += other_rows
+    result[:, at] = factors
+    return result
+
+
+def _best_products(
+    shards: DataFrame, inverse: DataFrame, bands: list[slice], count: int
+) -> DataFrame:
+    """Each customer's `count` best new products, kept up to date while all bands pass by."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lists: dict[int, _Shortlists] = {}
+        for band, cells, shard, customers, sizes, products in _rows(batches):
+            if shard.as_py() not in lists:
+                lists[shard.as_py()] = _Shortlists(customers.values, count)
+            rows = bands[band.as_py()]
+            steps = _costs(_matrix(cells, rows), rows, _integers(sizes), _integers(products))
+            for step, costs in steps:
+                lists[shard.as_py()].consider(step, costs, rows.start)
+        return (shortlists.offers() for shortlists in lists.values())
+
+    id_type = shards.schema["customers"].dataType.elementType.simpleString()
+    return _read_past(
+        inverse.select("band", "cells").coalesce(1),
+        shards.select("shard", "customers", "sizes", "products"),
+    ).mapInArrow(score, f"customer_id {id_type}, product_rank int, product int")
+
+
+def _costs(
+    inverse: np.ndarray, rows: slice, sizes: np.ndarray, products: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """For some customers at a time, the costs of the products in `rows`: their negated scores.
 
     A row of the inverse over its diagonal entry is that product's negated ridge regression on all
-    others. Products are numbered by falling buyers, so the first of equal costs wins.
+    others.
     """
     weights = (inverse.T / inverse[:, rows].diagonal()).astype(np.float32, order="C")
     # Having a product rules it out.
     np.fill_diagonal(weights[rows], np.inf)
-    products = np.empty((len(baskets), count), np.int32)
-    least = np.empty(products.shape, np.float32)
-    for first in range(0, len(baskets), _BASKETS_PER_STEP):
+    starts = sizes.cumsum() - sizes
+    for first in range(0, len(sizes), _BASKETS_PER_STEP):
         step = slice(first, first + _BASKETS_PER_STEP)
-        owned = [own.values.to_numpy() for own in baskets["products"][step]]
-        costs = np.array([weights[own].sum(axis=0) for own in owned])
+        costs = weights[products[starts[step]]]
+        # Sizes fall, so the baskets that go on beyond a place are the first ones.
+        going_on = np.searchsorted(-sizes[step], -np.arange(1, sizes[first]))
+        for place, baskets in enumerate(going_on, 1):
+            costs[:baskets] += weights[products[starts[first : first + baskets] + place]]
+        yield step, costs
+
+
+class _Shortlists:
+    """The products of least cost so far for each of a shard's customers.
+
+    Products are numbered by falling buyers, so the lowest number wins among equal costs.
+    """
+
+    def __init__(self, customers: pa.Array, count: int):
+        # A copy, since a view would hold on to the whole batch that it came in.
+        self._customers = pa.concat_arrays([customers])
+        self._costs = np.full((len(customers), count), np.inf, np.float32)
+        self._products = np.zeros(self._costs.shape, np.int32)
+
+    def consider(self, step: slice, costs: np.ndarray, first_product: int) -> None:
+        """Take in, and use up, the costs of consecutive products for the customers in `step`."""
+        count = self._costs.shape[1]
+        gaining = np.flatnonzero((costs.min(axis=1)[:, None] <= self._costs[step, -1:]).any(axis=1))
+        costs, each, who = costs[gaining], np.arange(len(gaining)), step.start + gaining
+        least, products = np.tile(self._costs[who], 2), np.tile(self._products[who], 2)
         for place in range(count):
-            products[step, place] = best = costs.argmin(axis=1)
-            least[step, place] = costs[np.arange(len(costs)), best]
-            costs[np.arange(len(costs)), best] = np.inf
-    is_new = least < np.inf
-    offsets = np.append(0, is_new.sum(axis=1).cumsum())
-    return pa.table(
-        {
-            "customer_id": baskets["customer_id"],
-            "cost": pa.ListArray.from_arrays(offsets, least[is_new]),
-            "product": pa.ListArray.from_arrays(offsets, products[is_new] + rows.start),
-        }
-    )
+            best = costs.argmin(axis=1)
+            least[:, place], products[:, place] = costs[each, best], first_product + best
+            costs[each, best] = np.inf
+        kept = each[:, None], np.lexsort((products, least))[:, :count]
+        self._costs[who], self._products[who] = least[kept], products[kept]
+
+    def offers(self) -> pa.RecordBatch:
+        customer, place = np.nonzero(self._costs < np.inf)
+        return pa.record_batch(
+            {
+                "customer_id": self._customers.take(customer),
+                "product_rank": (place + 1).astype(np.int32),
+                "product": self._products[customer, place],
+            }
+        )
