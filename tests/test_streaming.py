@@ -214,6 +214,17 @@ def test_a_micro_batch_touches_only_its_own_keys_of_the_history(spark, log, tmp_
     assert job.result().where("customer_id = 1").first().frequency == 3
 
 
+@pytest.mark.parametrize("job_class", [SegmentMoves, OnlineCentres])
+def test_running_totals_read_each_message_once(spark, log, history, centres, tmp_path, job_class):
+    job = job_class(spark, str(tmp_path / "job"), history, centres)
+    send(log, *(shops.message(n, LIVE_WEEK, customer=200 + n % 3) for n in range(7)))
+    query = job.start(log.stream(spark), interval="0 seconds")
+    query.processAllAvailable()
+    query.stop()
+    sources = (source for progress in query.recentProgress for source in progress.sources)
+    assert sum(s.numInputRows for s in sources if log.folder in s.description) == 7
+
+
 def test_running_and_restarted_jobs_follow_a_refit(spark, log, history, workspace, tmp_path):
     def refit_then_order(day, *segment_ids):
         rows = small_frame(spark, list(enumerate(segment_ids)), "customer_id long, segment_id long")

@@ -14,7 +14,7 @@ from tillscope.operators.orders import decode_orders, is_purchase
 from tillscope.sinks.catalog import table_in_service
 from tillscope.streaming.job import StatefulJob
 from tillscope.streaming.running_totals import RunningTotalsJob
-from tillscope.support.frames import union_by_name
+from tillscope.support.frames import union_by_name, with_parsed
 from tillscope.support.workspace import Scratch
 
 
@@ -95,12 +95,11 @@ class SegmentMoves(RunningTotalsJob):
         )
         before = self._centres.nearest("recency_before", "frequency - invoices", "monetary_before")
         is_new = F.col("recency_before").isNull()
-        moves = purchases.select(
-            "message_id",
-            "customer_id",
+        move = F.struct(
             F.when(is_new, UNCLASSIFIED).otherwise(before["segment_id"]).alias("from_segment"),
             self._centres.nearest("0", "frequency", "monetary")["segment_id"].alias("to_segment"),
-            "frequency",
-            "monetary",
+        )
+        moves = with_parsed(purchases, "move", move).select(
+            "message_id", "customer_id", "move.*", "frequency", "monetary"
         )
         self._rows.append(moves.where("from_segment != to_segment"), step)

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.defaults import FEATURES
@@ -147,6 +147,9 @@ class OnlineCentres(RunningTotalsJob):
         """Every model that has tagged an order: `learned_until`, `weights` and `places` by id."""
         return self._with_times(self._models.read().distinct())
 
+    def _facts(self) -> dict[str, Column]:
+        return super()._facts() | {"live_days": F.collect_set("live_day")}
+
     def _merge_orders(self, orders: DataFrame, step: int, scratch: Scratch) -> None:
         orders = scratch.keep(self._with_values(orders))
         waiting = self._open_interval.read(before=step)
