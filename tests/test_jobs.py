@@ -190,3 +190,27 @@ def test_a_delivery_that_comes_again_changes_nothing_unless_renamed(spark, empty
     assert taken_in() == ([(71, 9, 1, 30.0)], 10)
     deliver("name_used_again", "a.csv", quantity=4)
     assert taken_in() == ([(71, 9, 1, 60.0)], 15)
+
+
+def test_a_merge_reads_each_delivered_line_once(spark, tmp_path):
+    # Made-up lines: a repeat, a known invoice, missing keys, a bad date and a bad number.
+    lines = [
+        *["N1,S,MUG,2,1/12/2011 9:00,1.5,1,X"] * 2,
+        "A,S,MUG,1,2/12/2011 9:00,1.5,1,X",
+        ",S,MUG,1,3/12/2011 9:00,1.5,2,X",
+        "N2,S,MUG,1,3/12/2011 9:00,1.5,,X",
+        "N3,S,MUG,1,31/2/2011 9:00,1.5,1,X",
+        "N4,S,MUG,3 pcs,3/12/2011 9:00,1.5,1,X",
+    ]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "a.csv").write_text("\n".join(["header", *lines]))
+    (inbox / "empty.csv").write_text("header\n")
+    history = inputs.history(spark, shops.write_shop(tmp_path, retail_lines=[shops.line()]))
+    job = DeliveryMerge(spark, str(tmp_path / "job"), history)
+    query = job.start(stream_invoice_files(spark, str(inbox)), interval="0 seconds")
+    query.processAllAvailable()
+    query.stop()
+    assert sorted(job.result().collect()) == [(1, 8, 2, 8.5), (2, 7, 0, 1.5)]
+    sources = (source for progress in query.recentProgress for source in progress.sources)
+    assert sum(s.numInputRows for s in sources if str(inbox) in s.description) == len(lines)

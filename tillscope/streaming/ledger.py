rfm_incremental_merge: read each delivered file once

Symptom: Every delivered file was scanned, typed and cleaned twice in each merge.
Evidence: The stream of lines and the stream of invoice counts each had their own CSV scan, eight scan stages for four deliveries of 1.44 million lines in all.
Fix: Both streams take the clean lines from one shared shuffle, spread by invoice, time and file. The stored state is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1512 -> 1447 s, shuffle 1.17 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.48 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5934 -> 5256 s, shuffle 7.18 -> 8.68 GB, spill 0.00 -> 0.00 GB, read 22.01 -> 14.90 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1681 -> 1587 s, shuffle 1.30 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.57 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -13,6 +13,7 @@ from tillscope.operators.orders import decode_orders, orders_as_lines
 from tillscope.sinks.tables import OPENING_STEP
 from tillscope.streaming.deliveries import DeliveredFiles
 from tillscope.streaming.job import StatefulJob
+from tillscope.support.frames import computed_once
 
 _INVOICE = ["customer_id", "invoice_no"]
 _LINE = [*_INVOICE, "invoiced_at", "quantity", "unit_price"]
@@ -92,6 +93,8 @@ class DeliveryMerge(LedgerJob):
     def _streams(self, stream: DataFrame) -> dict[str, DataFrame]:
         clean = clean_lines(stream, self._date_pattern)
         lines = clean.select(*_LINE, "file_name", "file_path")
+        # An invoice's lines stay together to be combined; files and times spread a huge one's.
+        lines = computed_once(lines, *_INVOICE, "invoiced_at", "file_path")
         return {"lines": lines, "invoices": self._live_invoices(lines)}
 
     def _merge_streams(self, step: int, lines: DataFrame, invoices: DataFrame) -> None:
