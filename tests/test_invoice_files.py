@@ -5,9 +5,13 @@ from collections import defaultdict
 from datetime import datetime
 from urllib.parse import unquote_plus
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tests.comparing import assert_same_rows
 from tillscope.operators.file_audits import resent_files, with_repaired_dates
 from tillscope.plans import inputs
+from tillscope.sinks.commits import CommitFolder
 from tillscope.sources.invoice_archive import archived_lines, restore_files
 from tillscope.sources.invoice_files import read_invoice_files, stream_raw_lines
 from tillscope.streaming.quarantine import InvoiceLoader
@@ -75,6 +79,46 @@ def test_the_loader_keeps_refused_lines_as_they_came_and_loads_no_file_twice(spa
     assert [row.quantity for row in loader.accepted().collect()] == [2, 2]
 
 
+def test_the_loader_counts_outcomes_without_a_pass_of_their_own(spark, tmp_path, monkeypatch):
+    write, from_lines = CommitFolder.write, []
+
+    def noting_passes(commits, name, rows):
+        if "InMemoryRelation" in rows._jdf.queryExecution().optimizedPlan().toString():
+            from_lines.append(commits.location(name).split("/")[-2])
+        write(commits, name, rows)
+
+    monkeypatch.setattr(CommitFolder, "write", noting_passes)
+    inbox = tmp_path / "inbox"
+    for folder in (inbox, inbox / "again"):
+        deliver(folder / "a.csv", CLEAN, CLEAN, "", "," * 7, *REFUSED)
+    deliver(inbox / "other_content" / "a.csv", CLEAN)
+    deliver(inbox / "b.csv")
+    loader = InvoiceLoader(spark, str(tmp_path / "loader"))
+    loader.catch_up(stream_raw_lines(spark, str(inbox)))
+    assert sorted(loader.result().collect()) == [("a.csv", 8, 2, 1, 2, 3), ("b.csv", 0, 0, 0, 0, 0)]
+    assert (loader.accepted().count(), loader.quarantine().count()) == (3, 5)
+    assert from_lines == ["files", "accepted", "quarantine"]
+
+
+def test_a_loader_that_stops_before_its_counts_loses_none(spark, tmp_path, monkeypatch):
+    write = CommitFolder.write
+
+    def crash_at_counts(commits, name, rows):
+        if "/counts/" in commits.location(name):
+            raise OSError("crashed")
+        write(commits, name, rows)
+
+    def load():
+        loader = InvoiceLoader(spark, str(tmp_path / "loader"))
+        return loader.catch_up(stream_raw_lines(spark, str(tmp_path / "inbox")))
+
+    deliver(tmp_path / "inbox" / "a.csv", CLEAN, *REFUSED)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        patch.setattr(CommitFolder, "write", crash_at_counts)
+        load()
+    assert load().result().collect() == [("a.csv", 5, 2, 1, 1, 1)]
+
+
 def test_a_file_is_a_copy_only_with_the_same_lines_equally_often(spark, tmp_path):
     other = CLEAN.replace("A1", "A2")
     deliver(tmp_path / "a.csv", CLEAN, CLEAN, other)

@@ -1,5 +1,7 @@
 """Telling an invoice file that is delivered again from one that is new."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,21 +16,32 @@ class DeliveredFiles:
     """The files that a job has taken in, by name, part and content, under whichever path they came.
 
     A copy under a new name is a new file, and so is other content under an old name.
+    `counted` names kinds of lines; the pass that takes a file's digest also records their numbers.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, counted: Mapping[str, Column] | None = None
+    ):
+        self._counted = counted or {}
         schema = "file_name string, file_part string, digest decimal(30,0), file_path string"
+        schema += "".join(f", {name} bigint" for name in self._counted)
         self._files = AppendTable(spark, folder, schema)
 
     def mark_repeats(self, lines: DataFrame, line_hash: Column, step: int) -> DataFrame:
         """Record the new files among a step's lines, and add `is_repeat` to every line."""
+        counts = (F.count_if(applies).alias(name) for name, applies in self._counted.items())
+        of_first_copy = (F.min_by(name, "file_path").alias(name) for name in self._counted)
         arrived = (
             lines.groupBy("file_name", "file_path")
-            .agg(F.sum(line_hash.cast("decimal(20,0)")).alias("digest"))
+            .agg(F.sum(line_hash.cast("decimal(20,0)")).alias("digest"), *counts)
             .withColumn("file_part", part_number(F.col("file_path")))
             .groupBy(*_FILE)
-            .agg(F.min("file_path").alias("file_path"))
+            .agg(F.min("file_path").alias("file_path"), *of_first_copy)
         )
         self._files.append(arrived.join(self._files.read(before=step), _FILE, "left_anti"), step)
         new = self._files.added_in(step).select("file_path", F.lit(False).alias("is_repeat"))
         return lookup_join(lines, new, "file_path", "left").fillna({"is_repeat": True})
+
+    def counts(self, step: int) -> DataFrame:
+        """The `file_name` and counted lines of each new file that was recorded in a step."""
+        return self._files.added_in(step).select("file_name", *self._counted)

@@ -23,7 +23,8 @@ class InvoiceLoader(MergeJob):
     def __init__(self, spark: SparkSession, folder: str, date_pattern: str = INVOICE_DATE_PATTERN):
         super().__init__(spark, folder)
         self._date_pattern = date_pattern
-        self._files = DeliveredFiles(spark, f"{folder}/files")
+        outcomes = {name: F.col("outcome") == name for name in OUTCOMES}
+        self._files = DeliveredFiles(spark, f"{folder}/files", counted=outcomes)
         self._accepted = self._output("accepted", f"file_name string, {INVOICE_LINE_SCHEMA}")
         self._refused = self._output("quarantine", "file_name string, text string, outcome string")
         self._counts = self._output("counts", "file_name string, outcome string, count bigint")
@@ -51,7 +52,8 @@ class InvoiceLoader(MergeJob):
             accepted, refused = lines.where(is_accepted), lines.where(~is_accepted)
             self._accepted.append(accepted.select("file_name", *INVOICE_COLUMNS), step)
             self._refused.append(refused.select("file_name", "text", "outcome"), step)
-            self._counts.append(lines.groupBy("file_name", "outcome").count(), step)
+        counts = self._files.counts(step).unpivot("file_name", OUTCOMES, "outcome", "count")
+        self._counts.append(counts, step)
 
     def accepted(self) -> DataFrame:
         return self._accepted.read()
